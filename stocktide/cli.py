@@ -1,0 +1,278 @@
+"""The command line: one command per job, for a shell or a scheduler to call.
+
+Settings are checked before Spark starts. The exit status is 2 for a bad or missing setting, and 1 if a
+job or one of the data tests fails.
+"""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import os
+from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stocktide.catalog import named_queries
+from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds
+from stocktide.plans.bronze import IfExists, database_sources, extract
+from stocktide.plans.gold import GoldBuild, build_and_test
+from stocktide.plans.silver import load_silver, load_silver_strictly, read_silver
+from stocktide.plans.staging import Export, StagingArea, find_exports
+from stocktide.plans.workflows import RETRY_ONCE, ingest, refresh_all_layers
+from stocktide.quality.bronze_audit import check_headers, run_manifest
+from stocktide.session import build_session
+from stocktide.sources.bronze_area import BronzeArea, check_run_id, run_id_for_time
+from stocktide.sources.csv_files import ROWS_PER_FILE
+from stocktide.sources.database import LIMIT_PAGING, STANDARD_PAGING, Database
+from stocktide.sources.lake import DEFAULT_DATASET, Lake
+from stocktide.sources.location import Location
+from stocktide.sources.schemas import LAKE_TABLES
+from stocktide.sources.tables import load_sources
+from stocktide.tasks import Retry
+
+ROOT_VARIABLE = "STOCKTIDE_ROOT"
+CREDENTIAL_VARIABLES = {"user": "STOCKTIDE_DB_USER", "password": "STOCKTIDE_DB_PASSWORD"}
+
+_PAGING = {"fetch": STANDARD_PAGING, "limit": LIMIT_PAGING}
+_AUDITS = {
+    "inventory": BronzeArea.inventory,
+    "runs": lambda area: run_manifest(area.records()),
+    "headers": lambda area: check_headers(area.records()),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return 0
+    try:
+        _check_settings(options)
+    except ValueError as error:
+        parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stocktide").setLevel(logging.INFO)
+    return options.job(SparkSession.getActiveSession() or build_session(), options) or 0
+
+
+def _check_settings(options: argparse.Namespace) -> None:
+    if "root" in options and not options.root:
+        raise ValueError(f"a storage root is required: pass --root or set {ROOT_VARIABLE}")
+    if getattr(options, "run_id", None):
+        check_run_id(options.run_id)
+    if "critical" in options:
+        options.thresholds = Thresholds(options.normal, options.critical)
+    if getattr(options, "jdbc_url", None):
+        missing = [variable for variable in CREDENTIAL_VARIABLES.values() if not os.environ.get(variable)]
+        if missing:
+            raise ValueError(f"the database needs credentials: set {' and '.join(missing)}")
+
+
+def _seed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the four CSV exports into all-text staging tables, and optionally on into a database."""
+    staging = StagingArea(_lake(spark, options).staging)
+    staged = staging.load(_exports(spark, options))
+    if options.jdbc_url:
+        staging.copy_to(_database(options), options.table_prefix)
+    print(json.dumps({name: asdict(table) for name, table in staged.items()}))
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land source tables in bronze as one run of CSV files."""
+    lake, run_id = _lake(spark, options), options.run_id or run_id_for_time()
+    sources = _sources(lake, options, options.table or list(LAKE_TABLES))
+    landings = extract(
+        BronzeArea(lake.bronze),
+        sources,
+        run_id,
+        options.rows_per_file,
+        options.if_exists,
+        tables_at_once=_tables_at_once(options),
+    )
+    print(json.dumps({"run_id": run_id, "rows": {table: landing.rows for table, landing in landings.items()}}))
+
+
+def _silver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the silver tables with the typed records of bronze."""
+    lake = _lake(spark, options)
+    runs = None
+    if options.latest_run:
+        runs = [BronzeArea(lake.bronze).latest_complete_run()]
+        if runs == [None]:
+            raise SystemExit("bronze holds no complete run; silver is left as it is")
+    tables = options.table or list(LAKE_TABLES)
+    print(json.dumps(load_silver(lake, tables, runs, dict(options.partition_by), options.check_headers)))
+
+
+def _silver_strict(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the silver tables with the bronze records that fit exactly, and quarantine the rest."""
+    lake = _lake(spark, options)
+    print(json.dumps(load_silver_strictly(lake, BronzeArea(lake.bronze).records(finished_only=True))))
+
+
+def _gold(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Write the gold model from silver and run its data tests."""
+    lake = _lake(spark, options)
+    return _report_tests(build_and_test(read_silver(lake), options.thresholds, store_in=lake))
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Extract all four tables into the day's bronze run, retrying once, and then rebuild silver."""
+    lake = _lake(spark, options)
+    sources, retry = _sources(lake, options, list(LAKE_TABLES)), Retry(RETRY_ONCE.times, options.retry_delay)
+    print(json.dumps(ingest(lake, sources, options.day, not options.only_this_run, retry, _tables_at_once(options))))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rebuild every layer from the CSV exports and run the data tests."""
+    lake = _lake(spark, options)
+    refresh = refresh_all_layers(lake, _exports(spark, options), options.run_id, options.thresholds, store_gold=True)
+    print(json.dumps({"run_id": refresh.run_id, **refresh.row_counts}))
+    return _report_tests(refresh.gold)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report on the files in bronze: their sizes, lost and stale ones, or drifted headers."""
+    _deliver(_AUDITS[options.subject](BronzeArea(_lake(spark, options).bronze)), options)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a named query on a folder of Parquet input tables."""
+    _deliver(named_queries()[options.name](spark, options.data_dir), options)
+
+
+def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    return Lake(spark, options.root, options.dataset)
+
+
+def _exports(spark: SparkSession, options: argparse.Namespace) -> dict[str, Export]:
+    exports = find_exports(Location(spark, options.exports))
+    missing = [f"{table}.csv" for table in LAKE_TABLES if table not in exports]
+    if missing:
+        raise SystemExit(f"{options.exports} lacks {', '.join(missing)}")
+    return exports
+
+
+def _database(options: argparse.Namespace) -> Database:
+    credentials = {name: os.environ[variable] for name, variable in CREDENTIAL_VARIABLES.items()}
+    return Database(options.jdbc_url, credentials, options.connections, _PAGING[options.paging])
+
+
+def _sources(lake: Lake, options: argparse.Namespace, tables: list[str]) -> dict[str, DataFrame]:
+    if options.jdbc_url:
+        return database_sources(lake.spark, _database(options), tables, options.table_prefix)
+    if options.data_dir:
+        return load_sources(lake.spark, options.data_dir, tables)
+    return {table: StagingArea(lake.staging).table(table) for table in tables}
+
+
+def _tables_at_once(options: argparse.Namespace) -> int:
+    return 1 if options.jdbc_url else len(LAKE_TABLES)
+
+
+def _report_tests(build: GoldBuild) -> int:
+    build.tests.summary().show(truncate=False)
+    return 0 if build.tests.passed else 1
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.show, truncate=False)
+
+
+def _partition_setting(text: str) -> tuple[str, str]:
+    table, _, column = text.partition("=")
+    if table not in LAKE_TABLES or column not in LAKE_TABLES[table].columns:
+        raise argparse.ArgumentTypeError(f"{text!r} is not TABLE=COLUMN for a silver table")
+    return table, column
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stocktide", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, job, *option_groups) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subparser.set_defaults(job=job)
+        for add_options in option_groups:
+            add_options(subparser)
+        return subparser
+
+    seed = command("seed", _seed, _lake_options, _export_options, _database_options)
+    seed.add_argument("--jdbc-url", help="also replace the tables of this database")
+
+    extraction = command("extract", _extract, _lake_options, _source_options, _table_options, _run_options)
+    extraction.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    extraction.add_argument("--if-exists", type=IfExists, choices=list(IfExists), default=IfExists.FAIL)
+
+    silver = command("silver", _silver, _lake_options, _table_options)
+    silver.add_argument("--latest-run", action="store_true", help="read the newest complete run, not all runs")
+    silver.add_argument("--check-headers", action="store_true", help="fail on a file with an unexpected header")
+    silver.add_argument("--partition-by", type=_partition_setting, action="append", default=[], metavar="TABLE=COLUMN")
+
+    command("silver-strict", _silver_strict, _lake_options)
+    command("gold", _gold, _lake_options, _threshold_options)
+
+    daily = command("ingest", _ingest, _lake_options, _source_options)
+    daily.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD; by default today in UTC")
+    daily.add_argument("--only-this-run", action="store_true", help="build silver from this run, not all runs")
+    daily.add_argument("--retry-delay", type=float, default=RETRY_ONCE.delay_seconds, metavar="SECONDS")
+
+    command("refresh", _refresh, _lake_options, _export_options, _run_options, _threshold_options)
+    command("audit", _audit, _lake_options, _output_options).add_argument("subject", choices=_AUDITS)
+
+    query = command("query", _query, _output_options)
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
+    query.add_argument("--data-dir", required=True, help="the folder of the input tables")
+
+    commands.add_parser("list", help="List the named queries.")
+    return parser
+
+
+def _lake_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--root", default=os.environ.get(ROOT_VARIABLE), help=f"the lake; by default ${ROOT_VARIABLE}")
+    parser.add_argument("--dataset", default=DEFAULT_DATASET, help="this dataset's folder within each layer")
+
+
+def _export_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--exports", required=True, help="the folder of the four TABLE.csv exports")
+
+
+def _database_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--table-prefix", default="", help="what the names of the database's tables start with")
+    parser.add_argument("--connections", type=int, default=Database.connections, help="the most to open at a time")
+    parser.add_argument("--paging", choices=_PAGING, default="fetch", help="whether its SQL has FETCH or LIMIT")
+
+
+def _source_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--data-dir", help="read Parquet tables from this folder instead of the lake's staging")
+    source.add_argument("--jdbc-url", help="read this database instead of the lake's staging")
+    _database_options(parser)
+
+
+def _table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--table", choices=LAKE_TABLES, action="append", help="only this table; may be repeated")
+
+
+def _run_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--run-id", help="YYYYMMDD_HHMMSS or YYYYMMDD; by default the time now in UTC")
+
+
+def _threshold_options(parser: argparse.ArgumentParser) -> None:
+    for status in ("normal", "critical"):
+        default = getattr(DEFAULT_THRESHOLDS, status)
+        parser.add_argument(f"--{status}", type=int, default=default, help=f"more reorders mean a {status} restock")
+
+
+def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="otherwise, how many rows to print")

@@ -55,18 +55,23 @@ class Refresh:
 
 
 def refresh_all_layers(
-    lake: Lake, exports: Mapping[str, Export], run_id: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    lake: Lake,
+    exports: Mapping[str, Export],
+    run_id: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    store_gold: bool = False,
 ) -> Refresh:
     """Rebuild staging, a bronze run, silver and the tested gold model from CSV exports.
 
     Silver is built from the new run alone, so the runs that bronze already holds don't multiply anything.
+    Gold is a view in this session; with ``store_gold`` it is also written to the lake.
     """
     run_id = run_id or run_id_for_time()
     staging = StagingArea(lake.staging)
     staged = staging.load(exports)
     landings = extract(BronzeArea(lake.bronze), staging.tables(), run_id)
     silver = load_silver(lake, runs=[run_id])
-    gold = build_and_test(read_silver(lake), thresholds)
+    gold = build_and_test(read_silver(lake), thresholds, store_in=lake if store_gold else None)
 
     row_counts = {
         "staging": {table: result.rows_loaded for table, result in staged.items()},

@@ -138,9 +138,10 @@ class BronzeArea:
         runs = self.location / table.name / f"{_RUN_PREFIX}*"
         return reader.csv(runs.uri, pathGlobFilter=DATA_FILES).select("*", "_metadata.file_path")
 
-    def records(self) -> DataFrame:
-        """Every record of every file, unfinished runs included, in the form of ``bronze_records``."""
-        folders = [self.run_folder(table, run).uri for table in LAKE_TABLES for run in self._landed_runs(table)]
+    def records(self, finished_only: bool = False) -> DataFrame:
+        """Every record of every file, in the form of ``bronze_records``. Audits want unfinished runs too."""
+        runs_of = self.runs if finished_only else self._landed_runs
+        folders = [self.run_folder(table, run).uri for table in LAKE_TABLES for run in runs_of(table)]
         schema = SCHEMAS["bronze_records"]
         if not folders:
             return no_rows(self.spark, schema)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from stocktide.session import build_session
 from stocktide.sources.schemas import SCHEMAS
 from stocktide.sources.tables import constant_rows
+from stocktide.tasks import side_by_side
+from tests.awkward import awkward_tables
 
 
 def start_spark(folder: Path) -> SparkSession:
@@ -46,12 +50,68 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """A data folder with all input tables; those not given are empty."""
+    folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)
 
 
+@dataclass(frozen=True)
+class DataFolders:
+    """The three sets of input tables that every query is checked on."""
+
+    spark: SparkSession
+    sample: str
+    awkward: str
+    empty: str
+
+    @classmethod
+    def build(cls, spark: SparkSession, folder: Path) -> DataFolders:
+        awkward = write_tables(folder / "awkward", awkward_tables())
+        return cls(spark, sample_dir("sf0.01"), awkward, write_tables(folder / "empty", {}))
+
+    def check_each(self, check: Callable[[SparkSession, str], None]) -> None:
+        """Run ``check`` on all three at once, each in a session with its own views and settings."""
+
+        def check_one(data_dir: str) -> None:
+            try:
+                check(self.spark.newSession(), data_dir)
+            except Exception as error:
+                error.add_note(f"on the tables in {data_dir}")
+                raise
+
+        side_by_side(self.spark, check_one, (self.sample, self.awkward, self.empty))
+
+    def assert_matches(self, query: Callable[[SparkSession, str], DataFrame], statement: str) -> None:
+        self.check_each(lambda spark, data_dir: assert_matches_sql(query(spark, data_dir), data_dir, statement))
+
+
+@contextmanager
+def settings(spark: SparkSession, **changes: str) -> Iterator[None]:
+    """Change ``spark.sql`` settings for a block. Names are given without that prefix and with _ for dots."""
+    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in changes.items()}
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` with an error that strikes while they are being written."""
+    return rows.repartition(1).where("assert_true(rand() > 1, 'made to fail by the test') IS NULL")
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
