@@ -12,7 +12,7 @@ from stocktide.operators.baskets import Baskets
 from stocktide.operators.components import connected_components
 from stocktide.operators.cooccurrence import frequent_pairs
 from stocktide.operators.itemsets import frequent_itemsets
-from stocktide.operators.joins import lookup
+from stocktide.operators.joins import lookup, salted_join
 from stocktide.operators.pagerank import pagerank
 from stocktide.sources.scratch import materialize
 
@@ -65,7 +65,8 @@ def restock_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int = 10
     links = links.where(f"shared * 100 >= greatest(baskets_a, baskets_b) * {min_percent}")
     links = materialize(links.select("item_a", "item_b"), "links")
 
-    degrees = links.selectExpr("explode(array(item_a, item_b)) AS item").groupBy("item").agg(F.expr("count(*) AS links"))
+    ends = links.selectExpr("explode(array(item_a, item_b)) AS item")
+    degrees = ends.groupBy("item").agg(F.expr("count(*) AS links"))
     members = connected_components(links).toDF("item", "group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
     linked = lookup(members, sizes, "group_id").join(degrees, "item")
@@ -79,11 +80,11 @@ def restock_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int = 10
 
 def cart_transitions(lines: DataFrame) -> DataFrame:
     """In how many orders, the ``weight``, product ``target`` went into the cart right after ``source``."""
-    picks = lines.select("order_id", "add_to_cart_order", "product_id").dropna().distinct()
+    picks = materialize(lines.select("order_id", "add_to_cart_order", "product_id").dropna().distinct(), "picks")
     earlier = picks.selectExpr("order_id", "add_to_cart_order + 1L AS position", "product_id AS source")
     later = picks.selectExpr("order_id", "CAST(add_to_cart_order AS BIGINT) AS position", "product_id AS target")
     return (
-        earlier.join(later, ["order_id", "position"])
+        salted_join(earlier, later, ["order_id", "position"])
         .where("source != target")
         .groupBy("source", "target")
         .agg(F.expr("count(DISTINCT order_id) AS weight"))

@@ -34,21 +34,20 @@ _SIGNED_DIGITS = r"\A[+-]?[0-9]++\z"
 
 
 def split_record(text: Column | str) -> Column:
-    """The cells of one record as an array, still quoted. A trailing comma adds an empty cell."""
+    """The cells of one record as an array, with quoting removed. A trailing comma adds an empty cell."""
     quote_aware = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL_AND_COMMA))
-    return F.when(F.contains(text, F.lit('"')), quote_aware).otherwise(F.split(text, ","))
+    return F.when(F.contains(text, F.lit('"')), F.transform(quote_aware, _unquote)).otherwise(F.split(text, ","))
 
 
-def unquote(cell: Column) -> Column:
+def _unquote(cell: Column) -> Column:
     """A cell without its outer quotes and with doubled quotes made single."""
     inner = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(F.startswith(cell, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def cell_at(cells: Column | str, position: int) -> Column:
-    """The unquoted cell at a zero-based position; null if it is absent or empty."""
-    cell = F.get(cells, position)
-    return F.when(~cell.isin("", '""'), unquote(cell))
+def cell_at(cells: str, position: int) -> Column:
+    """The cell at a zero-based position of an array column; null if it is absent or empty."""
+    return F.expr(f"nullif(get({cells}, {position}), '')")
 
 
 def without_missing_marks(cell: Column) -> Column:
@@ -68,9 +67,14 @@ def typed(cell: Column, data_type: DataType) -> Column:
     return F.when(F.regexp_like(cell, F.lit(_SIGNED_DIGITS)), cell.try_cast(data_type))
 
 
+def quoted(name: str) -> str:
+    """Any text as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks as header cells can."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def as_text(field: StructField) -> Column:

@@ -18,8 +18,3 @@ def hour_start(column: str) -> Column:
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")
-
-
-def hour_number(column: str) -> Column:
-    """Clock hours counted from the start of 1970."""
-    return F.expr(f"unix_date(CAST({column} AS DATE)) * 24L + hour({column})")

@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktide.functions.statistics import sum_or_zero
 from stocktide.learning.linear import linear_score
 from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.plans.orders import numbered_orders
@@ -29,7 +30,7 @@ _FEATURES = {
     "in_last_basket": "getbit(recent, 0)",
     "in_basket_before": "getbit(recent, 1)",
     "recent_share": f"bit_count(recent) / least(user_baskets, {_RECENT_BASKETS})",
-    "log_product_repeat_odds": "ln((product_repeats + 1) / (product_chances - product_repeats + 9))",
+    "log_product_repeat_odds": "rint(4 * ln((product_repeats + 1) / (product_chances - product_repeats + 9))) / 4",
 }
 
 
@@ -85,15 +86,19 @@ def _examples(histories: DataFrame, age: int) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The probability as an expression over the features. Without both outcomes it is a smoothed share."""
-    examples, seen = materialize_measured(
-        examples.selectExpr(*_FEATURES, "CAST(bought_again AS DOUBLE) AS label"),
+    """The probability as an expression over the features. Without both outcomes it is a smoothed share.
+
+    Every feature takes few values, so equal examples are counted first. The solver's many passes then
+    read a table that hardly grows with the number of users.
+    """
+    cases, seen = materialize_measured(
+        examples.groupBy(*_FEATURES, F.col("bought_again").cast("double").alias("label")).count(),
         "reorder-examples",
-        rows=F.expr("count(*)"),
-        bought=F.expr("count_if(label = 1)"),
+        rows=sum_or_zero("count"),
+        bought=sum_or_zero(F.expr("IF(label = 1, count, 0)")),
     )
     if seen["bought"] in (0, seen["rows"]):
         return F.lit((seen["bought"] + 1) / (seen["rows"] + 2))
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=1 / seen["rows"], tol=1e-6).fit(vectors)
+    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(cases)
+    model = LogisticRegression(weightCol="count", regParam=1 / seen["rows"], tol=1e-6).fit(vectors)
     return 1 / (1 + F.exp(-linear_score(list(_FEATURES), model.coefficients.toArray(), model.intercept)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.marts import dashboard, estimates, shoppers
 from stocktide.plans.gold import reorder_status
-from stocktide.sources.lake import ScratchLake, overwrite_table, read_table
+from stocktide.sources.lake import ScratchLake, stored
 from stocktide.sources.tables import load_table, load_tables
 
 
@@ -75,9 +75,8 @@ def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_buyers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weekly buyer sketches per department, and estimate every dashboard level from them alone."""
     tables = load_tables(spark, data_dir, "products", "grocery_orders", "order_products", "checkouts")
-    sketches, stored = estimates.weekly_buyer_sketches(*tables), ScratchLake(spark).gold / "weekly_buyers"
-    overwrite_table(sketches, stored)
-    return estimates.roll_up_buyers(read_table(stored, sketches.schema))
+    sketches = stored(estimates.weekly_buyer_sketches(*tables), ScratchLake(spark).gold / "weekly_buyers")
+    return estimates.roll_up_buyers(sketches)
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Lookups that survive repeated dimension rows and hot keys."""
+"""Joins that survive repeated dimension rows and hot keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.sources.scratch import materialize_measured
+
 _MORE_PARTITIONS_THAN_ANY_PLAN = 2**31 - 1
 
 
@@ -36,3 +38,28 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     a hot key. Shuffling the dimension once more is the small price of keeping that possible.
     """
     return facts.join(forget_partitioning(dimension), on if isinstance(on, str) else list(on), how)
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_salt: int = 256) -> DataFrame:
+    """An inner join in which both sides may hold many rows of one key. ``left`` is read twice.
+
+    Such a key is few bytes going in and many coming out, which adaptive execution doesn't notice.
+    Its left rows are dealt over as many salts as it needs, and its right rows are copied to each.
+    """
+    salts = left.groupBy(*on).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _salts"))
+    crowded, measured = materialize_measured(salts.where("_salts > 1"), "crowded-keys", keys=F.count(F.lit(1)))
+    if not measured["keys"]:
+        return left.join(right, list(on))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        rows = lookup(rows, crowded, on, "left").fillna(1, ["_salts"]).withColumn("_salt", salt)
+        return spread_by(rows.drop("_salts"), *on, "_salt")
+
+    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), "_salts"))
+    copied = salted(right, F.expr("explode(sequence(0, _salts - 1))"))
+    return dealt.join(copied, [*on, "_salt"]).drop("_salt")
+
+
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle into all partitions, and keep adaptive execution from merging those that look small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -43,7 +43,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         return ranks.selectExpr("node", "rank AS score", "out_degree")
 
     # A move to itself that carries nothing keeps a node without incoming edges in every step's result.
-    moves = lookup(edges, outgoing, "source").selectExpr("source", "target", f"{damping}D * weight / out_weight AS share")
+    share = F.col("weight") / F.col("out_weight") * damping
+    moves = lookup(edges, outgoing, "source").select("source", "target", share.alias("share"))
     stays = ranks.selectExpr("node AS source", "node AS target", "0D AS share")
     moves = materialize(stacked([moves, stays]), "moves")
 

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.cells import quoted
 from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds, inventory_status
 from stocktide.operators.joins import lookup
 from stocktide.quality.data_tests import DataTest, DataTestReport, not_null, run_data_tests, unique
-from stocktide.sources.lake import Lake, overwrite_table, read_table
+from stocktide.sources.lake import Lake, stored
 
 GOLD_MODEL = "gold_reorder_status"
 DESCRIPTION = "Restock status of every product, from how often shoppers have bought it again"
@@ -77,19 +78,34 @@ def publish_gold(
         spark.table("stg_departments"), spark.table("stg_products"), spark.table("stg_order_products"), thresholds
     )
     if store_in:
-        overwrite_table(model, store_in.gold / GOLD_MODEL)
-        model = read_table(store_in.gold / GOLD_MODEL, model.schema)
+        model = stored(model, store_in.gold / GOLD_MODEL)
 
     # Descriptions can be attached only in SQL, which needs a name for the rows.
     model.createOrReplaceTempView(f"{GOLD_MODEL}_rows")
-    columns = ", ".join(f"{name} COMMENT '{text}'" for name, text in COLUMN_DESCRIPTIONS.items())
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {GOLD_MODEL} ({columns}) COMMENT '{DESCRIPTION}' "
-        f"AS SELECT {', '.join(COLUMN_DESCRIPTIONS)} FROM {GOLD_MODEL}_rows"
-    )
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_described_view(GOLD_MODEL, f'{GOLD_MODEL}_rows')}")
     return spark.table(GOLD_MODEL)
 
 
+def register_views(lake: Lake, schema: str) -> None:
+    """Make the lake's silver tables and stored gold model known to other sessions and to dashboards.
+
+    They become views in a ``schema`` of the catalog. These point at the lake's files, so nothing is
+    copied and a later refresh needs no new registration.
+    """
+    spark, schema = lake.spark, quoted(schema)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for name, table in LAKE_TABLES.items():
+        rows = f"SELECT {', '.join(table.columns)} FROM parquet.{quoted((lake.silver / name).uri)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.stg_{name} AS {rows}")
+    model = _described_view(f"{schema}.{GOLD_MODEL}", f"parquet.{quoted((lake.gold / GOLD_MODEL).uri)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {model}")
+
+
+def _described_view(view: str, source: str) -> str:
+    columns = ", ".join(f"{name} COMMENT '{text}'" for name, text in COLUMN_DESCRIPTIONS.items())
+    return f"{view} ({columns}) COMMENT '{DESCRIPTION}' AS SELECT {', '.join(COLUMN_DESCRIPTIONS)} FROM {source}"
+
+
 @dataclass(frozen=True)
 class GoldBuild:
     model: DataFrame

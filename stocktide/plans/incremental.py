@@ -6,28 +6,31 @@ nothing, and after a stop the same call carries on at the first input that is mi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds
+from stocktide.operators.joins import lookup
 from stocktide.plans.gold import product_sales, with_status
 from stocktide.plans.silver import last_record_per_key, typed_records
-from stocktide.quality.bronze_audit import check_headers
-from stocktide.sources.lake import overwrite_table, read_table
-from stocktide.sources.location import Location, as_file_name
+from stocktide.quality.bronze_audit import check_headers, run_ids
+from stocktide.sources.lake import Lake, read_table
 from stocktide.sources.schemas import ORDER_PRODUCTS, PRODUCTS, LakeTable
+from stocktide.sources.scratch import materialize, scratch_scope
 from stocktide.sources.versions import KeyedTable
 
 
 class ProductTotals:
     """Units, reorders and status per product, kept current by adding each delivery of order lines."""
 
-    def __init__(self, location: Location, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+    def __init__(self, lake: Lake, thresholds: Thresholds = DEFAULT_THRESHOLDS):
         self.thresholds = thresholds
         self.table = KeyedTable(
-            location,
+            lake.gold / "product_totals",
             "product_id bigint, total_units_sold bigint, total_times_reordered bigint, "
             "inventory_status string, last_delivery string, status_since string",
             key=["product_id"],
@@ -56,60 +59,91 @@ class ProductTotals:
         return self.table.upsert(delivery, changes)
 
 
-class _RunByRunTable:
+class RunByRunTable(ABC):
     """A stored table that applies the bronze runs of one source table in the order of their ids."""
 
     source: LakeTable
     table: KeyedTable
 
-    def catch_up(self, records: DataFrame) -> list[str]:
-        """Apply every run in ``records`` that hasn't been applied, and return the ids of those."""
-        own = records.where(F.col("folder") == self.source.name)
-        runs = sorted(row.run_id for row in own.select("run_id").distinct().collect())
-        return [run_id for run_id in runs if self.apply(run_id, own)]
-
-    def apply(self, run_id: str, records: DataFrame) -> bool:
-        """Apply one run of ``records``. False if it was applied before."""
+    def pending(self, offered: Iterable[str]) -> list[str]:
+        """The offered runs that are still to be applied. Raises if one would overwrite a newer run's values."""
         applied = self.table.history.labels()
-        if run_id in applied:
-            return False
-        if applied and run_id < applied[-1]:
-            raise ValueError(f"run {run_id} is older than run {applied[-1]}, which is applied already")
-        run = records.where((F.col("folder") == self.source.name) & (F.col("run_id") == run_id))
-        return self.table.upsert(run_id, self._changes(run_id, run))
-
-    def _changes(self, run_id: str, run: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
+        runs = sorted(set(offered) - set(applied))
+        if runs and applied and runs[0] < applied[-1]:
+            raise ValueError(f"run {runs[0]} is older than run {applied[-1]}, which is applied already")
+        return runs
 
-class KeyedOrderLines(_RunByRunTable):
+    def catch_up(self, records: DataFrame) -> list[str]:
+        """Apply every run in ``records`` that hasn't been applied, and return the ids of those.
+
+        All of them are parsed in one pass; each is then merged and committed on its own.
+        """
+        records = records.where(F.col("folder") == self.source.name)
+        runs = self.pending(run_ids(records))
+        if not runs:
+            return []
+        with scratch_scope():
+            usable = self._usable_records(records.where(F.col("run_id").isin(runs)))
+            for run_id in runs:
+                incoming = last_record_per_key(usable.where(F.col("run_id") == run_id), self.source)
+                self.table.upsert(run_id, self._changes(run_id, incoming))
+        return runs
+
+    @abstractmethod
+    def _usable_records(self, records: DataFrame) -> DataFrame:
+        """The typed records to apply, written out with a folder per run."""
+
+    @abstractmethod
+    def _changes(self, run_id: str, incoming: DataFrame) -> DataFrame:
+        """The rows to upsert for a run, of which ``incoming`` has one row per key."""
+
+
+class KeyedOrderLines(RunByRunTable):
     """Silver order lines with one row per order and product, so that another extraction doubles nothing.
 
     Files with an unexpected header and records without a key are set aside, per run, beside the table.
     """
 
     source = ORDER_PRODUCTS
+    _SIDE_TABLES = {
+        "skipped_files": "run_id string, file_number bigint, verdict string, data_records bigint",
+        "skipped_records": "run_id string, file_number bigint, record_number bigint, record_text string, reason string",
+    }
 
-    def __init__(self, location: Location):
-        self._location = location
+    def __init__(self, lake: Lake):
+        self._location = lake.silver / "keyed_order_products"
         self.table = KeyedTable(
-            location / "lines",
+            self._location / "lines",
             "order_id bigint, product_id bigint, add_to_cart_order int, reordered int, "
             "first_run_id string, changed_run_id string",
             key=ORDER_PRODUCTS.key,
         )
 
     def skipped_files(self) -> DataFrame:
-        return self._location.spark.read.parquet((self._location / "skipped_files" / "*").uri)
+        return self._side_table("skipped_files")
 
     def skipped_records(self) -> DataFrame:
-        return self._location.spark.read.parquet((self._location / "skipped_records" / "*").uri)
+        return self._side_table("skipped_records")
 
-    def _changes(self, run_id: str, run: DataFrame) -> DataFrame:
-        incoming = last_record_per_key(self._usable_records(run_id, run), self.source).alias("incoming")
+    def _usable_records(self, records: DataFrame) -> DataFrame:
+        self._set_aside(check_headers(records).where("verdict NOT IN ('ok', 'case_differs')"), "skipped_files")
+        reason = """CASE WHEN verdict IS NOT NULL THEN 'unexpected_header'
+                         WHEN order_id IS NULL OR product_id IS NULL THEN 'missing_key' END"""
+        judged = (
+            lookup(typed_records(records, self.source), self.skipped_files(), ["run_id", "file_number"], "left")
+            .withColumn("reason", F.expr(reason))
+            .withColumn("record_text", F.expr("nvl2(reason, record_text, NULL)"))
+            .select("file_number", "record_number", "record_text", "reason", *self.source.columns, "run_id")
+        )
+        judged = materialize(judged, "judged-lines", partition_by="run_id")
+        self._set_aside(judged.where("reason IS NOT NULL"), "skipped_records")
+        return judged.where("reason IS NULL")
+
+    def _changes(self, run_id: str, incoming: DataFrame) -> DataFrame:
         differs = F.isnull("stored.first_run_id") | ~_same_values(["add_to_cart_order", "reordered"])
         return (
-            incoming.join(self.table.read().alias("stored"), self.table.key, "left")
+            incoming.alias("incoming")
+            .join(self.table.read().alias("stored"), self.table.key, "left")
             .where(differs)
             .select(
                 *self.table.key,
@@ -120,45 +154,35 @@ class KeyedOrderLines(_RunByRunTable):
             )
         )
 
-    def _usable_records(self, run_id: str, run: DataFrame) -> DataFrame:
-        """Set aside what can't be keyed safely, and return the typed rest."""
-        run_folder = f"run_{as_file_name(run_id)}"
-        drifted = check_headers(run).where("verdict NOT IN ('ok', 'case_differs')")
-        overwrite_table(drifted, self._location / "skipped_files" / run_folder)
-        verdicts = read_table(self._location / "skipped_files" / run_folder, drifted.schema)
+    def _set_aside(self, rows: DataFrame, name: str) -> None:
+        """Only the folders of these rows' runs are replaced, so a repeated attempt doubles nothing."""
+        writer = rows.to(StructType.fromDDL(self._SIDE_TABLES[name])).write.partitionBy("run_id")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet((self._location / name).uri)
 
-        reason = """CASE WHEN verdict IS NOT NULL THEN 'unexpected_header'
-                         WHEN order_id IS NULL OR product_id IS NULL THEN 'missing_key' END"""
-        records = (
-            typed_records(run, self.source)
-            .join(verdicts.select("file_number", "verdict"), "file_number", "left")
-            .withColumn("reason", F.expr(reason))
-        )
-        skipped = records.where("reason IS NOT NULL")
-        overwrite_table(
-            skipped.select("run_id", "file_number", "record_number", "record_text", "reason"),
-            self._location / "skipped_records" / run_folder,
-        )
-        return records.where("verdict IS NULL")
+    def _side_table(self, name: str) -> DataFrame:
+        return read_table(self._location / name, StructType.fromDDL(self._SIDE_TABLES[name]))
 
 
-class ProductHistory(_RunByRunTable):
+class ProductHistory(RunByRunTable):
     """Each product's name, aisle and department as versions, valid from one run until another."""
 
     source = PRODUCTS
     _VALUES = ("product_name", "aisle_id", "department_id")
 
-    def __init__(self, location: Location):
+    def __init__(self, lake: Lake):
         self.table = KeyedTable(
-            location,
+            lake.silver / "product_history",
             "product_id bigint, valid_from_run string, valid_to_run string, is_current boolean, "
             "product_name string, aisle_id bigint, department_id bigint",
             key=["product_id", "valid_from_run"],
         )
 
-    def _changes(self, run_id: str, run: DataFrame) -> DataFrame:
+    def _usable_records(self, records: DataFrame) -> DataFrame:
+        columns = ["file_number", "record_number", *self.source.columns, "run_id"]
+        return materialize(typed_records(records, self.source).select(*columns), "products", partition_by="run_id")
+
+    def _changes(self, run_id: str, incoming: DataFrame) -> DataFrame:
         """A run is a full snapshot: it closes versions that changed or vanished and opens the new ones."""
-        incoming = last_record_per_key(typed_records(run, self.source), self.source)
         incoming = incoming.withColumn("valid_from_run", F.lit(run_id)).alias("incoming")
         stored = self.table.read().where("is_current").alias("stored")
         differs = F.isnull("stored.valid_from_run") | F.isnull("incoming.valid_from_run") | ~_same_values(self._VALUES)

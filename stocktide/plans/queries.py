@@ -90,6 +90,11 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver departments table, typed from every bronze run."""
+    return _silver_from_all_runs(spark, data_dir, ["departments"])["departments"]
+
+
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver products table, typed from every bronze run with awkward names intact."""
     return _silver_from_all_runs(spark, data_dir, ["products"])["products"]
@@ -116,14 +121,14 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_lines_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the order lines of each bronze run, oldest first, into one keyed silver table."""
-    lines = KeyedOrderLines(ScratchLake(spark).silver / "keyed_order_products")
+    lines = KeyedOrderLines(ScratchLake(spark))
     lines.catch_up(load_table(spark, data_dir, "bronze_records"))
     return lines.table.read()
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every product across the bronze runs, for the audit of past reports."""
-    history = ProductHistory(ScratchLake(spark).silver / "product_history")
+    history = ProductHistory(ScratchLake(spark))
     history.catch_up(load_table(spark, data_dir, "bronze_records"))
     return history.table.read()
 

@@ -1,11 +1,11 @@
-"""Typing: bronze CSV becomes silver Parquet under the fixed schemas. No step here shuffles."""
+"""Typing: bronze CSV becomes silver Parquet under the fixed schemas. Neither load shuffles."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -25,6 +25,7 @@ _QUARANTINE_SCHEMA = (
     "folder string, run_id string, file_number bigint, record_number bigint, record_text string, "
     "reason string, bad_column string"
 )
+_PLAIN_CELLS = {"int": "[0-9]{0,9}", "bigint": "[0-9]{0,18}", "string": '[^,"]*+'}
 
 
 def load_silver(
@@ -84,6 +85,12 @@ def last_record_per_key(records: DataFrame, table: LakeTable, within: Sequence[s
     )
 
 
+def _plainly_fits(table: LakeTable) -> Column:
+    """True for the usual record, without quotes, signs or long numbers: one match spares it the cell by cell test."""
+    cells = ",".join(_PLAIN_CELLS[field.dataType.simpleString()] for field in table.schema)
+    return F.col("record_text").rlike(rf"\A{cells}\z")
+
+
 def judge_records(records: DataFrame, table: LakeTable) -> DataFrame:
     """``data_records`` with the ``reason`` why a record doesn't fit the table, and the leftmost ``bad_column``."""
     cells = data_records(records, table)
@@ -98,7 +105,7 @@ def judge_records(records: DataFrame, table: LakeTable) -> DataFrame:
     reason = f"""CASE WHEN cell_count < {width} THEN 'too_few_cells'
                       WHEN cell_count > {width} THEN 'too_many_cells'
                       WHEN bad_column IS NOT NULL THEN 'bad_number' END"""
-    bad_column = F.when(F.expr(f"cell_count = {width}"), unreadable)
+    bad_column = F.when((F.col("cell_count") == width) & ~_plainly_fits(table), unreadable)
     return cells.withColumn("bad_column", bad_column).withColumn("reason", F.expr(reason))
 
 
@@ -107,15 +114,15 @@ def load_silver_strictly(lake: Lake, records: DataFrame) -> dict[str, int]:
 
     Returns the rows written per table, and raises if they don't add up to the data records read.
     """
-    judged = {name: judge_records(records, table) for name, table in LAKE_TABLES.items()}
     outputs = {
-        name: with_types(judged[name].where("reason IS NULL"), table.schema).select(*table.columns)
+        name: with_types(judge_records(records, table).where("reason IS NULL"), table.schema).select(*table.columns)
         for name, table in LAKE_TABLES.items()
     }
     quarantine_columns = StructType.fromDDL(_QUARANTINE_SCHEMA).fieldNames()
     outputs[QUARANTINE] = stacked(
-        rows.where("reason IS NOT NULL").select(*quarantine_columns) for rows in judged.values()
-    )
+        judge_records(records.where(~_plainly_fits(table)), table).select(*quarantine_columns)
+        for table in LAKE_TABLES.values()
+    ).where("reason IS NOT NULL")
     written = side_by_side(lake.spark, lambda name: overwrite_table(outputs[name], lake.silver / name), outputs)
 
     expected = records.where(F.col("folder").isin(*LAKE_TABLES)).where("record_number != 0").count()

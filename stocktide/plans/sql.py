@@ -122,6 +122,8 @@ BRONZE_TO_SILVER = f"WITH {SILVER}\n" + union_all(
     for field in table.schema
 )
 
+SILVER_DEPARTMENTS = f"WITH {SILVER} SELECT * EXCLUDE ({_ORIGIN}) FROM silver_departments"
+
 SILVER_PRODUCTS = f"WITH {SILVER} SELECT * EXCLUDE ({_ORIGIN}) FROM silver_products"
 
 SILVER_ORDER_PRODUCTS = f"WITH {SILVER} SELECT * EXCLUDE ({_ORIGIN}) FROM silver_order_products"

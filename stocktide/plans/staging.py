@@ -49,10 +49,11 @@ class StagedTable:
     rows_rejected: int
 
 
-def find_exports(folder: Location) -> dict[str, Export]:
-    """Those of the four exports, each named ``TABLE.csv``, that a folder holds."""
-    present = [table for table in LAKE_TABLES if (folder / f"{table}.csv").exists()]
-    return side_by_side(folder.spark, lambda table: Export.from_files(folder / f"{table}.csv"), present)
+def find_exports(folder: Location, file_names: Mapping[str, str] | None = None) -> dict[str, Export]:
+    """Those of the four exports that a folder holds. Each is ``TABLE.csv``, unless ``file_names`` says otherwise."""
+    files = {table: folder / (file_names or {}).get(table, f"{table}.csv") for table in LAKE_TABLES}
+    present = [table for table, file in files.items() if file.exists()]
+    return side_by_side(folder.spark, lambda table: Export.from_files(files[table]), present)
 
 
 def as_staged(rows: DataFrame) -> DataFrame:

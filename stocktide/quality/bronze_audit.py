@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.cells import split_record, unquote
+from stocktide.functions.cells import split_record
 from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.schemas import LAKE_TABLES, LakeTable
@@ -17,12 +17,17 @@ _RUN = ["folder", "run_id"]
 _FILE = [*_RUN, "file_number"]
 
 
+def run_ids(records: DataFrame) -> list[str]:
+    """The ids of all runs in text order: one per extraction, whatever the size of the tables."""
+    return sorted(row.run_id for row in records.select("run_id").distinct().collect())
+
+
 def complete_runs(records: DataFrame) -> list[str]:
     """The ids, in text order, of the runs that have a file for each of the four tables."""
     folders = records.where(F.col("folder").isin(*LAKE_TABLES)).groupBy("run_id").agg(
         F.expr("size(collect_set(folder)) AS folders")
     )
-    return sorted(row.run_id for row in folders.where(f"folders = {len(LAKE_TABLES)}").collect())
+    return run_ids(folders.where(f"folders = {len(LAKE_TABLES)}"))
 
 
 def run_manifest(records: DataFrame) -> DataFrame:
@@ -55,9 +60,7 @@ def check_headers(records: DataFrame) -> DataFrame:
     """
     known = records.where(F.col("folder").isin(*LAKE_TABLES))
     files = known.groupBy(*_FILE).agg(F.expr("count_if(record_number != 0) AS data_records"))
-    headers = known.where("record_number = 0").select(
-        *_FILE, F.transform(split_record("record_text"), unquote).alias("names")
-    )
+    headers = known.where("record_number = 0").select(*_FILE, split_record("record_text").alias("names"))
     expected_header = F.create_map(
         *chain.from_iterable((F.lit(name), F.lit(",".join(table.columns))) for name, table in LAKE_TABLES.items())
     )

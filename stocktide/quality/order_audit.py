@@ -1,4 +1,4 @@
-"""Checks of orders against their user's own history."""
+"""Checks of orders against their user's own history, and of the messages that date them."""
 
 from __future__ import annotations
 
@@ -58,3 +58,21 @@ def audit_order_numbers(orders: DataFrame) -> DataFrame:
     return in_sequence.selectExpr(
         "user_id", f"stack(2, {gap}, {repeat}) AS (first_number, last_number, fault, order_count)"
     ).where("fault IS NOT NULL")
+
+
+def checkout_delays(checkouts: DataFrame) -> DataFrame:
+    """Per day of arrival, the checkout messages by how long after the order they came.
+
+    It shows what a limit on lateness would set aside, and on which days the feed fell behind.
+    """
+    delay = F.expr("timestampdiff(SECOND, placed_at, received_at)")
+    return checkouts.groupBy(F.col("received_at").cast("date").alias("received_on")).agg(
+        F.expr("count(*) AS messages"),
+        F.expr("count_if(placed_at IS NULL) AS undated"),
+        F.expr("count_if(received_at < placed_at) AS before_order"),
+        *(
+            F.expr(f"count_if(received_at > placed_at + INTERVAL 1 {unit}) AS over_one_{unit}")
+            for unit in ("minute", "hour", "day")
+        ),
+        F.max(delay).alias("longest_delay_seconds"),
+    )

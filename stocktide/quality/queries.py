@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators.profile import profile_columns
+from stocktide.quality import supply_audit
 from stocktide.quality.bronze_audit import check_headers, run_manifest
 from stocktide.quality.data_tests import not_null
 from stocktide.quality.gold_audit import gold_key_failures, reconcile_gold
-from stocktide.quality.order_audit import audit_order_numbers, audit_reorder_flags
+from stocktide.quality.order_audit import audit_order_numbers, audit_reorder_flags, checkout_delays
 from stocktide.quality.source_rules import (
     ACCEPTED_VALUES,
     RELATIONSHIPS,
@@ -73,6 +74,21 @@ def order_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_order_numbers(load_table(spark, data_dir, "grocery_orders"))
 
 
+def checkout_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many checkout messages came undated, too early, or a minute, an hour or a day late."""
+    return checkout_delays(load_table(spark, data_dir, "checkouts"))
+
+
+def restock_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products without a policy, policies without a product, and settings that planning can't use."""
+    return supply_audit.audit_policies(*load_tables(spark, data_dir, "restock_policies", "products"))
+
+
+def duplicate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that were keyed in again under a new id."""
+    return supply_audit.duplicate_purchases(load_table(spark, data_dir, "restock_orders"))
+
+
 def bronze_run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and files per table and bronze run, with lost files, stale files and unfinished runs."""
     return run_manifest(load_table(spark, data_dir, "bronze_records"))

@@ -150,3 +150,32 @@ SELECT folder, run_id, file_number,
            AS extra_columns,
        lowered[:len(expected)] = expected AS safe_by_position, data_records
 FROM compared"""
+
+CHECKOUT_DELAYS = """
+SELECT received_at::DATE AS received_on, count(*) AS messages, count(*) - count(placed_at) AS undated,
+       count(*) FILTER (delay < 0) AS before_order, count(*) FILTER (delay > 60) AS over_one_minute,
+       count(*) FILTER (delay > 3600) AS over_one_hour, count(*) FILTER (delay > 86400) AS over_one_day,
+       trunc(max(delay))::BIGINT AS longest_delay_seconds
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(placed_at)) / 1000000 AS delay FROM checkouts)
+GROUP BY received_on"""
+
+POLICY_PROBLEMS = """
+SELECT DISTINCT product_id, 'no_policy' AS problem
+FROM products ANTI JOIN restock_policies USING (product_id) WHERE product_id IS NOT NULL
+UNION ALL
+SELECT product_id, 'unlisted_product' FROM restock_policies ANTI JOIN products USING (product_id)
+UNION ALL
+SELECT product_id, 'unusable_lead_time_days' FROM restock_policies WHERE ifnull(lead_time_days, -1) < 0
+UNION ALL
+SELECT product_id, 'unusable_safety_stock' FROM restock_policies WHERE ifnull(safety_stock, -1) < 0
+UNION ALL
+SELECT product_id, 'unusable_service_level' FROM restock_policies
+WHERE service_level IS NULL OR service_level < 0.5 OR service_level >= 1
+UNION ALL
+SELECT product_id, 'unusable_pack_size' FROM restock_policies WHERE ifnull(pack_size, 0) < 1"""
+
+DUPLICATE_PURCHASES = """
+SELECT restock_id,
+       min(restock_id) OVER (PARTITION BY product_id, supplier_id, ordered_on, ordered_units) AS original_id,
+       product_id, supplier_id, ordered_on, ordered_units, received_on IS NULL AS still_open
+FROM restock_orders QUALIFY restock_id > original_id"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.plans.gold import reorder_status
 from stocktide.replenishment import demand, stock, suppliers
 from stocktide.replenishment.reorder_points import backtest, dynamic_reorder_points, reorder_points
-from stocktide.sources.lake import ScratchLake, overwrite_table, read_table
+from stocktide.sources.lake import ScratchLake, stored
 from stocktide.sources.tables import load_table, load_tables
 
 _POINT_INPUTS = ("order_products", "checkouts", "restock_policies")
@@ -39,6 +40,11 @@ def lead_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.lead_time_stats(load_table(spark, data_dir, "restock_orders"))
 
 
+def overdue_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open purchases that have waited longer than their supplier usually takes."""
+    return suppliers.overdue_purchases(load_table(spark, data_dir, "restock_orders"))
+
+
 def reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's reorder point from its average demand and its policy's lead time and safety stock."""
     return reorder_points(*load_tables(spark, data_dir, *_POINT_INPUTS)).select(
@@ -66,9 +72,19 @@ def restock_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write purchase proposals in whole packs to the gold layer, and return them."""
     points = reorder_points(*load_tables(spark, data_dir, *_POINT_INPUTS))
     proposals = stock.restock_proposals(points, *load_tables(spark, data_dir, "stock_counts", "restock_orders"))
-    stored = ScratchLake(spark).gold / "restock_proposals"
-    overwrite_table(proposals, stored)
-    return read_table(stored, proposals.schema)
+    return stored(proposals, ScratchLake(spark).gold / stock.PROPOSALS_TABLE)
+
+
+def excess_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose stock would still be above the reorder point in four weeks, and by how much."""
+    points = reorder_points(*load_tables(spark, data_dir, *_POINT_INPUTS))
+    return stock.excess_stock(points, load_table(spark, data_dir, "stock_counts"))
+
+
+def stockouts_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the products of each restock status were really found out of stock."""
+    gold = reorder_status(*load_tables(spark, data_dir, "departments", "products", "order_products"))
+    return stock.stockouts_by_status(gold, load_table(spark, data_dir, "stock_counts"))
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ from stocktide.replenishment.suppliers import with_lead_days
 from stocktide.sources.tables import stacked
 
 DEFAULT_SERVICE_LEVEL = 0.95
+PLAUSIBLE_SERVICE_LEVEL = "service_level >= 0.5 AND service_level < 1"
 
 
 def reorder_points(lines: DataFrame, checkouts: DataFrame, policies: DataFrame) -> DataFrame:
-    """Every policy with its product's ``units``, ``avg_daily_demand``, ``reorder_point`` and ``reorder_level``.
+    """Every policy with its product's ``avg_daily_demand``, ``reorder_point`` and ``reorder_level``.
 
+    Demand is the product's ``units`` over all ``trading_days``, so days without a sale count too.
     The level is the point rounded down in whole-number arithmetic. Stock is counted in whole units, so
     comparing it with the level is exact, where a comparison with the point could be off by rounding.
     Both are null without a usable lead time.
@@ -29,6 +31,7 @@ def _with_reorder_point(policies: DataFrame, checkouts: DataFrame) -> DataFrame:
     lead_time = "IF(lead_time_days >= 0, lead_time_days, NULL)"
     return known.selectExpr(
         *policies.columns,
+        "days AS trading_days",
         "units / days AS avg_daily_demand",
         f"units / days * {lead_time} + safety_stock AS reorder_point",
         f"CAST(units AS DECIMAL(20, 0)) * {lead_time} DIV days + safety_stock AS reorder_level",
@@ -54,7 +57,6 @@ def dynamic_reorder_points(
         .agg(F.expr("avg(lead_days) AS measured_mean"), F.expr("stddev_pop(lead_days) AS measured_stddev"))
     )
     days = trading_days(checkouts)
-    plausible = "service_level >= 0.5 AND service_level < 1"
     inputs = (
         policies.join(demand, "product_id", "left")
         .join(deliveries, "product_id", "left")
@@ -64,7 +66,7 @@ def dynamic_reorder_points(
             F.coalesce(population_stddev(days, F.col("units"), F.col("squares")), F.lit(0.0)).alias("demand_stddev"),
             F.expr("coalesce(measured_mean, IF(lead_time_days >= 0, lead_time_days, NULL)) AS lead_mean"),
             F.expr("coalesce(measured_stddev, IF(lead_time_days >= 0, 0, NULL)) AS lead_stddev"),
-            F.expr(f"IF({plausible}, service_level, {DEFAULT_SERVICE_LEVEL}D) AS service_level"),
+            F.expr(f"IF({PLAUSIBLE_SERVICE_LEVEL}, service_level, {DEFAULT_SERVICE_LEVEL}D) AS service_level"),
         )
     )
     deviation = F.expr("sqrt(lead_mean * pow(demand_stddev, 2) + pow(demand_mean * lead_stddev, 2))")

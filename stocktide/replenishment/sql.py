@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from stocktide.plans.sql import ORDER_DAYS
+from stocktide.plans.sql import GOLD, ORDER_DAYS
 
 DAILY = f"""{ORDER_DAYS},
-span AS (SELECT min(day) AS first_day, max(day) AS final_day, ifnull(max(day) - min(day), 0) + 1 AS days FROM order_days),
+span AS (
+    SELECT min(day) AS first_day, max(day) AS final_day, ifnull(max(day) - min(day), 0) + 1 AS days FROM order_days),
 daily AS (
     SELECT product_id, day, count(*) AS units, ifnull(sum(reordered), 0)::BIGINT AS reorders
     FROM order_products JOIN order_days USING (order_id) WHERE product_id IS NOT NULL GROUP BY ALL)"""
@@ -79,6 +80,12 @@ SELECT supplier_id, count(*) AS order_count, count(*) - count(received_on) AS op
        sum(received_units) FILTER (filled) / sum(ordered_units) FILTER (filled) AS fill_rate
 FROM timed GROUP BY supplier_id"""
 
+OVERDUE_PURCHASES = f"""
+SELECT restock_id, product_id, supplier_id, ordered_on, ordered_units,
+       ((SELECT max(ordered_on) FROM restock_orders) - ordered_on)::INT AS days_waited, p90_days
+FROM restock_orders JOIN ({LEAD_TIME_STATS}) USING (supplier_id)
+WHERE received_on IS NULL AND days_waited > p90_days"""
+
 REORDER_POINT = f"""
 WITH {POINTS}
 SELECT product_id, units, units / days AS avg_daily_demand, lead_time_days, safety AS safety_stock, reorder_point
@@ -132,6 +139,24 @@ SELECT product_id, on_hand, on_order, reorder_point,
        (((scaled_point - (on_hand + on_order) * days) // (days * pack) + 1) * pack)::BIGINT AS proposed_units
 FROM positions WHERE (on_hand + on_order) * days <= scaled_point"""
 
+EXCESS_STOCK = f"""
+WITH {POINTS}, {_LATEST}
+SELECT product_id, counted_at, on_hand, reorder_point, on_hand * days / nullif(units, 0) AS days_of_cover,
+       least((on_hand * days - 28 * units - scaled_point - 1) // days, on_hand)::BIGINT AS excess_units
+FROM points JOIN latest USING (product_id)
+WHERE on_hand > 0 AND (on_hand::BIGINT - 1) * days - 28 * units > scaled_point"""
+
+STOCKOUTS_BY_STATUS = f"""
+WITH {GOLD}, {READINGS}
+SELECT inventory_status, count(DISTINCT product_id) AS product_count,
+       count(DISTINCT product_id) FILTER (on_hand IS NOT NULL) AS counted_products,
+       count(DISTINCT product_id) FILTER (on_hand <= 0) AS products_ever_out,
+       count(on_hand) AS readings, count(*) FILTER (on_hand <= 0) AS empty_readings,
+       empty_readings / nullif(count(on_hand), 0) AS empty_share
+FROM (SELECT DISTINCT product_id, inventory_status FROM gold WHERE product_id IS NOT NULL)
+     LEFT JOIN readings USING (product_id)
+GROUP BY inventory_status"""
+
 STOCKOUT_SPELLS = f"""
 WITH {READINGS},
 marked AS (

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.clock import hour_number
 from stocktide.functions.statistics import sum_or_zero
 from stocktide.operators.joins import lookup
-from stocktide.operators.running import fold_earlier_rows, smallest
+from stocktide.operators.running import fold_earlier_rows, largest, smallest
 from stocktide.plans.orders import order_times
 from stocktide.replenishment.demand import by_product_and_day, sum_until
 from stocktide.sources.tables import stacked
 
+PROPOSALS_TABLE = "restock_proposals"
+
 
 def readings(counts: DataFrame) -> DataFrame:
     """One ``on_hand`` per product and ``counted_at``. Where a recount disagrees, the lower value is believed."""
@@ -74,6 +75,27 @@ def restock_proposals(points: DataFrame, counts: DataFrame, purchases: DataFrame
     )
 
 
+def excess_stock(points: DataFrame, counts: DataFrame, cover_days: int = 28) -> DataFrame:
+    """The products that would still be above their reorder point after ``cover_days`` of average demand.
+
+    ``excess_units`` could be cleared without causing a purchase in that time.
+    """
+    needed = f"CAST(units AS DECIMAL(20, 0)) * (lead_time_days + {cover_days}L) DIV trading_days + safety_stock + 1"
+    return (
+        points.where("reorder_level IS NOT NULL")
+        .join(latest_readings(counts), "product_id")
+        .selectExpr(
+            "product_id",
+            "counted_at",
+            "on_hand",
+            "reorder_point",
+            "try_divide(on_hand, avg_daily_demand) AS days_of_cover",
+            f"on_hand - greatest({needed}, 0) AS excess_units",
+        )
+        .where("excess_units > 0")
+    )
+
+
 def stockout_spells(counts: DataFrame) -> DataFrame:
     """Each stretch of consecutive readings that found a product's shelf empty.
 
@@ -84,7 +106,6 @@ def stockout_spells(counts: DataFrame) -> DataFrame:
         readings(counts),
         group=["product_id"],
         order=[F.desc("counted_at")],
-        block=-hour_number("counted_at"),
         folds={"recovered_at": smallest(F.expr("IF(on_hand > 0, counted_at, NULL)"))},
     )
     spells = (
@@ -109,46 +130,35 @@ def stockout_spells(counts: DataFrame) -> DataFrame:
 def demand_by_stock_state(lines: DataFrame, checkouts: DataFrame, counts: DataFrame) -> DataFrame:
     """Each product's units, split by what the last reading at or before the order found on the shelf.
 
-    This as-of match never pairs lines with readings. Both are sorted together within a product and
-    hour; what was ordered before an hour's first reading is summed, and then settled by the last
-    reading of the hours before. So even the busiest product is spread over all its hours.
+    This as-of match never pairs lines with readings. Both are put in one time order per product, in which
+    each order learns when the shelf was last counted and when it was last found empty.
     """
     ordered = lines.dropna(subset=["order_id", "product_id"]).groupBy("order_id", "product_id")
     ordered = lookup(ordered.agg(F.expr("count(*) AS units")), order_times(checkouts), "order_id")
     events = stacked(
-        [
-            ordered.selectExpr("product_id", "placed_at AS at", "units"),
-            readings(counts).selectExpr("product_id", "counted_at AS at", "on_hand > 0 AS found_stock"),
-        ]
-    ).withColumn("hour", hour_number("at"))
-
-    # A reading has no units, so it sorts before the orders of the same instant.
-    in_hour = Window.partitionBy("product_id", "hour").orderBy("at", "units").rowsBetween(Window.unboundedPreceding, 0)
-    hours = (
-        events.withColumn("in_stock", F.last("found_stock", ignorenulls=True).over(in_hour))
-        .groupBy("product_id", "hour")
-        .agg(
-            F.expr("sum(units) AS units"),
-            F.expr("sum(units) FILTER (WHERE NOT in_stock) AS units_out"),
-            F.expr("count(units) FILTER (WHERE NOT in_stock) AS orders_out"),
-            F.expr("sum(units) FILTER (WHERE in_stock IS NULL) AS units_early"),
-            F.expr("count(units) FILTER (WHERE in_stock IS NULL) AS orders_early"),
-            F.expr("max_by(found_stock, at) FILTER (WHERE found_stock IS NOT NULL) AS closed_in_stock"),
-        )
+        [ordered.withColumnRenamed("placed_at", "at"), readings(counts).withColumnRenamed("counted_at", "at")]
+    )
+    # A reading has no order id, so it sorts before the orders of the same instant.
+    matched = fold_earlier_rows(
+        events,
+        group=["product_id"],
+        order=["at", "order_id"],
+        folds={
+            "counted_at": largest(F.expr("nvl2(on_hand, at, NULL)")),
+            "empty_at": largest(F.expr("IF(on_hand <= 0, at, NULL)")),
+        },
     )
-    earlier_hours = Window.partitionBy("product_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     products = (
-        hours.withColumn("opened_in_stock", F.last("closed_in_stock", ignorenulls=True).over(earlier_hours))
-        .fillna(0, ["units_out", "units_early"])
+        matched.where("order_id IS NOT NULL")
         .groupBy("product_id")
         .agg(
             F.expr("sum(units) AS units"),
-            F.expr("sum(units_out + IF(NOT opened_in_stock, units_early, 0)) AS units_out_of_stock"),
-            F.expr("sum(IF(opened_in_stock IS NULL, units_early, 0)) AS units_unknown"),
-            F.expr("sum(orders_out + IF(NOT opened_in_stock, orders_early, 0)) AS orders_affected"),
+            F.expr("sum(IF(empty_at = counted_at, units, 0)) AS units_out_of_stock"),
+            F.expr("sum(IF(counted_at IS NULL, units, 0)) AS units_unknown"),
+            F.expr("count_if(empty_at = counted_at) AS orders_affected"),
         )
     )
-    return products.where("units IS NOT NULL").selectExpr(
+    return products.selectExpr(
         "product_id",
         "units",
         "units - units_out_of_stock - units_unknown AS units_in_stock",
@@ -159,6 +169,28 @@ def demand_by_stock_state(lines: DataFrame, checkouts: DataFrame, counts: DataFr
     )
 
 
+def stockouts_by_status(gold: DataFrame, counts: DataFrame) -> DataFrame:
+    """How often the products of each restock status were really found out of stock.
+
+    The status rests on reorders alone. This shows how well it points to the shelves that run empty.
+    """
+    statuses = gold.where("product_id IS NOT NULL").select("product_id", "inventory_status").distinct()
+    shelves = readings(counts).groupBy("product_id").agg(
+        F.expr("count(*) AS readings"), F.expr("count_if(on_hand <= 0) AS empty_readings")
+    )
+    return (
+        statuses.join(shelves, "product_id", "left")
+        .groupBy("inventory_status")
+        .agg(
+            F.expr("count(*) AS product_count"),
+            F.expr("count(readings) AS counted_products"),
+            F.expr("count_if(empty_readings > 0) AS products_ever_out"),
+            *(sum_or_zero(measure).alias(measure) for measure in ("readings", "empty_readings")),
+        )
+        .withColumn("empty_share", F.try_divide("empty_readings", "readings"))
+    )
+
+
 def reconcile_stock(daily: DataFrame, counts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each day's count against the previous count plus deliveries minus demand.
 

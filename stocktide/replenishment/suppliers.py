@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.statistics import population_stddev, square
+from stocktide.operators.joins import lookup
 from stocktide.operators.quantiles import percentile, ranked_histogram
 
 
@@ -47,3 +48,19 @@ def lead_time_stats(purchases: DataFrame) -> DataFrame:
             F.expr("sum(received_units) / sum(ordered_units) AS fill_rate"),
         )
     )
+
+
+def overdue_purchases(purchases: DataFrame) -> DataFrame:
+    """Open purchases that have waited longer than nine in ten of their supplier's deliveries took.
+
+    They count as stock on order and so hold back new proposals. The wait runs to the day of the newest
+    purchase. Purchases of an unknown supplier, or of one that has never delivered, are not judged.
+    """
+    today = purchases.selectExpr("max(ordered_on)").scalar()
+    waiting = purchases.where("received_on IS NULL").withColumn("days_waited", F.datediff(today, "ordered_on"))
+    usual = lead_time_stats(purchases).select("supplier_id", "p90_days")
+    return (
+        lookup(waiting, usual, "supplier_id")
+        .where("days_waited > p90_days")
+        .select("restock_id", "product_id", "supplier_id", "ordered_on", "ordered_units", "days_waited", "p90_days")
+    )

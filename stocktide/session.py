@@ -14,6 +14,11 @@ DEFAULT_SETTINGS = {
     # Lookups on a hot key count on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An order line takes about three bytes in Parquet, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Streams and iterative jobs run the same plans again and again; these let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

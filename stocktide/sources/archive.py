@@ -12,13 +12,14 @@ from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.csv_files import ROWS_PER_FILE
 from stocktide.sources.location import Location, as_file_name
 from stocktide.sources.scratch import Scratch
+from stocktide.tasks import side_by_side
 
 
 def restore_exports(records: DataFrame, folder: Location, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``export_records`` out. Each export becomes a folder of its name, with numbered parts."""
 
-    def place(file_name: str, part: str) -> tuple[Location, str]:
-        return folder / as_file_name(file_name), f"part_{int(part):04d}.csv"
+    def place(file_name: str, part: str) -> Location:
+        return folder / as_file_name(file_name) / f"part_{int(part):04d}.csv"
 
     _restore(records, ["file_name"], place, rows_per_file)
 
@@ -30,9 +31,9 @@ def restore_bronze(records: DataFrame, area: BronzeArea, rows_per_file: int | No
     task has to write or parse it. With ``None``, every file is restored byte for byte.
     """
 
-    def place(table: str, run_id: str, file_number: str, part: str) -> tuple[Location, str]:
+    def place(table: str, run_id: str, file_number: str, part: str) -> Location:
         continuation = "" if part == "0" else f"_{part}"
-        return area.run_folder(table, run_id), f"part_{int(file_number):04d}{continuation}.csv"
+        return area.run_folder(table, run_id) / f"part_{int(file_number):04d}{continuation}.csv"
 
     _restore(records, ["folder", "run_id", "file_number"], place, rows_per_file)
 
@@ -40,7 +41,7 @@ def restore_bronze(records: DataFrame, area: BronzeArea, rows_per_file: int | No
 def _restore(
     records: DataFrame,
     file_key: Sequence[str],
-    place: Callable[..., tuple[Location, str]],
+    place: Callable[..., Location],
     rows_per_file: int | None,
 ) -> None:
     """Executors write the parts in one job; then, as in any output commit, each is renamed into place.
@@ -63,16 +64,15 @@ def _restore(
         .write.partitionBy("label")
         .text(scratch.folder.uri, compression="none", lineSep="\n")
     )
-    made = set()
-    for entry in scratch.folder.names():
-        if not entry.startswith("label="):
-            continue
-        folder, name = place(*map(unquote_plus, unquote(entry.removeprefix("label=")).split(",")))
-        if folder not in made:
-            folder.make_folder()
-            made.add(folder)
-        (written,) = (file for file in (scratch.folder / entry).names() if file.startswith("part-"))
-        (scratch.folder / entry / written).move_to(folder / name)
+
+    def put_in_place(labelled: str) -> None:
+        target = place(*map(unquote_plus, unquote(labelled.removeprefix("label=")).split(",")))
+        written = scratch.folder / labelled
+        (file_name,) = (name for name in written.names() if name.startswith("part-"))
+        (written / file_name).move_to(target)
+
+    labels = [name for name in scratch.folder.names() if name.startswith("label=")]
+    side_by_side(records.sparkSession, put_in_place, labels)
     scratch.discard()
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 from fnmatch import fnmatch
@@ -31,7 +31,7 @@ DAY_STAMP = "%Y%m%d"
 DATA_FILES = "part*.csv"
 
 _RUN_PREFIX = "run_"
-_ORIGIN_IN_PATH = r"/([^/]+)/run_([^/]*)/part[-_](-?\d+)[^/]*?(?:-c(\d+))?\.csv$"
+_FILE_NUMBER = r"\Apart[-_](-?\d+)"
 
 
 def run_id_for_time(moment: datetime | None = None) -> str:
@@ -53,18 +53,20 @@ def origin_of(file_path: str) -> dict[str, Column]:
     Spark numbers files by task and then within the task; its task 3, file 2 is number 3000002 here.
     """
 
-    def piece(index: int) -> Column:
-        return F.regexp_extract(file_path, _ORIGIN_IN_PATH, index)
+    def element(from_end: int) -> Column:
+        return F.substring_index(F.substring_index(file_path, "/", -from_end), "/", 1)
 
-    def name(index: int) -> Column:
-        return F.url_decode(F.url_decode(piece(index)))
+    def decoded(name: Column) -> Column:
+        """Undo the encoding of the URI, and that of ``as_file_name``."""
+        return F.url_decode(F.url_decode(name))
 
-    number = piece(3).try_cast("bigint")
-    within_task = F.nullif(piece(4), F.lit("")).try_cast("bigint")
+    number = F.regexp_extract(element(1), _FILE_NUMBER, 1).try_cast("bigint")
+    within_task = F.substring_index(F.substring_index(file_path, "-c", -1), ".", 1).try_cast("bigint")
+    spark_number = F.when(element(1).contains("-c"), number * 1_000_000 + within_task)
     return {
-        "folder": name(1),
-        "run_id": name(2),
-        "file_number": F.coalesce(number * 1_000_000 + within_task, number),
+        "folder": decoded(element(3)),
+        "run_id": decoded(F.substr(element(2), F.lit(len(_RUN_PREFIX) + 1))),
+        "file_number": F.coalesce(spark_number, number),
     }
 
 
@@ -138,10 +140,14 @@ class BronzeArea:
         runs = self.location / table.name / f"{_RUN_PREFIX}*"
         return reader.csv(runs.uri, pathGlobFilter=DATA_FILES).select("*", "_metadata.file_path")
 
-    def records(self, finished_only: bool = False) -> DataFrame:
-        """Every record of every file, in the form of ``bronze_records``. Audits want unfinished runs too."""
-        runs_of = self.runs if finished_only else self._landed_runs
-        folders = [self.run_folder(table, run).uri for table in LAKE_TABLES for run in runs_of(table)]
+    def records(self, runs: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+        """The records of the given ``runs`` of each table, in the form of ``bronze_records``.
+
+        By default those of every run, the unfinished ones too, which is what audits want to see.
+        """
+        if runs is None:
+            runs = {table: self._landed_runs(table) for table in LAKE_TABLES}
+        folders = [self.run_folder(table, run_id).uri for table, run_ids in runs.items() for run_id in run_ids]
         schema = SCHEMAS["bronze_records"]
         if not folders:
             return no_rows(self.spark, schema)

@@ -16,6 +16,7 @@ from stocktide.functions.cells import cell_at, evaluated_once, split_record, typ
 from stocktide.operators.running import fold_earlier_rows, total
 
 ROWS_PER_FILE = 250_000
+SPLIT_ABOVE_BYTES = 16 * 2**20
 
 # Spark's defaults escape with a backslash, end a record at any line break and trim on write.
 READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
@@ -28,20 +29,53 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Everything up to a line feed outside quotes, without the byte order mark that a file may start with.
+_RECORD = r'(?:\A\x{FEFF})?+((?:[^"\n]++|"[^"]*+"?)++)'
+_FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_modification_time AS modified_at")
 
-def read_records(spark: SparkSession, paths: Sequence[str], file_pattern: str = "*") -> DataFrame:
+
+def read_records(
+    spark: SparkSession, paths: Sequence[str], file_pattern: str = "*", split_above_bytes: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """The records of CSV files as they were written: for loads and audits that must show the original.
 
-    Returns ``file_path``, ``modified_at``, ``record_text`` and ``record_number``, the line on which
-    the record starts, counted from 0. Empty lines are no records.
+    Returns ``file_path``, ``modified_at``, ``record_text`` and ``record_number``, which is 0 for the
+    header and rises through the file, possibly with gaps. Empty lines are no records, and quoting must
+    be well formed.
 
-    Spark's CSV reader gives a whole file to one task once cells may hold line breaks. This reads lines,
-    so a file of any size is split. A line with an odd number of quotes opens or closes a quoted cell;
-    a running count of such lines tells which ones belong together. Quoting must be well formed.
+    Spark's CSV reader gives a file to one task, however large, once cells may hold line breaks. Here
+    that happens only up to ``split_above_bytes``, which covers the usual part files without a shuffle.
+    A larger file is read by many tasks, and its lines are put together again.
     """
-    lines = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=file_pattern).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_modification_time AS modified_at",
+
+    def text(**options) -> DataFrame:
+        return spark.read.text(list(paths), pathGlobFilter=file_pattern, **options)
+
+    large = F.col("_metadata.file_size") > split_above_bytes
+    records = _cut_into_records(text(wholetext=True).where(~large))
+    lines = text(lineSep="\n").where(large)
+    if not lines.isEmpty():
+        records = records.unionByName(_join_into_records(lines))
+    return records.where(r"text NOT IN ('', '\r')").selectExpr(
+        "file_path",
+        "modified_at",
+        "CAST(number AS BIGINT) AS record_number",
+        r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text",
+    )
+
+
+def _cut_into_records(files: DataFrame) -> DataFrame:
+    records = F.posexplode_outer(F.regexp_extract_all("value", F.lit(_RECORD))).alias("number", "text")
+    return files.select(*map(F.expr, _FILE_COLUMNS), records)
+
+
+def _join_into_records(lines: DataFrame) -> DataFrame:
+    """A line with an odd number of quotes opens or closes a quoted cell.
+
+    A running count of such lines tells which ones belong together. A record takes its first line's number.
+    """
+    lines = lines.selectExpr(
+        *_FILE_COLUMNS,
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS position",
         "value AS text",
@@ -52,25 +86,19 @@ def read_records(spark: SparkSession, paths: Sequence[str], file_pattern: str =
         group=["file_path"],
         order=["position"],
         block=F.col("split_start"),
-        folds={"line": total(F.lit(1)), "unbalanced_before": total("unbalanced")},
+        folds={"number": total(F.lit(1)), "unbalanced_before": total("unbalanced")},
     )
     spans_lines = F.expr("unbalanced = 1 OR unbalanced_before & 1 = 1")
     joined = (
         lines.where(spans_lines)
         .groupBy("file_path", "modified_at", F.expr("unbalanced_before DIV 2"))
         .agg(
-            F.expr("min(line) AS line"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line, text))).text, '\n') AS text"),
+            F.expr("min(number) AS number"),
+            F.expr(r"array_join(sort_array(collect_list(struct(number, text))).text, '\n') AS text"),
         )
     )
-    columns = ["file_path", "modified_at", "line", "text"]
-    records = lines.where(~spans_lines).select(*columns).unionByName(joined.select(*columns))
-    return records.where(r"text NOT IN ('', '\r')").selectExpr(
-        "file_path",
-        "modified_at",
-        "line AS record_number",
-        r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text",
-    )
+    columns = ["file_path", "modified_at", "number", "text"]
+    return lines.where(~spans_lines).select(*columns).unionByName(joined.select(*columns))
 
 
 def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:

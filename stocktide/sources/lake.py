@@ -53,6 +53,12 @@ def overwrite_table(rows: DataFrame, table: Location, partition_by: str | None =
     return written.get["rows"]
 
 
+def stored(rows: DataFrame, table: Location) -> DataFrame:
+    """Replace a Parquet table with ``rows`` and return what it then holds."""
+    overwrite_table(rows, table)
+    return read_table(table, rows.schema)
+
+
 def read_table(table: Location, schema: StructType) -> DataFrame:
     """A Parquet table with its columns in schema order, also if one of them partitions it."""
     return table.spark.read.schema(schema).parquet(table.uri).select(*schema.fieldNames())

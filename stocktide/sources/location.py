@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +18,10 @@ def as_file_name(text: str) -> str:
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, which need not exist yet."""
+    """A file or folder, which need not exist yet.
+
+    PySpark has no file system API of its own, so this is the one place that calls Hadoop's.
+    """
 
     spark: SparkSession = field(compare=False, repr=False)
     uri: str
@@ -24,47 +29,42 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @cached_property
+    def hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def file_system(self) -> JavaObject:
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self.file_system.exists(self.hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
 
     def make_folder(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        self.file_system.mkdirs(self.hadoop_path)
 
     def move_to(self, target: Location) -> None:
-        """Rename to ``target``, whose parent must exist. Never replaces anything."""
-        file_system, path = self._resolve()
-        target_path = self._java("org.apache.hadoop.fs.Path")(target.uri)
-        if file_system.exists(target_path) or not file_system.rename(path, target_path):
+        """Rename to ``target``, making its parent folder if need be. Never replaces anything."""
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def read_text(self) -> str:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
+        stream = self.file_system.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        file_system, path = self._resolve()
-        stream = file_system.create(path, True)
+        stream = self.file_system.create(self.hadoop_path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
-
-    def _resolve(self):
-        path = self._java("org.apache.hadoop.fs.Path")(self.uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stocktide.sources.location import Location
 
+_made_in_scope: ContextVar[list[Scratch] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -30,6 +35,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.folder = shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+        if (scope := _made_in_scope.get()) is not None:
+            scope.append(self)
 
     def discard(self, part: Location | None = None) -> None:
         """Delete the folder, or a part of it. Anything outside the folder is refused."""
@@ -37,21 +44,36 @@ class Scratch:
         own, requested = self.folder.uri.split("/"), target.uri.split("/")
         if requested[: len(own)] != own or ".." in requested[len(own) :]:
             raise ValueError(f"{target.uri} lies outside the scratch folder {self.folder.uri}")
-        file_system, path = target._resolve()
-        file_system.delete(path, True)
+        target.file_system.delete(target.hadoop_path, True)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` as this folder's table and read them back."""
-        rows.write.parquet(self.folder.uri)
+        rows.write.parquet(self.folder.uri, partitionBy=partition_by)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.folder.uri)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, delete the scratch folders that were made in it.
+
+    A DataFrame reads its scratch tables lazily, so results have to be written or shown inside the block.
+    """
+    made: list[Scratch] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for scratch in made:
+            scratch.discard()
+
+
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Cut the lineage of ``rows`` with a table in the shared folder.
 
     Unlike a cache it survives the loss of executors, and later joins are planned on its real size.
     """
-    return Scratch(rows.sparkSession, purpose).hold(rows)
+    return Scratch(rows.sparkSession, purpose).hold(rows, partition_by)
 
 
 def materialize_measured(rows: DataFrame, purpose: str, /, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -61,7 +83,10 @@ def materialize_measured(rows: DataFrame, purpose: str, /, **metrics: Column) ->
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """``rows``, and an observation that holds ``metrics`` once they have been written."""
+    """``rows``, and an observation that holds ``metrics`` once they have been written.
+
+    Observe right before the write: there, a task that has to run again is still counted only once.
+    """
     observation = Observation()
     return rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stocktide.operators.joins import lookup
 from stocktide.sources.location import Location, as_file_name
-from stocktide.sources.tables import no_rows, stacked
+from stocktide.sources.tables import no_rows
 
 FULL = "full"
 CHANGES = "changes"
@@ -93,10 +94,17 @@ class KeyedTable:
     def has_applied(self, label: str) -> bool:
         return label in self.history.labels()
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. Filters on key columns reach the files.
+
+        ``matching`` has some of the key columns. It selects rows before their versions are compared, so
+        that a small batch doesn't pay for sorting the whole table.
+        """
         live = self.history.live()
-        newest = self._newest(self._stored(live)) if len(live) > 1 else self._stored(live)
+        stored = self._stored(live)
+        if matching is not None:
+            stored = lookup(stored, matching, matching.columns, "left_semi").select(*stored.columns)
+        newest = self._newest(stored) if len(live) > 1 else stored
         return newest.where("NOT _deleted").drop("_version", "_deleted")
 
     def upsert(self, label: str, rows: DataFrame, delete_where: str = "false") -> bool:

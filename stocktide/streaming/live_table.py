@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktide.sources.location import Location
+from stocktide.sources.scratch import scratch_scope
 from stocktide.sources.versions import KeyedTable
 
 # State with a row per order doesn't fit in executor memory; RocksDB keeps it on disk and saves only changes.
@@ -46,7 +47,9 @@ class LiveTable:
         """Start, or carry on from saved progress: for good, or until what has arrived is processed."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            if not self.apply(f"batch-{number}", batch):
+            with scratch_scope():
+                applied = self.apply(f"batch-{number}", batch)
+            if not applied:
                 # Spark saves the state of a batch only if all its rows have been read.
                 batch.write.format("noop").mode("overwrite").save()
 

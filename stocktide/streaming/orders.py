@@ -12,7 +12,7 @@ from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from stocktide.operators.joins import lookup
 from stocktide.plans.gold import product_info, product_sales, with_status
 from stocktide.plans.orders import order_totals
-from stocktide.sources.location import Location
+from stocktide.sources.lake import Lake
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import stacked
 from stocktide.sources.versions import KeyedTable
@@ -33,9 +33,9 @@ class LiveReorderStatus(LiveTable):
     key = ("row_id",)
 
     def __init__(
-        self, location: Location, departments: DataFrame, products: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+        self, lake: Lake, departments: DataFrame, products: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     ):
-        super().__init__(location)
+        super().__init__(lake.gold / "live_reorder_status")
         self._catalogue = product_info(products, departments).withColumn("row_id", F.monotonically_increasing_id())
         self._thresholds = thresholds
 
@@ -66,6 +66,9 @@ class LiveCheckouts(LiveTable):
     )
     key = ("order_id",)
 
+    def __init__(self, lake: Lake):
+        super().__init__(lake.silver / "live_checkouts")
+
     def start(self, checkouts: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         orders = checkouts.groupBy("order_id").agg(
             F.expr("min(placed_at) AS placed_at"),
@@ -87,6 +90,16 @@ class LiveOrderMatches(LiveTable):
     schema = "order_id bigint, user_id bigint, headers bigint, units bigint, reorders bigint, match_state string"
     key = ("order_id",)
 
+    def __init__(self, lake: Lake):
+        super().__init__(lake.silver / "order_matches")
+
+    def read(self) -> DataFrame:
+        return self.table.read().where("order_id IS NOT NULL")
+
+    def set_aside(self) -> DataFrame:
+        """How many ``headers`` and ``units`` came without an order id, and so can never be matched."""
+        return self.table.read().where("order_id IS NULL").select("headers", "units")
+
     def start(self, headers: DataFrame, lines: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         both = [
             headers.selectExpr("order_id", "user_id", "true AS is_header"),
@@ -94,7 +107,6 @@ class LiveOrderMatches(LiveTable):
         ]
         orders = (
             stacked(both)
-            .where("order_id IS NOT NULL")
             .groupBy("order_id")
             .agg(
                 F.expr("min(user_id) AS user_id"),
@@ -118,10 +130,12 @@ class LiveHourlyDemand(LiveTable):
     schema = "hour_start timestamp_ntz, order_count bigint, units bigint, reorders bigint"
     key = ("hour_start",)
 
-    def __init__(self, location: Location, lines: DataFrame, late_after_hours: int = 24):
-        super().__init__(location)
+    def __init__(self, lake: Lake, lines: DataFrame, late_after_hours: int = 24):
+        super().__init__(lake.gold / "hourly_demand")
         self._order_totals = materialize(order_totals(lines), "order-totals")
-        self._counted = KeyedTable(location / "counted", "hour_start timestamp_ntz, order_id bigint", ("hour_start", "order_id"))
+        self._counted = KeyedTable(
+            self.location / "counted", "hour_start timestamp_ntz, order_id bigint", ("hour_start", "order_id")
+        )
         self._reason = f"""CASE WHEN placed_at IS NULL THEN 'undated'
                                 WHEN received_at > placed_at + INTERVAL {late_after_hours} HOURS THEN 'late' END"""
 
@@ -137,23 +151,24 @@ class LiveHourlyDemand(LiveTable):
 
         timely = judged.where("reason IS NULL").select(hour_start("placed_at").alias("hour_start"), "order_id")
         in_reach = F.col("hour_start") >= timely.selectExpr("min(hour_start)").scalar()
-        new = timely.distinct().join(self._counted.read().where(in_reach), self._counted.key, "left_anti").persist()
-        try:
-            self.table.upsert(label, self._totals_with(new))
-            return self._counted.upsert(label, new)
-        finally:
-            new.unpersist()
+        new = timely.distinct().join(self._counted.read().where(in_reach), self._counted.key, "left_anti")
+        new = materialize(new, "new-orders")
+        self.table.upsert(label, self._totals_with(new))
+        return self._counted.upsert(label, new)
 
     def set_aside(self) -> DataFrame:
         """The messages that were not counted, with the ``reason``."""
         return self.location.spark.read.parquet((self.location / "set_aside" / "*").uri)
 
     def _totals_with(self, new: DataFrame) -> DataFrame:
-        """The totals of the hours that have new orders."""
-        added = new.join(self._order_totals, "order_id", "left").withColumn("order_count", F.lit(1))
+        """The totals of the hours that have new orders.
+
+        Their lines come from an inner join, in which a small batch can be broadcast instead of all orders shuffled.
+        """
+        added = [new.withColumn("order_count", F.lit(1)), self._order_totals.join(new, "order_id")]
         measures = [sum_or_zero(measure).alias(measure) for measure in ("order_count", "units", "reorders")]
         return (
-            stacked([added, self.table.read()])
+            stacked([*added, self.table.read()])
             .groupBy("hour_start")
             .agg(*measures, F.expr("count(order_id) > 0 AS changed"))
             .where("changed")

@@ -1,47 +1,37 @@
 """The streaming jobs as functions of a session and a folder of input tables.
 
-Each replays its input in several batches, with one stop and restart on the way, and returns the table
+Each replays its input in several batches, with a stop and restart on the way, and returns the table
 that the job has stored by the end.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stocktide.replenishment.reorder_points import reorder_points
-from stocktide.sources.archive import restore_bronze
-from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.lake import ScratchLake
 from stocktide.sources.tables import load_table, load_tables
 from stocktide.streaming.orders import LiveCheckouts, LiveHourlyDemand, LiveOrderMatches, LiveReorderStatus
-from stocktide.streaming.replay import Feed, replay
-from stocktide.streaming.silver import StreamedSilver
+from stocktide.streaming.replay import Feed, replay, replay_bronze
 from stocktide.streaming.stock import LiveStockAlerts, LiveStockoutResponses
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the older bronze runs into silver, restart for the newer ones, and account for every file."""
-    lake, records = ScratchLake(spark), load_table(spark, data_dir, "bronze_records")
-    runs = sorted(row.run_id for row in records.select("run_id").distinct().collect())
-    silver = StreamedSilver(lake)
-    for landing in (runs[: len(runs) // 2], runs[len(runs) // 2 :]):
-        restore_bronze(records.where(F.col("run_id").isin(landing)), BronzeArea(lake.bronze))
-        silver.catch_up()
-    return silver.loaded_files()
+    """Stream the bronze runs into silver as they land, and account for every file."""
+    return replay_bronze(load_table(spark, data_dir, "bronze_records")).loaded_files()
 
 
 def stream_reorder_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold reorder status, kept current while the order lines stream in."""
     departments, products, lines = load_tables(spark, data_dir, "departments", "products", "order_products")
-    live = LiveReorderStatus(ScratchLake(spark).gold / "live_reorder_status", departments, products)
+    live = LiveReorderStatus(ScratchLake(spark), departments, products)
     replay(live.start, [Feed(lines)])
     return live.read()
 
 
 def stream_checkout_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per order, from checkout messages that are resent and corrected."""
-    live = LiveCheckouts(ScratchLake(spark).silver / "live_checkouts")
+    live = LiveCheckouts(ScratchLake(spark))
     replay(live.start, [Feed(load_table(spark, data_dir, "checkouts"), "received_at")])
     return live.read()
 
@@ -49,7 +39,7 @@ def stream_checkout_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and reorders per hour, from the checkout messages that are at most a day late."""
     checkouts, lines = load_tables(spark, data_dir, "checkouts", "order_products")
-    live = LiveHourlyDemand(ScratchLake(spark).gold / "hourly_demand", lines)
+    live = LiveHourlyDemand(ScratchLake(spark), lines)
     replay(live.start, [Feed(checkouts, "received_at")])
     return live.read()
 
@@ -57,7 +47,7 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order headers and lines from two streams, matched or still waiting for the other side."""
     headers, lines = load_tables(spark, data_dir, "grocery_orders", "order_products")
-    live = LiveOrderMatches(ScratchLake(spark).silver / "order_matches")
+    live = LiveOrderMatches(ScratchLake(spark))
     replay(live.start, [Feed(headers), Feed(lines)])
     return live.read()
 
@@ -65,7 +55,7 @@ def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert each time a product's stock falls to its reorder point. The counts arrive out of order."""
     points = reorder_points(*load_tables(spark, data_dir, "order_products", "checkouts", "restock_policies"))
-    live = LiveStockAlerts(ScratchLake(spark).gold / "stock_alerts", points)
+    live = LiveStockAlerts(ScratchLake(spark), points)
     replay(live.start, [Feed(load_table(spark, data_dir, "stock_counts"))])
     return live.read()
 
@@ -73,6 +63,6 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stockout_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each empty shelf with the purchases placed around that day, or with none."""
     counts, purchases = load_tables(spark, data_dir, "stock_counts", "restock_orders")
-    live = LiveStockoutResponses(ScratchLake(spark).gold / "stockout_responses")
+    live = LiveStockoutResponses(ScratchLake(spark))
     replay(live.start, [Feed(counts, "counted_at"), Feed(purchases, "ordered_on")])
     return live.read()

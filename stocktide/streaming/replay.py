@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stocktide.sources.archive import restore_bronze
+from stocktide.sources.bronze_area import BronzeArea
+from stocktide.sources.lake import ScratchLake
+from stocktide.sources.schemas import LAKE_TABLES
 from stocktide.sources.scratch import Scratch
+from stocktide.streaming.silver import StreamedSilver
 
 DELIVERIES = 3
 
@@ -54,13 +60,29 @@ def replay(start: Callable[..., StreamingQuery], feeds: Sequence[Feed]) -> None:
     deliveries = range(max(feed.deliveries for feed in feeds))
     half_way = (len(deliveries) + 1) // 2
     for stretch in (deliveries[:half_way], deliveries[half_way:]):
-        query = start(*(feed.stream() for feed in feeds))
+        query = None
         try:
             for number in stretch:
                 for feed in feeds:
                     feed.deliver(number)
+                query = query or start(*(feed.stream() for feed in feeds))
                 query.processAllAvailable()
         finally:
-            query.stop()
+            if query:
+                query.stop()
     for feed in feeds:
         feed.discard()
+
+
+def replay_bronze(records: DataFrame, deliveries: int = DELIVERIES) -> StreamedSilver:
+    """Let archived bronze runs land in a new lake, oldest first, and restart its silver streams for each delivery."""
+    lake = ScratchLake(records.sparkSession)
+    waiting, area, silver = BronzeArea(lake.root / "waiting"), BronzeArea(lake.bronze), StreamedSilver(lake)
+    restore_bronze(records, waiting)
+    landings = sorted((run_id, table) for table in LAKE_TABLES for run_id in waiting.runs(table))
+    bounds = [len(landings) * number // deliveries for number in range(deliveries + 1)]
+    for first, end in pairwise(bounds):
+        for run_id, table in landings[first:end]:
+            waiting.run_folder(table, run_id).move_to(area.run_folder(table, run_id))
+        silver.catch_up()
+    return silver

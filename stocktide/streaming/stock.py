@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocktide.functions.clock import hour_number
 from stocktide.functions.statistics import sum_or_zero
 from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.operators.running import fold_earlier_rows, largest
-from stocktide.sources.location import Location
+from stocktide.sources.lake import Lake
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import stacked
 from stocktide.sources.versions import KeyedTable
 from stocktide.streaming.live_table import LiveTable
 
-_DAYS_FROM_YEAR_1_TO_1970 = 719_162
+_DAYS_FROM_YEAR_0_TO_1970 = 719_528
 
 
 class LiveStockAlerts(LiveTable):
@@ -30,11 +29,13 @@ class LiveStockAlerts(LiveTable):
     schema = "product_id bigint, counted_at timestamp_ntz, on_hand int, previous_on_hand int, reorder_point double"
     key = ("product_id", "counted_at")
 
-    def __init__(self, location: Location, points: DataFrame):
-        super().__init__(location)
+    def __init__(self, lake: Lake, points: DataFrame):
+        super().__init__(lake.gold / "stock_alerts")
         usable = points.where("reorder_level IS NOT NULL").select("product_id", "reorder_point", "reorder_level")
         self._points = materialize(usable, "reorder-points")
-        self._readings = KeyedTable(location / "readings", "product_id bigint, counted_at timestamp_ntz, on_hand int", self.key)
+        self._readings = KeyedTable(
+            self.location / "readings", "product_id bigint, counted_at timestamp_ntz, on_hand int", self.key
+        )
 
     def start(self, counts: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         return self._follow(counts, until_caught_up)
@@ -43,17 +44,15 @@ class LiveStockAlerts(LiveTable):
         """The readings are stored last, so a batch that stopped half way is judged the same way again."""
         if self._readings.has_applied(label):
             return False
-        judged = self._judge(batch.where("on_hand IS NOT NULL")).persist()
-        try:
-            self.table.upsert(label, judged.where("is_alert OR was_stored"), delete_where="NOT is_alert")
-            return self._readings.upsert(label, judged)
-        finally:
-            judged.unpersist()
+        judged = self._judge(batch.where("on_hand IS NOT NULL"))
+        self.table.upsert(label, judged.where("is_alert OR (was_stored AND is_low)"), delete_where="NOT is_alert")
+        return self._readings.upsert(label, judged.where("is_new"))
 
     def _judge(self, counts: DataFrame) -> DataFrame:
         """The readings from each product's earliest new count on, with ``is_alert``."""
         touched = counts.groupBy("product_id").agg(F.expr("min(counted_at) AS since")).join(self._points, "product_id")
-        known = stacked([self._readings.read().withColumn("stored", F.lit(True)), counts])
+        stored = self._readings.read(matching=touched.select("product_id"))
+        known = stacked([stored.withColumn("stored", F.lit(True)), counts])
         # Of the readings before `since` only the latest matters, so they collapse into that one.
         readings = (
             forget_partitioning(lookup(known, touched, "product_id"))
@@ -61,14 +60,14 @@ class LiveStockAlerts(LiveTable):
             .agg(
                 F.expr("max(struct(counted_at, -CAST(on_hand AS BIGINT), on_hand)) AS reading"),
                 F.expr("count(stored) > 0 AS was_stored"),
+                F.expr("count(stored) < count(*) AS is_new"),
             )
-            .select(*touched.columns, "reading.counted_at", "reading.on_hand", "was_stored")
+            .select(*touched.columns, "reading.counted_at", "reading.on_hand", "was_stored", "is_new")
         )
         in_sequence = fold_earlier_rows(
             readings,
             group=["product_id"],
             order=["counted_at"],
-            block=hour_number("counted_at"),
             folds={"previous": largest(F.struct("counted_at", "on_hand"))},
         )
         return in_sequence.where("counted_at >= since").selectExpr(
@@ -77,6 +76,8 @@ class LiveStockAlerts(LiveTable):
             "previous.on_hand AS previous_on_hand",
             "reorder_point",
             "was_stored",
+            "is_new",
+            "on_hand <= reorder_level AS is_low",
             "on_hand <= reorder_level AND (previous IS NULL OR previous.on_hand > reorder_level) AS is_alert",
         )
 
@@ -92,15 +93,17 @@ class LiveStockoutResponses(LiveTable):
     schema = "product_id bigint, stockout_date date, responses bigint, ordered_units bigint, first_ordered_on date"
     key = ("product_id", "stockout_date")
 
-    def __init__(self, location: Location, days_before: int = 7, days_after: int = 2, late_after_days: int = 60):
-        super().__init__(location)
+    def __init__(self, lake: Lake, days_before: int = 7, days_after: int = 2, late_after_days: int = 60):
+        super().__init__(lake.gold / "stockout_responses")
         self._days_before, self._days_after = days_before, days_after
         self._delay = f"{late_after_days + days_before + days_after + 1} days"
 
     def start(self, counts: DataFrame, purchases: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         counted = counts.selectExpr("product_id", "CAST(counted_at AS DATE) AS stockout_date", "on_hand")
         answerable = f"sequence(date_sub(ordered_on, {self._days_after}), date_add(ordered_on, {self._days_before}))"
-        credited = purchases.selectExpr("product_id", f"explode({answerable}) AS stockout_date", "ordered_on", "ordered_units")
+        credited = purchases.selectExpr(
+            "product_id", f"explode({answerable}) AS stockout_date", "ordered_on", "ordered_units"
+        )
         days = (
             stacked([self._watermarked(counted.where("on_hand <= 0")), self._watermarked(credited)])
             .groupBy(*self.key, "event_time")
@@ -115,5 +118,5 @@ class LiveStockoutResponses(LiveTable):
 
     def _watermarked(self, rows: DataFrame) -> DataFrame:
         """Watermarks start at 1970 and need an instant; this one is free of time zones and never earlier."""
-        event_time = f"timestamp_seconds((unix_date(stockout_date) + {_DAYS_FROM_YEAR_1_TO_1970 + 366}L) * 86400)"
+        event_time = f"timestamp_seconds((unix_date(stockout_date) + {_DAYS_FROM_YEAR_0_TO_1970}L) * 86400)"
         return rows.withColumn("event_time", F.expr(event_time)).withWatermark("event_time", self._delay)

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -26,7 +27,9 @@ def side_by_side(
     Every task runs to its end; the first failure is raised after that.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(task), item) for item in items}
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(task), item) for item in items
+        }
     return {item: future.result() for item, future in running.items()}
 
 
