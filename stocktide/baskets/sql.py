@@ -37,7 +37,8 @@ FROM holders WHERE set_size > 1 GROUP BY product_ids, set_size"""
 RESTOCK_GROUPS = f"""
 WITH RECURSIVE {_PAIRS},
 strong AS (FROM pairs WHERE pair_baskets * 10 >= baskets_a AND pair_baskets * 10 >= baskets_b),
-linked AS (SELECT product_a AS product_id, product_b AS other FROM strong UNION ALL SELECT product_b, product_a FROM strong),
+linked AS (
+    SELECT product_a AS product_id, product_b AS other FROM strong UNION ALL SELECT product_b, product_a FROM strong),
 reached AS (
     SELECT product_id, product_id AS origin FROM singles
     UNION
@@ -46,7 +47,9 @@ SELECT product_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
        (SELECT count(*) FROM linked WHERE linked.product_id = grouped.product_id) AS links
 FROM (SELECT product_id, min(origin) AS group_id FROM reached GROUP BY ALL) grouped"""
 
-# The graph that product centrality ranks.
+# The nodes and the edges of the graph that product centrality ranks.
+PICKED_PRODUCTS = "SELECT DISTINCT product_id FROM order_products WHERE product_id IS NOT NULL"
+
 CART_TRANSITIONS = """
 SELECT a.product_id AS source, b.product_id AS target, count(DISTINCT a.order_id) AS weight
 FROM order_products a JOIN order_products b

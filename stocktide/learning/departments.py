@@ -45,28 +45,30 @@ def _named_products(departments: DataFrame, products: DataFrame) -> DataFrame:
     """One row per product with a name: its ``words``, and its department if that is a listed one."""
     listed = departments.selectExpr("department_id", "department_id AS known_department_id").distinct()
     labelled = lookup(products, listed, "department_id", "left")
+    words = F.array_append(distinct_words("product_name"), _ANY_NAME)
     return (
         one_row_per(labelled, "product_id", "product_name", "known_department_id")
         .where("product_name IS NOT NULL")
-        .select("product_id", "known_department_id", F.array_append(distinct_words("product_name"), _ANY_NAME).alias("words"))
+        .select("product_id", "known_department_id", words.alias("words"))
     )
 
 
 def _word_counts(words: DataFrame) -> DataFrame:
-    """One row per word: how many labelled products have it, in all and in each department."""
+    """One row per word: how many labelled products have it, in all and in each of the few listed departments."""
     counts = (
         words.where("known_department_id IS NOT NULL")
         .groupBy("word", F.expr("known_department_id AS department_id"))
         .agg(F.expr("count(*) AS in_department"))
     )
     sizes = counts.where(F.col("word") == _ANY_NAME).selectExpr("department_id", "in_department AS department_size")
+    use = F.struct("department_id", F.struct("in_department", "department_size"))
     return (
         lookup(counts, sizes, "department_id")
         .groupBy("word")
         .agg(
             F.expr("sum(in_department) AS with_word"),
             F.expr("sum(CAST(in_department AS DECIMAL(18, 0)) * (in_department - 1)) AS agreeing_pairs"),
-            F.expr("map_from_entries(collect_list(struct(department_id, struct(in_department, department_size)))) AS uses"),
+            F.map_from_entries(F.collect_list(use)).alias("uses"),
         )
     )
 

@@ -31,7 +31,8 @@ def predict_recent_lead_times(purchases: DataFrame, recent_days: int = 56) -> Da
     suppliers = _typical(history, "supplier_id", "lead_days").selectExpr(
         "supplier_id", f"{general_median}D + trust * (median - {general_median}D) AS supplier_days"
     )
-    residuals = lookup(history, suppliers, "supplier_id").withColumn("extra", F.expr("round(lead_days - supplier_days)"))
+    extra_days = F.expr("round(lead_days - supplier_days)")
+    residuals = lookup(history, suppliers, "supplier_id").withColumn("extra", extra_days)
     weekdays = _typical(residuals, "weekday", "extra").selectExpr("weekday", "trust * median AS weekday_days")
 
     recent = purchases.where(F.col("ordered_on") > cutoff)

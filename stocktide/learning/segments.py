@@ -25,7 +25,9 @@ def demand_traits(daily: DataFrame) -> DataFrame:
 
 def demand_segments(daily: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """The traits with a ``segment`` from k-means on their standard scores. Segment 0 sells least."""
-    moments = {f"{moment}_{trait}": F.expr(f"{moment}({trait})") for trait in _TRAITS for moment in ("avg", "stddev_pop")}
+    moments = {
+        f"{moment}_{trait}": F.expr(f"{moment}({trait})") for trait in _TRAITS for moment in ("avg", "stddev_pop")
+    }
     traits, measured = materialize_measured(demand_traits(daily), "demand-traits", **moments)
     if not any(measured[f"stddev_pop_{trait}"] for trait in _TRAITS):
         return traits.withColumn("segment", F.lit(0))

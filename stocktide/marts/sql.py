@@ -149,4 +149,5 @@ FROM (SELECT order_id, count(*) AS size FROM order_products WHERE order_id IS NO
 GROUP BY ALL"""
 
 EXACT_REORDERS = """
-SELECT product_id, count(*) AS reorders FROM order_products WHERE reordered = 1 AND product_id IS NOT NULL GROUP BY ALL"""
+SELECT product_id, count(*) AS reorders
+FROM order_products WHERE reordered = 1 AND product_id IS NOT NULL GROUP BY ALL"""

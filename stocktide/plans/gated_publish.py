@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.quality.data_tests import not_null, unique
-from stocktide.sources.lake import read_table
-from stocktide.sources.location import Location
+from stocktide.sources.lake import Lake, read_table
 from stocktide.sources.scratch import materialize
 from stocktide.sources.versions import VersionedFolder
 from stocktide.tasks import side_by_side
@@ -36,9 +35,9 @@ def sort_out(gold: DataFrame) -> DataFrame:
 class GatedTable:
     """The published gold table and the rows held back from it. Both change in the same commit."""
 
-    def __init__(self, location: Location):
-        self._spark = location.spark
-        self._releases = VersionedFolder(location)
+    def __init__(self, lake: Lake):
+        self._spark = lake.spark
+        self._releases = VersionedFolder(lake.gold / "published_reorder_status")
 
     def publish(self, gold: DataFrame) -> None:
         """Write a release where readers don't look, test what was written, and only then reveal it."""

@@ -13,6 +13,7 @@ from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds, inventory
 from stocktide.operators.joins import lookup
 from stocktide.quality.data_tests import DataTest, DataTestReport, not_null, run_data_tests, unique
 from stocktide.sources.lake import Lake, stored
+from stocktide.sources.schemas import LAKE_TABLES
 
 GOLD_MODEL = "gold_reorder_status"
 DESCRIPTION = "Restock status of every product, from how often shoppers have bought it again"
@@ -22,6 +23,7 @@ COLUMN_DESCRIPTIONS = {
     "department": "The name of its department; null if that is missing or unknown",
     "total_units_sold": "Its order lines that belong to an order; one line is one unit",
     "total_times_reordered": "The sum of the reordered flag over all its lines",
+    # Spark keeps only the column comments of a temporary view, so the description stands here too.
     "inventory_status": DESCRIPTION,
 }
 DECLARED_TESTS = (

@@ -199,7 +199,7 @@ def gold_from_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold rows that pass the key tests, and return them with the rows held back."""
-    table = GatedTable(ScratchLake(spark).gold / "published_reorder_status")
+    table = GatedTable(ScratchLake(spark))
     table.publish(gold.reorder_status(*load_tables(spark, data_dir, *_GOLD_INPUTS)))
     return table.published().unionByName(table.held_back())
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from stocktide.functions.cells import typed
 from stocktide.functions.gaps import gap_as_number, gap_state
+from stocktide.quality.bronze_audit import require_safe_headers
 from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.csv_files import with_cells, with_types
 from stocktide.sources.lake import Lake, overwrite_table, read_table
@@ -39,13 +40,16 @@ def load_silver(
 
     The load is lenient: a cell that doesn't fit its type is null, and nothing is trimmed, filtered or
     de-duplicated. Every run is a full copy, so without ``runs`` a row appears once per run that holds it.
-    ``partition_by`` names a partition column for some of the tables.
+    ``partition_by`` names a partition column for some of the tables. With ``check_headers``, a file whose
+    cells would land in the wrong columns stops the load before any table is touched.
     """
-    area = BronzeArea(lake.bronze)
+    area, tables = BronzeArea(lake.bronze), list(tables)
+    if check_headers:
+        require_safe_headers(area.records({name: area.runs(name, among=runs) for name in tables}))
 
     def load(name: str) -> int:
         table = LAKE_TABLES[name]
-        rows = with_types(area.read(table, runs, check_headers), table.schema).select(*table.columns)
+        rows = with_types(area.read(table, runs), table.schema).select(*table.columns)
         written = overwrite_table(rows, lake.silver / name, (partition_by or {}).get(name))
         log.info("wrote %d rows to silver %s", written, name)
         return written

@@ -23,7 +23,8 @@ def whole_number(text: str, type_name: str) -> str:
 
 
 def status_of(reorders: str) -> str:
-    return f"['Stock Sufficient', 'Normal Restock', 'Critical Restock'][1 + ({reorders} > 1000)::INT + ({reorders} > 5000)::INT]"
+    thresholds_exceeded = f"({reorders} > 1000)::INT + ({reorders} > 5000)::INT"
+    return f"['Stock Sufficient', 'Normal Restock', 'Critical Restock'][1 + {thresholds_exceeded}]"
 
 
 def _typed_columns(table: LakeTable) -> str:
@@ -115,8 +116,8 @@ EXTRACT_PRODUCTS_TO_BRONZE = f"SELECT * FROM {blanks_as_null(LAKE_TABLES['produc
 BRONZE_TO_SILVER = f"WITH {SILVER}\n" + union_all(
     f"""SELECT '{name}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
                count(*) - count({field.name}) AS null_values, count(DISTINCT {field.name}) AS distinct_values,
-               ifnull(sum({"length" if isinstance(field.dataType, StringType) else ""}({field.name})), 0)::DECIMAL(38, 0)
-                   AS value_total
+               ifnull(sum({"length" if isinstance(field.dataType, StringType) else ""}({field.name})), 0)
+                   ::DECIMAL(38, 0) AS value_total
         FROM silver_{name}"""
     for name, table in LAKE_TABLES.items()
     for field in table.schema
@@ -149,7 +150,8 @@ _JUDGED = union_all(
 SILVER_QUARANTINE = f"""
 WITH {SILVER}, judged AS ({_JUDGED})
 SELECT folder, {_ORIGIN}, record_text,
-       CASE WHEN surplus < 0 THEN 'too_few_cells' WHEN surplus > 0 THEN 'too_many_cells' ELSE 'bad_number' END AS reason,
+       CASE WHEN surplus < 0 THEN 'too_few_cells' WHEN surplus > 0 THEN 'too_many_cells'
+            ELSE 'bad_number' END AS reason,
        CASE WHEN surplus = 0 THEN bad END AS bad_column
 FROM judged WHERE surplus <> 0 OR bad IS NOT NULL"""
 

@@ -38,8 +38,9 @@ class Export:
     @classmethod
     def from_files(cls, location: Location) -> Export:
         """One CSV file of any size, or a folder of parts that all start with the same header."""
-        header = location.spark.read.options(**READ_OPTIONS).csv(location.uri).columns
-        return cls(header, read_records(location.spark, [location.uri]))
+        # Read as a row, because Spark would rename empty and repeated column names.
+        header = location.spark.read.options(**READ_OPTIONS).csv(location.uri, header=False).first()
+        return cls([name or "" for name in header or ()], read_records(location.spark, [location.uri]))
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def screen_records(export: Export) -> DataFrame:
     A value is never cut short or shifted: a record with surplus or overlong cells is rejected whole.
     """
     columns = [name.upper() for name in export.header]
-    if not columns or len(set(columns)) < len(columns):
+    if not columns or not all(columns) or len(set(columns)) < len(columns):
         raise ValueError(f"an export needs a header of distinct names, got {export.header}")
     cells = [f"_cell_{position}" for position in range(len(columns))]
     too_long = " OR ".join(f"length({cell}) > {MAX_CELL_LENGTH}" for cell in cells)
@@ -132,9 +133,9 @@ class StagingArea:
         )
 
     def copy_to(self, database: Database, table_prefix: str = "") -> None:
-        """Seed a database with the staging tables. JDBC commits per task, so this copy is not atomic."""
-        for name, rows in self.tables().items():
-            database.replace_table(rows, f"{table_prefix}{name.upper()}", MAX_CELL_LENGTH)
+        """Seed a database with the staging tables, replacing its own in one commit."""
+        tables = {f"{table_prefix}{name.upper()}": rows for name, rows in self.tables().items()}
+        database.replace_text_tables(self._spark, tables, MAX_CELL_LENGTH)
 
     def _stored(self, name: str) -> tuple[DataFrame, list[str]]:
         folder = self._loads.latest().folder

@@ -11,7 +11,7 @@ from stocktide.functions.cells import split_record
 from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.schemas import LAKE_TABLES, LakeTable
-from stocktide.sources.tables import stacked
+from stocktide.sources.tables import constant_rows, stacked
 
 _RUN = ["folder", "run_id"]
 _FILE = [*_RUN, "file_number"]
@@ -52,6 +52,36 @@ def run_manifest(records: DataFrame) -> DataFrame:
     return runs.withColumn("run_complete", tables_in_run == len(LAKE_TABLES))
 
 
+def audit_runs(area: BronzeArea) -> DataFrame:
+    """``run_manifest`` of the files in a bronze area.
+
+    Where parallel tasks wrote a run, its file numbers and times prove nothing. Such a run is held against
+    the rows that its extraction recorded instead, and shows ``missing_records``.
+    """
+    recorded = constant_rows(
+        area.spark,
+        [
+            (table, run_id, landing.attempt, landing.rows)
+            for run_id in area.recorded_runs()
+            for table, landing in area.landings(run_id).items()
+        ],
+        "folder string, run_id string, attempt int, recorded_rows bigint",
+    )
+    verdicts = {
+        "missing_files": F.expr("IF(attempt IS NULL, missing_files, NULL)"),
+        "stale_files": F.expr("IF(attempt IS NULL, stale_files, NULL)"),
+        "run_complete": F.expr("run_complete IS TRUE") & ~F.col("run_id").isin(area.unfinished_runs()),
+        "missing_records": F.expr("recorded_rows - data_records"),
+    }
+    return (
+        run_manifest(area.records())
+        .join(recorded, _RUN, "full")
+        .fillna(0, ["file_count", "data_records", "empty_files"])
+        .withColumns(verdicts)
+        .drop("attempt", "recorded_rows")
+    )
+
+
 def check_headers(records: DataFrame) -> DataFrame:
     """Compare each file's header with its table's columns.
 
@@ -84,6 +114,14 @@ def check_headers(records: DataFrame) -> DataFrame:
     )
 
 
+def require_safe_headers(records: DataFrame) -> None:
+    """Raise if any file's cells would be bound to the wrong columns."""
+    unsafe = check_headers(records).where("NOT safe_by_position").first()
+    if unsafe:
+        place = f"file {unsafe.file_number} of {unsafe.folder} in run {unsafe.run_id}"
+        raise ValueError(f"the header of {place} doesn't fit the table: {unsafe.verdict}")
+
+
 def account_for_run(area: BronzeArea, run_id: str) -> DataFrame:
     """What the files of one run hold, per table and column: rows, empty cells, characters and file sizes."""
     return stacked(_account_for_table(area, table, run_id) for table in LAKE_TABLES.values())

@@ -205,7 +205,7 @@ def reconcile_stock(daily: DataFrame, counts: DataFrame, purchases: DataFrame) -
     ledger = (
         stacked(entries)
         .groupBy("product_id", "day")
-        .agg(F.min("on_hand").alias("on_hand"), *(sum_or_zero(flow).alias(flow) for flow in ("received_units", "units")))
+        .agg(F.min("on_hand").alias("on_hand"), *(F.sum(flow).alias(flow) for flow in ("received_units", "units")))
     )
     count_days = ledger.withColumns(
         {"received": sum_until("received_units", 0), "demanded": sum_until("units", -1)}

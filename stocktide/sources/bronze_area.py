@@ -103,33 +103,35 @@ class BronzeArea:
         texts = {unquote(name): (folder / name).read_text() for name in folder.names()}
         return {table: Landing(**json.loads(text)) if text else Landing(1) for table, text in texts.items()}
 
+    def recorded_runs(self) -> list[str]:
+        return self._progress.names()
+
     def unfinished_runs(self) -> list[str]:
         return [
             run_id
-            for run_id in self._progress.names()
+            for run_id in self.recorded_runs()
             if not all(landing.finished for landing in self.landings(run_id).values())
         ]
 
-    def runs(self, table: str) -> list[str]:
+    def runs(self, table: str, among: Sequence[str] | None = None) -> list[str]:
         """The runs of a table that readers may use, in text order."""
-        return sorted(set(self._landed_runs(table)) - set(self.unfinished_runs()))
+        visible = set(self._landed_runs(table)) - set(self.unfinished_runs())
+        return sorted(visible if among is None else visible.intersection(among))
 
     def latest_complete_run(self) -> str | None:
         """The greatest finished run that has files for all four tables."""
         candidates = reversed(self.runs(next(iter(LAKE_TABLES))))
         return next((run for run in candidates if all(self.files(table, run) for table in LAKE_TABLES)), None)
 
-    def read(self, table: LakeTable, runs: Sequence[str] | None = None, check_headers: bool = False) -> DataFrame:
+    def read(self, table: LakeTable, runs: Sequence[str] | None = None) -> DataFrame:
         """The cells of a table's files as text, with ``file_path``; from ``runs``, or else from all runs.
 
-        Cells bind by position: surplus ones are dropped, absent and empty ones are null. With
-        ``check_headers``, a file whose header isn't the table's fails the job instead.
+        Cells bind by position: surplus ones are dropped, absent and empty ones are null.
         """
-        visible = self.runs(table.name)
-        folders = [self.run_folder(table.name, run).uri for run in visible if runs is None or run in runs]
+        folders = [self.run_folder(table.name, run_id).uri for run_id in self.runs(table.name, among=runs)]
         if not folders:
             return no_rows(self.spark, table.text_schema).withColumn("file_path", F.lit(""))
-        reader = self.spark.read.options(**READ_OPTIONS, pathGlobFilter=DATA_FILES, enforceSchema=not check_headers)
+        reader = self.spark.read.options(**READ_OPTIONS, pathGlobFilter=DATA_FILES)
         return reader.schema(table.text_schema).csv(folders).select("*", "_metadata.file_path")
 
     def read_stream(self, table: LakeTable, files_per_batch: int | None = None) -> DataFrame:

@@ -117,7 +117,7 @@ class KeyedTable:
         live = self.history.live()
         rewrite = len(live) >= self._rewrite_every
         with self.history.commit(label, FULL if rewrite or not live else CHANGES) as version:
-            changes = rows.selectExpr("*", f"{version.number}L AS _version", f"{delete_where} AS _deleted")
+            changes = rows.selectExpr("*", f"{version.number}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
             changes = changes.to(self._stored_schema)
             if rewrite:
                 changes = self._newest(self._stored(live).unionByName(changes)).where("NOT _deleted")

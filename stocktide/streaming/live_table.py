@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stocktide.session import default_settings
 from stocktide.sources.location import Location
 from stocktide.sources.scratch import scratch_scope
 from stocktide.sources.versions import KeyedTable
@@ -56,18 +54,6 @@ class LiveTable:
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
         if until_caught_up:
             writer = writer.trigger(availableNow=True)
-        with _stream_defaults(stream.sparkSession):
+        # A query copies the session's settings when it starts.
+        with default_settings(stream.sparkSession, _STREAM_DEFAULTS):
             return writer.start(checkpointLocation=(self.location / "progress").uri)
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Set what the session leaves open. A query copies its settings at the start, so they are then unset."""
-    added = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.replenishment.reorder_points import reorder_points
 from stocktide.sources.lake import ScratchLake
-from stocktide.sources.tables import load_table, load_tables
-from stocktide.streaming.orders import LiveCheckouts, LiveHourlyDemand, LiveOrderMatches, LiveReorderStatus
+from stocktide.sources.tables import load_table
+from stocktide.streaming.jobs import STREAM_JOBS, StreamJob
 from stocktide.streaming.replay import Feed, replay, replay_bronze
-from stocktide.streaming.stock import LiveStockAlerts, LiveStockoutResponses
+from stocktide.tasks import side_by_side
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,46 +22,36 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reorder_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold reorder status, kept current while the order lines stream in."""
-    departments, products, lines = load_tables(spark, data_dir, "departments", "products", "order_products")
-    live = LiveReorderStatus(ScratchLake(spark), departments, products)
-    replay(live.start, [Feed(lines)])
-    return live.read()
+    return _replayed(spark, data_dir, STREAM_JOBS["reorder-status"])
 
 
 def stream_checkout_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per order, from checkout messages that are resent and corrected."""
-    live = LiveCheckouts(ScratchLake(spark))
-    replay(live.start, [Feed(load_table(spark, data_dir, "checkouts"), "received_at")])
-    return live.read()
+    return _replayed(spark, data_dir, STREAM_JOBS["checkouts"])
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and reorders per hour, from the checkout messages that are at most a day late."""
-    checkouts, lines = load_tables(spark, data_dir, "checkouts", "order_products")
-    live = LiveHourlyDemand(ScratchLake(spark), lines)
-    replay(live.start, [Feed(checkouts, "received_at")])
-    return live.read()
+    return _replayed(spark, data_dir, STREAM_JOBS["hourly-demand"])
 
 
 def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order headers and lines from two streams, matched or still waiting for the other side."""
-    headers, lines = load_tables(spark, data_dir, "grocery_orders", "order_products")
-    live = LiveOrderMatches(ScratchLake(spark))
-    replay(live.start, [Feed(headers), Feed(lines)])
-    return live.read()
+    return _replayed(spark, data_dir, STREAM_JOBS["order-matches"])
 
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert each time a product's stock falls to its reorder point. The counts arrive out of order."""
-    points = reorder_points(*load_tables(spark, data_dir, "order_products", "checkouts", "restock_policies"))
-    live = LiveStockAlerts(ScratchLake(spark), points)
-    replay(live.start, [Feed(load_table(spark, data_dir, "stock_counts"))])
-    return live.read()
+    return _replayed(spark, data_dir, STREAM_JOBS["stock-alerts"])
 
 
 def stream_stockout_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each empty shelf with the purchases placed around that day, or with none."""
-    counts, purchases = load_tables(spark, data_dir, "stock_counts", "restock_orders")
-    live = LiveStockoutResponses(ScratchLake(spark))
-    replay(live.start, [Feed(counts, "counted_at"), Feed(purchases, "ordered_on")])
+    return _replayed(spark, data_dir, STREAM_JOBS["stockout-responses"])
+
+
+def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
+    live = job.table(ScratchLake(spark), data_dir)
+    feeds = side_by_side(spark, lambda name: Feed(load_table(spark, data_dir, name), job.inputs[name]), job.inputs)
+    replay(live.start, list(feeds.values()))
     return live.read()
