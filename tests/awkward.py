@@ -127,7 +127,8 @@ class _Draw(random.Random):
 
     def stock_count(self) -> tuple:
         counted = self.rarely(self.moment(), *[SKIPPED_HOUR] * 5, datetime(1969, 12, 31, 23, 30))
-        return self.choice(PRODUCT_IDS[:-3]), counted, self.rarely(self.one_of(0, 0, 1, 3, 9, 40), -2, INT_MAX, INT_MIN, None)
+        product = self.choice(PRODUCT_IDS[:-3])
+        return product, counted, self.rarely(self.one_of(0, 0, 1, 3, 9, 40), -2, INT_MAX, INT_MIN, None)
 
     def policy(self, product: int) -> tuple:
         return (
@@ -140,10 +141,11 @@ class _Draw(random.Random):
 
     def purchase(self, number: int) -> tuple:
         ordered = self.day()
-        received = self.rarely(ordered + timedelta(days=self.one_of(0, 1, 2, 3, 5, 8, 30, -2)), None, date(9999, 12, 31))
+        wait = timedelta(days=self.one_of(0, 1, 2, 3, 5, 8, 30, -2))
+        received = self.rarely(ordered + wait, None, date(9999, 12, 31))
         units = self.one_of(6, 12, 24, 0, -5, None)
-        product = self.choice(PRODUCT_IDS[:-6])
-        return number, product, self.one_of(1, 1, 2, 3, None), ordered, received, units, self.rarely(units, None, INT_MAX)
+        product, supplier = self.choice(PRODUCT_IDS[:-6]), self.one_of(1, 1, 2, 3, None)
+        return number, product, supplier, ordered, received, units, self.rarely(units, None, INT_MAX)
 
     def record(self, table: str) -> str:
         make = {"departments": self.department, "products": self.product, "orders": self.order}.get(table, self.line)
@@ -168,7 +170,8 @@ class _Draw(random.Random):
         for name, table in LAKE_TABLES.items():
             recurring = [self.record(name) for _ in range(24)]
             columns = table.columns
-            headers = [[c.upper() for c in columns], columns[::-1], [*columns, "Extra", "extra"], columns[:1], [*columns, ""]]
+            upper_case = [column.upper() for column in columns]
+            headers = [upper_case, columns[::-1], [*columns, "Extra", "extra"], columns[:1], [*columns, ""]]
             for run in RUNS:
                 if name == "orders" and run in (RUNS[2], RUNS[-1]):
                     continue

@@ -1,10 +1,15 @@
 from __future__ import annotations
 
+import uuid
+
 import pytest
+from pyspark.sql import DataFrame
 
+from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.lake import Lake
 from stocktide.sources.location import Location
-from tests.support import DataFolders, start_spark
+from stocktide.sources.schemas import LAKE_TABLES
+from tests.support import SHOP, DataFolders, start_spark, table, write_csv
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +30,29 @@ def folder(spark, tmp_path) -> Location:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def area(lake) -> BronzeArea:
+    return BronzeArea(lake.bronze)
+
+
+@pytest.fixture
+def shop(spark) -> dict[str, DataFrame]:
+    """The four source tables of a tiny shop, under their names in the lake."""
+    return {name: table(spark, LAKE_TABLES[name].source_name, rows) for name, rows in SHOP.items()}
+
+
+@pytest.fixture
+def exports(spark, tmp_path) -> Location:
+    """A folder with the tiny shop's four CSV exports."""
+    for name, rows in SHOP.items():
+        write_csv(tmp_path / "exports" / f"{name}.csv", [LAKE_TABLES[name].columns, *rows])
+    return Location(spark, str(tmp_path / "exports"))
+
+
+@pytest.fixture
+def jdbc_url(spark) -> str:
+    """An empty Derby database inside Spark's own process. It is no server and opens no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:shop{uuid.uuid4().hex};create=true"

@@ -12,14 +12,30 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stocktide.session import build_session
-from stocktide.sources.schemas import SCHEMAS
+from stocktide.sources.bronze_area import BronzeArea
+from stocktide.sources.schemas import LAKE_TABLES, SCHEMAS
 from stocktide.sources.tables import constant_rows
 from stocktide.tasks import side_by_side
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, csv_record
+
+# A tiny shop that passes the data tests, and its gold model.
+SHOP = {
+    "departments": [(1, "dairy"), (2, "tea, loose")],
+    "products": [(1, "Oat Milk", 1, 1), (2, '5" Pie\nHot ', 2, 2), (3, "Unsold", 2, 9)],
+    "orders": [(5_000_000_001, 1, "prior", 1, 0, 8, None), (5_000_000_002, 1, "prior", 2, 3, 9, "3.0")],
+    "order_products": [(5_000_000_001, 1, 1, 0), (5_000_000_002, 1, 1, 1), (5_000_000_002, 2, 2, 0)],
+}
+SHOP_GOLD = [
+    (1, "Oat Milk", "dairy", 2, 1, "Stock Sufficient"),
+    (2, '5" Pie\nHot ', "tea, loose", 1, 0, "Stock Sufficient"),
+    (3, "Unsold", None, 0, 0, "Stock Sufficient"),
+]
+SHOP_ROW_COUNTS = {name: len(rows) for name, rows in SHOP.items()}
 
 
 def start_spark(folder: Path) -> SparkSession:
@@ -28,6 +44,8 @@ def start_spark(folder: Path) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -48,12 +66,32 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
     return constant_rows(spark, rows, SCHEMAS[name])
 
 
+def write_csv(path: Path | str, records: Iterable[Sequence | str]) -> None:
+    """A CSV file. A record is given as its cells, or as the exact text to write."""
+    texts = (record if isinstance(record, str) else csv_record(record) for record in records)
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes("".join(f"{text}\n" for text in texts).encode())
+
+
+def land_file(
+    area: BronzeArea, name: str, run_id: str, records: Iterable[str], number: int = 1, header: str | None = None
+) -> None:
+    """A bronze file as another tool would write it."""
+    file = area.run_folder(name, run_id) / f"part_{number:04d}.csv"
+    write_csv(file.uri, [header or LAKE_TABLES[name].columns, *records])
+
+
+def write_parquet(path: Path, name: str, rows: Iterable[Sequence]) -> None:
+    """A file with rows of one of the input tables."""
+    records = [dict(zip(SCHEMAS[name].fieldNames(), row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name])), path)
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """A data folder with all input tables; those not given are empty."""
-    folder.mkdir(exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_parquet(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
@@ -107,6 +145,11 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stopped_by_failure():
+    """Expect the error of ``failing``."""
+    return pytest.raises(Exception, match="made to fail by the test")
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """``rows`` with an error that strikes while they are being written."""
     return rows.repartition(1).where("assert_true(rand() > 1, 'made to fail by the test') IS NULL")

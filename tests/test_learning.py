@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import permutations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +15,9 @@ from stocktide.learning.departments import predict_departments
 from stocktide.learning.forecast import forecast_held_out_weeks
 from stocktide.learning.lead_times import predict_recent_lead_times
 from stocktide.learning.next_basket import predict_next_reorders
-from stocktide.plans.orders import numbered_orders, order_days
+from stocktide.learning.substitutes import rank_substitutes
+from stocktide.operators.joins import one_row_per
+from stocktide.plans.orders import numbered_orders, order_days, order_users
 from stocktide.sources.tables import load_table, load_tables
 from tests.support import assert_matches_sql, assert_rows, rows_of, sample_dir, table
 
@@ -143,3 +148,44 @@ def test_segments_are_tight_and_ordered_by_volume(data):
             assert distances[products.index, products.segment].sum() <= 0.35 * (points.to_numpy() ** 2).sum()
 
     data.check_each(check)
+
+
+def test_substitutes_are_ranked_without_gaps(data):
+    def check(spark, data_dir):
+        found = queries.product_substitutes(spark, data_dir).toArrow().to_pandas()
+        found = found.sort_values(["product_id", "substitute_rank"])
+        assert found.score.between(0, 1).all() and (found.product_id != found.substitute_id).all()
+        assert (found.substitute_rank == found.groupby("product_id").cumcount() + 1).all()
+        assert (found.substitute_rank <= 5).all() and not (found.groupby("product_id").score.diff() > 0).any()
+
+    data.check_each(check)
+
+
+def test_a_product_taken_instead_outranks_one_taken_along(spark):
+    names = {1: "Acme Oat Milk", 2: "Bolt Oat Milk", 3: "Acme Oat Milk Straws", 4: "Core Oat Milk"}
+    products = [*((product, name, 1, 1) for product, name in names.items()), (5, "Acme Oat Milk Soap", 2, 2)]
+    baskets = [(10 * user + n, user, n, held) for user in range(6) for n, held in enumerate([[1], [1], [2], [1, 3, 5]])]
+    found = rank_substitutes(
+        table(spark, "products", [*products, (None, "Oat Milk", 1, 1), (6, None, None, None)]),
+        table(spark, "grocery_orders", [(order, user, "prior", n, 0, 9, None) for order, user, n, _ in baskets]),
+        table(spark, "order_products", [(order, product, 1, 0) for order, *_, held in baskets for product in held]),
+    )
+    ranked = found.where("product_id = 1").select("substitute_rank", "substitute_id", "switches", "shared_baskets")
+    assert_rows(ranked, [(1, 2, 6, 0), (2, 4, 0, 0), (3, 3, 0, 6)])
+
+
+def test_substitutes_foresee_the_switches_of_held_out_users(spark, data):
+    """A recommended product is switched to at least twice as often as any product of the same aisle."""
+    products, orders, lines = load_tables(spark, data.sample, "products", "grocery_orders", "order_products")
+    held_out = F.xxhash64("user_id") % 2 == 0
+    known_lines = lines.join(orders.where(held_out), "order_id", "left_anti")
+    recommended = set(rows_of(rank_substitutes(products, orders, known_lines, top=1)["product_id", "substitute_id"]))
+
+    shelved = one_row_per(products, "product_id", "aisle_id").dropna()
+    picks = lines.join(shelved, "product_id").join(order_users(orders).where(held_out), "order_id")
+    picks = picks.select("user_id", "order_id", "aisle_id", "product_id").distinct().toArrow().to_pandas()
+    sole_picks = picks.drop_duplicates(["order_id", "aisle_id"], keep=False)
+    habits = sole_picks.groupby(["user_id", "aisle_id"]).product_id.unique()
+    switches = Counter(pair for taken in habits for pair in permutations(taken, 2))
+    possible = sum(size * (size - 1) for _, size in rows_of(shelved.groupBy("aisle_id").count()))
+    assert np.mean([switches[pair] for pair in recommended]) >= 2 * switches.total() / possible
