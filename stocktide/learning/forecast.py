@@ -12,67 +12,86 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.cells import evaluated_once
 from stocktide.learning.linear import linear_score
 from stocktide.plans.orders import order_days
 from stocktide.replenishment.demand import dated_lines
 from stocktide.sources.scratch import materialize
 
 HORIZON_WEEKS = 4
-LOOK_BACK_DAYS = (7, 28, 84)
+LOOK_BACK_WEEKS = {"last_week": 1, "last_month": 4, "last_quarter": 12, "last_year": 52}
 
-_HORIZON_DAYS = 7 * HORIZON_WEEKS
-_LEVELS = [*(f"level_{days}" for days in LOOK_BACK_DAYS), "level_all"]
-_FEATURES = [*_LEVELS, "drift"]
+_KNOWN_WEEKS = max(LOOK_BACK_WEEKS.values()) + HORIZON_WEEKS
+_FEATURES = [*LOOK_BACK_WEEKS, "drift"]
 
 
 def forecast_held_out_weeks(lines: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Forecast the last four weeks from the days before them, beside the actual and the naive demand."""
     span = order_days(checkouts).selectExpr("unix_date(min(day))", "unix_date(max(day))").first()
     first_day, last_day = (day or 0 for day in span)
-    origins = {"held_out": last_day + 1 - _HORIZON_DAYS, "training": last_day + 1 - 2 * _HORIZON_DAYS}
+    origin = last_day + 1 - 7 * HORIZON_WEEKS
+    traded_weeks = (origin - first_day) / 7
+    series = materialize(_without_one_offs(_weekly_series(dated_lines(lines, checkouts), origin)), "weekly-demand")
 
-    sales = dated_lines(lines, checkouts).selectExpr("product_id", "unix_date(day) AS day")
-    sums = sales.groupBy("product_id").agg(*(_sums_around(origin).alias(name) for name, origin in origins.items()))
-    sums = materialize(sums, "weekly-demand")
-    training, held_out = (_examples(sums, name, origins[name] - first_day) for name in ("training", "held_out"))
-
-    return held_out.select(
+    four_weeks_earlier = series.where(F.col("age") > HORIZON_WEEKS).select(
+        F.slice("usual", HORIZON_WEEKS + 1, _KNOWN_WEEKS).alias("usual"),
+        F.reverse(F.slice("usual", 1, HORIZON_WEEKS)).alias("ahead"),
+    )
+    forecast = _fit(_examples(four_weeks_earlier, traded_weeks - HORIZON_WEEKS))
+    return _examples(series, traded_weeks).select(
         "product_id",
-        "week_ahead",
-        F.expr(f"date_from_unix_date({origins['held_out']} + 7 * (week_ahead - 1)) AS week_start"),
+        F.expr("week + 1 AS week_ahead"),
+        F.date_from_unix_date(origin + 7 * F.col("week")).alias("week_start"),
         "actual_units",
-        "naive_units",
-        F.greatest(_fit(training), F.lit(0.0)).alias("forecast_units"),
+        F.expr("known[0] AS naive_units"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
+    )
+
+
+def _weekly_series(sales: DataFrame, origin: int) -> DataFrame:
+    """Per product sold before day ``origin``: its units in the weeks ``ahead``, and in the ``known`` ones.
+
+    Known weeks run from the newest back. ``age`` counts those since the first sale. All weeks beyond the
+    longest look-back are added up as one, which bounds the length of a row.
+    """
+
+    def units_in(first: int, last: int) -> Column:
+        return F.expr(f"transform(sequence({first}, {last}), week -> coalesce(by_week[week], 0))")
+
+    week = F.expr(f"CAST(greatest(floor((unix_date(day) - {origin}) / 7), {-_KNOWN_WEEKS - 1}) AS INT) AS week")
+    return (
+        sales.groupBy("product_id", week)
+        .agg(F.expr("count(*) AS units"))
+        .groupBy("product_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(week, units))) AS by_week"), F.expr("-min(week) AS age"))
+        .where("age > 0")
+        .withColumns({"known": units_in(-1, -_KNOWN_WEEKS), "ahead": units_in(0, HORIZON_WEEKS - 1)})
+        .drop("by_week")
     )
 
 
-def _sums_around(origin: int) -> Column:
-    """A product's units in each look-back before day ``origin``, and in each week from it on."""
+def _without_one_offs(series: DataFrame) -> DataFrame:
+    """Add ``usual``: the known weeks with the two best held to half as much again as the third, plus 3 units.
+
+    One bulk order would otherwise raise every average for months. A product that is only a few weeks old
+    has nothing to compare with, and keeps its best weeks.
+    """
+    ceiling = F.expr("sort_array(known, false)[CAST(least(age DIV 4, 2) AS INT)] * 1.5D + 3")
+    usual = F.expr("transform(known, units -> least(units, ceiling))")
+    return series.select("*", evaluated_once(ceiling).alias("ceiling")).withColumn("usual", usual).drop("ceiling")
 
-    def units(first: int, days: int) -> str:
-        return f"count_if(day BETWEEN {first} AND {first + days - 1})"
 
-    looking_back = [f"{units(origin - days, days)} AS last_{days}" for days in LOOK_BACK_DAYS]
-    ahead = ", ".join(units(origin + 7 * week, 7) for week in range(HORIZON_WEEKS))
-    return F.expr(f"struct({', '.join(looking_back)}, count_if(day < {origin}) AS ever, array({ahead}) AS ahead)")
+def _examples(series: DataFrame, traded_weeks: float) -> DataFrame:
+    """One row per product and ``week`` ahead, counted from 0, with the usual units per week of each look-back."""
 
+    def level(weeks: int) -> Column:
+        total = F.aggregate(F.slice("usual", 1, weeks), F.lit(0.0), lambda so_far, units: so_far + units)
+        return total / max(min(weeks, traded_weeks), 1 / 7)
 
-def _examples(sums: DataFrame, origin: str, known_days: int) -> DataFrame:
-    """One row per week ahead for each product sold before the origin. Levels are units per week."""
-    known_days = max(known_days, 1)
-    levels = [f"last_{days} * 7 / {min(days, known_days)} AS level_{days}" for days in LOOK_BACK_DAYS]
     return (
-        sums.select("product_id", f"{origin}.*")
-        .where("ever > 0")
-        .selectExpr("*", *levels, f"ever * 7 / {known_days} AS level_all", "posexplode(ahead) AS (week, actual_units)")
-        .selectExpr(
-            "product_id",
-            "week + 1 AS week_ahead",
-            "actual_units",
-            "last_7 AS naive_units",
-            *_LEVELS,
-            "week * (level_28 - level_all) AS drift",
-        )
+        series.withColumns({name: level(weeks) for name, weeks in LOOK_BACK_WEEKS.items()})
+        .selectExpr("*", "posexplode(ahead) AS (week, actual_units)")
+        .withColumn("drift", F.expr("week * (last_month - last_year)"))
     )
 
 
@@ -83,10 +102,10 @@ def _fit(examples: DataFrame) -> Column:
     few best sellers would set the weights for everyone.
     """
     if examples.where("actual_units > 0").isEmpty():
-        return F.col("level_all")
+        return F.col("last_year")
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
     regression = LinearRegression(
         labelCol="actual_units", weightCol="weight", fitIntercept=False, regParam=1e-6, solver="normal"
     )
-    model = regression.fit(vectors.withColumn("weight", F.expr("1 / (1 + level_all)")))
+    model = regression.fit(vectors.withColumn("weight", F.expr("1 / (1 + last_year)")))
     return linear_score(_FEATURES, model.coefficients.toArray())

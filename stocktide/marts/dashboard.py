@@ -23,7 +23,10 @@ CANDIDATE_THRESHOLDS = tuple(
 
 
 def department_pressure(gold: DataFrame) -> DataFrame:
-    """Gold summed per department name. ``priority`` 1 has the most reorders, and ties share a priority."""
+    """Gold summed per department name. ``priority`` 1 has the most reorders, and ties share a priority.
+
+    Only the sums are ranked: one row per department, of which a shop has a few dozen.
+    """
     departments = gold.groupBy("department").agg(
         F.expr("count(*) AS product_count"),
         F.expr(f"count_if(inventory_status = '{CRITICAL}') AS critical_products"),
@@ -34,7 +37,7 @@ def department_pressure(gold: DataFrame) -> DataFrame:
 
 
 def status_distribution(gold: DataFrame) -> DataFrame:
-    """Gold summed per status, with each status's share of the products."""
+    """Gold summed per status, with each status's share of the products. The window sees three rows at most."""
     statuses = gold.groupBy("inventory_status").agg(
         F.expr("count(*) AS product_count"),
         F.expr("sum(total_units_sold) AS total_units_sold"),

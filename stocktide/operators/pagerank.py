@@ -9,15 +9,27 @@ from stocktide.operators.joins import lookup
 from stocktide.sources.scratch import Iteration, materialize, observed
 from stocktide.sources.tables import stacked
 
-_STEPS_PER_WRITE = 6
+# The ranks of this many nodes take under 20 MB as a broadcast table.
+MAX_BROADCAST_NODES = 250_000
 
+_STEPS_PER_WRITE = 4
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+
+def pagerank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
     """Each ``node`` with its ``score`` and ``out_degree``. The errors of all scores add up to about ``tolerance``.
 
     ``nodes`` lists each ``node`` once; ``edges`` has one positive ``weight`` per ``source`` and
     ``target``. A walker follows an edge with probability ``damping``, and otherwise, or at a node
     without edges, jumps to any node with equal chance.
+
+    The nodes are counted first. Up to ``max_broadcast_nodes``, their ranks are sent to the edges, which
+    then never move; beyond that, both meet in a shuffle.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
@@ -52,7 +64,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     while totals["change"] / totals["mass"] * shrinkage / (1 - shrinkage) > tolerance:
         stepped = ranks
         for _ in range(_STEPS_PER_WRITE):
-            stepped = _step(stepped, moves, totals["jumping"] / totals["nodes"])
+            sent = F.broadcast(stepped) if totals["nodes"] <= max_broadcast_nodes else stepped
+            stepped = _step(sent, moves, totals["jumping"] / totals["nodes"])
         ranks, totals = advance(stepped.join(ranks.withColumnRenamed("rank", "previous"), "node"))
     return ranks.select("node", (F.col("rank") / totals["mass"]).alias("score"), "out_degree")
 

@@ -14,16 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds
-from stocktide.operators.joins import lookup
+from stocktide.operators.joins import lookup, one_row_per
 from stocktide.plans.gold import product_sales, with_status
 from stocktide.plans.silver import last_record_per_key, typed_records
 from stocktide.quality.bronze_audit import check_headers, run_ids
 from stocktide.sources.lake import Lake, read_table
 from stocktide.sources.schemas import ORDER_PRODUCTS, PRODUCTS, LakeTable
-from stocktide.sources.scratch import materialize, scratch_scope
+from stocktide.sources.scratch import materialize, observed, scratch_scope
 from stocktide.sources.versions import KeyedTable
 
 
+def monthly_deliveries(lines: DataFrame, checkouts: DataFrame) -> dict[str, DataFrame]:
+    """Past order lines as deliveries, oldest first, to build up ``ProductTotals`` with its history.
+
+    A line belongs to the month, YYYY-MM, in which its order's first checkout message arrived. Lines
+    without one come last, as 'undated'. Each delivery reads only its own files.
+    """
+    month = F.expr("coalesce(left(CAST(CAST(received_at AS DATE) AS STRING), 7), 'undated') AS delivery")
+    received = lookup(lines, one_row_per(checkouts, "order_id", "received_at"), "order_id", "left")
+    dated, seen = observed(received.select(*lines.columns, month), months=F.collect_set("delivery"))
+    dated = materialize(dated, "deliveries", partition_by="delivery")
+    return {name: dated.where(F.col("delivery") == name).drop("delivery") for name in sorted(seen.get["months"])}
+
+
 class ProductTotals:
     """Units, reorders and status per product, kept current by adding each delivery of order lines."""
 

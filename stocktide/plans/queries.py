@@ -15,7 +15,7 @@ from stocktide.operators.profile import profile_columns, profile_rows
 from stocktide.plans import gold
 from stocktide.plans.bronze import extract
 from stocktide.plans.gated_publish import GatedTable
-from stocktide.plans.incremental import KeyedOrderLines, ProductHistory
+from stocktide.plans.incremental import KeyedOrderLines, ProductHistory, ProductTotals, monthly_deliveries
 from stocktide.plans.line_fact import write_line_fact
 from stocktide.plans.run_diff import changes_between_runs
 from stocktide.plans.silver import (
@@ -197,6 +197,15 @@ def gold_from_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.publish_gold(read_silver(lake)).withColumn("run_id", F.lit(run_id).cast("string"))
 
 
+def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order lines month by month into stored totals; the oldest month, offered again, changes nothing."""
+    totals = ProductTotals(ScratchLake(spark))
+    deliveries = list(monthly_deliveries(*load_tables(spark, data_dir, "order_products", "checkouts")).items())
+    for name, lines in deliveries + deliveries[:1]:
+        totals.merge(name, lines)
+    return totals.table.read()
+
+
 def gold_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold rows that pass the key tests, and return them with the rows held back."""
     table = GatedTable(ScratchLake(spark))

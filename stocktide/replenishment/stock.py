@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.statistics import sum_or_zero
-from stocktide.operators.joins import lookup
+from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.operators.running import fold_earlier_rows, largest, smallest
 from stocktide.plans.orders import order_times
 from stocktide.replenishment.demand import by_product_and_day, sum_until
+from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import stacked
 
 PROPOSALS_TABLE = "restock_proposals"
@@ -133,23 +134,21 @@ def demand_by_stock_state(lines: DataFrame, checkouts: DataFrame, counts: DataFr
     This as-of match never pairs lines with readings. Both are put in one time order per product, in which
     each order learns when the shelf was last counted and when it was last found empty.
     """
-    ordered = lines.dropna(subset=["order_id", "product_id"]).groupBy("order_id", "product_id")
-    ordered = lookup(ordered.agg(F.expr("count(*) AS units")), order_times(checkouts), "order_id")
-    events = stacked(
-        [ordered.withColumnRenamed("placed_at", "at"), readings(counts).withColumnRenamed("counted_at", "at")]
-    )
-    # A reading has no order id, so it sorts before the orders of the same instant.
+    shelves = materialize(readings(counts), "readings")
+    timed = lookup(lines.where("product_id IS NOT NULL"), order_times(checkouts), "order_id")
+    events = stacked([_demand_to_match(timed, shelves), shelves.withColumnRenamed("counted_at", "at")])
+    # A reading has no units, so it sorts before the orders of the same instant.
     matched = fold_earlier_rows(
         events,
         group=["product_id"],
-        order=["at", "order_id"],
+        order=["at", "units", "order_id"],
         folds={
             "counted_at": largest(F.expr("nvl2(on_hand, at, NULL)")),
             "empty_at": largest(F.expr("IF(on_hand <= 0, at, NULL)")),
         },
     )
     products = (
-        matched.where("order_id IS NOT NULL")
+        matched.where("units IS NOT NULL")
         .groupBy("product_id")
         .agg(
             F.expr("sum(units) AS units"),
@@ -169,6 +168,34 @@ def demand_by_stock_state(lines: DataFrame, checkouts: DataFrame, counts: DataFr
     )
 
 
+def _demand_to_match(timed: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The lines as few rows of ``units``, each of which met one state of the shelf: that at the time ``at``.
+
+    A shelf can have been empty only from a day with an empty reading to the next day with a reading.
+    Orders of those days stay apart. All others, nearly all lines, add up to two rows per product:
+    before its first reading, and after.
+    """
+    count_days = shelves.groupBy("product_id", F.col("counted_at").cast("date").alias("day")).agg(
+        F.expr("min(counted_at) AS counted_at"), F.expr("min(on_hand) <= 0 AS found_empty")
+    )
+    products = (
+        count_days.withColumn("next_day", F.lead("day").over(by_product_and_day()))
+        .groupBy("product_id")
+        .agg(
+            F.expr("min(counted_at) AS first_counted_at"),
+            F.expr("collect_list(struct(day, next_day)) FILTER (WHERE found_empty) AS doubts"),
+        )
+    )
+    in_doubt = "exists(doubts, doubt -> order_day BETWEEN doubt.day AND coalesce(doubt.next_day, order_day))"
+    return (
+        forget_partitioning(lookup(timed, products, "product_id", "left"))
+        .selectExpr("*", "CAST(placed_at AS DATE) AS order_day", "placed_at < first_counted_at AS uncounted")
+        .groupBy("product_id", F.expr(f"IF({in_doubt}, order_id, NULL) AS order_id"), "uncounted")
+        .agg(F.expr("min(placed_at) AS at"), F.expr("count(*) AS units"))
+        .drop("uncounted")
+    )
+
+
 def stockouts_by_status(gold: DataFrame, counts: DataFrame) -> DataFrame:
     """How often the products of each restock status were really found out of stock.
 

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # Lookups on a hot key count on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of a join's smaller side is measured to fit in this, the larger isn't sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # An order line takes about three bytes in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Streams and iterative jobs run the same plans again and again; these let them reuse the compiled code.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stocktide.sources.csv_files import READ_OPTIONS, read_records
 from stocktide.sources.location import Location, as_file_name
-from stocktide.sources.schemas import LAKE_TABLES, SCHEMAS, LakeTable
+from stocktide.sources.schemas import DEPARTMENTS, LAKE_TABLES, SCHEMAS, LakeTable
 from stocktide.sources.tables import no_rows
 
 # Run ids name the second at which an extraction started, or the day for the daily workflow.
@@ -106,22 +106,23 @@ class BronzeArea:
     def recorded_runs(self) -> list[str]:
         return self._progress.names()
 
+    def is_finished(self, run_id: str) -> bool:
+        return all(landing.finished for landing in self.landings(run_id).values())
+
     def unfinished_runs(self) -> list[str]:
-        return [
-            run_id
-            for run_id in self.recorded_runs()
-            if not all(landing.finished for landing in self.landings(run_id).values())
-        ]
+        return [run_id for run_id in self.recorded_runs() if not self.is_finished(run_id)]
 
     def runs(self, table: str, among: Sequence[str] | None = None) -> list[str]:
         """The runs of a table that readers may use, in text order."""
-        visible = set(self._landed_runs(table)) - set(self.unfinished_runs())
-        return sorted(visible if among is None else visible.intersection(among))
+        wanted = (run_id for run_id in self._landed_runs(table) if among is None or run_id in among)
+        return [run_id for run_id in wanted if self.is_finished(run_id)]
 
     def latest_complete_run(self) -> str | None:
         """The greatest finished run that has files for all four tables."""
-        candidates = reversed(self.runs(next(iter(LAKE_TABLES))))
-        return next((run for run in candidates if all(self.files(table, run) for table in LAKE_TABLES)), None)
+        for run_id in reversed(self._landed_runs(DEPARTMENTS.name)):
+            if self.is_finished(run_id) and all(self.files(table, run_id) for table in LAKE_TABLES):
+                return run_id
+        return None
 
     def read(self, table: LakeTable, runs: Sequence[str] | None = None) -> DataFrame:
         """The cells of a table's files as text, with ``file_path``; from ``runs``, or else from all runs.
@@ -171,4 +172,4 @@ class BronzeArea:
 
     def _landed_runs(self, table: str) -> list[str]:
         names = (self.location / as_file_name(table)).names()
-        return [unquote(name.removeprefix(_RUN_PREFIX)) for name in names if name.startswith(_RUN_PREFIX)]
+        return sorted(unquote(name.removeprefix(_RUN_PREFIX)) for name in names if name.startswith(_RUN_PREFIX))

@@ -17,13 +17,14 @@ from stocktide.sources.scratch import Scratch
 from stocktide.streaming.silver import StreamedSilver
 
 DELIVERIES = 3
+_ROWS_PER_TURN = 32
 
 
 class Feed:
     """All rows of a table, cut into deliveries that appear one by one in a folder that a stream reads.
 
-    With ``arrival``, a date or time column, deliveries are stretches of days in order. Otherwise rows
-    are dealt out evenly, in no meaningful order.
+    With ``arrival``, a date or time column, deliveries are equally full stretches of days, in order.
+    Otherwise short runs of neighbouring rows are dealt out in turn, so that most rows come out of order.
     """
 
     def __init__(self, rows: DataFrame, arrival: str | None = None, deliveries: int = DELIVERIES):
@@ -32,11 +33,12 @@ class Feed:
         self._scratch = Scratch(rows.sparkSession, "feed")
         self._waiting, self._inbox = self._scratch.folder / "waiting", self._scratch.folder / "inbox"
         if arrival is None:
-            delivery = F.pmod(F.xxhash64(*rows.columns), deliveries)
+            delivery = F.expr(f"pmod(monotonically_increasing_id() DIV {_ROWS_PER_TURN}, {deliveries})")
         else:
             day = F.expr(f"unix_date(CAST({arrival} AS DATE))")
-            first, last = (bound or 0 for bound in rows.agg(F.min(day), F.max(day)).first())
-            delivery = F.coalesce(F.floor((day - first) * deliveries / (last - first + 1)), F.lit(0))
+            shares = [number / deliveries for number in range(1, deliveries)]
+            last_days = rows.select(day.alias("day")).approxQuantile("day", shares, relativeError=0.01)
+            delivery = sum((F.when(day > last_day, 1).otherwise(0) for last_day in last_days), F.lit(0))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.uri)
         self._inbox.make_folder()
 

@@ -78,6 +78,16 @@ def test_forecast_ignores_the_held_out_weeks(spark):
     assert_rows(after.drop("actual_units"), before.drop("actual_units"))
 
 
+@pytest.mark.parametrize("bulk_day", [20, 100])
+def test_one_bulk_order_hardly_moves_the_forecast(spark, bulk_day):
+    days = spark.range(140).selectExpr("id AS order_id")
+    checkouts = days.selectExpr("*", "TIMESTAMP_NTZ '2025-01-06 09:00:00' + make_dt_interval(order_id) AS placed_at")
+    one_a_day = days.selectExpr("*", "explode(sequence(1L, 30L)) AS product_id")
+    bulk = spark.range(5000).selectExpr(f"{bulk_day}L AS order_id", "1L AS product_id")
+    forecasts = forecast_held_out_weeks(one_a_day.union(bulk), checkouts).toArrow()["forecast_units"]
+    assert forecasts.to_pylist() == pytest.approx([7] * 120, abs=1)
+
+
 def test_lead_times_beat_the_overall_mean(data):
     def check(spark, data_dir):
         found = queries.predict_lead_time(spark, data_dir).toArrow()

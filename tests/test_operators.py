@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -121,6 +121,17 @@ def test_pagerank_converges_where_the_walk_mixes_slowly(spark):
     assert_rows(ranks, exact_pagerank(nodes, edges))
 
 
+def test_pagerank_of_more_nodes_than_may_be_broadcast(spark):
+    nodes = list(range(12))
+    edges = [(source, target, 1 + source * target % 5) for source, target in permutations(nodes[1:], 2)]
+    ranks = pagerank(
+        constant_rows(spark, zip(nodes), "node bigint"),
+        constant_rows(spark, edges, "source bigint, target bigint, weight bigint"),
+        max_broadcast_nodes=0,
+    )
+    assert_rows(ranks, exact_pagerank(nodes, edges))
+
+
 def test_product_centrality_is_the_pagerank_of_the_cart_transitions(data):
     def check(spark, data_dir):
         products = [product for (product,) in rows_of(run_sql(data_dir, sql.PICKED_PRODUCTS))]
