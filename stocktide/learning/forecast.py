@@ -16,7 +16,7 @@ from stocktide.functions.cells import evaluated_once
 from stocktide.learning.linear import linear_score
 from stocktide.plans.orders import order_days
 from stocktide.replenishment.demand import dated_lines
-from stocktide.sources.scratch import materialize
+from stocktide.sources.scratch import materialize, materialize_measured
 
 HORIZON_WEEKS = 4
 LOOK_BACK_WEEKS = {"last_week": 1, "last_month": 4, "last_quarter": 12, "last_year": 52}
@@ -96,16 +96,20 @@ def _examples(series: DataFrame, traded_weeks: float) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The forecast as an expression over the features; the long-run level if there is nothing to learn from.
+    """The forecast as an expression over the features.
 
+    The model learns a correction to the long-run level, so that level stands where there is nothing to learn.
     Demand scatters more the larger it is, so errors are weighted by one over the level. Otherwise the
     few best sellers would set the weights for everyone.
     """
-    if examples.where("actual_units > 0").isEmpty():
-        return F.col("last_year")
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
-    regression = LinearRegression(
-        labelCol="actual_units", weightCol="weight", fitIntercept=False, regParam=1e-6, solver="normal"
+    level = F.col("last_year")
+    examples, seen = materialize_measured(
+        examples.select(*_FEATURES, (F.col("actual_units") - level).alias("label"), (1 / (1 + level)).alias("weight")),
+        "forecast-examples",
+        varies=F.expr("stddev_pop(label) > 1e-3"),
     )
-    model = regression.fit(vectors.withColumn("weight", F.expr("1 / (1 + last_year)")))
-    return linear_score(_FEATURES, model.coefficients.toArray())
+    if not seen["varies"]:
+        return level
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
+    model = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-6, solver="normal").fit(vectors)
+    return level + linear_score(_FEATURES, model.coefficients.toArray())

@@ -98,13 +98,13 @@ class RunByRunTable(ABC):
         with scratch_scope():
             usable = self._usable_records(records.where(F.col("run_id").isin(runs)))
             for run_id in runs:
-                incoming = last_record_per_key(usable.where(F.col("run_id") == run_id), self.source)
+                incoming = last_record_per_key(usable.where(F.col("run") == f"run_{run_id}"), self.source)
                 self.table.upsert(run_id, self._changes(run_id, incoming))
         return runs
 
     @abstractmethod
     def _usable_records(self, records: DataFrame) -> DataFrame:
-        """The typed records to apply, written out with a folder per run."""
+        """The typed records to apply, written out with a folder per ``run``."""
 
     @abstractmethod
     def _changes(self, run_id: str, incoming: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ class KeyedOrderLines(RunByRunTable):
             .withColumn("record_text", F.expr("nvl2(reason, record_text, NULL)"))
             .select("file_number", "record_number", "record_text", "reason", *self.source.columns, "run_id")
         )
-        judged = materialize(judged, "judged-lines", partition_by="run_id")
+        judged = materialize(_with_run_folder(judged), "judged-lines", partition_by="run")
         self._set_aside(judged.where("reason IS NOT NULL"), "skipped_records")
         return judged.where("reason IS NULL")
 
@@ -169,7 +169,7 @@ class KeyedOrderLines(RunByRunTable):
 
     def _set_aside(self, rows: DataFrame, name: str) -> None:
         """Only the folders of these rows' runs are replaced, so a repeated attempt doubles nothing."""
-        writer = rows.to(StructType.fromDDL(self._SIDE_TABLES[name])).write.partitionBy("run_id")
+        writer = _with_run_folder(rows.to(StructType.fromDDL(self._SIDE_TABLES[name]))).write.partitionBy("run")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet((self._location / name).uri)
 
     def _side_table(self, name: str) -> DataFrame:
@@ -192,7 +192,8 @@ class ProductHistory(RunByRunTable):
 
     def _usable_records(self, records: DataFrame) -> DataFrame:
         columns = ["file_number", "record_number", *self.source.columns, "run_id"]
-        return materialize(typed_records(records, self.source).select(*columns), "products", partition_by="run_id")
+        products = typed_records(records, self.source).select(*columns)
+        return materialize(_with_run_folder(products), "products", partition_by="run")
 
     def _changes(self, run_id: str, incoming: DataFrame) -> DataFrame:
         """A run is a full snapshot: it closes versions that changed or vanished and opens the new ones."""
@@ -216,5 +217,10 @@ class ProductHistory(RunByRunTable):
         )
 
 
+def _with_run_folder(rows: DataFrame) -> DataFrame:
+    """Add ``run`` to partition by. A bare id could be taken for a number or, if empty, for null."""
+    return rows.withColumn("run", F.concat(F.lit("run_"), "run_id"))
+
+
 def _same_values(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"incoming.{column} <=> stored.{column}" for column in columns))

@@ -18,8 +18,8 @@ from stocktide.operators.running import fold_earlier_rows, total
 ROWS_PER_FILE = 250_000
 SPLIT_ABOVE_BYTES = 16 * 2**20
 
-# Spark's defaults escape with a backslash, end a record at any line break and trim on write.
-READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
+# Spark's defaults escape with a backslash and with NUL, end a record at any line break and trim on write.
+READ_OPTIONS = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -34,6 +34,11 @@ _RECORD = r'(?:\A\x{FEFF})?+((?:[^"\n]++|"[^"]*+"?)++)'
 _FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_modification_time AS modified_at")
 
 
+def write_options(column_count: int) -> dict[str, str]:
+    """A record of one empty cell would be an empty line, which is no record. Such a cell is written quoted."""
+    return WRITE_OPTIONS if column_count > 1 else {**WRITE_OPTIONS, "nullValue": '""', "emptyValue": '""'}
+
+
 def read_records(
     spark: SparkSession, paths: Sequence[str], file_pattern: str = "*", split_above_bytes: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:

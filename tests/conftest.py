@@ -5,16 +5,18 @@ import uuid
 import pytest
 from pyspark.sql import DataFrame
 
+from stocktide.sources import scratch
 from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.lake import Lake
 from stocktide.sources.location import Location
 from stocktide.sources.schemas import LAKE_TABLES
-from tests.support import SHOP, DataFolders, start_spark, table, write_csv
+from tests.support import SHOP, DataFolders, local_spark, table, write_csv
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    return start_spark(tmp_path_factory.mktemp("spark"))
+    with local_spark(tmp_path_factory.mktemp("spark")) as session:
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,13 @@ def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def working_folder(folder, monkeypatch) -> Location:
+    """Stands in for the shared folder, in which other jobs may be at work, for tests that list it."""
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: folder / "work")
+    return folder / "work"
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

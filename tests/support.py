@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from stocktide.session import build_session
 from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.schemas import LAKE_TABLES, SCHEMAS
+from stocktide.sources.scratch import scratch_scope
 from stocktide.sources.tables import constant_rows
 from stocktide.tasks import side_by_side
 from tests.awkward import awkward_tables, csv_record
@@ -38,8 +39,9 @@ SHOP_GOLD = [
 SHOP_ROW_COUNTS = {name: len(rows) for name, rows in SHOP.items()}
 
 
-def start_spark(folder: Path) -> SparkSession:
-    """A session in a zone with daylight saving, which no result may depend on."""
+@contextmanager
+def local_spark(folder: Path) -> Iterator[SparkSession]:
+    """A session in a zone with daylight saving, which no result may depend on. It leaves no working tables."""
     spark = build_session(
         "local[*]",
         {
@@ -54,7 +56,8 @@ def start_spark(folder: Path) -> SparkSession:
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
-    return spark
+    with scratch_scope():
+        yield spark
 
 
 def sample_dir(scale: str) -> str:

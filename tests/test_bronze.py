@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -59,6 +60,17 @@ def test_another_csv_parser_reads_every_name_back(spark, area):
     assert landed == [(number, name or "", "", "-1") for number, name in enumerate(NAMES)]
 
 
+def test_every_short_mix_of_special_characters_survives_the_round_trip(spark, area):
+    names = ["".join(mix) for length in range(1, 5) for mix in product('a,"\n\r\\ \0', repeat=length)]
+    extract(area, {"departments": table(spark, "departments", enumerate(names))}, RUN)
+    assert_rows(area.read(DEPARTMENTS).drop("file_path"), [(str(number), name) for number, name in enumerate(names)])
+
+
+def test_a_table_of_one_column_keeps_its_empty_rows(spark, area):
+    extract(area, {"notes": constant_rows(spark, [(None,), ("",)], "note string").coalesce(1)}, RUN)
+    assert [parsed(file) for file in files_of(area, "notes")] == [[["note"], [""], [""]]]
+
+
 def test_nan_lands_as_an_empty_cell(spark, area):
     extract(area, {"gaps": constant_rows(spark, [(1, float("nan"))], "id int, gap double")}, RUN)
     assert [parsed(file) for file in files_of(area, "gaps")] == [[["id", "gap"], ["1", ""]]]

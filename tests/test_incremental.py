@@ -88,6 +88,13 @@ def test_a_restart_carries_on_at_the_first_missing_run(lake, area, monkeypatch):
     )
 
 
+def test_run_ids_of_other_tools_are_kept_as_text(spark, lake):
+    runs = ["", "007", "7"]
+    history = ProductHistory(lake)
+    history.catch_up(table(spark, "bronze_records", [("products", run, 1, 1, None, f"1,as of {run}") for run in runs]))
+    assert_rows(history.table.read().select("valid_from_run", "product_name"), [(run, f"as of {run}") for run in runs])
+
+
 def test_history_closes_and_reopens_versions_as_runs_arrive(lake, area):
     history = ProductHistory(lake)
     snapshots = {FIRST: ["1,Tea,1,1", "2,Oat,,1"], SECOND: ["1,tea,1,1"], THIRD: ["1,tea,1,1", "2,Oat,,1"]}

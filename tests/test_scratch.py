@@ -29,19 +29,19 @@ def test_nothing_outside_a_scratch_folder_is_deleted(spark, folder):
             scratch.discard(outside)
 
 
-def test_a_scope_deletes_what_was_made_in_it_and_nothing_older(spark):
+def test_a_scope_deletes_what_was_made_in_it_and_nothing_older(spark, working_folder):
     older = materialize(spark.range(3), "older")
-    before = shared_folder(spark).names()
+    before = working_folder.names()
     with scratch_scope():
         side_by_side(spark, lambda rows: materialize(spark.range(rows), "scoped"), [1, 2])
-        assert len(shared_folder(spark).names()) == len(before) + 2
-    assert shared_folder(spark).names() == before
+        assert len(working_folder.names()) == len(before) + 2
+    assert working_folder.names() == before
     assert older.count() == 3
 
 
-def test_an_iteration_keeps_only_its_latest_state(spark):
+def test_an_iteration_keeps_only_its_latest_state(spark, working_folder):
     iteration, state = Iteration("counting"), spark.range(1)
     for _ in range(3):
         state = iteration.advance(state.selectExpr("id + 1 AS id"))
     assert state.first().id == 3
-    assert sum(name.startswith("counting-") for name in shared_folder(spark).names()) == 1
+    assert len(working_folder.names()) == 1
