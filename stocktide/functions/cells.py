@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField
 
 # What spreadsheets, databases and data frame tools write in place of a missing value.
+# Look-alikes such as 'none' or ' NA' are ordinary text.
 MISSING_MARKS = (
     "NA",
     "N/A",
@@ -30,7 +31,6 @@ MISSING_MARKS = (
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a cell is.
 _CELL_AND_COMMA = r'((?:"[^"]*+")++|[^,]*+),'
-_SIGNED_DIGITS = r"\A[+-]?[0-9]++\z"
 
 
 def split_record(text: Column | str) -> Column:
@@ -50,21 +50,17 @@ def cell_at(cells: str, position: int) -> Column:
     return F.expr(f"nullif(get({cells}, {position}), '')")
 
 
-def without_missing_marks(cell: Column) -> Column:
-    """Null in place of a missing mark. Look-alikes such as 'none' or ' NA' are ordinary text."""
-    marks = F.split(F.lit(",".join(MISSING_MARKS)), ",")
-    return F.when(~F.array_contains(marks, cell), cell)
+def typed(cell: str, data_type: DataType) -> Column:
+    """The text column named ``cell`` as ``data_type``.
 
-
-def typed(cell: Column, data_type: DataType) -> Column:
-    """A text cell as ``data_type``.
-
-    A whole number is an optional sign and digits that fit the type. Anything else is null, including
-    what a plain cast would accept or round, such as ' 5' and '5.0'.
+    A whole number is an optional sign and digits that fit the type; anything else, such as ' 5' and '5.0',
+    is null. ``try_cast`` follows that rule except that it trims, so it is enough to look at both ends of
+    the cell. That is cheaper than a regular expression, and this runs for every cell of every load.
     """
     if isinstance(data_type, StringType):
-        return cell
-    return F.when(F.regexp_like(cell, F.lit(_SIGNED_DIGITS)), cell.try_cast(data_type))
+        return F.col(cell)
+    untrimmed = f"{cell} >= '+' AND {cell} < ':' AND contains('0123456789', substring({cell}, -1))"
+    return F.when(F.expr(untrimmed), F.col(cell).try_cast(data_type))
 
 
 def quoted(name: str) -> str:

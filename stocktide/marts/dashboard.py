@@ -163,7 +163,7 @@ def abc_classes(products: DataFrame, lines: DataFrame, a_percent: int = 80, b_pe
         order=[F.desc("units"), "product_id"],
         folds={"products_before": total(F.lit(1)), "units_before": total("units")},
     )
-    return ranked.withColumn("all_units", sold.selectExpr("sum(units)").scalar()).selectExpr(
+    return ranked.withColumn("all_units", ranked.selectExpr("sum(units)").scalar()).selectExpr(
         "product_id",
         "units",
         "products_before + 1 AS sales_rank",

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.clock import week_start
+from stocktide.functions.statistics import sum_or_zero
 from stocktide.operators.joins import lookup, one_row_per
 from stocktide.plans.orders import order_days, order_totals, order_users
+from stocktide.sources.scratch import materialize_measured
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 BUYER_SKETCH_BITS = 14
@@ -78,16 +80,17 @@ def heavy_reorders(lines: DataFrame, share: float = 0.005, error: float = 0.0005
     """
     # A sketch is off by at most 3.5 in `tracked`, and what it doesn't report is rarer than 1 in `tracked`.
     tracked = math.ceil(5 / error)
-    reorders = lines.where("reordered = 1 AND product_id IS NOT NULL")
     merged = (
-        reorders.withColumn("merger", F.expr(f"spark_partition_id() % {_SKETCH_MERGERS}"))
+        lines.where("reordered = 1 AND product_id IS NOT NULL")
+        .withColumn("merger", F.expr(f"spark_partition_id() % {_SKETCH_MERGERS}"))
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k(product_id, {tracked}, {tracked}) AS frequent"))
+        .agg(F.expr(f"approx_top_k(product_id, {tracked}, {tracked}) AS frequent"), F.expr("count(*) AS seen"))
     )
+    merged, measured = materialize_measured(merged, "frequent-reorders", total=sum_or_zero("seen"))
     return (
         merged.selectExpr("inline(frequent) AS (product_id, reorders)")
         .groupBy("product_id")
         .agg(F.expr("sum(reorders) AS estimated_reorders"))
-        .withColumn("total_reorders", reorders.groupBy().count().scalar())
-        .where(f"estimated_reorders >= total_reorders * {share - error}D")
+        .withColumn("total_reorders", F.lit(measured["total"]).cast("bigint"))
+        .where(F.col("estimated_reorders") >= measured["total"] * (share - error))
     )

@@ -100,7 +100,7 @@ def judge_records(records: DataFrame, table: LakeTable) -> DataFrame:
     cells = data_records(records, table)
     unreadable = F.coalesce(
         *(
-            F.when(F.isnotnull(field.name) & F.isnull(typed(cells[field.name], field.dataType)), field.name)
+            F.when(F.isnotnull(field.name) & F.isnull(typed(field.name, field.dataType)), field.name)
             for field in table.schema
             if not isinstance(field.dataType, StringType)
         )

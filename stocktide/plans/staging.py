@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stocktide.functions.cells import as_text, named, without_missing_marks
+from stocktide.functions.cells import MISSING_MARKS, as_text, named
 from stocktide.sources.csv_files import READ_OPTIONS, read_records, with_cells
 from stocktide.sources.database import Database
 from stocktide.sources.location import Location, as_file_name
@@ -76,11 +76,8 @@ def screen_records(export: Export) -> DataFrame:
     decided = with_cells(export.records.where("record_number != 0"), cells).withColumn("_reject_reason", reason)
 
     accepted = F.isnull("_reject_reason")
-    return decided.select(
-        *(
-            F.when(accepted, without_missing_marks(decided[cell])).alias(column)
-            for cell, column in zip(cells, columns, strict=True)
-        ),
+    return decided.replace(list(MISSING_MARKS), None, subset=cells).select(
+        *(F.when(accepted, F.col(cell)).alias(column) for cell, column in zip(cells, columns, strict=True)),
         F.expr("record_number AS _record_number"),
         F.expr("IF(_reject_reason IS NULL, NULL, record_text) AS _record_text"),
         "_reject_reason",

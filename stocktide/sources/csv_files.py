@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.functions.cells import cell_at, evaluated_once, split_record, typed
-from stocktide.operators.running import fold_earlier_rows, total
+from stocktide.operators.joins import lookup
+from stocktide.sources.scratch import materialize, materialize_measured
+from stocktide.sources.tables import stacked
 
 ROWS_PER_FILE = 250_000
 SPLIT_ABOVE_BYTES = 16 * 2**20
@@ -32,6 +34,7 @@ WRITE_OPTIONS = {
 # Everything up to a line feed outside quotes, without the byte order mark that a file may start with.
 _RECORD = r'(?:\A\x{FEFF})?+((?:[^"\n]++|"[^"]*+"?)++)'
 _FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_modification_time AS modified_at")
+_SPLIT = ("file_path", "split_start")
 
 
 def write_options(column_count: int) -> dict[str, str]:
@@ -75,35 +78,64 @@ def _cut_into_records(files: DataFrame) -> DataFrame:
 
 
 def _join_into_records(lines: DataFrame) -> DataFrame:
-    """A line with an odd number of quotes opens or closes a quoted cell.
+    """A line with an odd number of quotes, an unbalanced one, opens or closes a quoted cell.
 
-    A running count of such lines tells which ones belong together. A record takes its first line's number.
+    A running count of such lines tells which ones belong together. Only the splits that have any, or
+    that start inside a cell, are sorted for it. A record takes its first line's number.
     """
-    lines = lines.selectExpr(
-        *_FILE_COLUMNS,
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS unbalanced""",
-    )
-    lines = fold_earlier_rows(
-        lines,
-        group=["file_path"],
-        order=["position"],
-        block=F.col("split_start"),
-        folds={"number": total(F.lit(1)), "unbalanced_before": total("unbalanced")},
+    lines = _numbered_lines(lines)
+    plain = F.expr("unbalanced_in_split = 0 AND unbalanced_before_split & 1 = 0")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    tangled = lines.where(~plain).withColumn(
+        "unbalanced_before", F.sum("unbalanced").over(in_split) + F.expr("unbalanced_before_split - unbalanced")
     )
     spans_lines = F.expr("unbalanced = 1 OR unbalanced_before & 1 = 1")
     joined = (
-        lines.where(spans_lines)
+        tangled.where(spans_lines)
         .groupBy("file_path", "modified_at", F.expr("unbalanced_before DIV 2"))
         .agg(
             F.expr("min(number) AS number"),
             F.expr(r"array_join(sort_array(collect_list(struct(number, text))).text, '\n') AS text"),
         )
     )
-    columns = ["file_path", "modified_at", "number", "text"]
-    return lines.where(~spans_lines).select(*columns).unionByName(joined.select(*columns))
+    records = (lines.where(plain), tangled.where(~spans_lines), joined)
+    return stacked(rows.select("file_path", "modified_at", "number", "text") for rows in records)
+
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its ``number`` in its file, and with how many are unbalanced in and before its split.
+
+    Spark may split a file differently on each read, so the lines are written down with their places first.
+    """
+    placed = lines.selectExpr(
+        *_FILE_COLUMNS,
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS unbalanced""",
+    )
+    placed = materialize(placed, "csv-lines")
+    in_file = Window.partitionBy("file_path")
+    so_far = in_file.orderBy("split_start")
+    splits = (
+        placed.groupBy(*_SPLIT)
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("max(position) AS last_position"),
+            F.expr("sum(unbalanced) AS unbalanced_in_split"),
+        )
+        .withColumns(
+            {
+                "shift": F.sum("lines").over(so_far) - 1 - F.col("last_position"),
+                "unbalanced_before_split": F.sum("unbalanced_in_split").over(so_far) - F.col("unbalanced_in_split"),
+                "left_open": F.sum("unbalanced_in_split").over(in_file).bitwiseAND(1) == 1,
+            }
+        )
+    )
+    splits, found = materialize_measured(splits, "csv-splits", open_file=F.expr("max(IF(left_open, file_path, NULL))"))
+    if found["open_file"]:
+        raise ValueError(f"{found['open_file']} has a quote that is never closed")
+    return lookup(placed, splits, _SPLIT).withColumn("number", F.expr("position + shift"))
 
 
 def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -115,4 +147,4 @@ def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def with_types(cells: DataFrame, schema: StructType) -> DataFrame:
     """Give the text columns named in ``schema`` their types. A bad cell is null; its neighbours stay."""
-    return cells.withColumns({field.name: typed(cells[field.name], field.dataType) for field in schema})
+    return cells.withColumns({field.name: typed(field.name, field.dataType) for field in schema})

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,19 @@ def test_byte_order_mark_carriage_returns_and_empty_lines_are_no_data(spark, tmp
     assert texts_in_order(spark, tmp_path, split_above) == ["id,name", '1,"a\r\nb"', "2,c"]
 
 
+def test_splits_without_line_breaks_in_cells_keep_their_place_among_the_others(spark, tmp_path):
+    plain = [f'{number},"a, b"' for number in range(300)]
+    texts = ["id,name", *plain, '0,"two\nlines"', *plain]
+    write_csv(tmp_path / "any.csv", texts)
+    assert texts_in_order(spark, tmp_path, split_above=0) == texts
+
+
+def test_an_unclosed_quote_does_not_turn_a_large_file_into_one_record(spark, tmp_path):
+    write_csv(tmp_path / "broken.csv", ["id,name", '1,"open', "2,next"])
+    with pytest.raises(ValueError, match="broken.csv has a quote that is never closed"):
+        read_records(spark, [str(tmp_path)], split_above_bytes=0)
+
+
 def test_a_very_long_cell_stays_whole(spark, tmp_path):
     cell = 'say "hi", ' * 100_000
     write_csv(tmp_path / "long.csv", [["1", cell]])
@@ -80,4 +95,13 @@ def test_a_number_is_a_sign_and_digits_that_fit(spark):
         *((text, None, None) for text in ("5.0", " 5", "5\n", "5x", "1e3", "-", "٥", None)),
     ]
     cells = constant_rows(spark, [row[:1] for row in expected], "cell string")
-    assert_rows(cells.select("cell", typed(cells.cell, IntegerType()), typed(cells.cell, LongType())), expected)
+    assert_rows(cells.select("cell", typed("cell", IntegerType()), typed("cell", LongType())), expected)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_other_short_text_is_taken_for_a_number(spark, ansi):
+    texts = ["".join(mix) for length in range(5) for mix in product("07+-., \t\x7feL/", repeat=length)]
+    expected = [(text, int(text) if re.fullmatch("[+-]?[0-9]+", text) else None) for text in texts]
+    cells = constant_rows(spark, zip(texts), "cell string").repartition(2)
+    with settings(spark, ansi_enabled=ansi):
+        assert_rows(cells.select("cell", typed("cell", LongType())), expected)
