@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import DataType, StringType
 
 # What spreadsheets, databases and data frame tools write in place of a missing value.
 # Look-alikes such as 'none' or ' NA' are ordinary text.
@@ -61,30 +61,3 @@ def typed(cell: str, data_type: DataType) -> Column:
         return F.col(cell)
     untrimmed = f"{cell} >= '+' AND {cell} < ':' AND contains('0123456789', substring({cell}, -1))"
     return F.when(F.expr(untrimmed), F.col(cell).try_cast(data_type))
-
-
-def quoted(name: str) -> str:
-    """Any text as one SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def named(name: str) -> Column:
-    """The column of exactly this name, which may hold dots or backticks as header cells can."""
-    return F.col(quoted(name))
-
-
-def as_text(field: StructField) -> Column:
-    """A column as text, with NaN as a true null instead of the word 'NaN'."""
-    value = named(field.name)
-    if isinstance(field.dataType, (FloatType, DoubleType)):
-        value = F.when(~F.isnan(value), value)
-    return value.cast("string")
-
-
-def evaluated_once(value: Column) -> Column:
-    """``value``, computed once per row however many later filters use it. One per ``select``.
-
-    The optimizer copies a projected expression into every predicate that mentions it, but not a
-    generated one. That matters for a split that each cell of a record refers to.
-    """
-    return F.explode_outer(F.array(value))

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.cells import evaluated_once
+from stocktide.functions.columns import evaluated_once
 from stocktide.learning.linear import linear_score
 from stocktide.plans.orders import order_days
 from stocktide.replenishment.demand import dated_lines

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.cells import quoted
+from stocktide.functions.columns import quoted
 from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds, inventory_status
 from stocktide.operators.joins import lookup
 from stocktide.quality.data_tests import DataTest, DataTestReport, not_null, run_data_tests, unique

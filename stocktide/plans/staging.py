@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stocktide.functions.cells import MISSING_MARKS, as_text, named
+from stocktide.functions.cells import MISSING_MARKS
+from stocktide.functions.columns import as_text, named
 from stocktide.sources.csv_files import READ_OPTIONS, read_records, with_cells
 from stocktide.sources.database import Database
 from stocktide.sources.location import Location, as_file_name

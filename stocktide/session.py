@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Lookups on a hot key count on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
@@ -28,10 +27,16 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The jobs give the same results in any session; these settings suit them."""
-    conf = SparkConf().setAppName("stocktide").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
+    """Start or join a session. The jobs give the same results in any session; the defaults suit them.
+
+    ``settings`` win over what spark-submit and the cluster's configuration say, and those over the defaults.
+    """
+    chosen = list({**(settings or {}), **({"spark.master": master} if master else {})}.items())
+    # A SparkConf sees the submitted settings only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen).setAppName("stocktide").set("spark.ui.showConsoleProgress", "false")
+    for name, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

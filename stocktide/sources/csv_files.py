@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocktide.functions.cells import cell_at, evaluated_once, split_record, typed
+from stocktide.functions.cells import cell_at, split_record, typed
+from stocktide.functions.columns import evaluated_once
 from stocktide.operators.joins import lookup
 from stocktide.sources.scratch import materialize, materialize_measured
 from stocktide.sources.tables import stacked

@@ -39,10 +39,13 @@ class VersionedFolder:
     def __init__(self, location: Location):
         self.location = location
         self._markers = location / "_committed"
+        self._known: list[Version] = []
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
-        return [self._version(name) for name in self._markers.names()]
+        if not self._still_current():
+            self._known = [self._version(name) for name in self._markers.names()]
+        return list(self._known)
 
     def labels(self) -> list[str]:
         return [version.label for version in self.versions()]
@@ -71,10 +74,21 @@ class VersionedFolder:
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{kind}-{as_file_name(label)}"
         yield self._version(name)
         (self._markers / name).write_text("")
+        self._known.append(self._version(name))
+
+    def _still_current(self) -> bool:
+        """Spares a long-running stream from listing all its markers for every batch.
+
+        Data comes before its marker, so nothing is new as long as the next number has no folder.
+        """
+        if not self._known:
+            return False
+        last = self._known[-1]
+        return last.folder.exists() and not (self.location / f"{last.number + 1:010d}").exists()
 
     def _version(self, name: str) -> Version:
         number, attempt, kind, label = name.split("-", 3)
-        return Version(int(number), kind, unquote(label), self.location / f"{number}-{attempt}")
+        return Version(int(number), kind, unquote(label), self.location / number / attempt)
 
 
 class KeyedTable:

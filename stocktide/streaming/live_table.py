@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +23,7 @@ _STREAM_DEFAULTS = {
 }
 
 
-class LiveTable:
+class LiveTable(ABC):
     """The table and the stream's saved progress, side by side in one folder.
 
     Each micro-batch is upserted under its number. Spark offers a batch again if it stopped before
@@ -35,6 +37,10 @@ class LiveTable:
         self.location = location
         self.table = KeyedTable(location / "table", self.schema, self.key)
 
+    @abstractmethod
+    def start(self, *streams: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
+        """Start, or carry on from saved progress: for good, or until what has arrived is processed."""
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -43,8 +49,6 @@ class LiveTable:
         return self.table.upsert(label, batch)
 
     def _follow(self, stream: DataFrame, until_caught_up: bool) -> StreamingQuery:
-        """Start, or carry on from saved progress: for good, or until what has arrived is processed."""
-
         def on_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope():
                 applied = self.apply(f"batch-{number}", batch)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import shutil
+from pathlib import Path
 
 import pytest
 
@@ -40,6 +42,23 @@ def test_a_stopped_upsert_shows_nothing_and_can_be_repeated(spark, folder):
     assert_rows(stored.read(), [(1, 1)])
 
 
+def test_a_reader_keeps_up_with_the_writer_also_after_old_versions_expired(spark, folder):
+    writer, reader = (KeyedTable(folder / "table", SCHEMA, ["id"], rewrite_every=2) for _ in range(2))
+
+    def write(*values: int) -> None:
+        for value in values:
+            writer.upsert(str(value), constant_rows(spark, [(1, value)], SCHEMA))
+
+    for value in (1, 2):
+        write(value)
+        assert_rows(reader.read(), [(1, value)])
+    write(3, 4, 5)
+    for version in writer.history.superseded():
+        shutil.rmtree(Path(version.uri).parent)
+    assert_rows(reader.read(), [(1, 5)])
+    assert reader.has_applied("1")
+
+
 def test_totals_follow_deliveries_up_and_down(spark, lake):
     def merge(delivery: str, *lines) -> bool:
         return ProductTotals(lake, Thresholds(1, 5)).merge(delivery, table(spark, "order_products", lines))

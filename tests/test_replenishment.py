@@ -10,15 +10,37 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide.replenishment import queries, sql
-from stocktide.replenishment.demand import demand_spikes
-from stocktide.replenishment.reorder_points import reorder_points
-from stocktide.replenishment.stock import demand_by_stock_state, excess_stock, restock_proposals, stockout_risk
+from stocktide.replenishment.demand import demand_series, demand_spikes, intermittent_rate
+from stocktide.replenishment.reorder_points import backtest, reorder_points
+from stocktide.replenishment.stock import (
+    demand_by_stock_state,
+    excess_stock,
+    reconcile_stock,
+    restock_proposals,
+    stockout_risk,
+    stockout_spells,
+)
+from stocktide.replenishment.suppliers import lead_time_stats, overdue_purchases
 from stocktide.sources.tables import constant_rows
 from tests.support import assert_matches_sql, assert_rows, rows_of, table
 
 START = datetime(2025, 1, 6, 9)
 
 
+def morning(number: int) -> datetime:
+    return START + timedelta(days=number)
+
+
+def day(number: int) -> date:
+    return morning(number).date()
+
+
+def sales(spark, units_on_day: dict[int, int]):
+    """The daily demand of product 7."""
+    rows = [(7, day(number), units, 0) for number, units in units_on_day.items()]
+    return constant_rows(spark, rows, "product_id bigint, day date, units bigint, reorders bigint")
+
+
 def test_dynamic_reorder_points_follow_their_formula(data):
     def check(spark, data_dir):
         found = queries.dynamic_reorder_point(spark, data_dir).toArrow()
@@ -39,7 +61,7 @@ def points(spark):
     """One unit in 49 days, with a lead time of 49 days: a reorder point of 1, or 0.999... in floating point."""
     return reorder_points(
         table(spark, "order_products", [(1, 7, 1, 0)]),
-        table(spark, "checkouts", [(1, START, START), (1, START, START), (2, START + timedelta(days=48), START)]),
+        table(spark, "checkouts", [(1, START, START), (1, START, START), (2, morning(48), START)]),
         table(spark, "restock_policies", [(7, 49, None, 0.95, 6)]),
     )
 
@@ -49,7 +71,7 @@ def points(spark):
     [(-3, "out_of_stock", [(6,)], []), (1, "reorder_now", [(6,)], []), (5, "sufficient", [], [(3,)])],
 )
 def test_stock_is_compared_with_the_exact_reorder_point(spark, points, on_hand, risk, proposed, excess):
-    counts = table(spark, "stock_counts", [(7, START, on_hand), (7, START, 50), (7, START + timedelta(days=1), None)])
+    counts = table(spark, "stock_counts", [(7, START, on_hand), (7, START, 50), (7, morning(1), None)])
     assert_rows(stockout_risk(points, counts).select("risk"), [(risk,)])
     proposals = restock_proposals(points, counts, table(spark, "restock_orders", []))
     assert_rows(proposals.select("proposed_units"), proposed)
@@ -62,13 +84,57 @@ def test_a_policy_without_any_checkout_has_no_demand(spark):
     assert_rows(found.select("product_id", "avg_daily_demand", "reorder_point"), [(1, 0.0, 4.0), (2, 0.0, None)])
 
 
-def test_demand_exactly_three_deviations_up_is_no_spike(spark):
-    first = date(2025, 1, 6)
-    baseline = [(first + timedelta(days=day), 1 + 2 * (day % 2)) for day in range(28)]
-    judged = first + timedelta(days=28)
-    rows = [(units, *sale) for units in (5, 6) for sale in (*baseline, (judged, units))]
-    daily = constant_rows(spark, rows, "product_id bigint, day date, units bigint")
-    assert_rows(demand_spikes(daily, F.lit(first)), [(6, judged, 6, 2.0, 1.0)])
+@pytest.mark.parametrize(("units", "spikes"), [(5, []), (6, [(7, day(28), 6, 2.0, 1.0)])])
+def test_demand_exactly_three_deviations_up_is_no_spike(spark, units, spikes):
+    baseline = {number: 1 + 2 * (number % 2) for number in range(28)}
+    assert_rows(demand_spikes(sales(spark, {**baseline, 28: units}), F.lit(day(0))), spikes)
+
+
+def test_trailing_averages_count_calendar_days(spark):
+    found = demand_series(sales(spark, {0: 7, 6: 7, 7: 14, 28: 7})).drop("product_id", "units", "reorders")
+    expected = [(day(0), 1.0, 0.25, None), (day(6), 2.0, 0.5, 6), (day(7), 3.0, 1.0, 1), (day(28), 1.0, 1.0, 21)]
+    assert_rows(found, expected)
+
+
+def test_the_intermittent_rate_smooths_size_and_interval_apart(spark):
+    size, interval = 0.9 * (0.9 * 10 + 0.1 * 20) + 0.1 * 1, 0.9 * (0.9 * 3 + 0.1 * 5) + 0.1 * 1
+    found = intermittent_rate(sales(spark, {2: 10, 7: 20, 8: 1}), F.lit(day(0)))
+    assert_rows(found, [(7, 3, size, interval, size / interval)])
+
+
+def test_a_cycle_has_the_demand_of_its_first_day_but_not_of_its_last(spark):
+    found = backtest(
+        table(spark, "order_products", [(order, 7, 1, 0) for order in (0, 2, 2, 3)]),
+        table(spark, "checkouts", [(order, morning(order), START) for order in range(4)]),
+        table(spark, "restock_policies", [(7, 1, 0, None, None)]),
+        table(spark, "restock_orders", [(n, 7, 1, day(0), day(n), 6, 6) for n in (0, 2, 3)]),
+    )
+    assert_rows(found, [(7, 1.0, 2, 1, 0.5, 3)])
+
+
+def test_a_count_comes_after_the_days_deliveries_and_before_its_sales(spark):
+    found = reconcile_stock(
+        sales(spark, {0: 1, 1: 2, 2: 40}),
+        table(spark, "stock_counts", [(7, morning(0), 10), (7, morning(1), None), (7, morning(2), 12)]),
+        table(spark, "restock_orders", [(1, 7, 1, day(0), day(0), 50, 50), (2, 7, 1, day(0), day(2), 6, 6)]),
+    )
+    assert_rows(found, [(7, day(2), 12, day(0), 10, 6, 3, -1)])
+
+
+def test_a_spell_lasts_until_stock_is_next_seen(spark):
+    counts = [(7, morning(number), on_hand) for number, on_hand in enumerate([0, None, -2, 4, 5, 3])]
+    assert_rows(
+        stockout_spells(table(spark, "stock_counts", [*counts, (7, morning(5), 0)])),
+        [(7, morning(0), morning(2), morning(3), 2, 3), (7, morning(5), morning(5), None, 1, None)],
+    )
+
+
+def test_a_purchase_is_overdue_beyond_its_suppliers_p90(spark):
+    delivered = [(number, 7, 1, day(0), day(wait), 10, 9) for number, wait in enumerate([2, 4, -1])]
+    waiting = [(number, 7, 1, day(number), None, 10, None) for number in (5, 6, 10)]
+    purchases = table(spark, "restock_orders", delivered + waiting)
+    assert_rows(lead_time_stats(purchases), [(1, 6, 3, 2, 3.0, 1.0, 2, 4, 0.9)])
+    assert_rows(overdue_purchases(purchases), [(5, 7, 1, day(5), 10, 5, 4)])
 
 
 def test_an_order_takes_the_reading_of_its_own_instant(spark):
