@@ -16,8 +16,9 @@ from stocktide.plans.orders import order_days
 
 
 def dated_lines(lines: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """The lines that have a product and whose order has a ``day``."""
-    return lookup(lines.where("product_id IS NOT NULL"), order_days(checkouts), "order_id")
+    """The lines that have a product and whose order has a ``day``. Each has ``units`` of 1."""
+    dated = lookup(lines.where("product_id IS NOT NULL"), order_days(checkouts), "order_id")
+    return dated.withColumn("units", F.lit(1))
 
 
 def daily_demand(lines: DataFrame, checkouts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stocktide.plans.gold import reorder_status
 from stocktide.replenishment import demand, stock, suppliers
@@ -10,8 +10,6 @@ from stocktide.replenishment.reorder_points import backtest, dynamic_reorder_poi
 from stocktide.sources.lake import ScratchLake, stored
 from stocktide.sources.tables import load_table, load_tables
 
-_POINT_INPUTS = ("order_products", "checkouts", "restock_policies")
-
 
 def daily_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily demand series per product, with trailing weekly and four-week averages."""
@@ -47,37 +45,39 @@ def overdue_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's reorder point from its average demand and its policy's lead time and safety stock."""
-    return reorder_points(*load_tables(spark, data_dir, *_POINT_INPUTS)).select(
+    return _reorder_points(spark, data_dir).select(
         "product_id", "units", "avg_daily_demand", "lead_time_days", "safety_stock", "reorder_point"
     )
 
 
 def dynamic_reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety stock and reorder point from demand variability, lead time variability and the service level."""
-    return dynamic_reorder_points(*load_tables(spark, data_dir, *_POINT_INPUTS, "restock_orders"))
+    supply = load_tables(spark, data_dir, "restock_policies", "restock_orders")
+    return dynamic_reorder_points(_daily_demand(spark, data_dir), _trading_days(spark, data_dir), *supply)
 
 
 def reorder_point_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each reorder point would have covered the demand during real waits for deliveries."""
-    return backtest(*load_tables(spark, data_dir, *_POINT_INPUTS, "restock_orders"))
+    supply = load_tables(spark, data_dir, "restock_policies", "restock_orders")
+    return backtest(_daily_demand(spark, data_dir), _trading_days(spark, data_dir), *supply)
 
 
 def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's latest stock against its reorder point, with the days of demand that it covers."""
-    points = reorder_points(*load_tables(spark, data_dir, *_POINT_INPUTS))
+    points = _reorder_points(spark, data_dir)
     return stock.stockout_risk(points, load_table(spark, data_dir, "stock_counts"))
 
 
 def restock_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write purchase proposals in whole packs to the gold layer, and return them."""
-    points = reorder_points(*load_tables(spark, data_dir, *_POINT_INPUTS))
+    points = _reorder_points(spark, data_dir)
     proposals = stock.restock_proposals(points, *load_tables(spark, data_dir, "stock_counts", "restock_orders"))
     return stored(proposals, ScratchLake(spark).gold / stock.PROPOSALS_TABLE)
 
 
 def excess_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose stock would still be above the reorder point in four weeks, and by how much."""
-    points = reorder_points(*load_tables(spark, data_dir, *_POINT_INPUTS))
+    points = _reorder_points(spark, data_dir)
     return stock.excess_stock(points, load_table(spark, data_dir, "stock_counts"))
 
 
@@ -105,3 +105,12 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.daily_demand(*load_tables(spark, data_dir, "order_products", "checkouts"))
+
+
+def _trading_days(spark: SparkSession, data_dir: str) -> Column:
+    return demand.trading_days(load_table(spark, data_dir, "checkouts"))
+
+
+def _reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines, checkouts, policies = load_tables(spark, data_dir, "order_products", "checkouts", "restock_policies")
+    return reorder_points(demand.dated_lines(lines, checkouts), demand.trading_days(checkouts), policies)

@@ -1,12 +1,16 @@
-"""The reorder point: average daily demand times lead time, plus safety stock."""
+"""The reorder point: average daily demand times lead time, plus safety stock.
+
+Nothing here reads order lines. ``daily`` is ``demand.daily_demand``, which can be stored once for all
+reports, and ``days`` is ``demand.trading_days``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.statistics import normal_quantile, population_stddev, square
-from stocktide.replenishment.demand import daily_demand, dated_lines, sum_until, trading_days
+from stocktide.replenishment.demand import sum_until
 from stocktide.replenishment.suppliers import with_lead_days
 from stocktide.sources.tables import stacked
 
@@ -14,20 +18,22 @@ DEFAULT_SERVICE_LEVEL = 0.95
 PLAUSIBLE_SERVICE_LEVEL = "service_level >= 0.5 AND service_level < 1"
 
 
-def reorder_points(lines: DataFrame, checkouts: DataFrame, policies: DataFrame) -> DataFrame:
+def reorder_points(sales: DataFrame, days: Column, policies: DataFrame) -> DataFrame:
     """Every policy with its product's ``avg_daily_demand``, ``reorder_point`` and ``reorder_level``.
 
-    Demand is the product's ``units`` over all ``trading_days``, so days without a sale count too.
+    Demand is the product's ``units`` over all ``trading_days``, so days without a sale count too. Only
+    totals matter, so ``sales`` may be the daily demand or, sparing its shuffle, the dated lines.
+
     The level is the point rounded down in whole-number arithmetic. Stock is counted in whole units, so
     comparing it with the level is exact, where a comparison with the point could be off by rounding.
     Both are null without a usable lead time.
     """
-    sold = dated_lines(lines, checkouts).groupBy("product_id").agg(F.expr("count(*) AS units"))
-    return _with_reorder_point(policies.join(sold, "product_id", "left"), checkouts)
+    sold = sales.groupBy("product_id").agg(F.expr("sum(units) AS units"))
+    return _with_reorder_point(policies.join(sold, "product_id", "left"), days)
 
 
-def _with_reorder_point(policies: DataFrame, checkouts: DataFrame) -> DataFrame:
-    known = policies.fillna(0, ["units", "safety_stock"]).withColumn("days", trading_days(checkouts))
+def _with_reorder_point(policies: DataFrame, days: Column) -> DataFrame:
+    known = policies.fillna(0, ["units", "safety_stock"]).withColumn("days", days)
     lead_time = "IF(lead_time_days >= 0, lead_time_days, NULL)"
     return known.selectExpr(
         *policies.columns,
@@ -38,25 +44,18 @@ def _with_reorder_point(policies: DataFrame, checkouts: DataFrame) -> DataFrame:
     )
 
 
-def dynamic_reorder_points(
-    lines: DataFrame, checkouts: DataFrame, policies: DataFrame, purchases: DataFrame
-) -> DataFrame:
+def dynamic_reorder_points(daily: DataFrame, days: Column, policies: DataFrame, purchases: DataFrame) -> DataFrame:
     """Reorder points whose safety stock follows from measured variability instead of a planner's setting.
 
     Safety stock is z times the deviation of demand over a lead time that itself varies. A product
     without a measured delivery uses its policy's lead time, and an implausible service level is 95%.
     """
-    demand = (
-        daily_demand(lines, checkouts)
-        .groupBy("product_id")
-        .agg(F.sum("units").alias("units"), F.sum(square("units")).alias("squares"))
-    )
+    demand = daily.groupBy("product_id").agg(F.sum("units").alias("units"), F.sum(square("units")).alias("squares"))
     deliveries = (
         with_lead_days(purchases)
         .groupBy("product_id")
         .agg(F.expr("avg(lead_days) AS measured_mean"), F.expr("stddev_pop(lead_days) AS measured_stddev"))
     )
-    days = trading_days(checkouts)
     inputs = (
         policies.join(demand, "product_id", "left")
         .join(deliveries, "product_id", "left")
@@ -75,7 +74,7 @@ def dynamic_reorder_points(
     )
 
 
-def backtest(lines: DataFrame, checkouts: DataFrame, policies: DataFrame, purchases: DataFrame) -> DataFrame:
+def backtest(daily: DataFrame, days: Column, policies: DataFrame, purchases: DataFrame) -> DataFrame:
     """How often the reorder point would have covered the demand between a purchase and its delivery.
 
     A cycle's demand is the product's running demand at its end minus that at its start, so cycles
@@ -89,14 +88,14 @@ def backtest(lines: DataFrame, checkouts: DataFrame, policies: DataFrame, purcha
         .selectExpr("*", "stack(2, ordered_on, -1, received_on, 1) AS (day, sign)")
     )
     cycles = (
-        stacked([daily_demand(lines, checkouts), cycle_ends])
+        stacked([daily, cycle_ends])
         .withColumn("sold_before", sum_until("units", -1))
         .withColumn("sold", F.expr("sum(units) OVER (PARTITION BY product_id)"))
         .where("sign IS NOT NULL")
         .groupBy(*cycle, "purchases")
         .agg(F.expr("sum(sign * sold_before) AS demand"), F.expr("max(sold) AS units"))
     )
-    planned = _with_reorder_point(cycles.join(policies.where("lead_time_days >= 0"), "product_id"), checkouts)
+    planned = _with_reorder_point(cycles.join(policies.where("lead_time_days >= 0"), "product_id"), days)
     covered = "sum(IF(demand <= reorder_level, purchases, 0))"
     return planned.groupBy("product_id").agg(
         F.expr("max(reorder_point) AS reorder_point"),

@@ -53,5 +53,5 @@ def stream_stockout_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:
     live = job.table(ScratchLake(spark), data_dir)
     feeds = side_by_side(spark, lambda name: Feed(load_table(spark, data_dir, name), job.inputs[name]), job.inputs)
-    replay(live.start, list(feeds.values()))
+    replay(live, list(feeds.values()))
     return live.read()

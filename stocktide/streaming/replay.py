@@ -1,23 +1,28 @@
-"""Replaying stored tables through a streaming job: to backfill it, or to rehearse its recovery."""
+"""Replaying stored tables through a streaming job: to see what it would have produced, and that it recovers."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stocktide.session import changed_settings
 from stocktide.sources.archive import restore_bronze
 from stocktide.sources.bronze_area import BronzeArea
-from stocktide.sources.lake import ScratchLake
+from stocktide.sources.lake import ScratchLake, overwrite_table
 from stocktide.sources.schemas import LAKE_TABLES
 from stocktide.sources.scratch import Scratch
+from stocktide.streaming.live_table import LiveTable
 from stocktide.streaming.silver import StreamedSilver
 
 DELIVERIES = 3
+
+_DELIVERIES_BEFORE_RESTART = 2
 _ROWS_PER_TURN = 32
+_ROWS_PER_STATE_PARTITION = 250_000
 
 
 class Feed:
@@ -27,19 +32,12 @@ class Feed:
     Otherwise short runs of neighbouring rows are dealt out in turn, so that most rows come out of order.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str | None = None, deliveries: int = DELIVERIES):
-        self.deliveries = deliveries
+    def __init__(self, rows: DataFrame, arrival: str | None = None):
         self._rows = rows
         self._scratch = Scratch(rows.sparkSession, "feed")
         self._waiting, self._inbox = self._scratch.folder / "waiting", self._scratch.folder / "inbox"
-        if arrival is None:
-            delivery = F.expr(f"pmod(monotonically_increasing_id() DIV {_ROWS_PER_TURN}, {deliveries})")
-        else:
-            day = F.expr(f"unix_date(CAST({arrival} AS DATE))")
-            shares = [number / deliveries for number in range(1, deliveries)]
-            last_days = rows.select(day.alias("day")).approxQuantile("day", shares, relativeError=0.01)
-            delivery = sum((F.when(day > last_day, 1).otherwise(0) for last_day in last_days), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.uri)
+        delivery = _by_day(rows, arrival) if arrival else _in_turn()
+        self.row_count = overwrite_table(rows.withColumn("delivery", delivery), self._waiting, partition_by="delivery")
         self._inbox.make_folder()
 
     def stream(self) -> DataFrame:
@@ -54,35 +52,54 @@ class Feed:
         self._scratch.discard()
 
 
-def replay(start: Callable[..., StreamingQuery], feeds: Sequence[Feed]) -> None:
-    """Pass ``feeds`` through the job that ``start`` begins on their streams, one delivery per batch.
+def _by_day(rows: DataFrame, arrival: str) -> Column:
+    day = F.unix_date(F.col(arrival).cast("date"))
+    shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
+    last_days = rows.select(day.alias("day")).approxQuantile("day", shares, relativeError=0.01)
+    return sum((F.when(day > last_day, 1).otherwise(0) for last_day in last_days), F.lit(0))
 
-    The job is stopped half way and started again, so the result also shows that it recovers.
-    """
-    deliveries = range(max(feed.deliveries for feed in feeds))
-    half_way = (len(deliveries) + 1) // 2
-    for stretch in (deliveries[:half_way], deliveries[half_way:]):
-        query = None
+
+def _in_turn() -> Column:
+    return F.expr(f"pmod(monotonically_increasing_id() DIV {_ROWS_PER_TURN}, {DELIVERIES})")
+
+
+def replay(live: LiveTable, feeds: Sequence[Feed]) -> None:
+    """Pass ``feeds`` through a live table, delivery by delivery. Its job is stopped once and started again."""
+
+    def deliver(number: int) -> None:
+        for feed in feeds:
+            feed.deliver(number)
+
+    for first, *later in (range(_DELIVERIES_BEFORE_RESTART), range(_DELIVERIES_BEFORE_RESTART, DELIVERIES)):
+        deliver(first)
+        query = _start(live, feeds)
         try:
-            for number in stretch:
-                for feed in feeds:
-                    feed.deliver(number)
-                query = query or start(*(feed.stream() for feed in feeds))
+            query.processAllAvailable()
+            for number in later:
+                deliver(number)
                 query.processAllAvailable()
         finally:
-            if query:
-                query.stop()
+            query.stop()
     for feed in feeds:
         feed.discard()
 
 
-def replay_bronze(records: DataFrame, deliveries: int = DELIVERIES) -> StreamedSilver:
+def _start(live: LiveTable, feeds: Sequence[Feed]) -> StreamingQuery:
+    """Spark never merges the partitions of a stream's state, so a small replay asks for no more than it fills."""
+    spark, setting = live.location.spark, "spark.sql.shuffle.partitions"
+    filled = sum(feed.row_count for feed in feeds) // _ROWS_PER_STATE_PARTITION
+    partitions = min(int(spark.conf.get(setting)), max(filled, spark.sparkContext.defaultParallelism))
+    with changed_settings(spark, {setting: str(partitions)}):
+        return live.start(*(feed.stream() for feed in feeds))
+
+
+def replay_bronze(records: DataFrame) -> StreamedSilver:
     """Let archived bronze runs land in a new lake, oldest first, and restart its silver streams for each delivery."""
     lake = ScratchLake(records.sparkSession)
     waiting, area, silver = BronzeArea(lake.root / "waiting"), BronzeArea(lake.bronze), StreamedSilver(lake)
     restore_bronze(records, waiting)
     landings = sorted((run_id, table) for table in LAKE_TABLES for run_id in waiting.runs(table))
-    bounds = [len(landings) * number // deliveries for number in range(deliveries + 1)]
+    bounds = [len(landings) * number // DELIVERIES for number in range(DELIVERIES + 1)]
     for first, end in pairwise(bounds):
         for run_id, table in landings[first:end]:
             waiting.run_folder(table, run_id).move_to(area.run_folder(table, run_id))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stocktide.session import build_session
+from stocktide.session import build_session, changed_settings
 from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.schemas import LAKE_TABLES, SCHEMAS
 from stocktide.sources.scratch import scratch_scope
@@ -128,18 +128,9 @@ class DataFolders:
         self.check_each(lambda spark, data_dir: assert_matches_sql(query(spark, data_dir), data_dir, statement))
 
 
-@contextmanager
-def settings(spark: SparkSession, **changes: str) -> Iterator[None]:
+def settings(spark: SparkSession, **changes: str) -> AbstractContextManager[None]:
     """Change ``spark.sql`` settings for a block. Names are given without that prefix and with _ for dots."""
-    names = {f"spark.sql.{name.replace('_', '.')}": value for name, value in changes.items()}
-    before = {name: spark.conf.get(name, None) for name in names}
-    for name, value in names.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    return changed_settings(spark, {f"spark.sql.{name.replace('_', '.')}": value for name, value in changes.items()})
 
 
 def final_plan(result: DataFrame) -> str:

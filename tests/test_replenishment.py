@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide.replenishment import queries, sql
-from stocktide.replenishment.demand import demand_series, demand_spikes, intermittent_rate
+from stocktide.replenishment.demand import dated_lines, demand_series, demand_spikes, intermittent_rate, trading_days
 from stocktide.replenishment.reorder_points import backtest, reorder_points
 from stocktide.replenishment.stock import (
     demand_by_stock_state,
@@ -59,11 +59,7 @@ def test_dynamic_reorder_points_follow_their_formula(data):
 @pytest.fixture
 def points(spark):
     """One unit in 49 days, with a lead time of 49 days: a reorder point of 1, or 0.999... in floating point."""
-    return reorder_points(
-        table(spark, "order_products", [(1, 7, 1, 0)]),
-        table(spark, "checkouts", [(1, START, START), (1, START, START), (2, morning(48), START)]),
-        table(spark, "restock_policies", [(7, 49, None, 0.95, 6)]),
-    )
+    return reorder_points(sales(spark, {0: 1}), F.lit(49), table(spark, "restock_policies", [(7, 49, None, 0.95, 6)]))
 
 
 @pytest.mark.parametrize(
@@ -80,7 +76,8 @@ def test_stock_is_compared_with_the_exact_reorder_point(spark, points, on_hand,
 
 def test_a_policy_without_any_checkout_has_no_demand(spark):
     policies = table(spark, "restock_policies", [(1, 3, 4, None, None), (2, -1, 4, None, None)])
-    found = reorder_points(table(spark, "order_products", [(1, 1, 1, 0)]), table(spark, "checkouts", []), policies)
+    lines, checkouts = table(spark, "order_products", [(1, 1, 1, 0)]), table(spark, "checkouts", [])
+    found = reorder_points(dated_lines(lines, checkouts), trading_days(checkouts), policies)
     assert_rows(found.select("product_id", "avg_daily_demand", "reorder_point"), [(1, 0.0, 4.0), (2, 0.0, None)])
 
 
@@ -104,8 +101,8 @@ def test_the_intermittent_rate_smooths_size_and_interval_apart(spark):
 
 def test_a_cycle_has_the_demand_of_its_first_day_but_not_of_its_last(spark):
     found = backtest(
-        table(spark, "order_products", [(order, 7, 1, 0) for order in (0, 2, 2, 3)]),
-        table(spark, "checkouts", [(order, morning(order), START) for order in range(4)]),
+        sales(spark, {0: 1, 2: 2, 3: 1}),
+        F.lit(4),
         table(spark, "restock_policies", [(7, 1, 0, None, None)]),
         table(spark, "restock_orders", [(n, 7, 1, day(0), day(n), 6, 6) for n in (0, 2, 3)]),
     )
