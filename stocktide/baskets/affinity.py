@@ -8,7 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators.baskets import Baskets
+from stocktide.functions.columns import evaluated_once
+from stocktide.operators.baskets import MAX_ITEMS_PER_ROW, Baskets
 from stocktide.operators.components import connected_components
 from stocktide.operators.cooccurrence import frequent_pairs
 from stocktide.operators.itemsets import frequent_itemsets
@@ -78,19 +79,34 @@ def restock_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int = 10
     )
 
 
-def cart_transitions(lines: DataFrame) -> DataFrame:
+def cart_transitions(lines: DataFrame, max_picks_per_row: int = MAX_ITEMS_PER_ROW) -> DataFrame:
     """In how many orders, the ``weight``, product ``target`` went into the cart right after ``source``."""
-    picks = materialize(lines.select("order_id", "add_to_cart_order", "product_id").dropna().distinct(), "picks")
-    earlier = picks.selectExpr("order_id", "add_to_cart_order + 1L AS position", "product_id AS source")
-    later = picks.selectExpr("order_id", "CAST(add_to_cart_order AS BIGINT) AS position", "product_id AS target")
+    pick = F.expr("struct(CAST(add_to_cart_order AS BIGINT) AS position, product_id)")
+    picks = lines.dropna(subset=["add_to_cart_order", "product_id"]).withColumn("pick", pick)
+    carts = Baskets.of(picks, "order_id", "pick", max_picks_per_row)
+    transitions = _transitions_within(carts.packed)
+    if carts.oversized is not None:
+        transitions = transitions.unionByName(_transitions_by_join(carts.oversized))
+    return transitions.where("source != target").groupBy("source", "target").agg(F.expr("count(*) AS weight"))
+
+
+def _transitions_within(carts: DataFrame) -> DataFrame:
+    """The distinct transitions of each ordinary cart, found in its own row."""
+    positions = F.expr("filter(items, pick -> pick.product_id = source).position")
+    followers = "filter(items, pick -> array_contains(positions, pick.position - 1)).product_id"
     return (
-        salted_join(earlier, later, ["order_id", "position"])
-        .where("source != target")
-        .groupBy("source", "target")
-        .agg(F.expr("count(DISTINCT order_id) AS weight"))
+        carts.selectExpr("items", "explode(array_distinct(items.product_id)) AS source")
+        .select("*", evaluated_once(positions).alias("positions"))
+        .selectExpr("source", f"explode(array_distinct({followers})) AS target")
     )
 
 
+def _transitions_by_join(picks: DataFrame) -> DataFrame:
+    earlier = picks.selectExpr("basket", "item.position + 1 AS position", "item.product_id AS source")
+    later = picks.selectExpr("basket", "item.position", "item.product_id AS target")
+    return salted_join(earlier, later, ["basket", "position"]).drop("position").distinct().drop("basket")
+
+
 def product_centrality(lines: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank on the paths that shoppers take from one product to the next."""
     products = lines.selectExpr("product_id AS node").dropna().distinct()

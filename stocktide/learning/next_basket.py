@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.statistics import sum_or_zero
 from stocktide.learning.linear import linear_score
+from stocktide.operators.baskets import Baskets
 from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.plans.orders import numbered_orders
 from stocktide.sources.scratch import materialize, materialize_measured
@@ -49,8 +50,8 @@ def _purchase_histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
     The row has a fixed size and only a user's newest baskets are ranked, so a huge account needs no
     long sort and no long row.
     """
-    members = lines.select("order_id", "product_id").dropna().distinct()
-    baskets = numbered_orders(orders).join(members.select("order_id").distinct(), "order_id", "left_semi")
+    contents = Baskets.of(lines, "order_id", "product_id").slices().toDF("order_id", "products")
+    baskets = numbered_orders(orders).join(contents.select("order_id").distinct(), "order_id", "left_semi")
     baskets = materialize(baskets, "user-baskets")
     newest_first = Window.partitionBy("user_id").orderBy(F.desc("order_number"), F.desc("order_id"))
     ages = (
@@ -61,7 +62,8 @@ def _purchase_histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
     counts = baskets.groupBy("user_id").agg(F.expr("count(*) AS all_baskets"))
     described = lookup(baskets, counts, "user_id").join(ages, "order_id", "left")
     return (
-        forget_partitioning(lookup(members, described, "order_id"))
+        forget_partitioning(lookup(contents, described, "order_id"))
+        .withColumn("product_id", F.explode("products"))
         .groupBy("user_id", "product_id", "all_baskets")
         .agg(F.expr("count(*) AS purchases"), F.expr("coalesce(bit_or(age_bit), 0) AS age_bits"))
     )

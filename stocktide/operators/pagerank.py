@@ -47,33 +47,31 @@ def pagerank(
         )
         return iteration.advance(ranks.drop("previous")), totals.get
 
-    start = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
-    ranks, totals = advance(
-        start.selectExpr("node", "coalesce(out_degree, 0) AS out_degree", "1D AS rank", "0D AS previous")
-    )
+    start = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left").fillna(0, ["out_degree"])
+    ranks, totals = advance(start.selectExpr("*", "1D AS rank", "0D AS previous"))
     if not totals["nodes"]:
         return ranks.selectExpr("node", "rank AS score", "out_degree")
 
-    # A move to itself that carries nothing keeps a node without incoming edges in every step's result.
-    share = F.col("weight") / F.col("out_weight") * damping
-    moves = lookup(edges, outgoing, "source").select("source", "target", share.alias("share"))
-    stays = ranks.selectExpr("node AS source", "node AS target", "0D AS share")
-    moves = materialize(stacked([moves, stays]), "moves")
-
+    broadcast = totals["nodes"] <= max_broadcast_nodes
     shrinkage = damping**_STEPS_PER_WRITE
     while totals["change"] / totals["mass"] * shrinkage / (1 - shrinkage) > tolerance:
-        stepped = ranks
+        # Holding the jumps constant between two writes changes only the scale of the limit.
+        jumps = ranks.withColumns({"previous": F.col("rank"), "rank": F.lit(totals["jumping"] / totals["nodes"])})
         for _ in range(_STEPS_PER_WRITE):
-            sent = F.broadcast(stepped) if totals["nodes"] <= max_broadcast_nodes else stepped
-            stepped = _step(sent, moves, totals["jumping"] / totals["nodes"])
-        ranks, totals = advance(stepped.join(ranks.withColumnRenamed("rank", "previous"), "node"))
+            ranks = _step(ranks, edges, jumps, damping, broadcast)
+        ranks, totals = advance(ranks)
     return ranks.select("node", (F.col("rank") / totals["mass"]).alias("score"), "out_degree")
 
 
-def _step(ranks: DataFrame, moves: DataFrame, arrivals_by_jump: float) -> DataFrame:
-    """One step of the walk. Holding the jumps constant between writes changes only the scale of the limit."""
+def _step(ranks: DataFrame, edges: DataFrame, jumps: DataFrame, damping: float, broadcast: bool) -> DataFrame:
+    """What arrives at each node along its edges, added to its row of ``jumps``."""
+    offers = ranks.where("out_degree > 0").select(
+        F.col("node").alias("source"), (F.col("rank") / F.col("out_weight") * damping).alias("per_weight")
+    )
+    arrivals = lookup(edges, F.broadcast(offers) if broadcast else offers, "source")
+    kept = (F.max(column).alias(column) for column in ("out_weight", "out_degree", "previous"))
     return (
-        lookup(moves, ranks.selectExpr("node AS source", "rank"), "source")
-        .groupBy(F.expr("target AS node"))
-        .agg(F.expr(f"sum(rank * share) + {arrivals_by_jump!r}D AS rank"))
+        stacked([arrivals.selectExpr("target AS node", "weight * per_weight AS rank"), jumps])
+        .groupBy("node")
+        .agg(F.sum("rank").alias("rank"), *kept)
     )

@@ -40,7 +40,9 @@ def test_groups_follow_chains_but_not_the_bag(baskets):
     )
 
 
-def test_a_transition_counts_once_per_order(spark):
+@pytest.mark.parametrize("max_picks_per_row", [2, 100], ids=["oversized cart", "ordinary cart"])
+def test_a_transition_counts_once_per_order(spark, max_picks_per_row):
     picks = [(1, PASTA), (2, SAUCE), (3, PASTA), (4, SAUCE), (5, SAUCE), (7, TEA), (None, BAG)]
-    lines = table(spark, "order_products", [(1, product, position, 0) for position, product in picks])
-    assert_rows(cart_transitions(lines), [(PASTA, SAUCE, 1), (SAUCE, PASTA, 1)])
+    lines = [(1, product, position, 0) for position, product in picks] + [(2, PASTA, 1, 0), (2, SAUCE, 2, 0)]
+    found = cart_transitions(table(spark, "order_products", lines), max_picks_per_row)
+    assert_rows(found, [(PASTA, SAUCE, 2), (SAUCE, PASTA, 1)])
