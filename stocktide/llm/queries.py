@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.llm import exact_dedup, lm_scoring, mixing, sharding
+from stocktide.llm import decontamination, exact_dedup, language_id, lm_scoring, mixing, sharding, toxicity
+from stocktide.llm.fitting import in_fold
 from stocktide.llm.frames import text_or_empty
+from stocktide.llm.identifiers import FORMATS
+from stocktide.llm.jaccard_join import JaccardJoin
+from stocktide.llm.personal_data import find_personal_data
 from stocktide.llm.tables import load_corpus_table
 
 N_SHARDS = 24
@@ -22,6 +26,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.balanced_mix(load_corpus_table(spark, data_dir, "documents"))
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a ten-word window of a benchmark item, and of which items."""
+    docs, benchmark = (load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_benchmark_passages(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "CAST(size(items) AS bigint) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is. A third of the labels is held out of training, to measure the accuracy on."""
+    docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(1, 3)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_lexicon(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= toxicity.TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data: counts and a digest of the known formats, and all spans."""
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.`end`)), ',')".format
+    found = find_personal_data(load_corpus_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.expr("filter(spans, span -> NOT span.discovered)")).selectExpr(
+        "doc_id",
+        *(f"CAST(size(filter(base, span -> span.kind = '{kind}')) AS bigint) AS n_{kind}" for kind in FORMATS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, in 24 shards of nearly equal bytes."""
     docs = load_corpus_table(spark, data_dir, "documents")
@@ -31,6 +69,18 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and how many documents share four fifths of their shingles with it."""
+    return JaccardJoin().classes(load_corpus_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document. A quarter of them is held out of training, to measure the accuracy on."""
+    docs = load_corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 4))
+    model = language_id.fit_language_model(docs.where("NOT held_out"))
+    return language_id.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many have the same text and which of them stays."""
     return exact_dedup.exact_duplicates(load_corpus_table(spark, data_dir, "documents")).drop("identity")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -60,3 +61,27 @@ def assert_matches_corpus_sql(actual: DataFrame, data_dir: str, statement: str)
     found = actual.toArrow()
     assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
     assert_rows(found, wanted)
+
+
+def plain_format_spans(text: str | None) -> list[tuple[str, int, int]]:
+    """Personal data of the known formats, by the plainest patterns and tests."""
+
+    def digits(found: str) -> list[int]:
+        return [int(digit) for digit in re.findall("[0-9]", found)]
+
+    def passes_luhn(found: str) -> bool:
+        doubled = "".join(str(digit * (1 + place % 2)) for place, digit in enumerate(reversed(digits(found))))
+        return sum(digits(doubled)) % 10 == 0
+
+    formats = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: max(map(int, found.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and passes_luhn(found)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, valid) in formats.items()
+        for match in re.finditer(pattern, text or "")
+        if valid(match[0])
+    ]

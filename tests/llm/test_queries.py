@@ -1,13 +1,19 @@
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
+
 import pytest
 
 from stocktide.llm import queries, sql
-from tests.llm.support import assert_matches_corpus_sql
+from stocktide.llm.tables import load_corpus_table
+from tests.llm.support import assert_matches_corpus_sql, plain_format_spans
 from tests.support import sample_dir
 
 STATEMENTS = {
     queries.backoff_scores: sql.BACKOFF_SCORES,
+    queries.benchmark_overlap: sql.BENCHMARK_OVERLAP,
+    queries.similarity_classes: sql.SIMILARITY_CLASSES,
     queries.exact_copies: sql.EXACT_COPIES,
 }
 
@@ -16,3 +22,28 @@ STATEMENTS = {
 def test_query_matches_its_sql(spark, query):
     data_dir = sample_dir("sf0.01")
     assert_matches_corpus_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+
+def test_languages_of_held_out_documents_are_recognised(spark):
+    data_dir = sample_dir("sf0.01")
+    found = queries.document_languages(spark, data_dir).join(load_corpus_table(spark, data_dir, "documents"), "doc_id")
+    right = [row.lang_pred == row.lang for row in found.collect() if row.held_out]
+    assert sum(right) / len(right) >= 0.98
+
+
+def test_held_out_toxic_documents_are_recognised(spark):
+    data_dir = sample_dir("sf0.01")
+    found = queries.toxicity_scores(spark, data_dir).join(load_corpus_table(spark, data_dir, "labels"), "doc_id")
+    outcomes = Counter((row.toxic, row.predicted) for row in found.collect() if row.held_out)
+    assert outcomes[1, 1] >= 9 * (outcomes[1, 0] + outcomes[0, 1])
+
+
+def test_personal_data_of_known_formats_equals_brute_force(spark):
+    data_dir = sample_dir("sf0.01")
+    found = queries.personal_data_spans(spark, data_dir).join(load_corpus_table(spark, data_dir, "documents"), "doc_id")
+    for row in found.collect():
+        spans = plain_format_spans(row.text)
+        listed = [":".join(map(str, span)) for span in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(","))
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
