@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.words import distinct_words
 from stocktide.operators.joins import lookup, one_row_per
-from stocktide.sources.scratch import materialize_measured
+from stocktide.sources.scratch import materialize, materialize_measured
 
 # Every name gets this word. Its counts are the departments' sizes, which makes it the prior.
 _ANY_NAME = ""
@@ -25,8 +25,13 @@ def predict_departments(departments: DataFrame, products: DataFrame) -> DataFram
         _named_products(departments, products), "product-words", labelled=F.count("known_department_id")
     )
     words = named.selectExpr("product_id", "known_department_id", "explode(words) AS word")
+    counts = materialize(_word_counts(words), "word-counts")
+    # The prior is one row that every product needs, so it comes as a value and not through a join on one key.
+    is_prior = F.col("word") == _ANY_NAME
+    prior = counts.where(is_prior).select(F.struct("with_word", "agreeing_pairs", "uses")).scalar()
+    with_prior = words.where(is_prior).withColumn("prior", prior).select(*words.columns, "prior.*")
     scores = (
-        _evidence(lookup(words, _word_counts(words), "word"), totals["labelled"])
+        _evidence(lookup(words.where(~is_prior), counts, "word").unionByName(with_prior), totals["labelled"])
         .groupBy("product_id", "department_id")
         .agg(F.expr("round(sum(evidence), 9) AS score"))
     )

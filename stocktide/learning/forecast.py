@@ -1,98 +1,104 @@
 """Weekly demand forecasts from one model that all products share.
 
 A forecast is a blend of the product's average demand over several look-backs. The weights, and how
-they shift with the horizon, are learned by forecasting the last known weeks from the weeks before.
+they shift with the horizon, are learned by forecasting from every earlier week of every product.
 Pooling all products gives a slow seller a sound forecast that its own few sales never could.
+Only weeks in which the shop took orders count, so a closure or a mistyped date adds no empty history.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.columns import evaluated_once
+from stocktide.functions.ranges import long_array
 from stocktide.learning.linear import linear_score
+from stocktide.operators.joins import lookup
 from stocktide.plans.orders import order_days
-from stocktide.replenishment.demand import dated_lines
 from stocktide.sources.scratch import materialize, materialize_measured
 
 HORIZON_WEEKS = 4
 LOOK_BACK_WEEKS = {"last_week": 1, "last_month": 4, "last_quarter": 12, "last_year": 52}
 
-_KNOWN_WEEKS = max(LOOK_BACK_WEEKS.values()) + HORIZON_WEEKS
-_FEATURES = [*LOOK_BACK_WEEKS, "drift"]
+_FEATURES = [*LOOK_BACK_WEEKS, "all_weeks", "drift"]
 
 
 def forecast_held_out_weeks(lines: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """Forecast the last four weeks from the days before them, beside the actual and the naive demand."""
-    span = order_days(checkouts).selectExpr("unix_date(min(day))", "unix_date(max(day))").first()
-    first_day, last_day = (day or 0 for day in span)
-    origin = last_day + 1 - 7 * HORIZON_WEEKS
-    traded_weeks = (origin - first_day) / 7
-    series = materialize(_without_one_offs(_weekly_series(dated_lines(lines, checkouts), origin)), "weekly-demand")
-
-    four_weeks_earlier = series.where(F.col("age") > HORIZON_WEEKS).select(
-        F.slice("usual", HORIZON_WEEKS + 1, _KNOWN_WEEKS).alias("usual"),
-        F.reverse(F.slice("usual", 1, HORIZON_WEEKS)).alias("ahead"),
-    )
-    forecast = _fit(_examples(four_weeks_earlier, traded_weeks - HORIZON_WEEKS))
-    return _examples(series, traded_weeks).select(
+    """Forecast the last four weeks from all days before them, beside the actual and the naive demand."""
+    days, measured = materialize_measured(order_days(checkouts), "order-days", last=F.max(F.unix_date("day")))
+    origin = (measured["last"] or 0) + 1 - 7 * HORIZON_WEEKS
+    order_weeks = days.selectExpr("order_id", f"CAST(floor((unix_date(day) - {origin}) / 7) AS INT) AS week")
+    traded = sorted(week for (week,) in order_weeks.where("week < 0").select("week").distinct().collect())
+    sales = lookup(lines.where("product_id IS NOT NULL"), order_weeks, "order_id")
+    history = materialize(_with_levels(_usual_weeks(_weekly_series(sales, traded)), len(traded)), "weekly-demand")
+
+    forecast = _fit(_examples(history, "usual_ahead").where("actual_units IS NOT NULL"))
+    return _examples(history.where("weeks_back = 0"), "ahead").select(
         "product_id",
         F.expr("week + 1 AS week_ahead"),
         F.date_from_unix_date(origin + 7 * F.col("week")).alias("week_start"),
         "actual_units",
-        F.expr("known[0] AS naive_units"),
+        "naive_units",
         F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
     )
 
 
-def _weekly_series(sales: DataFrame, origin: int) -> DataFrame:
-    """Per product sold before day ``origin``: its units in the weeks ``ahead``, and in the ``known`` ones.
+def _weekly_series(sales: DataFrame, traded: list[int]) -> DataFrame:
+    """Per product sold before week 0: its units in the weeks ``ahead``, and in the ``known`` ones.
 
-    Known weeks run from the newest back. ``age`` counts those since the first sale. All weeks beyond the
-    longest look-back are added up as one, which bounds the length of a row.
+    Those are the ``traded`` weeks since its first sale, from the newest back.
     """
 
-    def units_in(first: int, last: int) -> Column:
-        return F.expr(f"transform(sequence({first}, {last}), week -> coalesce(by_week[week], 0))")
+    def units_in(weeks: Column) -> Column:
+        return F.transform(weeks, lambda week: F.coalesce(F.col("by_week")[week.cast("int")], F.lit(0)))
 
-    week = F.expr(f"CAST(greatest(floor((unix_date(day) - {origin}) / 7), {-_KNOWN_WEEKS - 1}) AS INT) AS week")
+    known = F.filter(long_array(traded[::-1] or [-1]), lambda week: week >= F.col("first_week"))
     return (
-        sales.groupBy("product_id", week)
+        sales.groupBy("product_id", "week")
         .agg(F.expr("count(*) AS units"))
         .groupBy("product_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(week, units))) AS by_week"), F.expr("-min(week) AS age"))
-        .where("age > 0")
-        .withColumns({"known": units_in(-1, -_KNOWN_WEEKS), "ahead": units_in(0, HORIZON_WEEKS - 1)})
-        .drop("by_week")
+        .agg(F.expr("map_from_entries(collect_list(struct(week, units))) AS by_week"), F.expr("min(week) AS first_week"))
+        .where("first_week < 0")
+        .select(
+            "product_id",
+            units_in(known).alias("known"),
+            units_in(F.lit(list(range(HORIZON_WEEKS)))).alias("ahead"),
+            F.expr("coalesce(by_week[-1], 0) AS naive_units"),
+        )
     )
 
 
-def _without_one_offs(series: DataFrame) -> DataFrame:
-    """Add ``usual``: the known weeks with the two best held to half as much again as the third, plus 3 units.
+def _usual_weeks(series: DataFrame) -> DataFrame:
+    """One row per known week. In ``usual``, the two best are held to half as much again as the third, plus 3 units.
 
     One bulk order would otherwise raise every average for months. A product that is only a few weeks old
     has nothing to compare with, and keeps its best weeks.
     """
-    ceiling = F.expr("sort_array(known, false)[CAST(least(age DIV 4, 2) AS INT)] * 1.5D + 3")
-    usual = F.expr("transform(known, units -> least(units, ceiling))")
-    return series.select("*", evaluated_once(ceiling).alias("ceiling")).withColumn("usual", usual).drop("ceiling")
+    ceiling = F.expr("sort_array(known, false)[CAST(least(size(known) DIV 4, 2) AS INT)] * 1.5D + 3")
+    weeks = series.select("*", evaluated_once(ceiling).alias("ceiling")).selectExpr("*", "posexplode(known)")
+    return weeks.selectExpr("product_id", "ahead", "naive_units", "pos AS weeks_back", "least(col, ceiling) AS usual")
 
 
-def _examples(series: DataFrame, traded_weeks: float) -> DataFrame:
-    """One row per product and ``week`` ahead, counted from 0, with the usual units per week of each look-back."""
+def _with_levels(weeks: DataFrame, traded_weeks: int) -> DataFrame:
+    """Add the usual units per week of each look-back that ends with the row's week, and those of the weeks after it."""
+    in_time = Window.partitionBy("product_id").orderBy(F.desc("weeks_back"))
+    weeks_so_far = traded_weeks - F.col("weeks_back")
+    levels = {
+        name: (F.col("sold") - F.lag("sold", length, 0.0).over(in_time)) / F.least(weeks_so_far, F.lit(length))
+        for name, length in LOOK_BACK_WEEKS.items()
+    }
+    ahead = F.array(*(F.lead("usual", week + 1).over(in_time) for week in range(HORIZON_WEEKS)))
+    summed = weeks.withColumn("sold", F.sum("usual").over(in_time))
+    return summed.withColumns({**levels, "all_weeks": F.col("sold") / weeks_so_far, "usual_ahead": ahead})
 
-    def level(weeks: int) -> Column:
-        total = F.aggregate(F.slice("usual", 1, weeks), F.lit(0.0), lambda so_far, units: so_far + units)
-        return total / max(min(weeks, traded_weeks), 1 / 7)
 
-    return (
-        series.withColumns({name: level(weeks) for name, weeks in LOOK_BACK_WEEKS.items()})
-        .selectExpr("*", "posexplode(ahead) AS (week, actual_units)")
-        .withColumn("drift", F.expr("week * (last_month - last_year)"))
-    )
+def _examples(history: DataFrame, ahead: str) -> DataFrame:
+    """One row for each ``week`` in the column ``ahead``, counted from 0."""
+    weeks = history.selectExpr("*", f"posexplode({ahead}) AS (week, actual_units)")
+    return weeks.withColumn("drift", F.expr("week * (last_month - all_weeks)"))
 
 
 def _fit(examples: DataFrame) -> Column:
@@ -102,13 +108,9 @@ def _fit(examples: DataFrame) -> Column:
     Demand scatters more the larger it is, so errors are weighted by one over the level. Otherwise the
     few best sellers would set the weights for everyone.
     """
-    level = F.col("last_year")
-    examples, seen = materialize_measured(
-        examples.select(*_FEATURES, (F.col("actual_units") - level).alias("label"), (1 / (1 + level)).alias("weight")),
-        "forecast-examples",
-        varies=F.expr("stddev_pop(label) > 1e-3"),
-    )
-    if not seen["varies"]:
+    level = F.col("all_weeks")
+    examples = examples.select(*_FEATURES, (F.col("actual_units") - level).alias("label"), (1 / (1 + level)).alias("weight"))
+    if not examples.selectExpr("stddev_pop(label) > 1e-3").first()[0]:
         return level
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
     model = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-6, solver="normal").fit(vectors)

@@ -1,7 +1,7 @@
 """Which of a user's earlier products will be in their next basket.
 
 Baskets are numbered by age: 0 is a user's last. To predict the basket of some age, only older baskets
-are looked at. The last basket is held out; the model learns by predicting the one before it.
+are looked at. The last basket is held out; the model learns by predicting those just before it.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from stocktide.operators.baskets import Baskets
 from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.plans.orders import numbered_orders
 from stocktide.sources.scratch import materialize, materialize_measured
+from stocktide.sources.tables import stacked
 
 _HELD_OUT_AGE = 0
-_TRAINING_AGE = 1
+_MAX_TRAINING_BASKETS = 20
 _RECENT_BASKETS = 8
 
 # `recent` has one bit for each of the latest earlier baskets that held the product, the newest lowest.
@@ -35,16 +36,21 @@ _FEATURES = {
 }
 
 
-def predict_next_reorders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per user and earlier product: the ``probability`` that the last basket holds it, and whether it does."""
-    histories = materialize(_purchase_histories(orders, lines), "purchase-histories")
-    probability = _fit(_examples(histories, _TRAINING_AGE))
+def predict_next_reorders(orders: DataFrame, lines: DataFrame, training_baskets: int = 1) -> DataFrame:
+    """Per user and earlier product: the ``probability`` that the last basket holds it, and whether it does.
+
+    The classifier's labels come from ``training_baskets`` baskets per user; its features count all earlier ones.
+    """
+    if not 1 <= training_baskets <= _MAX_TRAINING_BASKETS:
+        raise ValueError(f"training_baskets must be from 1 to {_MAX_TRAINING_BASKETS}, got {training_baskets}")
+    histories = materialize(_purchase_histories(orders, lines, training_baskets), "purchase-histories")
+    probability = _fit(stacked(_examples(histories, age) for age in range(1, training_baskets + 1)))
     return _examples(histories, _HELD_OUT_AGE).select(
         "user_id", "product_id", "earlier_baskets", "bought_again", probability.alias("probability")
     )
 
 
-def _purchase_histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def _purchase_histories(orders: DataFrame, lines: DataFrame, training_baskets: int) -> DataFrame:
     """Per user and product: how many baskets held it, of how many, and a bit for each recent one that did.
 
     The row has a fixed size and only a user's newest baskets are ranked, so a huge account needs no
@@ -56,7 +62,7 @@ def _purchase_histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("user_id").orderBy(F.desc("order_number"), F.desc("order_id"))
     ages = (
         baskets.withColumn("rank", F.row_number().over(newest_first))
-        .where(f"rank <= {_TRAINING_AGE + 1 + _RECENT_BASKETS}")
+        .where(f"rank <= {training_baskets + 1 + _RECENT_BASKETS}")
         .selectExpr("order_id", "shiftleft(1, rank - 1) AS age_bit")
     )
     counts = baskets.groupBy("user_id").agg(F.expr("count(*) AS all_baskets"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
@@ -88,6 +89,16 @@ def test_one_bulk_order_hardly_moves_the_forecast(spark, bulk_day):
     assert forecasts.to_pylist() == pytest.approx([7] * 120, abs=1)
 
 
+def test_a_sale_sixty_weeks_back_affects_the_forecast(spark):
+    weeks = spark.range(70).selectExpr("id AS order_id")
+    checkouts = weeks.selectExpr("*", "TIMESTAMP_NTZ '2025-01-06 09:00:00' + make_dt_interval(7 * order_id) AS placed_at")
+    one_a_week = weeks.selectExpr("*", "explode(sequence(1L, 30L)) AS product_id")
+    long_ago = weeks.where("order_id = 5").selectExpr("*", "1L AS product_id")
+    forecasts = forecast_held_out_weeks(one_a_week.union(long_ago), checkouts).where("week_ahead = 1")
+    by_product = dict(rows_of(forecasts.select("product_id", "forecast_units")))
+    assert by_product[1] != by_product[2] == by_product[3]
+
+
 def test_lead_times_beat_the_overall_mean(data):
     def check(spark, data_dir):
         found = queries.predict_lead_time(spark, data_dir).toArrow()
@@ -184,6 +195,53 @@ def test_a_product_taken_instead_outranks_one_taken_along(spark):
     assert_rows(ranked, [(1, 2, 6, 0), (2, 4, 0, 0), (3, 3, 0, 6)])
 
 
+def best_substitutes_by_brute_force(names: dict, aisles: dict, baskets: list[tuple]) -> list[tuple]:
+    """Every pair of every aisle, scored from the ``baskets`` of order, user and products."""
+
+    def weight(words: set[str], aisle: int) -> float:
+        uses = ([aisles[product] for product in names if word in names[product]] for word in words)
+        return sum((used.count(aisle) - 1) / len(used) for used in uses)
+
+    shared = Counter(pair for *_, held in baskets for pair in permutations(held, 2))
+    habits, switches = defaultdict(Counter), Counter()
+    for _, user, held in baskets:
+        for product in held:
+            habits[user, aisles[product]][product] += [aisles[other] for other in held].count(aisles[product]) == 1
+    for picked in filter(None, (+habit for habit in habits.values())):
+        _, usual = max((count, product) for product, count in picked.items())
+        switches.update(pair for product in picked.keys() - {usual} for pair in permutations((usual, product)))
+
+    expected = []
+    for one, aisle in aisles.items():
+        scored, all_switches = [], sum(switches[one, other] for other in names)
+        for other in (other for other in names if other != one and aisles[other] == aisle):
+            similarity = weight(names[one] & names[other], aisle) / (weight(names[one] | names[other], aisle) or 1)
+            switched, together = switches[one, other], shared[one, other]
+            score = (similarity + 3 * switched / (all_switches + 5)) / 4 * (switched + 1) / (switched + together + 1)
+            scored.append((other, round(score, 9), similarity, switched, together))
+        best = sorted((row for row in scored if row[1] > 0), key=lambda row: (-row[1], row[0]))[:5]
+        expected += [(one, rank, *row) for rank, row in enumerate(best, 1)]
+    return expected
+
+
+def test_substitutes_and_their_evidence_equal_brute_force(spark):
+    draw, kinds = random.Random(7), {1: ["milk", "cream"], 2: ["soap", "sponge", "brush"]}
+    aisles = {product: 1 + product % 2 for product in range(120)}
+    extras = ["acme", "bolt", "core", "oat", "large", "small", "fresh", "organic"]
+    names = {product: {draw.choice(kinds[aisle]), *draw.sample(extras, draw.randint(0, 4))} for product, aisle in aisles.items()}
+    baskets = [(order, order % 25, draw.sample(range(100), draw.randint(1, 7))) for order in range(1500)]
+    names[120], aisles[120] = {"sponge", "brush"}, 2
+    listed = [(product, " ".join(words), None if product == 120 else aisles[product], 1) for product, words in names.items()]
+    found = rank_substitutes(
+        table(spark, "products", listed),
+        table(spark, "grocery_orders", [(order, user, "prior", 1, 0, 9, None) for order, user, _ in baskets]),
+        table(spark, "order_products", [(order, product, 1, 0) for order, _, held in baskets for product in held]),
+    )
+    expected = best_substitutes_by_brute_force(names, aisles, baskets)
+    assert {1, 2} <= {row[-1] for row in expected}
+    assert_rows(found, expected)
+
+
 def test_substitutes_foresee_the_switches_of_held_out_users(spark, data):
     """A recommended product is switched to at least twice as often as any product of the same aisle."""
     products, orders, lines = load_tables(spark, data.sample, "products", "grocery_orders", "order_products")
