@@ -40,6 +40,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``. Files that it opens are read by those, in whichever query."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block."""

@@ -8,10 +8,12 @@ from urllib.parse import unquote, unquote_plus
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.operators.joins import lookup
+from stocktide.operators.running import fold_earlier_rows, total
 from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.csv_files import ROWS_PER_FILE
 from stocktide.sources.location import Location, as_file_name
-from stocktide.sources.scratch import Scratch
+from stocktide.sources.scratch import Scratch, materialize_measured
 from stocktide.tasks import side_by_side
 
 
@@ -77,16 +79,29 @@ def _restore(
 
 
 def _in_parts(records: DataFrame, file_key: Sequence[str], rows_per_file: int) -> DataFrame:
-    """Number the parts of each file, and start every part with the file's header."""
-    numbered = records.selectExpr(
-        *file_key, f"greatest(record_number - 1, 0) DIV {rows_per_file} AS part", "record_number", "record_text"
-    )
-    headers = records.where("record_number = 0").select(*file_key, "record_text")
+    """Number the parts of each file, and start every part with the file's header.
+
+    Record numbers may have gaps, so the records in each stretch of numbers are counted, and neighbouring
+    stretches share a part until it is full. A part thus has fewer than twice ``rows_per_file`` records.
+    """
+    records = records.select(*file_key, "record_number", "record_text")
     # A file that lost its header gets a nameless one, or readers would skip its first record instead.
-    part_headers = (
-        numbered.select(*file_key, "part")
-        .distinct()
-        .join(headers, list(file_key), "left")
-        .selectExpr(*file_key, "part", "0L AS record_number", """coalesce(record_text, '""') AS record_text""")
+    files = (
+        records.groupBy(*file_key, F.expr("IF(record_number = 0, record_text, NULL) AS header"))
+        .agg(F.expr("count_if(record_number != 0) AS rows"))
+        .groupBy(*file_key)
+        .agg(F.expr("""coalesce(max(header), '""') AS record_text"""), F.expr("sum(rows) AS rows"))
     )
-    return numbered.where("record_number != 0").unionByName(part_headers)
+    files, measured = materialize_measured(files, "archived-files", longest=F.max("rows"))
+    headers = files.selectExpr(*file_key, "0L AS record_number", "record_text")
+    data = records.where("record_number != 0")
+    if (measured["longest"] or 0) <= rows_per_file:
+        return data.unionByName(headers).withColumn("part", F.lit(0))
+
+    data = data.withColumn("stretch", F.expr(f"greatest(record_number - 1, 0) DIV {rows_per_file}"))
+    counted = data.groupBy(*file_key, "stretch").agg(F.expr("count(*) AS rows"))
+    stretches = fold_earlier_rows(counted, file_key, ["stretch"], {"before": total("rows")})
+    stretches = stretches.selectExpr(*file_key, "stretch", f"before DIV {rows_per_file} AS part")
+    parts = stretches.select(*file_key, "part").distinct()
+    part_headers = headers.join(parts, list(file_key), "left").fillna(0, ["part"])
+    return lookup(data, stretches, [*file_key, "stretch"]).drop("stretch").unionByName(part_headers)

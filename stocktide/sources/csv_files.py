@@ -1,21 +1,23 @@
 """The CSV dialect of the exports and of bronze, read as cells or as whole records.
 
 Files are UTF-8 with a header. A cell that holds a comma, quote or line break is quoted, with its
-quotes doubled. A backslash is an ordinary character, and white space is never trimmed.
+quotes doubled. A quote opens a cell only as its first character; elsewhere, as in 5" Pie, it is ordinary.
+So is a backslash, and white space is never trimmed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktide.functions.cells import cell_at, split_record, typed
 from stocktide.functions.columns import evaluated_once
 from stocktide.operators.joins import lookup
-from stocktide.sources.scratch import materialize, materialize_measured
+from stocktide.session import session_with
+from stocktide.sources.scratch import materialize_measured
 from stocktide.sources.tables import stacked
 
 ROWS_PER_FILE = 250_000
@@ -32,10 +34,14 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Everything up to a line feed outside quotes, without the byte order mark that a file may start with.
-_RECORD = r'(?:\A\x{FEFF})?+((?:[^"\n]++|"[^"]*+"?)++)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
+# A record, without the byte order mark that a file may start with and without the empty lines before it.
+_RECORD = rf'\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\r?\z)([^"\n]*+|{_CELL}(?:,{_CELL})*+)(?:\n|\z)'
+_ENDS_INSIDE_CELL = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_NEVER_CLOSED = "raise_error(file_path || ' has a quote that is never closed')"
 _FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_modification_time AS modified_at")
-_SPLIT = ("file_path", "split_start")
+_RANGE = ("file_path", "range_start")
 
 
 def write_options(column_count: int) -> dict[str, str]:
@@ -48,24 +54,26 @@ def read_records(
 ) -> DataFrame:
     """The records of CSV files as they were written: for loads and audits that must show the original.
 
-    Returns ``file_path``, ``modified_at``, ``record_text`` and ``record_number``, which is 0 for the
-    header and rises through the file, possibly with gaps. Empty lines are no records, and quoting must
-    be well formed.
+    Returns ``file_path``, ``modified_at``, ``record_text`` and ``record_number``, which counts a file's records
+    from 0 for the header. Empty lines are no records. A file that ends inside a quoted cell fails the read.
 
     Spark's CSV reader gives a file to one task, however large, once cells may hold line breaks. Here
     that happens only up to ``split_above_bytes``, which covers the usual part files without a shuffle.
-    A larger file is read by many tasks, and its lines are put together again.
+    A larger file is read in ranges of that size. Rows, numbers and errors are the same either way.
     """
 
-    def text(**options) -> DataFrame:
-        return spark.read.text(list(paths), pathGlobFilter=file_pattern, **options)
+    def text(session: SparkSession, **options) -> DataFrame:
+        return session.read.text(list(paths), pathGlobFilter=file_pattern, **options)
 
     large = F.col("_metadata.file_size") > split_above_bytes
-    records = _cut_into_records(text(wholetext=True).where(~large))
-    lines = text(lineSep="\n").where(large)
+    records = _cut_into_records(text(spark, wholetext=True).where(~large))
+    # With these two equal, every read cuts the files at the same places, and gives each range a task of its own.
+    range_sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    in_ranges = {**dict.fromkeys(range_sizes, str(split_above_bytes)), "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+    lines = text(session_with(spark, in_ranges), lineSep="\n").where(large)
     if not lines.isEmpty():
         records = records.unionByName(_join_into_records(lines))
-    return records.where(r"text NOT IN ('', '\r')").selectExpr(
+    return records.selectExpr(
         "file_path",
         "modified_at",
         "CAST(number AS BIGINT) AS record_number",
@@ -74,69 +82,90 @@ def read_records(
 
 
 def _cut_into_records(files: DataFrame) -> DataFrame:
-    records = F.posexplode_outer(F.regexp_extract_all("value", F.lit(_RECORD))).alias("number", "text")
-    return files.select(*map(F.expr, _FILE_COLUMNS), records)
+    records = evaluated_once(F.regexp_extract_all("value", F.lit(_RECORD))).alias("records")
+    left_open = F.try_element_at("records", F.lit(-1)).rlike(_ENDS_INSIDE_CELL)
+    closed = F.when(left_open, F.expr(_NEVER_CLOSED)).otherwise(F.col("records"))
+    cut = files.select(*map(F.expr, _FILE_COLUMNS), records)
+    return cut.select("file_path", "modified_at", F.posexplode(closed).alias("number", "text"))
 
 
 def _join_into_records(lines: DataFrame) -> DataFrame:
-    """A line with an odd number of quotes, an unbalanced one, opens or closes a quoted cell.
+    """A first pass finds the *tangled* ranges, in which lines and records differ. Only their lines are shuffled."""
+    lines = _with_quote_effects(lines)
+    ranges, found = materialize_measured(_summarise_ranges(lines), "csv-ranges", tangled=F.count_if("tangled"))
+    lines = lookup(lines, ranges, _RANGE)
+    records = [lines.where("NOT tangled").withColumn("number", F.expr("records_before + line"))]
+    if found["tangled"]:
+        records += _stitched(lines.where("tangled"))
+    return stacked(rows.select("file_path", "modified_at", "number", "text") for rows in records)
 
-    A running count of such lines tells which ones belong together. Only the splits that have any, or
-    that start inside a cell, are sorted for it. A record takes its first line's number.
-    """
-    lines = _numbered_lines(lines)
-    plain = F.expr("unbalanced_in_split = 0 AND unbalanced_before_split & 1 = 0")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    tangled = lines.where(~plain).withColumn(
-        "unbalanced_before", F.sum("unbalanced").over(in_split) + F.expr("unbalanced_before_split - unbalanced")
+
+def _with_quote_effects(lines: DataFrame) -> DataFrame:
+    """Whether each line ends inside a quoted cell, both if it begins ``from_outside`` one and ``from_inside``."""
+    has_quotes = F.contains("value", F.lit('"'))
+    return lines.select(
+        *map(F.expr, _FILE_COLUMNS),
+        F.expr("_metadata.file_block_start AS range_start"),
+        F.expr(f"monotonically_increasing_id() % {2**33} AS line"),
+        F.expr("value AS text"),
+        F.expr(r"value IN ('', '\r') AS empty"),
+        (has_quotes & F.col("value").rlike(_ENDS_INSIDE_CELL)).alias("from_outside"),
+        (~has_quotes | F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_CELL)).alias("from_inside"),
     )
-    spans_lines = F.expr("unbalanced = 1 OR unbalanced_before & 1 = 1")
-    joined = (
-        tangled.where(spans_lines)
-        .groupBy("file_path", "modified_at", F.expr("unbalanced_before DIV 2"))
-        .agg(
-            F.expr("min(number) AS number"),
-            F.expr(r"array_join(sort_array(collect_list(struct(number, text))).text, '\n') AS text"),
-        )
+
+
+def _with_quote_states(rows: DataFrame, so_far: WindowSpec, at_first: Column) -> DataFrame:
+    """Add ``begins_inside`` and ``ends_inside``. A row that ends alike either way settles them; later ones may flip."""
+    flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1
+    settled = F.last(F.expr("IF(from_outside = from_inside, from_outside != flipped, NULL)"), ignorenulls=True)
+    return (
+        rows.withColumn("flipped", flipped)
+        .withColumn("ends_inside", F.coalesce(settled.over(so_far), at_first) != F.col("flipped"))
+        .withColumn("begins_inside", F.coalesce(F.lag("ends_inside").over(so_far), at_first))
     )
-    records = (lines.where(plain), tangled.where(~spans_lines), joined)
-    return stacked(rows.select("file_path", "modified_at", "number", "text") for rows in records)
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its ``number`` in its file, and with how many are unbalanced in and before its split.
+def _summarise_ranges(lines: DataFrame) -> DataFrame:
+    """For each range: the ``records_before`` it, whether it ``begins_inside`` a cell, and whether it is ``tangled``.
 
-    Spark may split a file differently on each read, so the lines are written down with their places first.
+    Each range is walked twice over the few lines that matter, as if it began outside a cell and as if inside.
     """
-    placed = lines.selectExpr(
-        *_FILE_COLUMNS,
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS unbalanced""",
-    )
-    placed = materialize(placed, "csv-lines")
-    in_file = Window.partitionBy("file_path")
-    so_far = in_file.orderBy("split_start")
-    splits = (
-        placed.groupBy(*_SPLIT)
+
+    def walk(begins_inside: bool) -> Column:
+        return F.expr(f"""aggregate(
+            turns, named_struct('inside', {begins_inside}, 'line', -1L, 'records', 0L),
+            (at, turn) -> named_struct(
+                'inside', IF(at.inside, turn.from_inside, turn.from_outside), 'line', turn.line,
+                'records', at.records + IF(at.inside, 0, turn.line - at.line - INT(turn.empty))),
+            at -> named_struct('inside', at.inside, 'records', at.records + IF(at.inside, 0, lines - 1 - at.line)))""")
+
+    turn = "collect_list(struct(line, from_outside, from_inside, empty))"
+    walked = (
+        lines.groupBy(*_RANGE)
         .agg(
             F.expr("count(*) AS lines"),
-            F.expr("max(position) AS last_position"),
-            F.expr("sum(unbalanced) AS unbalanced_in_split"),
-        )
-        .withColumns(
-            {
-                "shift": F.sum("lines").over(so_far) - 1 - F.col("last_position"),
-                "unbalanced_before_split": F.sum("unbalanced_in_split").over(so_far) - F.col("unbalanced_in_split"),
-                "left_open": F.sum("unbalanced_in_split").over(in_file).bitwiseAND(1) == 1,
-            }
+            F.expr(f"sort_array({turn} FILTER (WHERE from_outside OR NOT from_inside OR empty)) AS turns"),
         )
+        .select(*_RANGE, "lines", walk(False).alias("outside"), walk(True).alias("inside"))
+        .selectExpr("*", "outside.inside AS from_outside", "inside.inside AS from_inside")
     )
-    splits, found = materialize_measured(splits, "csv-splits", open_file=F.expr("max(IF(left_open, file_path, NULL))"))
-    if found["open_file"]:
-        raise ValueError(f"{found['open_file']} has a quote that is never closed")
-    return lookup(placed, splits, _SPLIT).withColumn("number", F.expr("position + shift"))
+    in_file = Window.partitionBy("file_path").orderBy("range_start")
+    records = F.expr("IF(begins_inside, inside.records, outside.records)")
+    left_open = F.col("ends_inside") & F.lead("lines").over(in_file).isNull()
+    tangled = F.when(left_open, F.expr(_NEVER_CLOSED)).otherwise(F.col("ends_inside") | (records != F.col("lines")))
+    return _with_quote_states(walked, in_file, F.lit(False)).select(
+        *_RANGE, "begins_inside", (F.sum(records).over(in_file) - records).alias("records_before"), tangled.alias("tangled")
+    )
+
+
+def _stitched(lines: DataFrame) -> list[DataFrame]:
+    """The records of one line, and those of several. All lines of a record get its number, also across ranges."""
+    in_range = Window.partitionBy(*_RANGE).orderBy("line")
+    lines = _with_quote_states(lines, in_range, F.col("begins_inside")).where("begins_inside OR NOT empty")
+    lines = lines.withColumn("number", F.col("records_before") + F.count_if(~F.col("begins_inside")).over(in_range) - 1)
+    spans_lines = F.expr("begins_inside OR ends_inside")
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(range_start, line, text))).text, '\n') AS text")
+    return [lines.where(~spans_lines), lines.where(spans_lines).groupBy("file_path", "modified_at", "number").agg(joined)]
 
 
 def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -161,3 +161,11 @@ def test_a_lake_that_was_given_is_never_purged(lake, area, shop):
     with pytest.raises(TypeError):
         purge_bronze(lake)
     assert area.read(DEPARTMENTS).count() == SHOP_ROW_COUNTS["departments"]
+
+
+@pytest.mark.parametrize(("rows_per_file", "parts"), [(1000, 1), (100, 3)])
+def test_parts_are_cut_by_rows_however_sparse_the_record_numbers(spark, area, rows_per_file, parts):
+    records = [("departments", "20250101", 1, number * 10**6, None, f"{number},name") for number in range(301)]
+    restore_bronze(table(spark, "bronze_records", records), area, rows_per_file)
+    assert len(area.files("departments", "20250101")) == parts
+    assert_rows(area.read(DEPARTMENTS).select("department_id"), [(str(n),) for n in range(1, 301)])

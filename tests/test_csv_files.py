@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import random
 import re
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -16,7 +18,7 @@ from stocktide.sources.tables import constant_rows
 from tests.awkward import csv_record
 from tests.support import assert_rows, final_plan, rows_of, settings, write_csv
 
-BOTH_READERS = pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["one task", "many tasks"])
+BOTH_READERS = pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 509], ids=["one task", "many tasks"])
 
 
 def random_cells(count: int) -> list[list[str]]:
@@ -28,8 +30,7 @@ def random_cells(count: int) -> list[list[str]]:
 
 
 def texts_in_order(spark, path, split_above: int) -> list[str]:
-    with settings(spark, files_maxPartitionBytes="509"):
-        records = rows_of(read_records(spark, [str(path)], "*", split_above).select("record_number", "record_text"))
+    records = rows_of(read_records(spark, [str(path)], "*", split_above).select("record_number", "record_text"))
     assert records[0][0] == 0
     return [text for _, text in records]
 
@@ -48,7 +49,7 @@ def test_records_come_back_as_written(spark, tmp_path, split_above):
     assert texts_in_order(spark, tmp_path, split_above) == texts
 
 
-@BOTH_READERS
+@pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 7])
 def test_byte_order_mark_carriage_returns_and_empty_lines_are_no_data(spark, tmp_path, split_above):
     (tmp_path / "sheet.csv").write_bytes('id,name\r\n1,"a\r\nb"\r\n\r\n\n2,c'.encode("utf-8-sig"))
     assert texts_in_order(spark, tmp_path, split_above) == ["id,name", '1,"a\r\nb"', "2,c"]
@@ -58,13 +59,34 @@ def test_splits_without_line_breaks_in_cells_keep_their_place_among_the_others(s
     plain = [f'{number},"a, b"' for number in range(300)]
     texts = ["id,name", *plain, '0,"two\nlines"', *plain]
     write_csv(tmp_path / "any.csv", texts)
-    assert texts_in_order(spark, tmp_path, split_above=0) == texts
+    assert texts_in_order(spark, tmp_path, split_above=509) == texts
+
+
+@BOTH_READERS
+def test_inch_marks_open_no_cell_and_a_cell_of_several_lines_leaves_no_gap(spark, tmp_path, split_above):
+    plain = [f"{number},plain" for number in range(100)]
+    texts = ["id,name", '1,5" Pie', '2,"three\n""\nlines"', *plain, '3,9" Pie', '4,7","x\ny"', "5,last"]
+    write_csv(tmp_path / "any.csv", texts)
+    records = read_records(spark, [str(tmp_path)], split_above_bytes=split_above)
+    assert_rows(records.select("record_number", "record_text"), enumerate(texts))
 
 
-def test_an_unclosed_quote_does_not_turn_a_large_file_into_one_record(spark, tmp_path):
-    write_csv(tmp_path / "broken.csv", ["id,name", '1,"open', "2,next"])
-    with pytest.raises(ValueError, match="broken.csv has a quote that is never closed"):
-        read_records(spark, [str(tmp_path)], split_above_bytes=0)
+@BOTH_READERS
+def test_records_of_random_text_begin_where_the_standard_parser_says(spark, tmp_path, split_above):
+    draw = random.Random(8)
+    lines = ["id\n", *("".join(draw.choices('a,""', k=draw.randint(0, 5))) + "\n" for _ in range(1500)), 'a"\n']
+    (tmp_path / "any.csv").write_text("".join(lines))
+    parser = csv.reader(lines)
+    texts = ["".join(lines[first:end])[:-1] for first, end in pairwise([0, *(parser.line_num for _ in parser)])]
+    records = read_records(spark, [str(tmp_path)], split_above_bytes=split_above)
+    assert_rows(records.select("record_number", "record_text"), enumerate(filter(None, texts)))
+
+
+@BOTH_READERS
+def test_an_unclosed_quote_fails_the_read(spark, tmp_path, split_above):
+    write_csv(tmp_path / "broken.csv", ["id,name", '1,"open', *["2,next"] * 200])
+    with pytest.raises(SparkRuntimeException, match="broken.csv has a quote that is never closed"):
+        read_records(spark, [str(tmp_path)], split_above_bytes=split_above).collect()
 
 
 def test_a_very_long_cell_stays_whole(spark, tmp_path):
