@@ -14,7 +14,7 @@ from stocktide.operators.components import connected_components
 from stocktide.operators.cooccurrence import frequent_pairs
 from stocktide.operators.itemsets import frequent_itemsets
 from stocktide.operators.joins import lookup, salted_join
-from stocktide.operators.pagerank import pagerank
+from stocktide.operators.pagerank import Twins, pagerank
 from stocktide.sources.scratch import materialize
 
 MIN_SUPPORT = Fraction(1, 1000)
@@ -79,15 +79,35 @@ def restock_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int = 10
     )
 
 
-def cart_transitions(lines: DataFrame, max_picks_per_row: int = MAX_ITEMS_PER_ROW) -> DataFrame:
-    """In how many orders, the ``weight``, product ``target`` went into the cart right after ``source``."""
+def cart_transitions(lines: DataFrame, max_picks_per_row: int = MAX_ITEMS_PER_ROW) -> tuple[DataFrame, Twins | None]:
+    """In how many orders, the ``weight``, product ``target`` went into the cart right after ``source``.
+
+    A huge cart with many products on one position would link each of them to each on the next. Such carts are
+    returned apart, as links between groups of products that have the same places in all of them.
+    """
     pick = F.expr("struct(CAST(add_to_cart_order AS BIGINT) AS position, product_id)")
     picks = lines.dropna(subset=["add_to_cart_order", "product_id"]).withColumn("pick", pick)
     carts = Baskets.of(picks, "order_id", "pick", max_picks_per_row)
-    transitions = _transitions_within(carts.packed)
+    transitions, twins = _transitions_within(carts.packed), None
     if carts.oversized is not None:
-        transitions = transitions.unionByName(_transitions_by_join(carts.oversized))
-    return transitions.where("source != target").groupBy("source", "target").agg(F.expr("count(*) AS weight"))
+        picks = carts.oversized.select("basket", "item.*")
+        crowded = picks.groupBy("basket", "position").count().where(F.col("count") > math.isqrt(max_picks_per_row))
+        crowded = materialize(crowded.select("basket").distinct(), "crowded-carts")
+        transitions = transitions.unionByName(_transitions_by_join(lookup(picks, crowded, "basket", "left_anti")))
+        twins = None if crowded.isEmpty() else _twins(lookup(picks, crowded, "basket", "left_semi"))
+    return _weighted(transitions.where("source != target")), twins
+
+
+def _twins(picks: DataFrame) -> Twins:
+    """A group is named by a 64-bit hash of the distinct places that its products have."""
+    members = picks.groupBy("product_id").agg(F.expr("bit_xor(xxhash64(basket, position)) AS group"))
+    members = materialize(members, "twin-products")
+    group_picks = lookup(picks, members, "product_id").selectExpr("basket", "position", "group AS product_id").distinct()
+    return Twins(members.toDF("node", "group"), materialize(_weighted(_transitions_by_join(group_picks)), "twin-edges"))
+
+
+def _weighted(transitions: DataFrame) -> DataFrame:
+    return transitions.groupBy("source", "target").agg(F.expr("count(*) AS weight"))
 
 
 def _transitions_within(carts: DataFrame) -> DataFrame:
@@ -102,15 +122,16 @@ def _transitions_within(carts: DataFrame) -> DataFrame:
 
 
 def _transitions_by_join(picks: DataFrame) -> DataFrame:
-    earlier = picks.selectExpr("basket", "item.position + 1 AS position", "item.product_id AS source")
-    later = picks.selectExpr("basket", "item.position", "item.product_id AS target")
+    earlier = picks.selectExpr("basket", "position + 1 AS position", "product_id AS source")
+    later = picks.selectExpr("basket", "position", "product_id AS target")
     return salted_join(earlier, later, ["basket", "position"]).drop("position").distinct().drop("basket")
 
 
 def product_centrality(lines: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank on the paths that shoppers take from one product to the next."""
     products = lines.selectExpr("product_id AS node").dropna().distinct()
-    return pagerank(products, cart_transitions(lines), damping).toDF("product_id", "score", "next_products")
+    edges, twins = cart_transitions(lines)
+    return pagerank(products, edges, damping, twins=twins).toDF("product_id", "score", "next_products")
 
 
 def _with_basket_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators.joins import lookup
+from stocktide.operators.joins import lookup, spread_by
 from stocktide.sources.scratch import Iteration, materialize, observed
 from stocktide.sources.tables import stacked
 
@@ -15,12 +19,48 @@ MAX_BROADCAST_NODES = 250_000
 _STEPS_PER_WRITE = 4
 
 
+@dataclass(frozen=True)
+class Twins:
+    """Dense parts of a graph, without listing their edges. ``members`` gives some nodes (``node``) one ``group`` each.
+
+    A row of ``edges`` adds its ``weight`` from every member of group ``source`` to every other one of ``target``.
+    """
+
+    members: DataFrame
+    edges: DataFrame
+
+    def outgoing(self, listed: DataFrame) -> DataFrame:
+        """What the groups add to each ``source``'s weight and degree. A target that is ``listed`` too counts once."""
+        sizes = self.members.groupBy("group").count().toDF("target", "size")
+        reach = lookup(self.edges, sizes, "target").withColumn("others", F.expr("size - IF(source = target, 1, 0)"))
+        reach = reach.groupBy(F.expr("source AS group")).agg(
+            F.expr("sum(weight * others) AS weight"), F.expr("sum(others) AS degree")
+        )
+        grouped = lookup(listed, self.members.toDF("source", "from_group"), "source")
+        grouped = lookup(grouped, self.members.toDF("target", "to_group"), "target")
+        twice = lookup(grouped, self.edges.toDF("from_group", "to_group", "both"), ["from_group", "to_group"], "left_semi")
+        added = lookup(self.members, reach, "group").selectExpr("node AS source", "weight", "degree")
+        return added.unionByName(twice.selectExpr("source", "0L AS weight", "-1L AS degree"))
+
+    def entries(self) -> DataFrame:
+        """An edge from each member to its group, and a negative one that takes back what it would send to itself."""
+        loops = self.edges.where("source = target").selectExpr("source AS group", "-weight AS weight")
+        taken_back = lookup(self.members, loops, "group").selectExpr("node AS source", "node AS target", "weight")
+        return stacked([self.members.selectExpr("node AS source", "group", "1L AS weight"), taken_back])
+
+    def relays(self) -> list[DataFrame]:
+        """The two further hops of what enters a group: to the ``next_group``, and from there to a ``member``."""
+        between = self.edges.selectExpr("source AS group", "target AS next_group", "NULL AS member", "weight")
+        return [between, self.members.selectExpr("group", "NULL AS next_group", "node AS member", "1L AS weight")]
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+    twins: Twins | None = None,
 ) -> DataFrame:
     """Each ``node`` with its ``score`` and ``out_degree``. The errors of all scores add up to about ``tolerance``.
 
@@ -29,12 +69,16 @@ def pagerank(
     without edges, jumps to any node with equal chance.
 
     The nodes are counted first. Up to ``max_broadcast_nodes``, their ranks are sent to the edges, which
-    then never move; beyond that, both meet in a shuffle.
+    then never move; beyond that, the edges are partitioned once and only the ranks are shuffled to them.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     edges = materialize(edges, "edges")
-    outgoing = edges.groupBy("source").agg(F.expr("sum(weight) AS out_weight"), F.expr("count(*) AS out_degree"))
+    outgoing, relays = edges.selectExpr("source", "weight", "1L AS degree"), []
+    if twins:
+        outgoing, relays = outgoing.unionByName(twins.outgoing(edges)), twins.relays()
+        edges = stacked([edges, materialize(twins.entries(), "group-entries")])
+    outgoing = outgoing.groupBy("source").agg(F.expr("sum(weight) AS out_weight"), F.expr("sum(degree) AS out_degree"))
     iteration = Iteration("pagerank")
 
     def advance(ranks: DataFrame) -> tuple[DataFrame, dict]:
@@ -54,24 +98,46 @@ def pagerank(
 
     broadcast = totals["nodes"] <= max_broadcast_nodes
     shrinkage = damping**_STEPS_PER_WRITE
-    while totals["change"] / totals["mass"] * shrinkage / (1 - shrinkage) > tolerance:
-        # Holding the jumps constant between two writes changes only the scale of the limit.
-        jumps = ranks.withColumns({"previous": F.col("rank"), "rank": F.lit(totals["jumping"] / totals["nodes"])})
-        for _ in range(_STEPS_PER_WRITE):
-            ranks = _step(ranks, edges, jumps, damping, broadcast)
-        ranks, totals = advance(ranks)
+    with nullcontext(edges) if broadcast else _partitioned_by_source(edges) as edges:
+        while totals["change"] / totals["mass"] * shrinkage / (1 - shrinkage) > tolerance:
+            # Holding the jumps constant between two writes changes only the scale of the limit.
+            jumps = ranks.withColumns({"previous": F.col("rank"), "rank": F.lit(totals["jumping"] / totals["nodes"])})
+            for _ in range(_STEPS_PER_WRITE):
+                ranks = _step(ranks, edges, relays, jumps, damping, broadcast)
+            ranks, totals = advance(ranks)
     return ranks.select("node", (F.col("rank") / totals["mass"]).alias("score"), "out_degree")
 
 
-def _step(ranks: DataFrame, edges: DataFrame, jumps: DataFrame, damping: float, broadcast: bool) -> DataFrame:
+@contextmanager
+def _partitioned_by_source(edges: DataFrame) -> Iterator[DataFrame]:
+    """A cache keeps its partitioning. What a lost executor held of it is read again from the written table."""
+    cached = spread_by(edges, "source").sortWithinPartitions("source").persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _step(
+    ranks: DataFrame, edges: DataFrame, relays: Sequence[DataFrame], jumps: DataFrame, damping: float, broadcast: bool
+) -> DataFrame:
     """What arrives at each node along its edges, added to its row of ``jumps``."""
     offers = ranks.where("out_degree > 0").select(
         F.col("node").alias("source"), (F.col("rank") / F.col("out_weight") * damping).alias("per_weight")
     )
     arrivals = lookup(edges, F.broadcast(offers) if broadcast else offers, "source")
+    arrivals = arrivals.withColumns({"node": F.col("target"), "rank": F.expr("weight * per_weight")})
+    for relay in relays:
+        pooled = arrivals.groupBy("node", "group").agg(F.sum("rank").alias("rank"))
+        # Rank that has reached its node passes by, under that node's id so that it doesn't crowd one partition.
+        passed_on = F.expr("coalesce(group, node) = from_group AND group IS NOT NULL")
+        arrivals = pooled.join(relay.withColumnRenamed("group", "from_group"), passed_on, "left").selectExpr(
+            "coalesce(node, member) AS node", "next_group AS group", "rank * coalesce(weight, 1) AS rank"
+        )
     kept = (F.max(column).alias(column) for column in ("out_weight", "out_degree", "previous"))
     return (
-        stacked([arrivals.selectExpr("target AS node", "weight * per_weight AS rank"), jumps])
+        stacked([arrivals.select("node", "rank").dropna(), jumps])
         .groupBy("node")
         .agg(F.sum("rank").alias("rank"), *kept)
     )

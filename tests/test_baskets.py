@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from stocktide.baskets.affinity import cart_transitions, frequent_sets, order_baskets, product_pairs, restock_groups
 from stocktide.operators.baskets import Baskets
+from stocktide.operators.pagerank import pagerank
 from tests.support import assert_rows, table
+from tests.test_operators import exact_pagerank
 
 BAG, PASTA, SAUCE, CHEESE, TEA = 1, 2, 3, 10, 11
 
@@ -44,5 +48,23 @@ def test_groups_follow_chains_but_not_the_bag(baskets):
 def test_a_transition_counts_once_per_order(spark, max_picks_per_row):
     picks = [(1, PASTA), (2, SAUCE), (3, PASTA), (4, SAUCE), (5, SAUCE), (7, TEA), (None, BAG)]
     lines = [(1, product, position, 0) for position, product in picks] + [(2, PASTA, 1, 0), (2, SAUCE, 2, 0)]
-    found = cart_transitions(table(spark, "order_products", lines), max_picks_per_row)
+    found, _ = cart_transitions(table(spark, "order_products", lines), max_picks_per_row)
     assert_rows(found, [(PASTA, SAUCE, 2), (SAUCE, PASTA, 1)])
+
+
+def test_crowded_carts_give_the_exact_ranks_and_next_products(spark):
+    draw = random.Random(6)
+    lines = [(order, draw.randrange(40), draw.randint(1, 3), 0) for order in (1, 2) for _ in range(70)]
+    lines += [(order, draw.randrange(45), position, 0) for order in range(3, 60) for position in range(1, 5)]
+    steps = {(a[0], a[1], b[1]) for a in lines for b in lines if (a[0], a[2] + 1) == (b[0], b[2]) and a[1] != b[1]}
+    weights = [(*pair, weight) for pair, weight in Counter(step[1:] for step in steps).items()]
+
+    edges, twins = cart_transitions(table(spark, "order_products", lines), max_picks_per_row=16)
+    assert twins is not None
+    assert_rows(pagerank(spark.range(45).toDF("node"), edges, twins=twins), exact_pagerank(list(range(45)), weights))
+
+
+def test_a_crowded_cart_costs_a_row_per_line_and_not_per_pair(spark):
+    lines = spark.range(4000).selectExpr("1L AS order_id", "id AS product_id", "id % 2 AS add_to_cart_order")
+    edges, twins = cart_transitions(lines)
+    assert (edges.count(), twins.members.count(), twins.edges.count()) == (0, 4000, 1)
