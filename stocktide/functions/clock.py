@@ -18,3 +18,14 @@ def hour_start(column: str) -> Column:
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")
+
+
+def period_number(column: str, days: int) -> str:
+    """SQL that numbers the stretches of ``days`` days in which a date or shop time can fall."""
+    return f"floor(unix_date(CAST({column} AS DATE)) / {days})"
+
+
+def microseconds_since_1970(column: str) -> str:
+    """SQL for a shop time as a number. ``timestampdiff`` would pass through the session's zone."""
+    minutes = f"(unix_date(CAST({column} AS DATE)) * 24L + hour({column})) * 60 + minute({column})"
+    return f"({minutes}) * 60000000 + CAST(extract(SECOND FROM {column}) * 1000000 AS BIGINT)"

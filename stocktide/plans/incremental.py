@@ -18,10 +18,10 @@ from stocktide.operators.joins import lookup, one_row_per
 from stocktide.plans.gold import product_sales, with_status
 from stocktide.plans.silver import last_record_per_key, typed_records
 from stocktide.quality.bronze_audit import check_headers, run_ids
+from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.lake import Lake, read_table
 from stocktide.sources.schemas import ORDER_PRODUCTS, PRODUCTS, LakeTable
 from stocktide.sources.scratch import materialize, observed, scratch_scope
-from stocktide.sources.versions import KeyedTable
 
 
 def monthly_deliveries(lines: DataFrame, checkouts: DataFrame) -> dict[str, DataFrame]:

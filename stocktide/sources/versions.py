@@ -8,27 +8,17 @@ was applied appear in one step. There is one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from stocktide.operators.joins import lookup
 from stocktide.sources.location import Location, as_file_name
-from stocktide.sources.tables import no_rows
-
-FULL = "full"
-CHANGES = "changes"
 
 
 @dataclass(frozen=True)
 class Version:
     number: int
-    kind: str
     label: str
     folder: Location
 
@@ -56,22 +46,15 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been committed to {self.location.uri}")
         return versions[-1]
 
-    def live(self) -> list[Version]:
-        """The versions that readers need: the last full one and the changes since."""
-        versions = self.versions()
-        last_full = max((index for index, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[last_full:]
-
     def superseded(self) -> list[Location]:
-        """Folders of versions that readers no longer open, for the storage's retention rules to expire."""
-        live = self.live()
-        return [version.folder for version in self.versions() if live and version.number < live[0].number]
+        """The folders of all versions but the latest, for the storage's retention rules to expire."""
+        return [version.folder for version in self.versions()[:-1]]
 
     @contextmanager
-    def commit(self, label: str = "", kind: str = FULL) -> Iterator[Version]:
+    def commit(self, label: str = "") -> Iterator[Version]:
         """Yield a new version to write to. It becomes visible only if the block ends without an error."""
         number = max((version.number for version in self.versions()), default=0) + 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{kind}-{as_file_name(label)}"
+        name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{as_file_name(label)}"
         yield self._version(name)
         (self._markers / name).write_text("")
         self._known.append(self._version(name))
@@ -87,63 +70,5 @@ class VersionedFolder:
         return last.folder.exists() and not (self.location / f"{last.number + 1:010d}").exists()
 
     def _version(self, name: str) -> Version:
-        number, attempt, kind, label = name.split("-", 3)
-        return Version(int(number), kind, unquote(label), self.location / number / attempt)
-
-
-class KeyedTable:
-    """A table with one row per key, in which an upsert costs only as much as the rows it changes.
-
-    Each upsert is a version with just the changed rows, and reading takes every key's newest row.
-    Every ``rewrite_every`` upserts the table is written in full, which bounds the rows per key.
-    """
-
-    def __init__(self, location: Location, schema: str, key: Sequence[str], rewrite_every: int = 16):
-        self.history = VersionedFolder(location)
-        self.key = list(key)
-        self._spark = location.spark
-        self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint, _deleted boolean")
-        self._rewrite_every = rewrite_every
-
-    def has_applied(self, label: str) -> bool:
-        return label in self.history.labels()
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. Filters on key columns reach the files.
-
-        ``matching`` has some of the key columns. It selects rows before their versions are compared, so
-        that a small batch doesn't pay for sorting the whole table.
-        """
-        live = self.history.live()
-        stored = self._stored(live)
-        if matching is not None:
-            stored = lookup(stored, matching, matching.columns, "left_semi").select(*stored.columns)
-        newest = self._newest(stored) if len(live) > 1 else stored
-        return newest.where("NOT _deleted").drop("_version", "_deleted")
-
-    def upsert(self, label: str, rows: DataFrame, delete_where: str = "false") -> bool:
-        """Insert or replace ``rows``, one per key. Rows that meet ``delete_where`` remove their key instead.
-
-        Returns false, and changes nothing, if ``label`` has been applied before.
-        """
-        if self.has_applied(label):
-            return False
-        live = self.history.live()
-        rewrite = len(live) >= self._rewrite_every
-        with self.history.commit(label, FULL if rewrite or not live else CHANGES) as version:
-            changes = rows.selectExpr("*", f"{version.number}L AS _version", f"({delete_where}) IS TRUE AS _deleted")
-            changes = changes.to(self._stored_schema)
-            if rewrite:
-                changes = self._newest(self._stored(live).unionByName(changes)).where("NOT _deleted")
-            changes.write.parquet(version.folder.uri)
-        return True
-
-    def _stored(self, versions: list[Version]) -> DataFrame:
-        if not versions:
-            return no_rows(self._spark, self._stored_schema)
-        folders = [version.folder.uri for version in versions]
-        return self._spark.read.schema(self._stored_schema).parquet(*folders)
-
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return stored.withColumn("_age", age).where("_age = 1").drop("_age")
+        number, attempt, label = name.split("-", 2)
+        return Version(int(number), unquote(label), self.location / number / attempt)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktide.session import default_settings
+from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.location import Location
 from stocktide.sources.scratch import scratch_scope
-from stocktide.sources.versions import KeyedTable
 
 # State with a row per order doesn't fit in executor memory; RocksDB keeps it on disk and saves only changes.
 _STREAM_DEFAULTS = {

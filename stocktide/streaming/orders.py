@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocktide.functions.clock import hour_start
+from stocktide.functions.clock import hour_start, period_number
 from stocktide.functions.statistics import sum_or_zero
 from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from stocktide.operators.joins import lookup
 from stocktide.plans.gold import product_info, product_sales, with_status
 from stocktide.plans.orders import order_totals
+from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.lake import Lake
+from stocktide.sources.ranged_table import RangedTable
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import stacked
-from stocktide.sources.versions import KeyedTable
 from stocktide.streaming.live_table import LiveTable
 
 
@@ -124,7 +125,7 @@ class LiveHourlyDemand(LiveTable):
 
     A message is late by its own two times, not by a watermark: one message dated far ahead would move a
     watermark, and timely messages would then be lost. Which orders an hour has counted is kept in a
-    table, and a batch reads only the hours from its earliest one on.
+    table. A batch reads only the weeks of that table that it touches, and the totals of orders near its own.
     """
 
     schema = "hour_start timestamp_ntz, order_count bigint, units bigint, reorders bigint"
@@ -132,9 +133,12 @@ class LiveHourlyDemand(LiveTable):
 
     def __init__(self, lake: Lake, lines: DataFrame, late_after_hours: int = 24):
         super().__init__(lake.gold / "hourly_demand")
-        self._order_totals = materialize(order_totals(lines), "order-totals")
+        self._order_totals = RangedTable(order_totals(lines), "order_id")
         self._counted = KeyedTable(
-            self.location / "counted", "hour_start timestamp_ntz, order_id bigint", ("hour_start", "order_id")
+            self.location / "counted",
+            "hour_start timestamp_ntz, order_id bigint",
+            key=("hour_start", "order_id"),
+            partition_by=period_number("hour_start", days=7),
         )
         self._reason = f"""CASE WHEN placed_at IS NULL THEN 'undated'
                                 WHEN received_at > placed_at + INTERVAL {late_after_hours} HOURS THEN 'late' END"""
@@ -150,9 +154,9 @@ class LiveHourlyDemand(LiveTable):
         judged.where("reason IS NOT NULL").write.mode("overwrite").parquet((self.location / "set_aside" / label).uri)
 
         timely = judged.where("reason IS NULL").select(hour_start("placed_at").alias("hour_start"), "order_id")
-        in_reach = F.col("hour_start") >= timely.selectExpr("min(hour_start)").scalar()
-        new = timely.distinct().join(self._counted.read().where(in_reach), self._counted.key, "left_anti")
-        new = materialize(new, "new-orders")
+        weeks = self._counted.partitions_of(timely)
+        counted = self._counted.read(partitions=lambda week: week in weeks)
+        new = materialize(timely.distinct().join(counted, self._counted.key, "left_anti"), "new-orders")
         self.table.upsert(label, self._totals_with(new))
         return self._counted.upsert(label, new)
 
@@ -165,7 +169,7 @@ class LiveHourlyDemand(LiveTable):
 
         Their lines come from an inner join, in which a small batch can be broadcast instead of all orders shuffled.
         """
-        added = [new.withColumn("order_count", F.lit(1)), self._order_totals.join(new, "order_id")]
+        added = [new.withColumn("order_count", F.lit(1)), self._order_totals.around(new).join(new, "order_id")]
         measures = [sum_or_zero(measure).alias(measure) for measure in ("order_count", "units", "reorders")]
         return (
             stacked([*added, self.table.read()])

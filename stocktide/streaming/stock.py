@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stocktide.functions.clock import period_number
 from stocktide.functions.statistics import sum_or_zero
 from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.operators.running import fold_earlier_rows, largest
+from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.lake import Lake
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import stacked
-from stocktide.sources.versions import KeyedTable
 from stocktide.streaming.live_table import LiveTable
 
-_DAYS_FROM_YEAR_0_TO_1970 = 719_528
+# Readings are partitioned by four weeks. The one that is still to come has no time, and lies beyond them all.
+_PERIOD = f"coalesce({period_number('counted_at', days=28)}, {2**31 - 1})"
 
 
 class LiveStockAlerts(LiveTable):
@@ -23,7 +27,8 @@ class LiveStockAlerts(LiveTable):
 
     A count can come weeks late and land between two others, which adds or withdraws alerts after it.
     So the readings are kept in a table, and each batch judges its products again from its earliest
-    count of each.
+    count of each. A stored reading knows the stock before it, and so does each product's next reading,
+    which is stored ahead without a time. A batch therefore reads nothing older than its own counts.
     """
 
     schema = "product_id bigint, counted_at timestamp_ntz, on_hand int, previous_on_hand int, reorder_point double"
@@ -34,7 +39,10 @@ class LiveStockAlerts(LiveTable):
         usable = points.where("reorder_level IS NOT NULL").select("product_id", "reorder_point", "reorder_level")
         self._points = materialize(usable, "reorder-points")
         self._readings = KeyedTable(
-            self.location / "readings", "product_id bigint, counted_at timestamp_ntz, on_hand int", self.key
+            self.location / "readings",
+            "product_id bigint, counted_at timestamp_ntz, on_hand int, previous_on_hand int",
+            self.key,
+            partition_by=_PERIOD,
         )
 
     def start(self, counts: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
@@ -44,41 +52,42 @@ class LiveStockAlerts(LiveTable):
         """The readings are stored last, so a batch that stopped half way is judged the same way again."""
         if self._readings.has_applied(label):
             return False
-        judged = self._judge(batch.where("on_hand IS NOT NULL"))
+        judged = materialize(self._judge(batch.dropna(subset=["counted_at", "on_hand"])), "judged-readings")
         self.table.upsert(label, judged.where("is_alert OR (was_stored AND is_low)"), delete_where="NOT is_alert")
-        return self._readings.upsert(label, judged.where("is_new"))
+        return self._readings.upsert(label, judged.where("changed"))
 
     def _judge(self, counts: DataFrame) -> DataFrame:
         """The readings from each product's earliest new count on, with ``is_alert``."""
         touched = counts.groupBy("product_id").agg(F.expr("min(counted_at) AS since")).join(self._points, "product_id")
-        stored = self._readings.read(matching=touched.select("product_id"))
-        known = stacked([stored.withColumn("stored", F.lit(True)), counts])
-        # Of the readings before `since` only the latest matters, so they collapse into that one.
+        first_period = min(self._readings.partitions_of(counts), default=math.inf)
+        stored = self._readings.read(touched.select("product_id"), partitions=lambda period: period >= first_period)
+        known = stacked([stored.withColumn("stored", F.lit(True)), counts, touched.select("product_id")])
         readings = (
             forget_partitioning(lookup(known, touched, "product_id"))
-            .groupBy(*touched.columns, F.expr("IF(counted_at >= since, counted_at, NULL)"))
+            .where("counted_at IS NULL OR counted_at >= since")
+            .groupBy(*self.key, "reorder_point", "reorder_level", F.isnull("counted_at").alias("to_come"))
             .agg(
-                F.expr("max(struct(counted_at, -CAST(on_hand AS BIGINT), on_hand)) AS reading"),
+                F.expr("min(on_hand) AS on_hand"),
+                F.expr("min(previous_on_hand) AS stored_previous"),
                 F.expr("count(stored) > 0 AS was_stored"),
                 F.expr("count(stored) < count(*) AS is_new"),
             )
-            .select(*touched.columns, "reading.counted_at", "reading.on_hand", "was_stored", "is_new")
         )
+        order = ["to_come", "counted_at"]
+        openings = readings.where("was_stored").groupBy("product_id")
+        openings = openings.agg(F.min(F.struct(*order, "stored_previous"))["stored_previous"].alias("opening"))
         in_sequence = fold_earlier_rows(
-            readings,
+            lookup(readings, openings, "product_id", "left"),
             group=["product_id"],
-            order=["counted_at"],
-            folds={"previous": largest(F.struct("counted_at", "on_hand"))},
+            order=order,
+            folds={"previous": largest(F.struct(*order, "on_hand"))},
         )
-        return in_sequence.where("counted_at >= since").selectExpr(
+        return in_sequence.withColumn("previous_on_hand", F.expr("coalesce(previous.on_hand, opening)")).selectExpr(
             *self.key,
-            "on_hand",
-            "previous.on_hand AS previous_on_hand",
-            "reorder_point",
-            "was_stored",
-            "is_new",
+            *("on_hand", "previous_on_hand", "reorder_point", "was_stored"),
+            "is_new OR NOT previous_on_hand <=> stored_previous AS changed",
             "on_hand <= reorder_level AS is_low",
-            "on_hand <= reorder_level AND (previous IS NULL OR previous.on_hand > reorder_level) AS is_alert",
+            "on_hand <= reorder_level AND (previous_on_hand IS NULL OR previous_on_hand > reorder_level) AS is_alert",
         )
 
 
@@ -86,17 +95,16 @@ class LiveStockoutResponses(LiveTable):
     """Each day on which a product's shelf was empty, with the purchases placed around that day.
 
     A purchase is credited to each day that it could answer, and both streams feed one aggregate per
-    product and day. Unlike an outer stream join, this shows an unanswered stockout at once. State
-    for a day is dropped once both streams are ``late_after_days`` beyond it, and so are later rows.
+    product and day. Unlike an outer stream join, this shows an unanswered stockout at once. There is
+    no watermark: a row is merged into the table however late it comes, and one dated far ahead harms no other.
     """
 
     schema = "product_id bigint, stockout_date date, responses bigint, ordered_units bigint, first_ordered_on date"
     key = ("product_id", "stockout_date")
 
-    def __init__(self, lake: Lake, days_before: int = 7, days_after: int = 2, late_after_days: int = 60):
+    def __init__(self, lake: Lake, days_before: int = 7, days_after: int = 2):
         super().__init__(lake.gold / "stockout_responses")
         self._days_before, self._days_after = days_before, days_after
-        self._delay = f"{late_after_days + days_before + days_after + 1} days"
 
     def start(self, counts: DataFrame, purchases: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         counted = counts.selectExpr("product_id", "CAST(counted_at AS DATE) AS stockout_date", "on_hand")
@@ -105,8 +113,8 @@ class LiveStockoutResponses(LiveTable):
             "product_id", f"explode({answerable}) AS stockout_date", "ordered_on", "ordered_units"
         )
         days = (
-            stacked([self._watermarked(counted.where("on_hand <= 0")), self._watermarked(credited)])
-            .groupBy(*self.key, "event_time")
+            stacked([counted.where("on_hand <= 0"), credited])
+            .groupBy(*self.key)
             .agg(
                 F.expr("count(on_hand) > 0 AS was_empty"),
                 F.expr("count(ordered_on) AS responses"),
@@ -115,8 +123,3 @@ class LiveStockoutResponses(LiveTable):
             )
         )
         return self._follow(days.where("was_empty"), until_caught_up)
-
-    def _watermarked(self, rows: DataFrame) -> DataFrame:
-        """Watermarks start at 1970 and need an instant; this one is free of time zones and never earlier."""
-        event_time = f"timestamp_seconds((unix_date(stockout_date) + {_DAYS_FROM_YEAR_0_TO_1970}L) * 86400)"
-        return rows.withColumn("event_time", F.expr(event_time)).withWatermark("event_time", self._delay)

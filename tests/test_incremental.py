@@ -6,12 +6,13 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stocktide.functions.status import NORMAL, SUFFICIENT, Thresholds
 from stocktide.plans.incremental import KeyedOrderLines, ProductHistory, ProductTotals
+from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.tables import constant_rows
-from stocktide.sources.versions import KeyedTable
 from tests.support import assert_rows, failing, land_file, stopped_by_failure, table
 
 SCHEMA = "id bigint, value int"
@@ -20,18 +21,38 @@ FIRST, SECOND, THIRD = "20250101", "20250102", "20250103"
 
 def test_upserts_and_deletes_equal_those_on_a_dictionary(spark, folder):
     draw, expected = random.Random(5), {}
-    stored = KeyedTable(folder, SCHEMA, ["id"], rewrite_every=3)
+    stored = KeyedTable(folder, SCHEMA, ["id"], max_layers=3)
     for batch in range(8):
         changes = {key: draw.choice([-1, 1, 2, None]) for key in draw.sample([None, *range(9)], 5)}
         stored.upsert(f"batch/{batch}", constant_rows(spark, changes.items(), SCHEMA), delete_where="value < 0")
         expected = {key: value for key, value in {**expected, **changes}.items() if value != -1}
         assert_rows(stored.read(), expected.items())
-        assert len(stored.history.live()) <= 3
-    assert len(stored.history.superseded()) == 6
+        assert len(stored.layers()[0]) <= 3
+    assert len(stored.superseded()) == 6
     wanted = constant_rows(spark, [(1,), (2,), (2,), (3,)], "id bigint")
     assert_rows(stored.read(matching=wanted), [row for row in expected.items() if row[0] in (1, 2, 3)])
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, folder):
+    stored = KeyedTable(folder, SCHEMA, ["id"])
+    stored.upsert("all", spark.range(50_000).selectExpr("id", "0 AS value"))
+    for key in range(40):
+        stored.upsert(str(key), constant_rows(spark, [(key, 1)], SCHEMA))
+    written = sum(pq.read_metadata(file).num_rows for file in Path(folder.uri).rglob("*.parquet"))
+    assert written < 50_000 + 40 * 5
+    assert_rows(stored.read().groupBy("value").count(), [(0, 49_960), (1, 40)])
+
+
+def test_partitions_are_merged_and_read_on_their_own(spark, folder):
+    stored = KeyedTable(folder, SCHEMA, ["id"], partition_by="id DIV 10", max_layers=2)
+    stored.upsert("all", spark.range(30).selectExpr("id", "0 AS value"))
+    untouched = stored.layers()[2]
+    for key in range(3):
+        stored.upsert(str(key), constant_rows(spark, [(key, -1)], SCHEMA), delete_where="value < 0")
+    assert stored.layers()[2] == untouched
+    assert_rows(stored.read(partitions=lambda number: number == 0), [(key, 0) for key in range(3, 10)])
+
+
 def test_a_stopped_upsert_shows_nothing_and_can_be_repeated(spark, folder):
     stored, rows = KeyedTable(folder, SCHEMA, ["id"]), constant_rows(spark, [(1, 1)], SCHEMA)
     with stopped_by_failure():
@@ -43,7 +64,7 @@ def test_a_stopped_upsert_shows_nothing_and_can_be_repeated(spark, folder):
 
 
 def test_a_reader_keeps_up_with_the_writer_also_after_old_versions_expired(spark, folder):
-    writer, reader = (KeyedTable(folder / "table", SCHEMA, ["id"], rewrite_every=2) for _ in range(2))
+    writer, reader = (KeyedTable(folder / "table", SCHEMA, ["id"], max_layers=2) for _ in range(2))
 
     def write(*values: int) -> None:
         for value in values:
@@ -53,7 +74,7 @@ def test_a_reader_keeps_up_with_the_writer_also_after_old_versions_expired(spark
         write(value)
         assert_rows(reader.read(), [(1, value)])
     write(3, 4, 5)
-    for version in writer.history.superseded():
+    for version in writer.superseded():
         shutil.rmtree(Path(version.uri).parent)
     assert_rows(reader.read(), [(1, 5)])
     assert reader.has_applied("1")
