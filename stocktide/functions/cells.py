@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 # What spreadsheets, databases and data frame tools write in place of a missing value.
 # Look-alikes such as 'none' or ' NA' are ordinary text.
@@ -59,5 +59,7 @@ def typed(cell: str, data_type: DataType) -> Column:
     """
     if isinstance(data_type, StringType):
         return F.col(cell)
+    if not isinstance(data_type, IntegralType):
+        return F.col(cell).try_cast(data_type)
     untrimmed = f"{cell} >= '+' AND {cell} < ':' AND contains('0123456789', substring({cell}, -1))"
     return F.when(F.expr(untrimmed), F.col(cell).try_cast(data_type))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampType
 
 
 def quoted(name: str) -> str:
@@ -17,10 +17,12 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def as_text(field: StructField) -> Column:
-    """A column as text, with NaN as a true null instead of the word 'NaN'."""
+def as_text(field: StructField, keep_nan: bool = False) -> Column:
+    """A column as text. An instant names its offset, and NaN is a true null unless ``keep_nan``."""
     value = named(field.name)
-    if isinstance(field.dataType, (FloatType, DoubleType)):
+    if isinstance(field.dataType, TimestampType):
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
+    if isinstance(field.dataType, (FloatType, DoubleType)) and not keep_nan:
         value = F.when(~F.isnan(value), value)
     return value.cast("string")
 

@@ -2,11 +2,32 @@
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The normal quantile as three rational functions (Wichura, Algorithm AS 241, 1988): for the centre, the tails and
+# the far tails, the coefficients of numerator and denominator from the highest power down.
+_CENTRE = (
+    (2509.0809287301227, 33430.57558358813, 67265.7709270087, 45921.95393154987,
+     13731.69376550946, 1971.5909503065513, 133.14166789178438, 3.3871328727963665),
+    (5226.495278852854, 28729.085735721943, 39307.89580009271, 21213.794301586597,
+     5394.196021424751, 687.1870074920579, 42.31333070160091, 1.0),
+)
+_TAIL = (
+    (7.745450142783414e-4, 0.022723844989269184, 0.2417807251774506, 1.2704582524523684,
+     3.6478483247632045, 5.769497221460691, 4.630337846156546, 1.4234371107496835),
+    (1.0507500716444169e-9, 5.475938084995345e-4, 0.015198666563616457, 0.14810397642748008,
+     0.6897673349851, 1.6763848301838038, 2.053191626637759, 1.0),
+)
+_FAR_TAIL = (
+    (2.0103343992922881e-7, 2.7115555687434876e-5, 0.0012426609473880784, 0.026532189526576124,
+     0.29656057182850487, 1.7848265399172913, 5.463784911164114, 6.657904643501103),
+    (2.0442631033899397e-15, 1.421511758316446e-7, 1.8463183175100548e-5, 7.868691311456133e-4,
+     0.014875361290850615, 0.1369298809227358, 0.599832206555888, 1.0),
+)
+
 
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values; 0 if there are none."""
@@ -38,6 +59,13 @@ def population_stddev(count: Column, total: Column, squares: Column) -> Column:
 
 
 def normal_quantile(probability: Column) -> Column:
-    """The standard normal quantile, through the inverse error function that ships with Spark."""
-    inverse_erf = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfInv"), probability * 2 - 1)
-    return inverse_erf.cast("double") * math.sqrt(2)
+    """The standard normal quantile of a probability between 0 and 1, to about 15 digits."""
+
+    def ratio(polynomials: tuple, at: Column) -> Column:
+        above, below = (reduce(lambda value, term: value * at + term, terms) for terms in polynomials)
+        return above / below
+
+    offset = probability - 0.5
+    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
+    tail = F.when(depth <= 5, ratio(_TAIL, depth - 1.6)).otherwise(ratio(_FAR_TAIL, depth - 5))
+    return F.when(F.abs(offset) <= 0.425, offset * ratio(_CENTRE, 0.180625 - offset**2)).otherwise(F.signum(offset) * tail)

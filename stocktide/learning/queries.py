@@ -10,6 +10,7 @@ from stocktide.learning.forecast import forecast_held_out_weeks
 from stocktide.learning.lead_times import predict_recent_lead_times
 from stocktide.learning.segments import demand_segments
 from stocktide.learning.substitutes import rank_substitutes
+from stocktide.plans.orders import order_days
 from stocktide.replenishment.demand import daily_demand
 from stocktide.sources.tables import load_table, load_tables
 
@@ -36,7 +37,8 @@ def predict_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products in five segments by the volume, regularity and variability of their demand."""
-    return demand_segments(daily_demand(*load_tables(spark, data_dir, "order_products", "checkouts")))
+    lines, checkouts = load_tables(spark, data_dir, "order_products", "checkouts")
+    return demand_segments(daily_demand(lines, order_days(checkouts)))
 
 
 def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:

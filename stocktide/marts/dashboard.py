@@ -12,6 +12,9 @@ from stocktide.functions.status import CRITICAL, DEFAULT_THRESHOLDS, Thresholds
 from stocktide.operators.joins import lookup, one_row_per
 from stocktide.operators.running import fold_earlier_rows, total
 from stocktide.plans.gold import product_info, product_sales, with_sales, with_status
+from stocktide.plans.gold_view import open_gold
+from stocktide.sources.lake import Lake
+from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import stacked
 
 CANDIDATE_THRESHOLDS = tuple(
@@ -58,6 +61,33 @@ def high_risk_products(gold: DataFrame, top: int = 50) -> DataFrame:
     return gold.orderBy(*order).limit(top).select(F.row_number().over(Window.orderBy(*order)).alias("risk_rank"), "*")
 
 
+def dashboard_panels(gold: DataFrame, top: int = 50) -> DataFrame:
+    """The three panels above as one table, each numbered by reorders. Gold is computed once for all of them."""
+    gold = materialize(gold, "dashboard-gold")
+    critical = F.expr(f"IF(inventory_status = '{CRITICAL}', product_count, 0) AS critical_products")
+    products = high_risk_products(gold, top).selectExpr("*", "1L AS product_count")
+    panels = [
+        department_pressure(gold).selectExpr("*", "'department' AS panel", "department AS label"),
+        status_distribution(gold).select("*", critical).selectExpr("*", "'status' AS panel", "inventory_status AS label"),
+        products.select("*", critical).selectExpr("*", "'product' AS panel", "product_name AS label"),
+    ]
+    by_reorders = Window.partitionBy("panel").orderBy(
+        F.desc("total_times_reordered"), F.asc_nulls_last("product_id"), F.asc_nulls_last("label")
+    )
+    return stacked(panels).select(
+        "panel",
+        F.row_number().over(by_reorders).alias("position"),
+        *("label", "product_id", "product_count", "critical_products"),
+        F.col("total_units_sold").alias("units"),
+        F.col("total_times_reordered").alias("reorders"),
+    )
+
+
+def lake_dashboard(lake: Lake) -> DataFrame:
+    """``dashboard_panels`` of a lake's gold view, and so of whatever its last refresh or ingestion loaded."""
+    return dashboard_panels(open_gold(lake))
+
+
 def department_top_products(
     departments: DataFrame,
     products: DataFrame,
@@ -110,6 +140,8 @@ def reorder_rollup(products: DataFrame, lines: DataFrame) -> DataFrame:
     )
     orders = (
         lookup(lines, places, "product_id", "left")
+        .select("order_id", "department_id", "aisle_id")
+        .distinct()
         .rollup("department_id", "aisle_id")
         .agg(level, F.expr("count(DISTINCT order_id) AS order_count"))
     )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.marts import dashboard, estimates, shoppers
-from stocktide.plans.gold import reorder_status
+from stocktide.plans.gold import GOLD_INPUTS, reorder_status
+from stocktide.plans.gold_view import define_gold_view
+from stocktide.plans.silver import replace_silver
 from stocktide.sources.lake import ScratchLake, stored
-from stocktide.sources.tables import load_table, load_tables
+from stocktide.sources.tables import load_sources, load_table, load_tables
 
 
 def department_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,14 @@ def high_risk_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.high_risk_products(_gold(spark, data_dir))
 
 
+def dashboard_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a lake's silver, then serve the dashboard's three panels from that lake's gold."""
+    lake = ScratchLake(spark)
+    replace_silver(lake, load_sources(spark, data_dir, GOLD_INPUTS))
+    define_gold_view(lake)
+    return dashboard.lake_dashboard(lake)
+
+
 def department_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's five most reordered products."""
     tables = load_tables(spark, data_dir, "departments", "products", "order_products")

@@ -151,3 +151,18 @@ GROUP BY ALL"""
 EXACT_REORDERS = """
 SELECT product_id, count(*) AS reorders
 FROM order_products WHERE reordered = 1 AND product_id IS NOT NULL GROUP BY ALL"""
+
+DASHBOARD_PANELS = f"""
+WITH {GOLD},
+covered AS (
+    SELECT 'department' AS panel, department AS label, NULL AS id, 0 AS own_row, * FROM gold
+    UNION ALL SELECT 'status', inventory_status, NULL, 0, * FROM gold
+    UNION ALL SELECT 'product', product_name, product_id, row_number() OVER (), * FROM gold),
+panels AS (
+    SELECT panel, nullif(label, '') AS label, id, own_row, count(*) AS product_count,
+           count(*) FILTER (inventory_status = 'Critical Restock') AS critical_products,
+           sum(total_units_sold)::BIGINT AS units, sum(total_times_reordered)::BIGINT AS reorders
+    FROM covered GROUP BY ALL)
+SELECT panel, row_number() OVER (PARTITION BY panel ORDER BY reorders DESC, id, label)::INT AS position,
+       label, id AS product_id, product_count, critical_products, units, reorders
+FROM panels QUALIFY panel <> 'product' OR position <= 50"""

@@ -6,16 +6,25 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
+from stocktide.functions.clock import microseconds_since_1970
 from stocktide.sources.tables import constant_rows, no_rows, stacked
 
+# How a cell of each type is profiled. Adding zero makes -0.0 and 0.0 one value.
+_NUMBER_AND_TEXT = {
+    **dict.fromkeys(("byte", "short", "integer", "long"), ("{}", "NULL")),
+    "date": ("unix_date({})", "NULL"),
+    "timestamp_ntz": (microseconds_since_1970("{0}"), "NULL"),
+    "double": ("NULL", "{} + 0D"),
+}
+
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column, also for an empty table.
 
     Returns ``row_count``, ``null_values`` and ``distinct_values``; ``min_value``, ``max_value`` and
-    ``value_total``, which measure whole numbers by value and everything else by its length as text;
+    ``value_total``, which measure whole numbers by value, dates in days and shop times in microseconds since 1970,
+    and everything else by its length as text;
     and the most frequent value, ties going to the smallest, as ``top_value`` with its ``top_count``.
     Values are counted before the shuffle, and statistics that the caller drops are not computed.
     """
@@ -63,7 +72,7 @@ def _cells(rows: DataFrame, first_id: int) -> DataFrame:
     cells = []
     for position, field in enumerate(rows.schema):
         cell = f"c{position}"
-        number, text = (cell, "NULL") if isinstance(field.dataType, IntegralType) else ("NULL", cell)
+        number, text = (form.format(cell) for form in _NUMBER_AND_TEXT.get(field.dataType.typeName(), ("NULL", "{}")))
         cells.append(f"{first_id + position}, CAST({number} AS BIGINT), CAST({text} AS STRING)")
     by_position = rows.toDF(*(f"c{position}" for position in range(len(cells))))
     return by_position.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_id, number, text)")

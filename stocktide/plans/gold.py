@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.columns import quoted
 from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds, inventory_status
 from stocktide.operators.joins import lookup
 from stocktide.quality.data_tests import DataTest, DataTestReport, not_null, run_data_tests, unique
 from stocktide.sources.lake import Lake, stored
-from stocktide.sources.schemas import LAKE_TABLES
 
 GOLD_MODEL = "gold_reorder_status"
+GOLD_INPUTS = ("departments", "products", "order_products")
 DESCRIPTION = "Restock status of every product, from how often shoppers have bought it again"
 COLUMN_DESCRIPTIONS = {
     "product_id": "The product; tested to be unique and not null",
@@ -84,26 +83,11 @@ def publish_gold(
 
     # Descriptions can be attached only in SQL, which needs a name for the rows.
     model.createOrReplaceTempView(f"{GOLD_MODEL}_rows")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_described_view(GOLD_MODEL, f'{GOLD_MODEL}_rows')}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {described_view(GOLD_MODEL, f'{GOLD_MODEL}_rows')}")
     return spark.table(GOLD_MODEL)
 
 
-def register_views(lake: Lake, schema: str) -> None:
-    """Make the lake's silver tables and stored gold model known to other sessions and to dashboards.
-
-    They become views in a ``schema`` of the catalog. These point at the lake's files, so nothing is
-    copied and a later refresh needs no new registration.
-    """
-    spark, schema = lake.spark, quoted(schema)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    for name, table in LAKE_TABLES.items():
-        rows = f"SELECT {', '.join(table.columns)} FROM parquet.{quoted((lake.silver / name).uri)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {schema}.stg_{name} AS {rows}")
-    model = _described_view(f"{schema}.{GOLD_MODEL}", f"parquet.{quoted((lake.gold / GOLD_MODEL).uri)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {model}")
-
-
-def _described_view(view: str, source: str) -> str:
+def described_view(view: str, source: str) -> str:
     columns = ", ".join(f"{name} COMMENT '{text}'" for name, text in COLUMN_DESCRIPTIONS.items())
     return f"{view} ({columns}) COMMENT '{DESCRIPTION}' AS SELECT {', '.join(COLUMN_DESCRIPTIONS)} FROM {source}"
 
@@ -115,8 +99,11 @@ class GoldBuild:
 
 
 def build_and_test(
-    silver: Mapping[str, DataFrame], thresholds: Thresholds = DEFAULT_THRESHOLDS, store_in: Lake | None = None
+    silver: Mapping[str, DataFrame],
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    store_in: Lake | None = None,
+    tests: Sequence[DataTest] = DECLARED_TESTS,
 ) -> GoldBuild:
-    """Publish the model, then run its declared tests. Failures are reported; they withhold no rows."""
+    """Publish the model, then run the ``tests``. Failures are reported; they withhold no rows."""
     model = publish_gold(silver, thresholds, store_in)
-    return GoldBuild(model, run_data_tests(model.sparkSession, DECLARED_TESTS))
+    return GoldBuild(model, run_data_tests(model.sparkSession, tests))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stocktide.operators.joins import lookup, one_row_per
 from stocktide.plans.orders import order_days
-from stocktide.sources.lake import Lake, overwrite_table, read_table
+from stocktide.sources.lake import Lake, read_table, replacing
 
 FACT_TABLE = "order_line_fact"
 
@@ -38,7 +38,7 @@ def widen_lines(silver: Mapping[str, DataFrame], checkouts: DataFrame) -> DataFr
 def write_line_fact(
     lake: Lake, silver: Mapping[str, DataFrame], checkouts: DataFrame, by_date: bool = False
 ) -> DataFrame:
-    """Replace the fact table in the gold layer and return it. Raises if a lookup added or lost a line.
+    """Replace the fact table in the gold layer and return it, unless a lookup added or lost a line.
 
     ``by_date`` gives each order date a folder, so that a dashboard reads only the days that it shows.
     That takes one more shuffle, which splits busy days and keeps every task from writing to every folder.
@@ -46,8 +46,9 @@ def write_line_fact(
     fact = widen_lines(silver, checkouts)
     if by_date:
         fact = fact.hint("rebalance", "order_date")
-    written = overwrite_table(fact, lake.gold / FACT_TABLE, "order_date" if by_date else None)
-    expected = silver["order_products"].count()
-    if written != expected:
-        raise RuntimeError(f"{FACT_TABLE} has {written} rows for {expected} order lines")
+    with replacing() as replacement:
+        written = replacement.write(fact, lake.gold / FACT_TABLE, "order_date" if by_date else None)
+        expected = silver["order_products"].count()
+        if written != expected:
+            raise RuntimeError(f"{FACT_TABLE} would have {written} rows for {expected} order lines")
     return read_table(lake.gold / FACT_TABLE, fact.schema)

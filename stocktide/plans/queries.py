@@ -10,11 +10,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from stocktide.marts.dashboard import status_distribution
 from stocktide.operators.profile import profile_columns, profile_rows
 from stocktide.plans import gold
 from stocktide.plans.bronze import extract
 from stocktide.plans.gated_publish import GatedTable
+from stocktide.plans.gold_view import define_gold_view, open_gold
 from stocktide.plans.incremental import KeyedOrderLines, ProductHistory, ProductTotals, monthly_deliveries
 from stocktide.plans.line_fact import write_line_fact
 from stocktide.plans.run_diff import changes_between_runs
@@ -26,17 +29,17 @@ from stocktide.plans.silver import (
     with_gap_as_number,
 )
 from stocktide.plans.staging import Export, StagingArea, find_exports
-from stocktide.plans.workflows import ingest, refresh_all_layers
-from stocktide.quality.bronze_audit import account_for_run
+from stocktide.plans.workflows import ingest, ingest_declared, refresh_all_layers
+from stocktide.quality.bronze_audit import account_for_run, file_sizes
 from stocktide.sources.archive import restore_bronze, restore_exports
 from stocktide.sources.bronze_area import BronzeArea, run_id_for_time
+from stocktide.sources.declarations import PLANNING_TABLES, read_declared_tables
 from stocktide.sources.lake import Lake, ScratchLake
 from stocktide.sources.schemas import LAKE_TABLES, ORDERS, PRODUCTS
-from stocktide.sources.tables import constant_rows, load_sources, load_table, load_tables, stacked
+from stocktide.sources.scratch import materialize
+from stocktide.sources.tables import constant_rows, load_sources, load_table, load_tables, no_rows, stacked
 from stocktide.tasks import Retry
 
-_GOLD_INPUTS = ("departments", "products", "order_products")
-
 
 def seed_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into all-text staging tables and report what each column holds."""
@@ -164,6 +167,20 @@ def ingest_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the declared planning tables through bronze to silver, and report what each column and folder holds."""
+    lake, tables = ScratchLake(spark), read_declared_tables(PLANNING_TABLES)
+    ingest_declared(lake, tables, load_sources(spark, data_dir, tables))
+    files = stacked(file_sizes(BronzeArea(lake.bronze), table) for table in tables)
+    inexact = [field.name for table in tables for field in table.schema if isinstance(field.dataType, DoubleType)]
+    profile = profile_columns(spark, read_silver(lake, tables)).select(
+        F.col("table_name").alias("folder"),
+        *("column_name", "row_count", "null_values", "distinct_values"),
+        F.when(~F.col("column_name").isin(inexact), F.col("value_total")).alias("value_total"),
+    )
+    return profile.join(files, "folder")
+
+
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and reorders per product over all order lines."""
     return gold.product_sales(load_table(spark, data_dir, "order_products"))
@@ -176,25 +193,43 @@ def product_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_reorder_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold model as a view and return its rows: every product with its restock status."""
-    return gold.publish_gold(load_sources(spark, data_dir, _GOLD_INPUTS))
+    return gold.publish_gold(load_sources(spark, data_dir, gold.GOLD_INPUTS))
 
 
 def gold_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold model and report the outcome of each of its declared data tests."""
-    return gold.build_and_test(load_sources(spark, data_dir, _GOLD_INPUTS)).tests.summary()
+    return gold.build_and_test(load_sources(spark, data_dir, gold.GOLD_INPUTS)).tests.summary().drop("failing_rows")
 
 
 def gold_from_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold from an uncleared bronze area. Every run counts, and the data tests expose the multiplied rows."""
-    return gold.build_and_test(_silver_from_all_runs(spark, data_dir, _GOLD_INPUTS)).model
+    return gold.build_and_test(_silver_from_all_runs(spark, data_dir, gold.GOLD_INPUTS)).model
 
 
 def gold_from_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold from the newest complete bronze run alone; no rows if there is no such run."""
     lake = _lake_with_bronze(spark, data_dir, LAKE_TABLES)
     run_id = BronzeArea(lake.bronze).latest_complete_run()
-    load_silver(lake, runs=[] if run_id is None else [run_id])
-    return gold.publish_gold(read_silver(lake)).withColumn("run_id", F.lit(run_id).cast("string"))
+    load_silver(lake, gold.GOLD_INPUTS, runs=[] if run_id is None else [run_id])
+    return gold.publish_gold(read_silver(lake, gold.GOLD_INPUTS)).withColumn("run_id", F.lit(run_id).cast("string"))
+
+
+def gold_view_follows_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the gold view once, load each complete bronze run into silver, and read its statuses after each."""
+    lake = _lake_with_bronze(spark, data_dir, LAKE_TABLES)
+    load_silver(lake, gold.GOLD_INPUTS, runs=[])
+    define_gold_view(lake)
+    open_gold(lake)
+
+    def statuses(run_id: str) -> DataFrame:
+        figures = status_distribution(spark.table(gold.GOLD_MODEL)).drop("product_share")
+        return figures.select(F.lit(run_id).alias("run_id"), "*")
+
+    readings = [no_rows(spark, statuses("").schema)]
+    for run_id in BronzeArea(lake.bronze).complete_runs():
+        load_silver(lake, gold.GOLD_INPUTS, [run_id])
+        readings.append(materialize(statuses(run_id), "statuses"))
+    return stacked(readings)
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +244,7 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold rows that pass the key tests, and return them with the rows held back."""
     table = GatedTable(ScratchLake(spark))
-    table.publish(gold.reorder_status(*load_tables(spark, data_dir, *_GOLD_INPUTS)))
+    table.publish(gold.reorder_status(*load_tables(spark, data_dir, *gold.GOLD_INPUTS)))
     return table.published().unionByName(table.held_back())
 
 

@@ -14,8 +14,8 @@ from stocktide.functions.gaps import gap_as_number, gap_state
 from stocktide.quality.bronze_audit import require_safe_headers
 from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.csv_files import with_cells, with_types
-from stocktide.sources.lake import Lake, overwrite_table, read_table
-from stocktide.sources.schemas import LAKE_TABLES, LakeTable
+from stocktide.sources.lake import Lake, read_table, replacing
+from stocktide.sources.schemas import LAKE_TABLES, LakeTable, lake_tables
 from stocktide.sources.tables import stacked
 from stocktide.tasks import side_by_side
 
@@ -31,7 +31,7 @@ _PLAIN_CELLS = {"int": "[0-9]{0,9}", "bigint": "[0-9]{0,18}", "string": '[^,"]*+
 
 def load_silver(
     lake: Lake,
-    tables: Iterable[str] = LAKE_TABLES,
+    tables: Iterable[str | LakeTable] = LAKE_TABLES,
     runs: Sequence[str] | None = None,
     partition_by: Mapping[str, str] | None = None,
     check_headers: bool = False,
@@ -41,24 +41,33 @@ def load_silver(
     The load is lenient: a cell that doesn't fit its type is null, and nothing is trimmed, filtered or
     de-duplicated. Every run is a full copy, so without ``runs`` a row appears once per run that holds it.
     ``partition_by`` names a partition column for some of the tables. With ``check_headers``, a file whose
-    cells would land in the wrong columns stops the load before any table is touched.
+    cells would land in the wrong columns stops the load. No table is replaced until all have been written.
     """
-    area, tables = BronzeArea(lake.bronze), list(tables)
+    area, declared = BronzeArea(lake.bronze), lake_tables(tables)
     if check_headers:
-        require_safe_headers(area.records({name: area.runs(name, among=runs) for name in tables}))
+        require_safe_headers(area.records({name: area.runs(name, among=runs) for name in declared}))
 
     def load(name: str) -> int:
-        table = LAKE_TABLES[name]
+        table = declared[name]
         rows = with_types(area.read(table, runs), table.schema).select(*table.columns)
-        written = overwrite_table(rows, lake.silver / name, (partition_by or {}).get(name))
+        written = replacement.write(rows, lake.silver / name, (partition_by or {}).get(name))
         log.info("wrote %d rows to silver %s", written, name)
         return written
 
-    return side_by_side(lake.spark, load, tables)
+    with replacing() as replacement:
+        return side_by_side(lake.spark, load, declared)
 
 
-def read_silver(lake: Lake, tables: Iterable[str] = LAKE_TABLES) -> dict[str, DataFrame]:
-    return {name: read_table(lake.silver / name, LAKE_TABLES[name].schema) for name in tables}
+def replace_silver(lake: Lake, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Replace silver tables with rows that are typed already. Empty text becomes null, as on the way through bronze."""
+    with replacing() as replacement:
+        return side_by_side(
+            lake.spark, lambda name: replacement.write(tables[name].replace("", None), lake.silver / name), tables
+        )
+
+
+def read_silver(lake: Lake, tables: Iterable[str | LakeTable] = LAKE_TABLES) -> dict[str, DataFrame]:
+    return {name: read_table(lake.silver / name, table.schema) for name, table in lake_tables(tables).items()}
 
 
 def with_gap_as_number(orders: DataFrame) -> DataFrame:
@@ -116,7 +125,7 @@ def judge_records(records: DataFrame, table: LakeTable) -> DataFrame:
 def load_silver_strictly(lake: Lake, records: DataFrame) -> dict[str, int]:
     """Replace silver with the bronze records that fit exactly, and the quarantine table with the rest.
 
-    Returns the rows written per table, and raises if they don't add up to the data records read.
+    Returns the rows written per table. If they don't add up to the data records read, it raises and replaces nothing.
     """
     outputs = {
         name: with_types(judge_records(records, table).where("reason IS NULL"), table.schema).select(*table.columns)
@@ -127,11 +136,11 @@ def load_silver_strictly(lake: Lake, records: DataFrame) -> dict[str, int]:
         judge_records(records.where(~_plainly_fits(table)), table).select(*quarantine_columns)
         for table in LAKE_TABLES.values()
     ).where("reason IS NOT NULL")
-    written = side_by_side(lake.spark, lambda name: overwrite_table(outputs[name], lake.silver / name), outputs)
-
-    expected = records.where(F.col("folder").isin(*LAKE_TABLES)).where("record_number != 0").count()
-    if sum(written.values()) != expected:
-        raise RuntimeError(f"read {expected} bronze records but wrote {written}")
+    with replacing() as replacement:
+        written = side_by_side(lake.spark, lambda name: replacement.write(outputs[name], lake.silver / name), outputs)
+        expected = records.where(F.col("folder").isin(*LAKE_TABLES)).where("record_number != 0").count()
+        if sum(written.values()) != expected:
+            raise RuntimeError(f"read {expected} bronze records but wrote {written}")
     log.info("strict silver load wrote %s", written)
     return written
 

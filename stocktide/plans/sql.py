@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import StringType
 
 from stocktide.functions.cells import MISSING_MARKS
-from stocktide.sources.schemas import LAKE_TABLES, LakeTable
+from stocktide.sources.schemas import LAKE_TABLES, SCHEMAS, LakeTable
 
 CELLS = """list_transform(
     regexp_extract_all(record_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
@@ -23,8 +23,9 @@ def whole_number(text: str, type_name: str) -> str:
 
 
 def status_of(reorders: str) -> str:
-    thresholds_exceeded = f"({reorders} > 1000)::INT + ({reorders} > 5000)::INT"
-    return f"['Stock Sufficient', 'Normal Restock', 'Critical Restock'][1 + {thresholds_exceeded}]"
+    return f"""CASE WHEN {reorders} > 5000 THEN 'Critical Restock'
+                    WHEN {reorders} > 1000 THEN 'Normal Restock'
+                    ELSE 'Stock Sufficient' END"""
 
 
 def _typed_columns(table: LakeTable) -> str:
@@ -307,3 +308,35 @@ _FROM_STAGING = [
 ]
 
 FULL_REFRESH = f"WITH {_STAGED} {gold_over(*_FROM_STAGING)}"
+
+GOLD_STATUSES_BY_RUN = f"""
+WITH {SILVER}, {COMPLETE_RUNS},
+sales AS (
+    SELECT run_id, product_id, count(order_id) AS units, sum(reordered) AS reorders FROM silver_order_products GROUP BY ALL)
+SELECT run_id, {status_of("reorders")} AS inventory_status, count(*) AS product_count,
+       ifnull(sum(units), 0)::BIGINT AS total_units_sold, ifnull(sum(reorders), 0)::BIGINT AS total_times_reordered
+FROM complete_runs JOIN silver_products USING (run_id)
+     LEFT JOIN silver_departments USING (run_id, department_id) LEFT JOIN sales USING (run_id, product_id)
+GROUP BY ALL"""
+
+_PLANNING_FOLDERS = {
+    "checkouts": "checkout_messages",
+    "restock_orders": "purchases",
+    "stock_counts": "shelf_counts",
+    "restock_policies": "policies",
+}
+_TOTALS = {
+    "date": "ifnull(sum({} - DATE '1970-01-01'), 0)",
+    "timestamp_ntz": "ifnull(sum(epoch_us({})), 0)",
+    "double": "NULL",
+}
+
+PLANNING_COLUMNS = union_all(
+    f"""SELECT '{folder}' AS folder, '{field.name}' AS column_name, count(*) AS row_count,
+               count(*) - count({field.name}) AS null_values, count(DISTINCT {field.name}) AS distinct_values,
+               {_TOTALS.get(field.dataType.typeName(), "ifnull(sum({}), 0)").format(field.name)}::DECIMAL(38, 0)
+                   AS value_total
+        FROM {source}"""
+    for source, folder in _PLANNING_FOLDERS.items()
+    for field in SCHEMAS[source]
+)

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from stocktide.functions.columns import as_text
 from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from stocktide.plans.bronze import IfExists, extract
 from stocktide.plans.gold import GOLD_MODEL, GoldBuild, build_and_test
+from stocktide.plans.gold_view import define_gold_view
 from stocktide.plans.silver import load_silver, read_silver
 from stocktide.plans.staging import Export, StagingArea
 from stocktide.sources.bronze_area import BronzeArea, run_id_for_day, run_id_for_time
 from stocktide.sources.lake import Lake
+from stocktide.sources.schemas import LakeTable
 from stocktide.tasks import Retry
 
 log = logging.getLogger(__name__)
@@ -47,6 +50,28 @@ def ingest(
     return {"bronze": {table: landing.rows for table, landing in landings.items()}, "silver": silver}
 
 
+def ingest_declared(
+    lake: Lake,
+    tables: Sequence[LakeTable],
+    sources: Mapping[str, DataFrame],
+    run_id: str | None = None,
+    tables_at_once: int = 4,
+) -> RowCounts:
+    """Bring any declared ``tables`` through one bronze run to silver, which then equals ``sources`` row for row.
+
+    Only empty text changes, to null. Returns rows per layer and table.
+    """
+    run_id = run_id or run_id_for_time()
+    cells = {
+        table.name: sources[table.name].select(*(as_text(field, keep_nan=True).alias(field.name) for field in table.schema))
+        for table in tables
+    }
+    limits = {table.name: table.rows_per_file for table in tables if table.rows_per_file is not None}
+    landings = extract(BronzeArea(lake.bronze), cells, run_id, limits, tables_at_once=tables_at_once)
+    silver = load_silver(lake, tables, [run_id])
+    return {"bronze": {table: landing.rows for table, landing in landings.items()}, "silver": silver}
+
+
 @dataclass(frozen=True)
 class Refresh:
     run_id: str
@@ -71,6 +96,7 @@ def refresh_all_layers(
     staged = staging.load(exports)
     landings = extract(BronzeArea(lake.bronze), staging.tables(), run_id)
     silver = load_silver(lake, runs=[run_id])
+    define_gold_view(lake, thresholds)
     gold = build_and_test(read_silver(lake), thresholds, store_in=lake if store_gold else None)
 
     row_counts = {

@@ -122,6 +122,15 @@ def require_safe_headers(records: DataFrame) -> None:
         raise ValueError(f"the header of {place} doesn't fit the table: {unsafe.verdict}")
 
 
+def file_sizes(area: BronzeArea, table: LakeTable) -> DataFrame:
+    """One row for a table's ``folder``: its ``file_count`` and its ``largest_file_rows``."""
+    file_count = sum(len(area.files(table.name, run_id)) for run_id in area.runs(table.name))
+    per_file = area.read(table).groupBy("file_path").agg(F.expr("count(*) AS rows"))
+    return per_file.selectExpr(
+        f"'{table.name}' AS folder", f"{file_count}L AS file_count", "coalesce(max(rows), 0) AS largest_file_rows"
+    )
+
+
 def account_for_run(area: BronzeArea, run_id: str) -> DataFrame:
     """What the files of one run hold, per table and column: rows, empty cells, characters and file sizes."""
     return stacked(_account_for_table(area, table, run_id) for table in LAKE_TABLES.values())

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.operators.joins import lookup
 from stocktide.sources.tables import constant_rows
 from stocktide.tasks import side_by_side
 
 log = logging.getLogger(__name__)
 
+SHOP_TESTS = Path(__file__).with_name("shop_tests.toml")
+
 
 def not_null(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which ``column`` is null."""
@@ -26,24 +31,57 @@ def unique(rows: DataFrame, column: str) -> DataFrame:
     return counted.where("occurrences > 1")
 
 
+def accepted_values(rows: DataFrame, column: str, *allowed: object) -> DataFrame:
+    """The non-null values of ``column`` that aren't ``allowed``, with their ``occurrences``."""
+    others = rows.where(F.isnotnull(column) & ~F.col(column).isin(*allowed))
+    return others.groupBy(column).agg(F.expr("count(*) AS occurrences"))
+
+
+def relationships(rows: DataFrame, column: str, parent: str, parent_column: str) -> DataFrame:
+    """The rows whose non-null ``column`` is no value of ``parent_column`` in the model ``parent``."""
+    known = rows.sparkSession.table(parent).select(F.col(parent_column).alias(column)).distinct()
+    return lookup(rows.where(F.isnotnull(column)), known, column, "left_anti").select(*rows.columns)
+
+
+KINDS = {kind.__name__: kind for kind in (not_null, unique, accepted_values, relationships)}
+_REPORT_VALUES = (unique, accepted_values)
+
+
 @dataclass(frozen=True)
 class DataTest:
     """A test of one column of a table or view that the session knows as ``model``."""
 
     model: str
     column: str
-    find_failures: Callable[[DataFrame, str], DataFrame]
+    find_failures: Callable[..., DataFrame]
+    arguments: tuple = ()
 
     @property
     def name(self) -> str:
         return self.find_failures.__name__
 
 
+def read_declared_tests(file: Path | str) -> list[DataTest]:
+    """The tests in a TOML file with one section per model. ``shop_tests.toml`` shows the form."""
+    tests = []
+    for model, columns in tomllib.loads(Path(file).read_text("utf-8")).items():
+        for column, declared in columns.items():
+            for test in declared:
+                [(name, arguments)] = [(test, ())] if isinstance(test, str) else test.items()
+                if name not in KINDS:
+                    raise ValueError(f"{model}.{column} has the unknown test {name!r}; there are {', '.join(KINDS)}")
+                tests.append(DataTest(model, column, KINDS[name], tuple(arguments)))
+    return tests
+
+
 @dataclass(frozen=True)
 class DataTestReport:
+    """``failures`` counts what is in ``failing_rows``: rows, or values. ``rows_failed`` always counts rows."""
+
     spark: SparkSession
     rows_tested: dict[str, int]
     failures: dict[DataTest, int]
+    rows_failed: dict[DataTest, int]
     failing_rows: dict[DataTest, DataFrame]
 
     @property
@@ -55,26 +93,33 @@ class DataTestReport:
         return constant_rows(
             self.spark,
             [
-                (test.model, test.column, test.name, self.rows_tested[test.model], failures, failures == 0)
-                for test, failures in self.failures.items()
+                (test.model, test.column, test.name, self.rows_tested[test.model], self.rows_failed[test], count, not count)
+                for test, count in self.failures.items()
             ],
             "model_name string, column_name string, test_name string, "
-            "rows_tested bigint, failures bigint, passed boolean",
+            "rows_tested bigint, failing_rows bigint, failures bigint, passed boolean",
         )
 
 
 def run_data_tests(spark: SparkSession, tests: Sequence[DataTest]) -> DataTestReport:
     """Run all tests, whatever the outcome of each."""
     models = {test.model: spark.table(test.model) for test in tests}
-    failing_rows = {test: test.find_failures(models[test.model], test.column) for test in tests}
+    failing_rows = {test: test.find_failures(models[test.model], test.column, *test.arguments) for test in tests}
     frames = {**models, **failing_rows}
-    counts = side_by_side(spark, lambda subject: frames[subject].count(), frames)
+
+    def count(subject: str | DataTest) -> Row:
+        by_value = isinstance(subject, DataTest) and subject.find_failures in _REPORT_VALUES
+        rows = "coalesce(sum(occurrences), 0)" if by_value else "count(*)"
+        return frames[subject].selectExpr("count(*) AS found", f"{rows} AS rows").first()
+
+    counts = side_by_side(spark, count, frames)
     for test in tests:
-        level = logging.WARNING if counts[test] else logging.INFO
-        log.log(level, "test %s on %s.%s: %d failures", test.name, test.model, test.column, counts[test])
+        level = logging.WARNING if counts[test].found else logging.INFO
+        log.log(level, "test %s on %s.%s: %d failures", test.name, test.model, test.column, counts[test].found)
     return DataTestReport(
         spark,
-        rows_tested={model: counts[model] for model in models},
-        failures={test: counts[test] for test in tests},
+        rows_tested={model: counts[model].rows for model in models},
+        failures={test: counts[test].found for test in tests},
+        rows_failed={test: counts[test].rows for test in tests},
         failing_rows=failing_rows,
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators.profile import profile_columns
-from stocktide.quality import supply_audit
+from stocktide.quality import lineage, supply_audit
 from stocktide.quality.bronze_audit import check_headers, run_manifest
-from stocktide.quality.data_tests import not_null
+from stocktide.quality.data_tests import SHOP_TESTS, not_null
 from stocktide.quality.gold_audit import gold_key_failures, reconcile_gold
 from stocktide.quality.order_audit import audit_order_numbers, audit_reorder_flags, checkout_delays
 from stocktide.quality.source_rules import (
@@ -17,6 +17,8 @@ from stocktide.quality.source_rules import (
     repeated_keys,
     unaccepted_values,
 )
+from stocktide.quality.suite import run_suite
+from stocktide.sources.lake import ScratchLake, stored
 from stocktide.sources.schemas import LAKE_TABLES
 from stocktide.sources.tables import load_table, load_tables, stacked
 
@@ -97,3 +99,15 @@ def bronze_run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze file's header against the fixed silver schema."""
     return check_headers(load_table(spark, data_dir, "bronze_records"))
+
+
+def declared_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each test that the shop's suite declares on its source tables and on gold."""
+    return run_suite(spark, data_dir, SHOP_TESTS).summary()
+
+
+def bronze_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which bronze files each product rests on, and show what withdrawing any one file would change."""
+    records = load_table(spark, data_dir, "bronze_records")
+    links = stored(lineage.product_lineage(records), ScratchLake(spark).gold / lineage.LINEAGE_TABLE)
+    return lineage.withdrawal_effects(records, links)

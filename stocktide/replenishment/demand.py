@@ -2,6 +2,7 @@
 
 Lines are summed per product and day before anything is sorted. A window over one product therefore
 sees at most one row per calendar day, however many lines the product has.
+``placed`` is ``orders.order_days``, which a job that needs it twice stores once.
 """
 
 from __future__ import annotations
@@ -12,32 +13,31 @@ from pyspark.sql import functions as F
 from stocktide.functions.statistics import population_stddev, scaled_variance, square, sum_or_zero
 from stocktide.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from stocktide.operators.joins import lookup
-from stocktide.plans.orders import order_days
 
 
-def dated_lines(lines: DataFrame, checkouts: DataFrame) -> DataFrame:
+def dated_lines(lines: DataFrame, placed: DataFrame) -> DataFrame:
     """The lines that have a product and whose order has a ``day``. Each has ``units`` of 1."""
-    dated = lookup(lines.where("product_id IS NOT NULL"), order_days(checkouts), "order_id")
+    dated = lookup(lines.where("product_id IS NOT NULL"), placed, "order_id")
     return dated.withColumn("units", F.lit(1))
 
 
-def daily_demand(lines: DataFrame, checkouts: DataFrame) -> DataFrame:
+def daily_demand(lines: DataFrame, placed: DataFrame) -> DataFrame:
     """``units`` and ``reorders`` per ``product_id`` and ``day``. Days without a sale have no row."""
     return (
-        dated_lines(lines, checkouts)
+        dated_lines(lines, placed)
         .groupBy("product_id", "day")
         .agg(F.expr("count(*) AS units"), sum_or_zero("reordered").alias("reorders"))
     )
 
 
-def first_order_day(checkouts: DataFrame) -> Column:
+def first_order_day(placed: DataFrame) -> Column:
     """The day of the earliest order, as a scalar subquery."""
-    return checkouts.selectExpr("CAST(min(placed_at) AS DATE)").scalar()
+    return placed.selectExpr("min(day)").scalar()
 
 
-def trading_days(checkouts: DataFrame) -> Column:
+def trading_days(placed: DataFrame) -> Column:
     """The days from the first to the last order, inclusive, as a scalar subquery; 1 without any order."""
-    return order_days(checkouts).selectExpr("coalesce(datediff(max(day), min(day)), 0) + 1L").scalar()
+    return placed.selectExpr("coalesce(datediff(max(day), min(day)), 0) + 1L").scalar()
 
 
 def by_product_and_day() -> WindowSpec:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.plans.gold import reorder_status
+from stocktide.plans.orders import order_days
 from stocktide.replenishment import demand, stock, suppliers
-from stocktide.replenishment.reorder_points import backtest, dynamic_reorder_points, reorder_points
+from stocktide.replenishment.policy_replay import replay_policies
+from stocktide.replenishment.reorder_points import backtest, dynamic_reorder_points, reorder_points_from_lines
 from stocktide.sources.lake import ScratchLake, stored
+from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import load_table, load_tables
 
 
@@ -18,14 +21,14 @@ def daily_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a product's demand jumped far above its recent level."""
-    first_day = demand.first_order_day(load_table(spark, data_dir, "checkouts"))
-    return demand.demand_spikes(_daily_demand(spark, data_dir), first_day)
+    lines, placed = _lines_and_order_days(spark, data_dir)
+    return demand.demand_spikes(demand.daily_demand(lines, placed), demand.first_order_day(placed))
 
 
 def intermittent_demand_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current daily demand, estimated in a way that suits slow sellers."""
-    first_day = demand.first_order_day(load_table(spark, data_dir, "checkouts"))
-    return demand.intermittent_rate(_daily_demand(spark, data_dir), first_day)
+    lines, placed = _lines_and_order_days(spark, data_dir)
+    return demand.intermittent_rate(demand.daily_demand(lines, placed), demand.first_order_day(placed))
 
 
 def status_crossing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +55,23 @@ def reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dynamic_reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety stock and reorder point from demand variability, lead time variability and the service level."""
+    lines, placed = _lines_and_order_days(spark, data_dir)
     supply = load_tables(spark, data_dir, "restock_policies", "restock_orders")
-    return dynamic_reorder_points(_daily_demand(spark, data_dir), _trading_days(spark, data_dir), *supply)
+    return dynamic_reorder_points(demand.daily_demand(lines, placed), demand.trading_days(placed), *supply)
 
 
 def reorder_point_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each reorder point would have covered the demand during real waits for deliveries."""
+    lines, placed = _lines_and_order_days(spark, data_dir)
     supply = load_tables(spark, data_dir, "restock_policies", "restock_orders")
-    return backtest(_daily_demand(spark, data_dir), _trading_days(spark, data_dir), *supply)
+    return backtest(demand.daily_demand(lines, placed), demand.trading_days(placed), *supply)
+
+
+def restock_policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales lost and the stock held, had purchases followed each product's reorder point from the first day."""
+    lines, placed = _lines_and_order_days(spark, data_dir)
+    span = demand.first_order_day(placed), demand.trading_days(placed)
+    return replay_policies(demand.daily_demand(lines, placed), *span, load_table(spark, data_dir, "restock_policies"))
 
 
 def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +116,15 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.daily_demand(*load_tables(spark, data_dir, "order_products", "checkouts"))
+    lines, checkouts = load_tables(spark, data_dir, "order_products", "checkouts")
+    return demand.daily_demand(lines, order_days(checkouts))
 
 
-def _trading_days(spark: SparkSession, data_dir: str) -> Column:
-    return demand.trading_days(load_table(spark, data_dir, "checkouts"))
+def _reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorder_points_from_lines(*load_tables(spark, data_dir, "order_products", "checkouts", "restock_policies"))
 
 
-def _reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, checkouts, policies = load_tables(spark, data_dir, "order_products", "checkouts", "restock_policies")
-    return reorder_points(demand.dated_lines(lines, checkouts), demand.trading_days(checkouts), policies)
+def _lines_and_order_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The checkout messages are reduced to a day per order once, for both the lines' days and the span of all days."""
+    lines, checkouts = load_tables(spark, data_dir, "order_products", "checkouts")
+    return lines, materialize(order_days(checkouts), "order-days")

@@ -1,7 +1,6 @@
 """The reorder point: average daily demand times lead time, plus safety stock.
 
-Nothing here reads order lines. ``daily`` is ``demand.daily_demand``, which can be stored once for all
-reports, and ``days`` is ``demand.trading_days``.
+``daily`` is ``demand.daily_demand``, which can be stored once for all reports, and ``days`` is ``demand.trading_days``.
 """
 
 from __future__ import annotations
@@ -10,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.statistics import normal_quantile, population_stddev, square
-from stocktide.replenishment.demand import sum_until
+from stocktide.plans.orders import order_days
+from stocktide.replenishment.demand import dated_lines, sum_until, trading_days
 from stocktide.replenishment.suppliers import with_lead_days
+from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import stacked
 
 DEFAULT_SERVICE_LEVEL = 0.95
@@ -32,6 +33,12 @@ def reorder_points(sales: DataFrame, days: Column, policies: DataFrame) -> DataF
     return _with_reorder_point(policies.join(sold, "product_id", "left"), days)
 
 
+def reorder_points_from_lines(lines: DataFrame, checkouts: DataFrame, policies: DataFrame) -> DataFrame:
+    """``reorder_points`` where no daily demand is stored. The checkout messages are read and reduced once."""
+    placed = materialize(order_days(checkouts), "order-days")
+    return reorder_points(dated_lines(lines, placed), trading_days(placed), policies)
+
+
 def _with_reorder_point(policies: DataFrame, days: Column) -> DataFrame:
     known = policies.fillna(0, ["units", "safety_stock"]).withColumn("days", days)
     lead_time = "IF(lead_time_days >= 0, lead_time_days, NULL)"

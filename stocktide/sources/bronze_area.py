@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from fnmatch import fnmatch
 from urllib.parse import unquote
@@ -29,6 +29,8 @@ DAY_STAMP = "%Y%m%d"
 
 # Matches both part_0001.csv and Spark's part-00001-....csv.
 DATA_FILES = "part*.csv"
+# Spark puts one UUID into the names of all files of a write.
+WRITE_ID = r"part-\d+-([0-9a-f-]{36})[^/]*$"
 
 _RUN_PREFIX = "run_"
 _FILE_NUMBER = r"\Apart[-_](-?\d+)"
@@ -72,10 +74,14 @@ def origin_of(file_path: str) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Landing:
-    """The state of one table in one run. ``rows`` is set once the table has landed completely."""
+    """The state of one table in one run.
+
+    Once the table has landed completely, ``rows`` is set, and ``write_id`` is what the names of its files share.
+    """
 
     attempt: int
     rows: int | None = None
+    write_id: str | None = field(default=None, compare=False)
 
     @property
     def finished(self) -> bool:
@@ -94,6 +100,9 @@ class BronzeArea:
     def files(self, table: str, run_id: str) -> list[str]:
         return [name for name in self.run_folder(table, run_id).names() if fnmatch(name, DATA_FILES)]
 
+    def write_id(self, table: str, run_id: str) -> str | None:
+        return next((found[1] for name in self.files(table, run_id) if (found := re.search(WRITE_ID, name))), None)
+
     def record_landing(self, table: str, run_id: str, landing: Landing) -> None:
         (self._progress / run_id / as_file_name(table)).write_text(json.dumps(asdict(landing)))
 
@@ -117,12 +126,15 @@ class BronzeArea:
         wanted = (run_id for run_id in self._landed_runs(table) if among is None or run_id in among)
         return [run_id for run_id in wanted if self.is_finished(run_id)]
 
+    def is_complete(self, run_id: str) -> bool:
+        """Whether a run is finished and has files for all four tables."""
+        return self.is_finished(run_id) and all(self.files(table, run_id) for table in LAKE_TABLES)
+
+    def complete_runs(self) -> list[str]:
+        return list(filter(self.is_complete, self._landed_runs(DEPARTMENTS.name)))
+
     def latest_complete_run(self) -> str | None:
-        """The greatest finished run that has files for all four tables."""
-        for run_id in reversed(self._landed_runs(DEPARTMENTS.name)):
-            if self.is_finished(run_id) and all(self.files(table, run_id) for table in LAKE_TABLES):
-                return run_id
-        return None
+        return next(filter(self.is_complete, reversed(self._landed_runs(DEPARTMENTS.name))), None)
 
     def read(self, table: LakeTable, runs: Sequence[str] | None = None) -> DataFrame:
         """The cells of a table's files as text, with ``file_path``; from ``runs``, or else from all runs.

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ BRONZE_LAYER = "bronze_raw"
 SILVER_LAYER = "silver_cleaned"
 GOLD_LAYER = "gold_curated"
 
+# Beside the tables of a layer: their earlier contents, for the storage's retention rules to expire.
+REPLACED = "_replaced"
+
 
 class Lake:
     """Where each layer of a dataset lives. Other datasets may share the root."""
@@ -45,12 +52,50 @@ class ScratchLake(Lake):
         super().__init__(spark, self.scratch.folder.uri)
 
 
+class Replacement:
+    """New contents for some tables, written beside them. The old ones stay in place until ``swap``."""
+
+    def __init__(self):
+        self._name = f"{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._incoming: dict[Location, Scratch] = {}
+
+    def write(self, rows: DataFrame, table: Location, partition_by: str | None = None) -> int:
+        """Write what ``table`` is to hold, and return the number of rows."""
+        self._incoming[table] = Scratch(table.spark, f"_incoming-{table.name}", inside=table.parent)
+        rows, written = observed(rows, rows=F.count(F.lit(1)))
+        rows.write.parquet(self._incoming[table].folder.uri, partitionBy=partition_by)
+        return written.get["rows"]
+
+    def swap(self) -> None:
+        """Keep the old tables under ``_replaced`` and put the new ones in their places. A failure undoes all moves."""
+        with ExitStack() as undo:
+            for table, incoming in self._incoming.items():
+                moves = [(table, table.parent / REPLACED / self._name / table.name)] if table.exists() else []
+                for source, target in [*moves, (incoming.folder, table)]:
+                    source.move_to(target)
+                    undo.callback(target.move_to, source)
+            undo.pop_all()
+
+    def discard(self) -> None:
+        for incoming in self._incoming.values():
+            incoming.discard()
+
+
+@contextmanager
+def replacing() -> Iterator[Replacement]:
+    """Write tables and check them inside the block. They replace the old ones only if it ends without an error."""
+    replacement = Replacement()
+    try:
+        yield replacement
+        replacement.swap()
+    finally:
+        replacement.discard()
+
+
 def overwrite_table(rows: DataFrame, table: Location, partition_by: str | None = None) -> int:
     """Replace a Parquet table, all of its partitions included, and return the number of rows written."""
-    rows, written = observed(rows, rows=F.count(F.lit(1)))
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(table.uri, partitionBy=partition_by)
-    return written.get["rows"]
+    with replacing() as replacement:
+        return replacement.write(rows, table, partition_by)
 
 
 def stored(rows: DataFrame, table: Location) -> DataFrame:

@@ -29,6 +29,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.uri.rstrip("/").removesuffix(self.name) or ".")
+
     @cached_property
     def hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

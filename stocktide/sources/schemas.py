@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
@@ -25,12 +26,16 @@ def _schema(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class LakeTable:
-    """One of the four tables that travel from the shop's database through bronze to silver."""
+    """A table that travels from its source through bronze to silver, where its folder is ``name``.
+
+    A database is read in chunks by ``key``. ``rows_per_file`` replaces the usual size of chunks and bronze files.
+    """
 
     name: str
     source_name: str
     key: tuple[str, ...]
     schema: StructType = field(compare=False, repr=False)
+    rows_per_file: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -96,3 +101,8 @@ SCHEMAS = {
         folder=_TEXT, run_id=_TEXT, file_number=_ID, record_number=_ID, landed_at=_TIME, record_text=_TEXT
     ),
 }
+
+
+def lake_tables(tables: Iterable[str | LakeTable]) -> dict[str, LakeTable]:
+    """Declared tables by their names. The shop's own four may be given by name alone."""
+    return {table.name: table for table in (LAKE_TABLES[each] if isinstance(each, str) else each for each in tables)}

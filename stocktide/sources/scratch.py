@@ -31,10 +31,10 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 class Scratch:
-    """A new, uniquely named folder in the shared one: the only place where this library deletes."""
+    """A new, uniquely named folder, by default in the shared one: the only place where this library deletes."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self.folder = shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, purpose: str, inside: Location | None = None):
+        self.folder = (inside or shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
         if (scope := _made_in_scope.get()) is not None:
             scope.append(self)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stocktide.sources.schemas import LAKE_TABLES, SCHEMAS
+from stocktide.sources.schemas import LAKE_TABLES, SCHEMAS, LakeTable, lake_tables
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,9 +27,14 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def load_sources(spark: SparkSession, data_dir: str, tables: Iterable[str] = LAKE_TABLES) -> dict[str, DataFrame]:
+def load_sources(
+    spark: SparkSession, data_dir: str, tables: Iterable[str | LakeTable] = LAKE_TABLES
+) -> dict[str, DataFrame]:
     """The source tables under the names that they have in the lake."""
-    return {name: load_table(spark, data_dir, LAKE_TABLES[name].source_name) for name in tables}
+    return {
+        name: spark.read.schema(table.schema).parquet(f"{data_dir}/{table.source_name}.parquet")
+        for name, table in lake_tables(tables).items()
+    }
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from stocktide.replenishment.demand import dated_lines, trading_days
-from stocktide.replenishment.reorder_points import reorder_points
+from stocktide.replenishment.reorder_points import reorder_points_from_lines
 from stocktide.sources.lake import Lake
 from stocktide.sources.tables import load_table, load_tables
 from stocktide.streaming.live_table import LiveTable
@@ -35,7 +34,7 @@ def _hourly_demand(lake: Lake, data_dir: str) -> LiveTable:
 
 def _stock_alerts(lake: Lake, data_dir: str) -> LiveTable:
     lines, checkouts, policies = load_tables(lake.spark, data_dir, "order_products", "checkouts", "restock_policies")
-    return LiveStockAlerts(lake, reorder_points(dated_lines(lines, checkouts), trading_days(checkouts), policies))
+    return LiveStockAlerts(lake, reorder_points_from_lines(lines, checkouts, policies))
 
 
 STREAM_JOBS = {

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stocktide.operators.profile import null_cells
-from stocktide.sources.bronze_area import BronzeArea, origin_of
+from stocktide.sources.bronze_area import WRITE_ID, BronzeArea, origin_of
 from stocktide.sources.csv_files import with_types
 from stocktide.sources.lake import Lake, read_table
 from stocktide.sources.schemas import LAKE_TABLES, LakeTable
@@ -23,6 +23,9 @@ class StreamedSilver:
 
     Spark's file sink lists the files of each finished batch, and readers see only those. The tables
     lie apart from the batch ones, which are overwritten.
+
+    Rows also carry the id of the write that made their file. Of a run that was extracted more than once, ``read``
+    shows only the attempt that finished last, and nothing of a table that is still being extracted.
     """
 
     def __init__(self, lake: Lake, files_per_batch: int = FILES_PER_BATCH):
@@ -32,7 +35,8 @@ class StreamedSilver:
 
     def start(self, table: LakeTable, until_caught_up: bool = False) -> StreamingQuery:
         cells = self._area.read_stream(table, self._files_per_batch).withColumns(origin_of("file_path"))
-        writer = with_types(cells, table.schema).select(*table.columns, "run_id", "file_number").writeStream
+        write_id = F.regexp_extract(F.substring_index("file_path", "/", -1), WRITE_ID, 1).alias("write_id")
+        writer = with_types(cells, table.schema).select(*table.columns, "run_id", "file_number", write_id).writeStream
         if until_caught_up:
             writer = writer.trigger(availableNow=True)
         progress = self._location / "_progress" / table.name
@@ -47,8 +51,11 @@ class StreamedSilver:
         )
 
     def read(self, table: LakeTable) -> DataFrame:
-        origin = StructType.fromDDL("run_id string, file_number bigint")
-        return read_table(self._location / table.name, StructType(table.schema.fields + origin.fields))
+        origin = StructType.fromDDL("run_id string, file_number bigint, write_id string")
+        rows = read_table(self._location / table.name, StructType(table.schema.fields + origin.fields))
+        landings = {run_id: self._area.landings(run_id).get(table.name) for run_id in self._area.recorded_runs()}
+        current = {run_id: landing.write_id for run_id, landing in landings.items() if landing}
+        return rows.where(~F.col("run_id").isin(*current) | F.col("write_id").isin(*current.values())).drop("write_id")
 
     def loaded_files(self) -> DataFrame:
         """Per bronze file: its rows in silver, their null cells, and the sum of their first column as a checksum."""

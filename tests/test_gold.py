@@ -14,10 +14,12 @@ from stocktide.plans.gold import (
     GOLD_MODEL,
     build_and_test,
     publish_gold,
-    register_views,
     reorder_status,
 )
-from stocktide.sources.lake import overwrite_table
+from stocktide.plans.gold_view import define_gold_view, open_gold, register_views
+from stocktide.plans.silver import read_silver, replace_silver
+from stocktide.sources.lake import Lake, overwrite_table
+from stocktide.sources.tables import load_sources
 from tests.support import SHOP, SHOP_GOLD, assert_rows, failing, stopped_by_failure, table
 
 
@@ -60,9 +62,9 @@ def test_the_model_is_a_described_view_over_the_silver_views(spark, shop):
 def test_registered_views_show_other_sessions_the_latest_files(spark, lake, shop):
     for name, rows in shop.items():
         overwrite_table(rows, lake.silver / name, partition_by="order_dow" if name == "orders" else None)
-    publish_gold({**shop, "products": shop["products"].limit(0)}, store_in=lake)
+    replace_silver(lake, {"products": shop["products"].limit(0)})
     register_views(lake, "replenishment")
-    publish_gold(shop, store_in=lake)
+    replace_silver(lake, {"products": shop["products"]})
 
     reader = spark.newSession()
     assert_rows(reader.table(f"replenishment.{GOLD_MODEL}"), SHOP_GOLD)
@@ -70,6 +72,14 @@ def test_registered_views_show_other_sessions_the_latest_files(spark, lake, shop
     assert reader.catalog.getTable(f"replenishment.{GOLD_MODEL}").description == DESCRIPTION
 
 
+def test_a_later_session_gets_the_same_model_with_the_lakes_thresholds(spark, lake, data):
+    replace_silver(lake, load_sources(spark, data.awkward))
+    define_gold_view(lake, Thresholds(1, 3))
+    silver = read_silver(lake)
+    expected = reorder_status(silver["departments"], silver["products"], silver["order_products"], Thresholds(1, 3))
+    assert_rows(open_gold(Lake(spark.newSession(), lake.root.uri)), expected)
+
+
 def test_clean_tables_pass_the_data_tests(shop):
     assert build_and_test(shop).tests.passed
 
@@ -113,7 +123,18 @@ def test_a_candidate_that_fails_its_key_tests_is_not_released(gated, shop, monke
     assert_rows(gated.published().drop("copies", "outcome"), SHOP_GOLD)
 
 
-def test_a_fact_table_that_lost_lines_is_an_error(spark, lake, shop, monkeypatch):
+def test_a_fact_table_that_lost_lines_is_an_error_and_replaces_nothing(spark, lake, shop, monkeypatch):
+    earlier = line_fact.write_line_fact(lake, shop, table(spark, "checkouts", []))
     monkeypatch.setattr(line_fact, "widen_lines", lambda silver, checkouts: silver["order_products"].limit(2))
     with pytest.raises(RuntimeError, match="2 rows for 3 order lines"):
         line_fact.write_line_fact(lake, shop, table(spark, "checkouts", []))
+    assert len(earlier.collect()) == 3
+
+
+def test_a_failed_write_leaves_all_the_old_tables(lake, shop):
+    replace_silver(lake, shop)
+    with stopped_by_failure():
+        replace_silver(lake, {"departments": shop["departments"].limit(1), "products": failing(shop["products"])})
+    assert lake.silver.names() == sorted(SHOP)
+    for name, rows in read_silver(lake).items():
+        assert_rows(rows, SHOP[name])

@@ -9,9 +9,10 @@ from statistics import NormalDist
 import pytest
 from pyspark.sql import functions as F
 
+from stocktide.functions.statistics import normal_quantile
 from stocktide.replenishment import queries, sql
-from stocktide.replenishment.demand import dated_lines, demand_series, demand_spikes, intermittent_rate, trading_days
-from stocktide.replenishment.reorder_points import backtest, reorder_points
+from stocktide.replenishment.demand import demand_series, demand_spikes, intermittent_rate
+from stocktide.replenishment.reorder_points import backtest, reorder_points, reorder_points_from_lines
 from stocktide.replenishment.stock import (
     demand_by_stock_state,
     excess_stock,
@@ -77,7 +78,7 @@ def test_stock_is_compared_with_the_exact_reorder_point(spark, points, on_hand,
 def test_a_policy_without_any_checkout_has_no_demand(spark):
     policies = table(spark, "restock_policies", [(1, 3, 4, None, None), (2, -1, 4, None, None)])
     lines, checkouts = table(spark, "order_products", [(1, 1, 1, 0)]), table(spark, "checkouts", [])
-    found = reorder_points(dated_lines(lines, checkouts), trading_days(checkouts), policies)
+    found = reorder_points_from_lines(lines, checkouts, policies)
     assert_rows(found.select("product_id", "avg_daily_demand", "reorder_point"), [(1, 0.0, 4.0), (2, 0.0, None)])
 
 
@@ -143,3 +144,9 @@ def test_an_order_takes_the_reading_of_its_own_instant(spark):
         table(spark, "stock_counts", [(7, START, 0), (7, START, 5), (7, START + tick, None), (7, START + 2 * tick, 1)]),
     )
     assert_rows(found, [(7, 5, 1, 3, 1, 2, 0.75)])
+
+
+def test_the_normal_quantile_is_exact_in_the_centre_and_in_the_tails(spark):
+    levels = [1e-15, 0.01, 0.3, 0.5, 0.9, 0.925, 0.95, 0.999, 1 - 1e-10, 1 - 1e-12, 1 - 2**-53]
+    quantiles = constant_rows(spark, zip(levels), "level double").select("level", normal_quantile(F.col("level")))
+    assert [z for _, z in sorted(quantiles.collect())] == pytest.approx(list(map(NormalDist().inv_cdf, levels)), rel=1e-13)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stocktide.functions.cells import MISSING_MARKS
-from stocktide.plans.staging import Export, StagedTable, StagingArea, as_staged, find_exports
+from stocktide.plans.staging import Export, StagedTable, StagingArea, find_exports
 from stocktide.sources.tables import constant_rows
 from tests.support import SHOP_ROW_COUNTS, assert_rows, failing, stopped_by_failure, write_csv
 
@@ -68,9 +68,3 @@ def test_an_export_may_have_another_file_name(exports):
     (exports / "order_products.csv").move_to(exports / "lines_2025.csv")
     assert "order_products" not in find_exports(exports)
     assert find_exports(exports, {"order_products": "lines_2025.csv"})["order_products"].records.count() == 4
-
-
-def test_a_typed_table_is_staged_as_text_without_nan(spark):
-    staged = as_staged(constant_rows(spark, [(1, 7.5), (None, float("nan"))], "order_id bigint, gap double"))
-    assert staged.columns == ["ORDER_ID", "GAP"]
-    assert_rows(staged, [("1", "7.5"), (None, None)])

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from stocktide.functions.status import SUFFICIENT
-from stocktide.plans.bronze import extract
+from stocktide.plans.bronze import IfExists, announce, extract
+from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.schemas import DEPARTMENTS
 from stocktide.sources.tables import constant_rows, stream_table
-from stocktide.sources.versions import KeyedTable
 from stocktide.streaming.live_table import LiveTable
 from stocktide.streaming.orders import LiveCheckouts, LiveHourlyDemand, LiveOrderMatches, LiveReorderStatus
 from stocktide.streaming.silver import StreamedSilver
 from stocktide.streaming.stock import LiveStockAlerts, LiveStockoutResponses
-from tests.support import SHOP, SHOP_GOLD, assert_rows, land_file, stopped_by_failure, table, write_parquet
+from tests.support import SHOP, SHOP_GOLD, assert_rows, land_file, settings, stopped_by_failure, table, write_parquet
 
 NINE = datetime(2025, 3, 1, 9)
 
@@ -125,6 +127,51 @@ def test_a_stockout_shows_at_once_and_is_answered_later(lake, arrive):
     assert_rows(live.read(), [(1, NINE.date(), 2, 24, date(2025, 2, 22))])
 
 
+def test_rows_a_year_late_count_even_after_rows_dated_far_ahead(lake, arrive):
+    def purchase(restock_id: int, days: int) -> tuple:
+        return restock_id, 1, 1, days_later(days).date(), None, 12, None
+
+    live = LiveStockoutResponses(lake)
+    for days in (10_000, 1, -365):
+        arrive(live, stock_counts=[(1, days_later(days), 0)], restock_orders=[purchase(days, days)])
+    assert_rows(live.read(), [(1, days_later(days).date(), 1, 12, days_later(days).date()) for days in (10_000, 1, -365)])
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrite Parquet files with bytes that are made up for the test, so that reading any of them fails."""
+    assert [file.write_bytes(b"unreadable") for file in files]
+
+
+def test_an_hourly_demand_batch_reads_only_its_own_weeks_and_order_ranges(spark, lake, arrive, working_folder):
+    lines = spark.range(100).selectExpr("id AS order_id", "1 AS reordered")
+    with settings(spark, adaptive_coalescePartitions_enabled="false"):
+        live = LiveHourlyDemand(lake, lines)
+    arrive(live, checkouts=[(1, NINE, NINE)])
+    spoil(Path(live.location.uri, "counted").rglob("*.parquet"))
+    spoil(Path(working_folder.uri).rglob("key_range=0/*.parquet"))
+    arrive(live, checkouts=[(99, days_later(-30), days_later(-30)), (98, days_later(30), days_later(30))])
+    assert_rows(live.read(), [(days_later(days), 1, 1, 1) for days in (-30, 0, 30)])
+
+
+def test_a_stock_alert_batch_reads_no_readings_older_than_its_own(spark, lake, arrive):
+    points = constant_rows(spark, [(1, 5.5, 5)], "product_id bigint, reorder_point double, reorder_level bigint")
+    live = LiveStockAlerts(lake, points)
+    arrive(live, stock_counts=[(1, NINE, 9)])
+    spoil(Path(live.location.uri, "readings").rglob("partition_number=???/*.parquet"))
+    arrive(live, stock_counts=[(1, days_later(60), 2)])
+    assert_rows(live.read(), [(1, days_later(60), 2, 9, 5.5)])
+
+
+def test_extracting_a_day_again_doubles_nothing_in_streamed_silver(lake, area, shop):
+    silver = StreamedSilver(lake)
+    for _ in range(2):
+        extract(area, {"departments": shop["departments"]}, "20250102", if_exists=IfExists.REPLACE)
+        silver.start(DEPARTMENTS, until_caught_up=True).awaitTermination()
+        assert_rows(silver.read(DEPARTMENTS).select(*DEPARTMENTS.columns), SHOP["departments"])
+    announce(area, ["departments"], "20250102", IfExists.REPLACE)
+    assert silver.read(DEPARTMENTS).isEmpty()
+
+
 def test_each_bronze_file_is_loaded_once(lake, area, shop):
     silver = StreamedSilver(lake, files_per_batch=1)
 
