@@ -5,13 +5,16 @@ blocks, and each block sums its own n-grams first. It sends those of one hash bu
 sorted and compressed keys. A bucket's cells add up to one partition of the count table. That is joined to the
 same cells, and the counts go back to their blocks in the order of the keys, without the keys.
 
-However common an n-gram is, its bucket sees it once per block.
+There are as many buckets as blocks, so in a very large corpus cells would shrink to single keys. They then travel
+in several hops instead: a *relay* adds up the cells that some blocks have for one wide bucket, and cuts the sum
+into narrower ones. So no group ever holds more than about one block's worth of keys, however common an n-gram is.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.batches import offsets_of, run_starts
+from stocktide.llm.batches import run_starts
 
 BLOCK_BYTES = 6 << 20
+MAX_FAN_OUT = 4096
 
-_CELL_SCHEMA = "block bigint, kind bigint, bucket bigint, keys binary, counts binary"
+_CELL_SCHEMA = "sender bigint, kind bigint, bucket bigint, keys binary, counts binary"
 _ANSWER_SCHEMA = "asker bigint, kind bigint, bucket bigint, totals binary"
 
 # Distinct keys in ascending order, and what each adds to the count table.
@@ -41,7 +45,7 @@ def block_of(n_blocks: int, *identity: Column | str) -> Column:
 
 def join_corpus_counts(
     blocks: DataFrame,
-    n_buckets: int,
+    n_blocks: int,
     tally: Callable[[pa.Table], list[Tally]],
     finish: Callable[[pa.Table, list[np.ndarray]], pa.Table],
     schema: str,
@@ -51,27 +55,18 @@ def join_corpus_counts(
     ``tally`` gives one ``Tally`` per kind of key for the rows of one ``block``. ``finish`` gets the same rows,
     perhaps in another order, with the totals that belong to those tallies, and returns rows of ``schema``.
     """
-    bounds = np.array([(bucket << 64) // n_buckets for bucket in range(1, n_buckets)], np.uint64)
+    hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= n_blocks)
+    fan_out = next(width for width in count(1) if width**hops >= n_blocks)
 
     def explode(rows: pa.Table) -> pa.Table:
-        cells = []
-        for kind, (keys, counts) in enumerate(tally(rows)):
-            cuts = np.concatenate(([0], np.searchsorted(keys, bounds), [len(keys)]))
-            # A tally without keys still sends a cell, so that every kind has an answer.
-            for bucket in np.flatnonzero(np.diff(cuts)).tolist() or [0]:
-                cell = slice(cuts[bucket], cuts[bucket + 1])
-                gaps = np.diff(keys[cell], prepend=np.uint64(0))
-                cells.append((rows["block"][0].as_py(), kind, bucket, _pack(gaps), _pack(counts[cell])))
-        return pa.table(list(zip(*cells, strict=True)), names=["block", "kind", "bucket", "keys", "counts"])
+        block = rows["block"][0].as_py()
+        return pa.concat_tables(_cells(block, kind, own, range(fan_out), fan_out) for kind, own in enumerate(tally(rows)))
 
     def gather(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        by_kind: dict[int, list[np.ndarray]] = {}
-        for answer in answers.sort_by([("kind", "ascending"), ("bucket", "ascending")]).to_pylist():
-            by_kind.setdefault(answer["kind"], []).append(_unpack(answer["totals"]))
-        return finish(rows, [np.concatenate(by_kind.pop(kind)).view(np.int64) for kind in list(by_kind)])
+        kinds = answers["kind"].to_numpy()
+        return finish(rows, [_totals(answers.filter(kinds == kind)) for kind in np.unique(kinds)])
 
-    cells = blocks.groupBy("block").applyInArrow(explode, _CELL_SCHEMA)
-    answers = cells.groupBy("kind", "bucket").applyInArrow(_count_and_join, _ANSWER_SCHEMA)
+    answers = _answer(blocks.groupBy("block").applyInArrow(explode, _CELL_SCHEMA), fan_out, fan_out, hops)
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(gather, schema)
 
 
@@ -100,15 +95,59 @@ def hash_order(keys: np.ndarray) -> np.ndarray:
     return nearly[np.argsort(keys[nearly], kind="stable")]
 
 
-def _count_and_join(cells: pa.Table) -> pa.Table:
-    keys = [np.cumsum(_unpack(gaps)) for gaps in cells["keys"].to_pylist()]
-    cuts = offsets_of(np.array([len(cell) for cell in keys]))[1:-1]
-    keys = np.concatenate(keys)
-    ranks = dense_ranks(keys)
-    counts = np.concatenate([_unpack(cell) for cell in cells["counts"].to_pylist()], dtype=np.float64)
-    count_table = np.bincount(ranks, counts).astype(np.uint64)
-    totals = [_pack(count_table[cell]) for cell in np.split(ranks, cuts)]
-    return pa.table({"asker": cells["block"], "kind": cells["kind"], "bucket": cells["bucket"], "totals": totals})
+def _answer(cells: DataFrame, n_buckets: int, fan_out: int, hops: int) -> DataFrame:
+    """For each of the ``cells``, which are cut into ``n_buckets``, the totals of its keys."""
+    if hops == 1:
+        return cells.groupBy("kind", "bucket").applyInArrow(lambda own: _CountTable(own).join(), _ANSWER_SCHEMA)
+
+    def pass_on(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
+        kind, bucket, relay = (part.as_py() for part in key)
+        narrower = range(bucket * fan_out, (bucket + 1) * fan_out)
+        return _cells(relay, kind, _CountTable(own).tally(), narrower, n_buckets * fan_out)
+
+    def hand_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return _CountTable(own).join(_totals(answers))
+
+    relays = cells.withColumn("relay", F.expr(f"sender DIV {fan_out}")).groupBy("kind", "bucket", "relay")
+    answers = _answer(relays.applyInArrow(pass_on, _CELL_SCHEMA), n_buckets * fan_out, fan_out, hops - 1)
+    by_relay = answers.withColumn("wider", F.expr(f"bucket DIV {fan_out}")).groupBy("kind", "wider", "asker")
+    return relays.cogroup(by_relay).applyInArrow(hand_back, _ANSWER_SCHEMA)
+
+
+def _cells(sender: int, kind: int, tally: Tally, buckets: range, n_buckets: int) -> pa.Table:
+    keys, counts = tally
+    starts = np.array([(bucket << 64) // n_buckets for bucket in buckets], np.uint64)
+    cuts, cells = np.append(np.searchsorted(keys, starts), len(keys)), []
+    # A tally without keys still sends a cell, so that every kind has an answer.
+    for place in np.flatnonzero(np.diff(cuts)).tolist() or [0]:
+        cell = slice(cuts[place], cuts[place + 1])
+        cells.append((sender, kind, buckets[place], _pack(np.diff(keys[cell], prepend=np.uint64(0))), _pack(counts[cell])))
+    return pa.table(list(zip(*cells, strict=True)), names=["sender", "kind", "bucket", "keys", "counts"])
+
+
+class _CountTable:
+    """The sum of some cells of one bucket."""
+
+    def __init__(self, cells: pa.Table):
+        keys = [np.cumsum(_unpack(gaps)) for gaps in cells["keys"].to_pylist()]
+        counts = np.concatenate([_unpack(cell) for cell in cells["counts"].to_pylist()], dtype=np.float64)
+        self._cells, self._cuts = cells, np.cumsum([len(cell) for cell in keys])[:-1]
+        self._keys = np.concatenate(keys)
+        self._ranks = dense_ranks(self._keys)
+        self._counts = np.bincount(self._ranks, counts).astype(np.int64)
+
+    def tally(self) -> Tally:
+        return tally_of(self._keys)[0], self._counts
+
+    def join(self, totals: np.ndarray | None = None) -> pa.Table:
+        """Answer each cell with this table's counts, or with the ``totals`` of its keys in a wider one."""
+        counts, cells = self._counts if totals is None else totals, self._cells
+        packed = [_pack(counts[ranks]) for ranks in np.split(self._ranks, self._cuts)]
+        return pa.table({"asker": cells["sender"], "kind": cells["kind"], "bucket": cells["bucket"], "totals": packed})
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack(cell) for cell in answers.sort_by("bucket")["totals"].to_pylist()]).view(np.int64)
 
 
 def _pack(values: np.ndarray) -> bytes:

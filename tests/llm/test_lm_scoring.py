@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from stocktide.llm import count_tables
 from stocktide.llm.lm_scoring import stupid_backoff_scores
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, final_plan
@@ -63,6 +64,13 @@ def test_scores_over_many_blocks_equal_brute_force(spark, order, other):
     assert_rows(scores.select("doc_id", "n_words", "log10_score"), brute_force(corpus(5), other, order))
 
 
+def test_counts_that_travel_in_three_hops_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(count_tables, "MAX_FAN_OUT", 3)
+    scores = stupid_backoff_scores(documents(spark, corpus(5)), block_bytes=400)
+    assert_rows(scores.select("doc_id", "n_words", "log10_score"), brute_force(corpus(5), None, 3))
+    assert final_plan(scores).count("FlatMapCoGroupsInArrow") == 3
+
+
 def test_odd_rows(spark):
     scores = stupid_backoff_scores(with_clashing_columns(documents(spark, odd_rows())), block_bytes=20_000).collect()
     assert_rows([(row.doc_id, row.n_words, row.log10_score) for row in scores], brute_force(odd_rows(), None, 3))
