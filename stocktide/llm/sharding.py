@@ -16,6 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktide.functions.ranges import long_array, range_number
 from stocktide.llm.frames import shuffle_partitions, text_or_empty, unused_name
 from stocktide.sources.scratch import materialize_measured, scratch_scope
 
@@ -66,9 +67,9 @@ def shard_documents(docs: DataFrame, n_shards: int, tolerance: float = 0.005, se
         for number, splitter in enumerate(splitters)
     ]
 
-    dealt = keyed.withColumn(part, _last_at_most([splitter.key for splitter in splitters], F.col(key)))
+    dealt = keyed.withColumn(part, range_number([splitter.key for splitter in splitters], F.col(key)))
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, "doc_id", "size")) - 1
-    placed = {"shard": F.floor(F.col(part) / parts_per_shard).cast("int"), "slot": _longs(first_slots)[F.col(part)] + place}
+    placed = {"shard": F.floor(F.col(part) / parts_per_shard).cast("int"), "slot": long_array(first_slots)[F.col(part)] + place}
     return dealt.repartitionById(len(splitters), part).withColumns(placed).drop(key, part)
 
 
@@ -126,15 +127,3 @@ def _nearest_cuts(bins: Sequence[_Bin], goals: Sequence[float]) -> list[tuple[_B
         splitter = _Splitter(bins[nearer].first_key, rows_below[nearer])
         cuts.append((bins[crossed], splitter, abs(bytes_below[nearer] - goal)))
     return cuts
-
-
-def _longs(values: Sequence[int]) -> Column:
-    """A constant array. Spelled as one string, it costs the planner the same at any length."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-
-
-def _last_at_most(ascending: Sequence[int], value: Column) -> Column:
-    """By binary search, the index of the last element that doesn't exceed ``value``."""
-    bounds = _longs(ascending)
-    steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step) <= value, at + step).otherwise(at))

@@ -32,7 +32,8 @@ def test_languages_of_held_out_documents_are_recognised(spark):
 
 
 def test_held_out_toxic_documents_are_recognised(spark):
-    data_dir = sample_dir("sf0.01")
+    # The smaller samples hold out too few toxic documents to measure a rate on.
+    data_dir = sample_dir("sf0.1")
     found = queries.toxicity_scores(spark, data_dir).join(load_corpus_table(spark, data_dir, "labels"), "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in found.collect() if row.held_out)
     assert outcomes[1, 1] >= 9 * (outcomes[1, 0] + outcomes[0, 1])
