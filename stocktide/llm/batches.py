@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stocktide.llm.frames import unused_name
+from stocktide.llm.shipping import ship_library
 
 
 def annotate(
@@ -23,6 +24,7 @@ def annotate(
     ``compute`` gets ``inputs`` as Arrow arrays, of which the first holds texts, and returns one sequence per
     field. It sees about ``slice_bytes`` of text at a time, or one longer text. Other columns stay in the JVM.
     """
+    ship_library(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.batches import run_starts
+from stocktide.llm.shipping import ship_library
 
 BLOCK_BYTES = 6 << 20
 MAX_FAN_OUT = 4096
@@ -55,6 +56,7 @@ def join_corpus_counts(
     ``tally`` gives one ``Tally`` per kind of key for the rows of one ``block``. ``finish`` gets the same rows,
     perhaps in another order, with the totals that belong to those tallies, and returns rows of ``schema``.
     """
+    ship_library(blocks.sparkSession)
     hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= n_blocks)
     fan_out = next(width for width in count(1) if width**hops >= n_blocks)
 
