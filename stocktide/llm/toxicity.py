@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.columns import evaluated_once
 from stocktide.llm.batches import annotate
 from stocktide.llm.fitting import sample_per_label
 from stocktide.llm.folding import fold
@@ -109,13 +110,13 @@ def fit_lexicon(
 
     ``labels`` has ``doc_id`` and ``toxic``. The ``n_candidates`` words and stems that lean most to toxic texts are
     tried, and one is taken only if it explains texts that are still unexplained. Null labels and ids are ignored,
-    equal texts count once, and conflicting labels mean toxic. Without both kinds of text, ``start`` is returned.
+    copies of a text count once, and conflicting labels mean toxic. Without both kinds of text, ``start`` is returned.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = sample_per_label(known.withColumn("draw", F.xxhash64("doc_id")), docs_per_label)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     with scratch_scope():
-        sample = materialize(texts.groupBy("text").agg(F.expr("max(label) = 1 AS toxic")), "labelled-texts")
+        sample = materialize(_without_near_copies(texts.selectExpr("text", "label = 1 AS toxic")), "labelled-texts")
         trial = replace(start, weights=_with_candidates(start.weights, sample, n_candidates))
         matched = _match_counts(sample, trial).toArrow()
     toxic = matched["toxic"].to_numpy()
@@ -135,6 +136,13 @@ def _per_match(n_words: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(n_words + _PIVOT_WORDS)
 
 
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """One text per label and smallest shingle hash. Many copies of one toxic text would make all its words suspect."""
+    shingles = "transform(words, (word, place) -> xxhash64(slice(words, place + 1, 5)))"
+    split = texts.select("*", evaluated_once(F.split("text", r"\s+")).alias("words"))
+    return split.groupBy("toxic", F.expr(f"array_min({shingles})")).agg(F.min("text").alias("text"))["text", "toxic"]
+
+
 def _with_candidates(weights: Mapping[str, float], sample: DataFrame, most: int) -> dict[str, float]:
     """``weights``, then with weight 0 the words and stems whose share of toxic texts is most surely high."""
 
