@@ -15,6 +15,7 @@ import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,14 +41,16 @@ def source_lengths(docs: DataFrame) -> dict[Source, int]:
 
 
 def balanced_quotas(lengths: Mapping[Source, int], keep: float, block_chars: int = BLOCK_CHARS) -> dict[Source, int]:
-    """Blocks per source for a mix of the share ``keep`` of a corpus, as even as possible without repeating text.
+    """Blocks per source for a mix that is as even as it can be with the share ``keep`` of a corpus, or more.
 
-    Small sources are taken whole and large ones are cut to a common size (Chung et al., "UniMax", 2023).
+    Small sources are taken whole and large ones are cut to a common size (Chung et al., "UniMax", 2023), though
+    not below that of the median source: a corpus that is balanced already loses nothing.
     """
     blocks = {source: math.ceil(length / block_chars) for source, length in lengths.items()}
     left, quotas = math.ceil(keep * sum(blocks.values())), {}
+    median = median_low(blocks.values() or [0])
     for source in sorted(_in_order(blocks), key=blocks.get):
-        quotas[source] = min(blocks[source], max(left // (len(blocks) - len(quotas)), 1))
+        quotas[source] = min(blocks[source], max(left // (len(blocks) - len(quotas)), median))
         left -= quotas[source]
     return quotas
 

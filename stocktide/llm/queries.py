@@ -22,7 +22,7 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document in a mix of four fifths of the corpus, in which no source dominates."""
+    """The place of every document in a mix of at least four fifths of the corpus, in which no source dominates."""
     return mixing.balanced_mix(load_corpus_table(spark, data_dir, "documents"))
 
 

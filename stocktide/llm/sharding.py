@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +22,10 @@ from stocktide.llm.frames import shuffle_partitions, text_or_empty, unused_name
 from stocktide.sources.scratch import materialize_measured, scratch_scope
 
 ROW_OVERHEAD_BYTES = 8
-# The sort key is a hash of the text followed by a hash of the id, so equal texts are neighbours.
+# The random sort key is a hash of the text followed by a hash of the id, so equal texts are neighbours.
 _TEXT_BITS, _ID_BITS = 36, 24
 _FIRST_PROBE_BITS, _LATER_PROBE_BITS = 12, 6
+_ROW_INDEX_BITS = 36
 _END_OF_KEYS = 1 << (_TEXT_BITS + _ID_BITS)
 
 
@@ -43,14 +45,17 @@ class _Splitter:
     rows_below: int
 
 
-def shard_documents(docs: DataFrame, n_shards: int, tolerance: float = 0.005, seed: int = 0) -> DataFrame:
-    """``docs`` in a seeded random order, cut into ``n_shards`` shards of nearly equal bytes.
+def shard_documents(
+    docs: DataFrame, n_shards: int, order: Column | None = None, tolerance: float = 0.005, seed: int = 0
+) -> DataFrame:
+    """``docs`` sorted by ``order``, a whole number from 0 to 2 ** 60, and cut into ``n_shards`` shards of nearly equal bytes.
 
     Adds ``size`` (the text's UTF-8 bytes plus 8), ``shard`` and ``slot``, the gapless position in the shard.
     Every cut is within ``tolerance`` of a shard's size from its goal, or within half the largest document.
-    Equal texts share a shard unless that would break this bound. Each shard is sorted by several tasks.
+    Without ``order``, the order is random by ``seed``, and equal texts share a shard unless that would break this
+    bound. Each shard is sorted by several tasks.
 
-    A null text is empty and a null id is an id like any other. Repeated rows get a slot each, in one shard.
+    A null text is empty and a null id is an id like any other. Rows that tie get a slot each, in one shard.
     An empty table gives no rows, and few documents leave shards empty. Other columns are kept, and those
     that are named like a result are replaced.
     """
@@ -58,10 +63,12 @@ def shard_documents(docs: DataFrame, n_shards: int, tolerance: float = 0.005, se
         raise ValueError("n_shards must be at least 1")
     key, part = unused_name(docs, "sort_key"), unused_name(docs, "part")
     size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
-    keyed = docs.withColumns({"size": size, key: _sort_key(seed)})
+    given = None if order is None else F.least(F.greatest(order.cast("long"), F.lit(0)), F.lit(_END_OF_KEYS - 1))
+    keyed = docs.withColumns({"size": size, key: _random_key(seed) if given is None else given})
 
     parts_per_shard = math.ceil(shuffle_partitions(docs) / n_shards)
-    splitters = _find_splitters(keyed.select(F.col(key).alias("key"), "size"), n_shards, parts_per_shard, tolerance)
+    keys = keyed.select(F.col(key).alias("key"), "size")
+    splitters = _find_splitters(keys, n_shards, parts_per_shard, tolerance, _ID_BITS if order is None else 0)
     first_slots = [
         splitter.rows_below - splitters[number - number % parts_per_shard].rows_below
         for number, splitter in enumerate(splitters)
@@ -69,24 +76,44 @@ def shard_documents(docs: DataFrame, n_shards: int, tolerance: float = 0.005, se
 
     dealt = keyed.withColumn(part, range_number([splitter.key for splitter in splitters], F.col(key)))
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, "doc_id", "size")) - 1
-    placed = {"shard": F.floor(F.col(part) / parts_per_shard).cast("int"), "slot": long_array(first_slots)[F.col(part)] + place}
+    placed = {
+        "shard": F.floor(F.col(part) / parts_per_shard).cast("int"),
+        "slot": long_array(first_slots)[F.col(part)] + place,
+    }
     return dealt.repartitionById(len(splitters), part).withColumns(placed).drop(key, part)
 
 
+def written_order(docs: DataFrame) -> Column | None:
+    """As an ``order``, that in which Spark wrote the Parquet table that ``docs`` reads. None for any other rows."""
+    try:
+        origin = docs.metadataColumn("_metadata")
+        task = F.regexp_extract(origin["file_name"], r"^part-(\d{1,7})\D", 1).try_cast("long")
+        order = F.shiftleft(F.coalesce(task, F.lit(0)), _ROW_INDEX_BITS) + origin["row_index"]
+        docs.select(order)
+    except AnalysisException:
+        return None
+    return order
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of ``shard_documents`` as one folder per shard, whose files are in slot order by name."""
     sharded.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
-def _sort_key(seed: int) -> Column:
+def _random_key(seed: int) -> Column:
     def hashed(value: Column, bits: int) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 64 - bits)
 
     return F.shiftleft(hashed(text_or_empty(), _TEXT_BITS), _ID_BITS) + hashed(F.col("doc_id"), _ID_BITS)
 
 
-def _find_splitters(keys: DataFrame, n_shards: int, parts_per_shard: int, tolerance: float) -> list[_Splitter]:
-    """Where each part of each shard begins. The histogram has a few dozen bins per part, whatever the input."""
+def _find_splitters(
+    keys: DataFrame, n_shards: int, parts_per_shard: int, tolerance: float, copy_bits: int
+) -> list[_Splitter]:
+    """Where each part of each shard begins. Keys that differ only in their last ``copy_bits`` belong to copies.
+
+    A pass adds at most 64 bins per part, so the histogram doesn't grow with the input.
+    """
     with scratch_scope():
         keys, measured = materialize_measured(keys, "sort-keys", total=F.sum("size"), largest=F.max("size"))
         shard_size = (measured["total"] or 0) / n_shards
@@ -95,7 +122,7 @@ def _find_splitters(keys: DataFrame, n_shards: int, parts_per_shard: int, tolera
         slack_for_copies = max(shard_size * tolerance, (measured["largest"] or 0) / 2)
 
         def needs_probes(crossed: _Bin, error: float) -> bool:
-            one_text = crossed.first_key >> _ID_BITS == crossed.last_key >> _ID_BITS
+            one_text = crossed.first_key >> copy_bits == crossed.last_key >> copy_bits
             return crossed.first_key < crossed.last_key and error > (slack_for_copies if one_text else slack)
 
         shift = _TEXT_BITS + _ID_BITS - _FIRST_PROBE_BITS
@@ -106,7 +133,8 @@ def _find_splitters(keys: DataFrame, n_shards: int, parts_per_shard: int, tolera
             if not coarse:
                 return [splitter for _, splitter, _ in cuts]
             inside = F.shiftright("key", shift).isin([crossed.first_key >> shift for crossed in coarse])
-            shift -= _LATER_PROBE_BITS
+            differing_bits = max((crossed.first_key ^ crossed.last_key).bit_length() for crossed in coarse)
+            shift = max(differing_bits - _LATER_PROBE_BITS, 0)
             bins = sorted([*(set(bins) - coarse), *_histogram(keys.where(inside), shift)])
 
 

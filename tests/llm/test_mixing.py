@@ -57,7 +57,8 @@ def test_every_stretch_of_the_mix_has_the_target_weights(spark, epochs):
 
 
 def test_quotas_cut_the_large_sources_and_spare_the_small():
-    assert balanced_quotas({"a": 10, "b": 300, "c": 690}, 0.5, block_chars=10) == {"a": 1, "b": 24, "c": 25}
+    assert balanced_quotas({"a": 10, "b": 20, "c": 300, "d": 670}, 0.5, 10) == {"a": 1, "b": 2, "c": 23, "d": 24}
+    assert balanced_quotas({"a": 300, "b": 300}, 0.5, 10) == {"a": 30, "b": 30}
 
 
 def test_weights_become_whole_shares():

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import pytest
 
@@ -31,6 +32,8 @@ def test_every_stage_takes_effect_and_only_the_result_is_left(spark, data_dir, w
     assert 40 <= sum(row.source == "large" for row in kept) <= 52
     assert len({(row.shard, row.slot) for row in kept}) == len(kept)
     assert {row.shard for row in kept} == set(range(24))
+    in_order = [row.source for row in sorted(kept, key=lambda row: (row.shard, row.slot))]
+    assert [len(list(run)) for source, run in groupby(in_order) if source == "small"] == [5, 4, 1]
     assert len(working_folder.names()) == 1
 
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stocktide.llm.sharding import shard_documents, write_shards
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
@@ -36,6 +37,13 @@ def test_shards_meet_the_tolerance_although_one_text_is_a_third_of_the_rows(spar
     assert all(size == pytest.approx(sizes.total() / 7, rel=0.002) for size in sizes.values())
 
 
+def test_a_given_order_is_kept_however_unevenly_its_keys_are_spread(spark):
+    sharded = shard_documents(documents(spark, corpus(3000)), 5, order=F.expr("doc_id * doc_id * doc_id")).collect()
+    sizes = shard_sizes(sharded)
+    assert [row.doc_id for row in sorted(sharded, key=lambda row: (row.shard, row.slot))] == list(range(3000))
+    assert all(size == pytest.approx(sizes.total() / 5, rel=0.01) for size in sizes.values())
+
+
 def test_small_groups_of_copies_stay_in_one_shard(spark):
     rows = [(number * 2 + copy, text) for number, text in corpus(2000) for copy in range(2)]
     shards = defaultdict(set)
