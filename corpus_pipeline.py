@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from stocktide.llm.decontamination import find_benchmark_passages
 from stocktide.llm.jaccard_join import JaccardJoin
 from stocktide.llm.language_id import fit_language_model, keep_languages
-from stocktide.llm.mixing import balanced_mix
+from stocktide.llm.mixing import BLOCK_CHARS, balanced_mix
 from stocktide.llm.queries import N_SHARDS
-from stocktide.llm.sharding import shard_documents
+from stocktide.llm.sharding import shard_documents, written_order
 from stocktide.llm.tables import load_corpus_table
+from stocktide.operators.joins import lookup
 from stocktide.sources.scratch import Scratch, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -42,18 +43,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that begin in a mix of four fifths of the text in which no source dominates.
+    """Cut the largest sources down by at most a fifth of all text, and interleave what stays in proportion.
 
     Null is a source of its own. Rows with the same id and source stay or go together.
     """
     identity = F.struct("doc_id", "source").alias("identity")
-    chosen = balanced_mix(docs).where("selected AND start = 0").select(identity)
-    return docs.select(*COLUMNS, identity).join(chosen, "identity", "semi").select(*COLUMNS)
+    beginnings = balanced_mix(docs).where("selected AND start = 0")
+    places = beginnings.groupBy(identity).agg(F.min(F.col("slot") * BLOCK_CHARS + F.col("block_offset")).alias("place"))
+    return lookup(docs.select(*COLUMNS, identity), places, "identity").orderBy("place").select(*COLUMNS)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every row its ``size``, ``shard`` and ``slot``, in shards of nearly equal bytes."""
-    return shard_documents(docs.select(*COLUMNS), N_SHARDS)
+    """Give every row its ``size``, ``shard`` and ``slot``. The order of the mix is kept, so each shard has its weights."""
+    return shard_documents(docs, N_SHARDS, written_order(docs)).select(*COLUMNS, "size", "shard", "slot")
 
 
 STAGES = [
