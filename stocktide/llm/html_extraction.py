@@ -8,6 +8,7 @@ marginals. They decide which text blocks stay, and they give the gradient for tr
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,8 @@ from stocktide.llm.page_tree import FEATURE_VALUES, N_EDGE_KINDS, PageForest, su
 BOILERPLATE, CONTENT, FRAME = STATES = range(3)
 _SLICE_BYTES = 1 << 20
 _PAGES_PER_STEP = 48
-_WEIGHT_DECAY = 0.002
+_LEARNING_RATE, _WEIGHT_DECAY = 0.2, 0.0003
+_LABELLED_TREE = "parents array<int>, depths array<int>, kinds array<byte>, features array<byte>, states array<byte>"
 
 
 class Trees(NamedTuple):
@@ -37,7 +39,7 @@ class Trees(NamedTuple):
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Log potentials: ``node_weights`` (feature, value, state) and ``edge_weights`` (kind, parent state, child state)."""
+    """Log potentials: ``node_weights`` (feature, value, state) and ``edge_weights`` (kind, parent, child)."""
 
     node_weights: np.ndarray
     edge_weights: np.ndarray
@@ -70,25 +72,27 @@ class ContentModel:
         return [np.array(by_value).swapaxes(1, 2), np.array(by_kind)]
 
 
-def fit_content_model(labelled: DataFrame, max_pages: int = 2000, steps: int = 200) -> ContentModel:
+def fit_content_model(labelled: DataFrame, max_pages: int = 2000, steps: int = 300) -> ContentModel:
     """Train on a sample of at most ``max_pages`` pages with their ``html`` and their ``main_text``, a block per line.
 
     Rows in which either is null are left out, and it is an error if none remain.
     """
     sample = labelled.select("html", "main_text").dropna().orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-    fields = "parents array<int>, depths array<int>, edge_kinds array<tinyint>, features array<tinyint>, states array<tinyint>"
-    spread = sample.withColumn("draw", F.xxhash64("html")).repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-    parsed = annotate(spread, _labelled_trees, fields, F.col("html"), F.col("main_text"), slice_bytes=_SLICE_BYTES)
+    n_tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    spread = sample.withColumn("draw", F.xxhash64("html")).repartition(n_tasks)
+    parsed = annotate(spread, _labelled_trees, _LABELLED_TREE, *map(F.col, sample.columns), slice_bytes=_SLICE_BYTES)
     pages = parsed.drop("html", "main_text").toArrow().sort_by("draw").drop_columns("draw").combine_chunks()
     if not len(pages):
         raise ValueError("there are no labelled pages to train on")
+    return _train([_as_trees(batch) for batch in pages.to_batches(_PAGES_PER_STEP)], steps)
 
-    batches = [_as_trees(batch) for batch in pages.to_batches(_PAGES_PER_STEP)]
+
+def _train(batches: list[tuple[Trees, np.ndarray]], steps: int) -> ContentModel:
     n_features = batches[0][0].features.shape[1]
     weights = [np.zeros((n_features, FEATURE_VALUES, len(STATES))), np.zeros((N_EDGE_KINDS, len(STATES), len(STATES)))]
-    model, optimiser = ContentModel(*weights), Adam(weights, 0.15, steps)
-    for step in range(steps):
-        gradients = zip(model.gradients(*batches[step % len(batches)]), weights, strict=True)
+    model, optimiser = ContentModel(*weights), Adam(weights, _LEARNING_RATE, steps)
+    for trees, states in islice(cycle(batches), steps):
+        gradients = zip(model.gradients(trees, states), weights, strict=True)
         optimiser.descend([gradient / _PAGES_PER_STEP + _WEIGHT_DECAY * weight for gradient, weight in gradients])
     return model
 

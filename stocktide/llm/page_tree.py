@@ -11,8 +11,6 @@ from functools import lru_cache
 
 import numpy as np
 
-from stocktide.llm.batches import run_starts
-
 # Elements that begin a new block, in groups that behave alike. All other standard elements are inline.
 TAG_GROUPS = (
     "#text",
@@ -27,7 +25,8 @@ TAG_GROUPS = (
     "aside dialog",
     "form fieldset legend",
     "h1",
-    "h2 h3 h4 h5 h6",
+    "h2",
+    "h3 h4 h5 h6",
     "p",
     "blockquote pre details summary",
     "ul ol dl",
@@ -56,11 +55,16 @@ BOILERPLATE_CUES = re.compile(
 _GROUP_OF = {tag: number for number, group in enumerate(TAG_GROUPS) for tag in group.split()}
 _HINT_OF = {word: number for number, group in enumerate(BOILERPLATE_HINTS, 1) for word in group.split()}
 _TEXT, _HEADLINE = _GROUP_OF["#text"], _GROUP_OF["h1"]
-_SUSPECT_GROUPS = [_GROUP_OF[tag] for tag in ("nav", "footer", "aside", "form")]
+_SUSPECT_GROUPS = [_GROUP_OF[tag] for tag in ("nav", "footer", "aside")]
 _WITHOUT_END = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
 _UNREAD = frozenset("audio button canvas label object select svg template video".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "tr": {"td", "th", "tr"},
+    **dict.fromkeys(("dt", "dd"), {"dt", "dd"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+}
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z) | [!?][^>]*+>?
       | (script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -98,7 +102,8 @@ class PageForest:
         parents, depths, groups, *measures = np.array(builder.nodes, np.int64).T
         ends = np.array(builder.ends)
         edge_kinds = np.where(groups == _TEXT, 0, np.where(groups >= _HEADLINE, 1, 2))
-        return cls(parents, depths, edge_kinds, _features(parents, ends, groups, *measures), ends, builder.texts)
+        features = _features(_Outline(parents, ends), groups, *measures)
+        return cls(parents, depths, edge_kinds, features, ends, builder.texts)
 
     @property
     def pages(self) -> np.ndarray:
@@ -127,7 +132,7 @@ class _TreeBuilder:
 
     def add_page(self, page: str) -> None:
         self._start("#page", "")
-        parts = _MARKUP.split(page.removeprefix("﻿"))
+        parts = _MARKUP.split(page.removeprefix("\ufeff"))
         self._read(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
             if closing:
@@ -139,20 +144,20 @@ class _TreeBuilder:
         self._end("#page")
 
     def _read(self, text: str) -> None:
-        if not self._n_hiding:
+        if not self._n_hiding and (self._pieces or not text.isspace()):
             self._pieces.append(html.unescape(text))
             if self._n_open["a"]:
                 self._link_chars += len(self._pieces[-1].strip())
 
     def _start(self, tag: str, attributes: str) -> None:
-        is_block = tag in _GROUP_OF or "-" in tag
+        hint, hidden = _read_attributes(attributes)
+        is_block = tag in _GROUP_OF or (("-" in tag or hint >= 2) and self._between_blocks())
         if is_block or tag in ("br", "hr"):
             self._finish_text()
         if tag in _WITHOUT_END or (attributes.endswith("/") and tag != "a"):
             return
         while is_block and self._blocks and (self._blocks[-1][0] == "p" or self._blocks[-1][0] in _ENDS.get(tag, ())):
             self._end(self._blocks[-1][0])
-        hint, hidden = _read_attributes(attributes)
         hidden = hidden or tag in _UNREAD
         if is_block:
             self._add_node(None, _GROUP_OF.get(tag, _GROUP_OF["div"]), hint, 0, 0, False, False)
@@ -161,6 +166,11 @@ class _TreeBuilder:
         self._n_open[tag] += 1
         self._n_hiding += hidden
 
+    def _between_blocks(self) -> bool:
+        """Only here does a custom element, or an inline one that is named like boilerplate, begin a block."""
+        in_container = _GROUP_OF.get(self._blocks[-1][0], _TEXT) < _HEADLINE
+        return in_container and not self._pieces
+
     def _end(self, tag: str) -> None:
         if tag in _GROUP_OF:
             self._finish_text()
@@ -168,7 +178,7 @@ class _TreeBuilder:
         while 0 <= still_open < self._n_open[tag]:
             name, is_block, hidden = self._open[-1]
             if is_block:
-                if tag not in _GROUP_OF and "-" not in tag and tag not in _UNREAD:
+                if tag != name and tag not in _GROUP_OF and "-" not in tag and tag not in _UNREAD:
                     return
                 self._finish_text()
                 self.ends[self._blocks.pop()[1]] = len(self.nodes)
@@ -177,11 +187,11 @@ class _TreeBuilder:
             self._n_hiding -= hidden
 
     def _finish_text(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                has_cue = len(text) < _CUE_CHARS and bool(BOILERPLATE_CUES.search(text.lower()))
-                self._add_node(text, _TEXT, 0, len(text), min(self._link_chars, len(text)), text[-1] in '.!?"”。', has_cue)
-            self._pieces, self._link_chars = [], 0
+        if text := " ".join("".join(self._pieces).split()):
+            has_cue = len(text) < _CUE_CHARS and bool(BOILERPLATE_CUES.search(text.lower()))
+            is_sentence = text[-1] in '.!?"”。'
+            self._add_node(text, _TEXT, 0, len(text), min(self._link_chars, len(text)), is_sentence, has_cue)
+        self._pieces, self._link_chars = [], 0
 
     def _add_node(self, text: str | None, *measures: int) -> None:
         self.nodes.append((self._blocks[-1][1] if self._blocks else -1, len(self._blocks), *measures))
@@ -191,56 +201,77 @@ class _TreeBuilder:
 
 @lru_cache(maxsize=256)
 def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """Twice the strongest group of boilerplate hints, plus one for a content hint; and whether the element is hidden."""
+    """Twice the strongest group of boilerplate hints, plus one for a content hint; and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = {word.lower() for word in _NAME_PART.findall(names)}
     group = min((_HINT_OF[word] for word in words if word in _HINT_OF), default=0)
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(values.get("style", "")))
+    styled_away = bool(_HIDING_STYLE.search(values.get("style", "")))
+    hidden = styled_away or "hidden" in values or values.get("aria-hidden") == "true"
     return 2 * group + (not words.isdisjoint(CONTENT_HINTS.split())), hidden
 
 
-def _features(parents: np.ndarray, ends: np.ndarray, groups: np.ndarray, hints: np.ndarray, *own: np.ndarray) -> np.ndarray:
-    nodes, is_text = np.arange(len(parents)), groups == _TEXT
-    roots = np.maximum.accumulate(nodes * (parents < 0))
-    chars, link_chars, sentences, cues, blocks, headlines = (
-        subtree_sums(ends, values) for values in (*own, is_text, groups == _HEADLINE)
-    )
+class _Outline:
+    """Questions about the shape of a forest, answered for all nodes at once."""
+
+    def __init__(self, parents: np.ndarray, ends: np.ndarray):
+        self.nodes, self.ends, self.pages = np.arange(len(parents)), ends, np.cumsum(parents < 0) - 1
+        self.roots = np.flatnonzero(parents < 0)[self.pages]
+        self.parents = np.maximum(parents, self.roots)
 
-    def inside(marked: np.ndarray) -> np.ndarray:
-        return np.cumsum(marked - np.bincount(ends[marked], minlength=len(nodes) + 1)[:-1]) > 0
+    def inside(self, marked: np.ndarray) -> np.ndarray:
+        return np.cumsum(marked - np.bincount(self.ends[marked], minlength=len(marked) + 1)[:-1]) > 0
 
-    def best_of_page(merit: np.ndarray) -> np.ndarray:
-        order = np.lexsort((-merit, roots))
-        return order[run_starts(roots)][np.cumsum(parents < 0) - 1]
+    def best_of_page(self, merit: np.ndarray) -> np.ndarray:
+        return np.lexsort((-merit, self.pages))[self.roots]
 
-    def relation(to: np.ndarray) -> np.ndarray:
-        """Before the other node, around it, the same, inside it, or after it."""
-        return np.select([ends <= to, nodes < to, nodes == to, nodes < ends[to]], range(4), 4)
+    def relation(self, to: np.ndarray) -> np.ndarray:
+        """Before the other node (0), around it, the same, inside it, or after it (4)."""
+        return np.select([self.ends <= to, self.nodes < to, self.nodes == to, self.nodes < self.ends[to]], range(4), 4)
 
-    # Prose is text outside links. It counts for less where the markup says that it is something else.
-    suspect = inside(((hints >= 2) & (hints % 2 == 0) | (hints == 3) | np.isin(groups, _SUSPECT_GROUPS)) & (headlines == 0))
-    own_prose = is_text * (chars - link_chars) * np.where(suspect, 0.02, 1)
-    prose = subtree_sums(ends, own_prose)
-    holders = np.where((blocks[parents] == 1) | (groups[parents] == _GROUP_OF["p"]), parents[parents], parents)
-    densest = best_of_page(np.bincount(np.maximum(holders, roots), own_prose, len(nodes))[: len(nodes)])
-    # The headline is the last one before the densest text, and its story is the least element with both it and prose.
-    headline = best_of_page((groups == _HEADLINE) * (1 + (nodes < ends[densest]) * np.minimum(nodes, densest + 1)))
-    has_headline = groups[headline] == _HEADLINE
-    story = best_of_page(nodes * ((relation(headline) == 1) & (prose - prose[headline] > 0.15 * prose[roots])))
 
+def _features(outline: _Outline, groups: np.ndarray, hints: np.ndarray, *own: np.ndarray) -> np.ndarray:
+    nodes, parents, roots, is_text = outline.nodes, outline.parents, outline.roots, groups == _TEXT
+    chars, link_chars, sentences, cues, blocks, headlines = (
+        subtree_sums(outline.ends, values) for values in (*own, is_text, groups == _HEADLINE)
+    )
+    # Prose is text outside links. It counts for little where the markup says that it is something else.
+    named_otherwise = (hints >= 2) & (hints % 2 == 0) | (hints // 2 == _HINT_OF["comment"])
+    small_form = (groups == _GROUP_OF["form"]) & (chars < 0.8 * chars[roots])
+    suspect = outline.inside((named_otherwise | small_form | np.isin(groups, _SUSPECT_GROUPS)) & (headlines == 0))
+    own_prose = is_text * (chars - link_chars) * np.where(suspect, 1, 50)
+    prose = subtree_sums(outline.ends, own_prose)
+    prose_before = np.cumsum(own_prose) - own_prose
+    _, kin = np.unique(parents * len(TAG_GROUPS) + groups, return_inverse=True)
+
+    in_paragraph = (blocks[parents] == 1) | (groups[parents] == _GROUP_OF["p"])
+    held_directly = np.bincount(np.where(in_paragraph, parents[parents], parents), own_prose, len(nodes))
+    densest = outline.best_of_page(held_directly)
+    # A headline is long, of high rank and next to prose. Its story is the least element that has some prose besides.
+    rank = np.select([groups == _HEADLINE, groups == _GROUP_OF["h2"]], [4, 1], 0)
+    headline = outline.best_of_page(rank * np.sqrt(prose + 1) * np.sqrt(prose[parents] + 0.05 * prose[roots]))
+    has_more = prose - prose[headline] > 0.1 * prose[roots]
+    story = outline.best_of_page(nodes * ((outline.relation(headline) == 1) & has_more))
+    in_article = outline.inside(groups == _GROUP_OF["article"])
+    articles = subtree_sums(outline.ends, own_prose * in_article * ~suspect)
+
+    def share(part: np.ndarray, whole: np.ndarray, *steps: float) -> np.ndarray:
+        return np.digitize(part / np.maximum(whole, 1), steps)
+
+    # Most measures mean one thing for a text block, and another for an element with no, one or several blocks.
     shape = np.minimum(blocks, 2) + is_text * 2
-    columns = (
-        groups,
-        hints * 2 + (headlines > 0),
-        np.digitize(link_chars / np.maximum(chars, 1), (0.01, 0.2, 0.4, 0.6, 0.9)) * 4 + shape,
-        np.digitize(chars / np.maximum(blocks, 1), (12, 25, 50, 100, 200, 400)) * 4 + shape,
-        np.digitize(sentences / np.maximum(blocks, 1), (0.01, 0.55)) * 4 + shape,
-        np.digitize(cues / np.maximum(blocks, 1), (0.01, 0.3)) * 4 + shape,
-        np.digitize(prose / np.maximum(prose[roots], 1), (0.02, 0.1, 0.3, 0.6, 0.9)) * 4 + shape,
-        relation(densest) * 4 + shape,
-        np.where(has_headline, relation(story), 5) * 4 + shape,
-        np.where(has_headline, relation(headline), 5) * 4 + shape,
-        (suspect * 2 + inside(groups == _GROUP_OF["article"])) * 4 + shape,
+    measures = (
+        share(link_chars, chars, 0.01, 0.2, 0.4, 0.6, 0.9),
+        share(chars, blocks, 12, 25, 50, 100, 200, 400),
+        share(sentences, blocks, 0.01, 0.55),
+        share(cues, blocks, 0.01, 0.3),
+        share(prose, prose[roots], 0.02, 0.1, 0.3, 0.6, 0.9),
+        share(prose_before - prose_before[roots], prose[roots], 0.05, 0.3, 0.7),
+        share(np.bincount(kin, blocks)[kin], blocks[parents], 0.25, 0.5, 0.99),
+        outline.relation(densest),
+        np.where(rank[headline], outline.relation(story), 5),
+        np.where(rank[headline], outline.relation(headline), 5),
+        np.select([in_article, articles > 0, articles[roots] > 0], [1, 2, 3], 0),
     )
-    return np.stack(columns, axis=1).astype(np.int8)
+    markup = (groups, groups * 2 + in_article[parents], hints * 2 + (headlines > 0), suspect * 2 + suspect[parents])
+    return np.stack((*markup, *(measure * 4 + shape for measure in measures)), axis=1).astype(np.int8)
