@@ -30,7 +30,8 @@ def annotate(
 
     def compute_slice(columns: Sequence[pa.Array]) -> pa.StructArray:
         results = zip(compute(*columns), arrow_fields, strict=True)
-        return pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in results], fields=arrow_fields)
+        arrays = [pa.array(values, field.type) for values, field in results]
+        return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
         parts = bounded_slices(byte_lengths(columns[0]), slice_bytes)

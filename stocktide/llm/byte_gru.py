@@ -120,7 +120,8 @@ class ByteGru:
         ordered = symbols.ravel()[order]
         firsts = np.flatnonzero(run_starts(ordered))
         sums = np.zeros_like(self.inputs)
-        sums[:, ordered[firsts]] = np.add.reduceat(d_inputs.swapaxes(0, 1).reshape(3, len(order), -1)[:, order], firsts, 1)
+        by_gate = d_inputs.swapaxes(0, 1).reshape(3, len(order), -1)
+        sums[:, ordered[firsts]] = np.add.reduceat(by_gate[:, order], firsts, axis=1)
         return sums
 
 

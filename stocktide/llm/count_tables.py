@@ -62,7 +62,8 @@ def join_corpus_counts(
 
     def explode(rows: pa.Table) -> pa.Table:
         block = rows["block"][0].as_py()
-        return pa.concat_tables(_cells(block, kind, own, range(fan_out), fan_out) for kind, own in enumerate(tally(rows)))
+        cells = [_cells(block, kind, own, range(fan_out), fan_out) for kind, own in enumerate(tally(rows))]
+        return pa.concat_tables(cells)
 
     def gather(rows: pa.Table, answers: pa.Table) -> pa.Table:
         kinds = answers["kind"].to_numpy()
@@ -123,7 +124,8 @@ def _cells(sender: int, kind: int, tally: Tally, buckets: range, n_buckets: int)
     # A tally without keys still sends a cell, so that every kind has an answer.
     for place in np.flatnonzero(np.diff(cuts)).tolist() or [0]:
         cell = slice(cuts[place], cuts[place + 1])
-        cells.append((sender, kind, buckets[place], _pack(np.diff(keys[cell], prepend=np.uint64(0))), _pack(counts[cell])))
+        gaps = np.diff(keys[cell], prepend=np.uint64(0))
+        cells.append((sender, kind, buckets[place], _pack(gaps), _pack(counts[cell])))
     return pa.table(list(zip(*cells, strict=True)), names=["sender", "kind", "bucket", "keys", "counts"])
 
 

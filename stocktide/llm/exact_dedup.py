@@ -50,7 +50,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
     for _ in range(((measured["widest"] or 1) - 1).bit_length()):
         levels.append(materialize(_name_pairs(levels[-1].where("width > 1")), "pair-names"))
     identities = stacked(
-        names.where("width = 1").select("row", F.lit(level).alias("level"), "name") for level, names in enumerate(levels)
+        names.where("width = 1").select("row", F.lit(level).alias("level"), "name")
+        for level, names in enumerate(levels)
     )
     return _keep_largest_ids(texts.select("row", "doc_id", "text_sha256").join(identities, "row"))
 

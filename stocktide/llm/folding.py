@@ -33,17 +33,18 @@ HOMOGLYPHS = {
     "y": "УуΥʏ",
     "z": "Ζᴢ",
 }
-# Digits and signs that stand in for a letter inside a word.
-SUBSTITUTIONS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
+# Digits and signs, and under each the letter that it stands in for inside a word.
+STAND_INS = "01345789@$!"
+STOOD_FOR = "oieastbgasi"
 # Soft hyphen, zero-width space, non-joiner and joiner, word joiner, and byte order mark.
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
-_PLAIN_LETTERS = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs} | dict.fromkeys(INVISIBLE, "")
+_PLAIN_LETTERS = {glyph: letter for letter, glyphs in {**HOMOGLYPHS, "": INVISIBLE}.items() for glyph in glyphs}
 _DISGUISE = re.compile(f"[{''.join(_PLAIN_LETTERS)}]")
-_STAND_INS = re.compile(r"[0-9@$!]+")
-_FOR_STAND_INS = str.maketrans(SUBSTITUTIONS)
+_STAND_IN_RUN = re.compile(f"[0-9{STAND_INS}]+")
+_FOR_STAND_INS = str.maketrans(STAND_INS, STOOD_FOR)
 # Punctuation and symbols beyond ASCII: Latin-1, the general blocks, CJK, and emoji with their selector.
-_WIDE_SIGN = re.compile("[\u0080-¿×÷ -⯿　-〃〈-〟️\U0001f000-\U0001faff]")
+_WIDE_SIGN = re.compile("[\x80-\xbf\xd7\xf7\u2000-\u2bff\u3000-\u3003\u3008-\u301f\ufe0f\U0001f000-\U0001faff]")
 _SIGNS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
@@ -52,8 +53,8 @@ def fold(text: str) -> str:
     if not text.isascii():
         text = _DISGUISE.sub(lambda glyph: _PLAIN_LETTERS[glyph[0]], unicodedata.normalize("NFKC", text))
         text = _WIDE_SIGN.sub(" ", text)
-    if any(stand_in in text for stand_in in SUBSTITUTIONS):
-        text = _STAND_INS.sub(_letters_for, text)
+    if any(stand_in in text for stand_in in STAND_INS):
+        text = _STAND_IN_RUN.sub(_letters_for, text)
     return b" ".join(text.lower().encode().translate(_SIGNS_AS_SPACES).split()).decode()
 
 

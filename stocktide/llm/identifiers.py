@@ -55,18 +55,21 @@ def mentions(text: str) -> list[Mention]:
     """The matches of each format, leftmost and not overlapping, and then the candidates that none of them touches."""
     if not any(telltale in text for telltale in _TELLTALES):
         return []
-    found = [(kind, match) for kind, (format_, valid) in FORMATS.items() for match in format_.finditer(text) if valid(match)]
+    found = []
+    for kind, (pattern, is_valid) in FORMATS.items():
+        found += [(kind, match) for match in pattern.finditer(text) if is_valid(match)]
     taken = bytearray(len(text))
     for _, match in found:
         taken[match.start() : match.end()] = b"\1" * len(match[0])
     for match in _CANDIDATE.finditer(text):
         if len(match[0]) >= _SHORTEST_CANDIDATE and taken.find(1, *match.span()) < 0:
             found.append((None, match))
-    return [Mention(kind, *match.span(), match[0].lower(), list(_patterns(text, *match.span()))) for kind, match in found]
+    return [Mention(kind, *match.span(), match[0].lower(), list(_patterns(match))) for kind, match in found]
 
 
-def _patterns(text: str, start: int, end: int) -> Iterator[str]:
+def _patterns(mention: re.Match) -> Iterator[str]:
     """The words before and after a mention on its line, in several widths, with ``_`` in its place."""
+    text, (start, end) = mention.string, mention.span()
     before = _CONTEXT_TOKEN.findall(text[max(start - _CONTEXT_CHARS, 0) : start].rpartition("\n")[2].lower())
     after = _CONTEXT_TOKEN.findall(text[end : end + _CONTEXT_CHARS].partition("\n")[0].lower())
     for left, right in ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2)):

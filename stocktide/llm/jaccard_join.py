@@ -71,13 +71,12 @@ class JaccardJoin:
         texts = (
             rows.join(connected_components(links.select("node", "root")), "node", "left")
             .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-            .withColumn("digest", F.col("node.digest"))
+            .withColumns({"digest": F.col("node.digest"), "leader": F.coalesce("component", "node")})
         )
         return lookup(docs.select("doc_id", _digest().alias("digest")), texts, "digest").selectExpr(
             "doc_id",
             "n_shingles",
-            """CASE WHEN n_shingles = 0 THEN doc_id
-                    WHEN NOT coalesce(component, node).no_id THEN coalesce(component, node).doc_id END AS component_id""",
+            "CASE WHEN n_shingles = 0 THEN doc_id WHEN NOT leader.no_id THEN leader.doc_id END AS component_id",
             "IF(n_shingles = 0, 0, copies - 1 + coalesce(n_links, 0)) AS n_links",
         )
 
@@ -199,8 +198,9 @@ class JaccardJoin:
         crowded = families.where("blocks > 1").select("family", "blocks")
         block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
         blocked = lookup(rows, materialize(crowded, "crowded-families"), "family", "left").withColumn("block", block)
+        both_sides = "stack(2, home, home_block, true, family, block, false) AS (family, block, hosts)"
         seats = (
-            visits.selectExpr(*_TILE, "stack(2, home, home_block, true, family, block, false) AS (family, block, hosts)")
+            visits.selectExpr(*_TILE, both_sides)
             .groupBy(*_TILE, "family", "block")
             .agg(F.expr("bool_or(hosts) AS on_left"), F.expr("bool_or(NOT hosts) AS on_right"))
         )
@@ -210,9 +210,11 @@ class JaccardJoin:
 
     def _multiply_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.take(pc.sort_indices(pc.struct_field(tile["node"], "doc_id")))
-        on_left, on_right, sizes, copies = (tile[name].to_numpy() for name in ("on_left", "on_right", "n_shingles", "copies"))
+        on_left, on_right = tile["on_left"].to_numpy(), tile["on_right"].to_numpy()
+        sizes, copies = tile["n_shingles"].to_numpy(), tile["copies"].to_numpy()
         overlaps = overlap_counts(tile["columns"].combine_chunks(), on_left, on_right)
-        lefts, rights = np.nonzero(100 * overlaps >= self.min_percent * (sizes[on_left, None] + sizes[on_right] - overlaps))
+        unions = sizes[on_left, None] + sizes[on_right] - overlaps
+        lefts, rights = np.nonzero(100 * overlaps >= self.min_percent * unions)
         ones, others = np.flatnonzero(on_left)[lefts], np.flatnonzero(on_right)[rights]
         # A block that is multiplied with itself has each link twice, and links each row to itself.
         once = (ones < others) | ~on_right[ones]

@@ -139,7 +139,8 @@ def _mix(
     )
     queued = _lengths(docs).join(F.broadcast(stream_table), F.col("source").eqNullSafe(F.col("name")), "left")
     pieces = _cut_into_blocks(queued.fillna(-1, ["stream"]), block_chars, epochs, seed)
-    placed = pieces.withColumn("turn", F.expr("block % share")).join(F.broadcast(turn_table), ["stream", "turn"], "left")
+    pieces = pieces.withColumn("turn", F.expr("block % share"))
+    placed = pieces.join(F.broadcast(turn_table), ["stream", "turn"], "left")
     return placed.selectExpr(
         *("doc_id", "source", "epoch", "start", "`end`", "block", "block_offset"),
         f"share / {max(period, 1)} AS weight",

@@ -42,9 +42,10 @@ class Bootstrap:
         edges = materialize(found.selectExpr("value", "explode(patterns) AS pattern").distinct(), "pattern-edges")
         sizes = edges.groupBy("pattern").agg(F.count("value").alias("n_values"))
         known, size = _most_confident(seeds.select("value", "kind", F.lit(1.0).alias("confidence")))
+        precision = F.expr(f"support / (n_values + {self.doubt})")
         for _ in range(self.rounds):
             support = lookup(edges, known, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
-            patterns = support.join(sizes, "pattern").withColumn("precision", F.expr(f"support / (n_values + {self.doubt})"))
+            patterns = support.join(sizes, "pattern").withColumn("precision", precision)
             reached = lookup(edges, patterns.where(F.col("precision") >= self.min_confidence), "pattern")
             offers = reached.select("value", "kind", (F.col("precision") * self.damping).alias("confidence"))
             size_before = size
@@ -54,7 +55,9 @@ class Bootstrap:
         return known
 
 
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap | None = None) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, ordered by kind as in ``FORMATS`` and then by start.
 
     A span has ``kind``, ``start`` and ``end`` (code points, exclusive), ``confidence``, and ``discovered``, which
@@ -87,8 +90,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def replace(done: Column, span: Column) -> Column:
         between = F.substring(text, done.upto.cast("int") + 1, (span.start - done.upto).cast("int"))
-        longer = F.struct(F.concat(done.text, between, F.lit("<"), span.kind, F.lit(">")).alias("text"), span.end.alias("upto"))
-        return F.when(span.end > done.upto, longer).otherwise(done)
+        longer = F.concat(done.text, between, F.lit("<"), span.kind, F.lit(">"))
+        return F.when(span.end > done.upto, F.struct(longer.alias("text"), span.end.alias("upto"))).otherwise(done)
 
     in_text_order = _sorted_by(spans, lambda span: F.struct(span.start, -span.end))
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto"))

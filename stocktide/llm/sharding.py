@@ -48,7 +48,7 @@ class _Splitter:
 def shard_documents(
     docs: DataFrame, n_shards: int, order: Column | None = None, tolerance: float = 0.005, seed: int = 0
 ) -> DataFrame:
-    """``docs`` sorted by ``order``, a whole number from 0 to 2 ** 60, and cut into ``n_shards`` shards of nearly equal bytes.
+    """``docs`` sorted by ``order`` (0 to 2 ** 60) and cut into ``n_shards`` shards of nearly equal bytes.
 
     Adds ``size`` (the text's UTF-8 bytes plus 8), ``shard`` and ``slot``, the gapless position in the shard.
     Every cut is within ``tolerance`` of a shard's size from its goal, or within half the largest document.

@@ -33,7 +33,8 @@ def overlap_counts(rows: pa.ListArray, left: np.ndarray, right: np.ndarray) -> n
     for part in bounded_slices(pairs[sparse], _CELLS_AT_ONCE):
         column_of, left_rows = one.entries(sparse[part])
         entry_of, right_rows = other.entries(sparse[part][column_of])
-        counts += np.bincount(left_rows[entry_of] * other.n_rows + right_rows, minlength=counts.size).reshape(counts.shape)
+        cells = left_rows[entry_of] * other.n_rows + right_rows
+        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
     return counts
 
 

@@ -76,10 +76,13 @@ def test_a_window_never_reaches_from_one_document_into_the_next(spark):
 
 
 @pytest.mark.parametrize(
-    "items", [[], [(1, None), (2, "?!"), (None, "one id"), (10, "same row"), (10, "same row"), (9, "the same"), (3, "w1 w2")]]
+    "items",
+    [[], [(1, None), (2, "?!"), (None, "one id"), (10, "same row"), (10, "same row"), (9, "the same"), (3, "w1 w2")]],
 )
 def test_odd_rows(spark, items):
-    found = find_benchmark_passages(with_clashing_columns(documents(spark, odd_rows())), benchmark(spark, items), 10, 20)
+    found = find_benchmark_passages(
+        with_clashing_columns(documents(spark, odd_rows())), benchmark(spark, items), 10, 20
+    )
     assert_rows(summary(found), brute_force(odd_rows(), items, 10))
 
 

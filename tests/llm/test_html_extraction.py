@@ -26,7 +26,9 @@ def labelled_page(seed: int) -> tuple[str, str]:
 
     body = aside("div", "ad").join(f"<p>{text}" for text in paragraphs)
     tag = draw.choice(["article", "div"])
-    parts = [f"<{tag}><h1>{title}</h1>{body}</{tag}>", aside("aside", "x"), aside("div", "comments"), aside("footer", "x")]
+    parts = [
+        f"<{tag}><h1>{title}</h1>{body}</{tag}>", aside("aside", "x"), aside("div", "comments"), aside("footer", "x")
+    ]
     menu = "".join(f"<li><a href=/>{prose(draw, 2)}</a>" for _ in range(5))
     return f"<ul>{menu}</ul>{''.join(draw.sample(parts, 4))}", "\n".join([title, *paragraphs])
 
@@ -52,7 +54,9 @@ def test_markup_is_read_as_a_browser_shows_it(html, blocks):
 
 def test_message_passing_equals_summing_over_all_labellings():
     forest, draw = PageForest.parse(["<div>a<p>b</p></div>c", ""]), np.random.default_rng(0)
-    model = ContentModel(draw.normal(size=(forest.features.shape[1], FEATURE_VALUES, 3)), draw.normal(size=(N_EDGE_KINDS, 3, 3)))
+    model = ContentModel(
+        draw.normal(size=(forest.features.shape[1], FEATURE_VALUES, 3)), draw.normal(size=(N_EDGE_KINDS, 3, 3))
+    )
     nodes, children = np.arange(len(forest.parents)), forest.parents >= 0
     own = model.node_weights[np.arange(forest.features.shape[1]), forest.features].sum(1)
     expected = np.zeros((len(nodes), 3))
@@ -70,7 +74,13 @@ def test_held_out_pages_give_their_main_text(spark, model):
 def test_odd_rows(spark, model):
     long_text = "\n".join(f"Paragraph {number} of a very long article." for number in range(5000))
     article = "<article><h1>Title</h1><p>" + long_text.replace("\n", "<p>")
-    rows = [(None, ""), ("", ""), ("<p> </p>", ""), *[labelled_page(1)] * 2, ("<div>" * 3000 + article, f"Title\n{long_text}")]
+    rows = [
+        (None, ""),
+        ("", ""),
+        ("<p> </p>", ""),
+        *[labelled_page(1)] * 2,
+        ("<div>" * 3000 + article, f"Title\n{long_text}"),
+    ]
     pages = with_clashing_columns(constant_rows(spark, rows, LABELLED)).selectExpr("*", "1 AS text")
     assert_rows(extract_main_text(pages, model).select("html", "text"), rows)
 

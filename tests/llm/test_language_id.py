@@ -20,7 +20,10 @@ def speech(draw: random.Random, language: str, n_words: int) -> str:
 
 def corpus(seed: int) -> list[tuple]:
     draw = random.Random(seed)
-    return [(number, speech(draw, language, draw.randint(3, 40)), language) for number, language in enumerate([*SYLLABLES] * 60)]
+    return [
+        (number, speech(draw, language, draw.randint(3, 40)), language)
+        for number, language in enumerate([*SYLLABLES] * 60)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -36,13 +39,16 @@ def test_held_out_texts_are_recognised(spark, model):
 
 def test_the_whole_text_decides_and_not_its_beginning(spark, model):
     draw = random.Random(14)
-    [row] = identify_languages(documents(spark, [(1, f"{speech(draw, 'ab', 3000)} {speech(draw, 'ba', 7000)}")]), model).collect()
+    text = f"{speech(draw, 'ab', 3000)} {speech(draw, 'ba', 7000)}"
+    [row] = identify_languages(documents(spark, [(1, text)]), model).collect()
     assert (row.lang_pred, row.score) == ("ba", pytest.approx(0.7, abs=0.05))
 
 
 def test_unwanted_mixed_and_letterless_texts_are_rejected(spark, model):
     draw = random.Random(15)
-    texts = [speech(draw, "ab", 30), speech(draw, "el", 30), f"{speech(draw, 'ab', 30)} {speech(draw, 'ba', 25)}", "12 !"]
+    texts = [
+        speech(draw, "ab", 30), speech(draw, "el", 30), f"{speech(draw, 'ab', 30)} {speech(draw, 'ba', 25)}", "12 !"
+    ]
     assert_rows(keep_languages(documents(spark, enumerate(texts)), model, ["ab"], 0.8).select("doc_id"), [(0,)])
 
 

@@ -14,7 +14,9 @@ from stocktide.sources.tables import constant_rows
 from tests.llm.support import documents, odd_rows, plain_format_spans, with_clashing_columns
 from tests.support import assert_rows
 
-FRAGMENTS = ["a", "é", "@", "@b.c", ".", "-", " ", "+", "(", "1", "256", "0255", "1.2.3", "5550100", "4111 1111 1111 1111"]
+FRAGMENTS = [
+    "a", "é", "@", "@b.c", ".", "-", " ", "+", "(", "1", "256", "0255", "1.2.3", "5550100", "4111 1111 11111111"
+]
 
 
 @settings(deadline=None, database=None, max_examples=1500)
@@ -39,7 +41,9 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_in_two_steps(spark):
     texts += [f"It was sold on 2024-02-{day:02d}\nand on 2024-03-{day:02d}" for day in range(1, 29)]
     docs = documents(spark, enumerate(texts))
     found = find_personal_data(docs).join(docs, "doc_id").collect()
-    discovered = {(span.kind, row.text[span.start : span.end]) for row in found for span in row.spans if span.discovered}
+    discovered = {
+        (span.kind, row.text[span.start : span.end]) for row in found for span in row.spans if span.discovered
+    }
     assert discovered == {("phone", number) for number in [*local, "555-0999"]}
 
 

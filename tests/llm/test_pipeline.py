@@ -40,7 +40,9 @@ def test_every_stage_takes_effect_and_only_the_result_is_left(spark, data_dir, w
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, data_dir, name, stage):
     rows = [(*row, "xx" if place % 2 else None) for place, row in enumerate(odd_rows())]
-    expected = {"language_id": [row for row in odd_rows() if (row[1] or "").strip()], "near_duplicates": set(odd_rows())}
+    expected = {
+        "language_id": [row for row in odd_rows() if (row[1] or "").strip()], "near_duplicates": set(odd_rows())
+    }
     result = stage(spark, with_clashing_columns(documents(spark, rows)), data_dir)
     assert result.columns == [*corpus_pipeline.COLUMNS, *(["size", "shard", "slot"] if name == "sharding" else [])]
     assert_rows(result.select("doc_id", "text"), expected.get(name, odd_rows()))

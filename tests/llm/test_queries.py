@@ -47,4 +47,6 @@ def test_personal_data_of_known_formats_equals_brute_force(spark):
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
-        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
+        assert all(
+            row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        )

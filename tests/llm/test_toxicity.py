@@ -45,7 +45,9 @@ def test_terms_match_whole_words_outside_exceptions(text, counts):
 
 def test_one_insult_counts_for_less_in_a_longer_text_wherever_it_stands(spark):
     texts = ["you idiot", "word " * 3000 + "idiot", "idiot" + " word" * 3000, "word " * 3000 + "idiot " * 30, "fine"]
-    short, late, early, many, clean = (row.score for row in sorted(score_toxicity(documents(spark, enumerate(texts))).collect()))
+    short, late, early, many, clean = (
+        row.score for row in sorted(score_toxicity(documents(spark, enumerate(texts))).collect())
+    )
     assert 0 == clean < late == early < TOXIC_SCORE < min(short, many)
 
 
@@ -55,7 +57,10 @@ def test_a_learned_stem_finds_unseen_insults_in_held_out_texts(spark):
     def word() -> str:
         return "".join(draw.choices(["ba", "de", "ki", "lo", "mu", "ra", "zo"], k=draw.randint(1, 4)))
 
-    rows = [(n, " ".join([*(word() for _ in range(80)), *(f"grub{word()}" for _ in range(3 * (n % 5 == 0)))])) for n in range(400)]
+    def text(n_insults: int) -> str:
+        return " ".join([*(word() for _ in range(80)), *(f"grub{word()}" for _ in range(n_insults))])
+
+    rows = [(n, text(3 * (n % 5 == 0))) for n in range(400)]
     # Near copies of one toxic text must not make its harmless words toxic.
     rows += [(1000 + 5 * n, f"{rows[0][1]} {word()}") for n in range(30)]
     labels = [(n, int(n % 5 == 0)) for n, _ in rows if not 200 <= n < 400]
