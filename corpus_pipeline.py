@@ -54,7 +54,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every row its ``size``, ``shard`` and ``slot``. The order of the mix is kept, so each shard has its weights."""
+    """Give every row its ``size``, ``shard`` and ``slot``. The mix's order is kept, so each shard has its weights."""
     return shard_documents(docs, N_SHARDS, written_order(docs)).select(*COLUMNS, "size", "shard", "slot")
 
 
