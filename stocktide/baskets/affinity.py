@@ -102,8 +102,9 @@ def _twins(picks: DataFrame) -> Twins:
     """A group is named by a 64-bit hash of the distinct places that its products have."""
     members = picks.groupBy("product_id").agg(F.expr("bit_xor(xxhash64(basket, position)) AS group"))
     members = materialize(members, "twin-products")
-    group_picks = lookup(picks, members, "product_id").selectExpr("basket", "position", "group AS product_id").distinct()
-    return Twins(members.toDF("node", "group"), materialize(_weighted(_transitions_by_join(group_picks)), "twin-edges"))
+    group_picks = lookup(picks, members, "product_id").selectExpr("basket", "position", "group AS product_id")
+    edges = materialize(_weighted(_transitions_by_join(group_picks.distinct())), "twin-edges")
+    return Twins(members.toDF("node", "group"), edges)
 
 
 def _weighted(transitions: DataFrame) -> DataFrame:

@@ -68,4 +68,5 @@ def normal_quantile(probability: Column) -> Column:
     offset = probability - 0.5
     depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
     tail = F.when(depth <= 5, ratio(_TAIL, depth - 1.6)).otherwise(ratio(_FAR_TAIL, depth - 5))
-    return F.when(F.abs(offset) <= 0.425, offset * ratio(_CENTRE, 0.180625 - offset**2)).otherwise(F.signum(offset) * tail)
+    centre = offset * ratio(_CENTRE, 0.180625 - offset**2)
+    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)

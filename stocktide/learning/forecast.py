@@ -55,13 +55,13 @@ def _weekly_series(sales: DataFrame, traded: list[int]) -> DataFrame:
     def units_in(weeks: Column) -> Column:
         return F.transform(weeks, lambda week: F.coalesce(F.col("by_week")[week.cast("int")], F.lit(0)))
 
-    known = F.filter(long_array(traded[::-1] or [-1]), lambda week: week >= F.col("first_week"))
+    known = F.filter(long_array(traded[::-1] or [-1]), lambda week: week >= F.col("oldest"))
     return (
         sales.groupBy("product_id", "week")
         .agg(F.expr("count(*) AS units"))
         .groupBy("product_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(week, units))) AS by_week"), F.expr("min(week) AS first_week"))
-        .where("first_week < 0")
+        .agg(F.expr("map_from_entries(collect_list(struct(week, units))) AS by_week"), F.expr("min(week) AS oldest"))
+        .where("oldest < 0")
         .select(
             "product_id",
             units_in(known).alias("known"),
@@ -109,7 +109,7 @@ def _fit(examples: DataFrame) -> Column:
     few best sellers would set the weights for everyone.
     """
     level = F.col("all_weeks")
-    examples = examples.select(*_FEATURES, (F.col("actual_units") - level).alias("label"), (1 / (1 + level)).alias("weight"))
+    examples = examples.withColumns({"label": F.col("actual_units") - level, "weight": 1 / (1 + level)})
     if not examples.selectExpr("stddev_pop(label) > 1e-3").first()[0]:
         return level
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)

@@ -65,10 +65,11 @@ def dashboard_panels(gold: DataFrame, top: int = 50) -> DataFrame:
     """The three panels above as one table, each numbered by reorders. Gold is computed once for all of them."""
     gold = materialize(gold, "dashboard-gold")
     critical = F.expr(f"IF(inventory_status = '{CRITICAL}', product_count, 0) AS critical_products")
+    statuses = status_distribution(gold).select("*", critical)
     products = high_risk_products(gold, top).selectExpr("*", "1L AS product_count")
     panels = [
         department_pressure(gold).selectExpr("*", "'department' AS panel", "department AS label"),
-        status_distribution(gold).select("*", critical).selectExpr("*", "'status' AS panel", "inventory_status AS label"),
+        statuses.selectExpr("*", "'status' AS panel", "inventory_status AS label"),
         products.select("*", critical).selectExpr("*", "'product' AS panel", "product_name AS label"),
     ]
     by_reorders = Window.partitionBy("panel").orderBy(

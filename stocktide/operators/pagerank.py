@@ -38,7 +38,8 @@ class Twins:
         )
         grouped = lookup(listed, self.members.toDF("source", "from_group"), "source")
         grouped = lookup(grouped, self.members.toDF("target", "to_group"), "target")
-        twice = lookup(grouped, self.edges.toDF("from_group", "to_group", "both"), ["from_group", "to_group"], "left_semi")
+        linked = self.edges.selectExpr("source AS from_group", "target AS to_group")
+        twice = lookup(grouped, linked, linked.columns, "left_semi")
         added = lookup(self.members, reach, "group").selectExpr("node AS source", "weight", "degree")
         return added.unionByName(twice.selectExpr("source", "0L AS weight", "-1L AS degree"))
 

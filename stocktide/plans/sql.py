@@ -312,7 +312,8 @@ FULL_REFRESH = f"WITH {_STAGED} {gold_over(*_FROM_STAGING)}"
 GOLD_STATUSES_BY_RUN = f"""
 WITH {SILVER}, {COMPLETE_RUNS},
 sales AS (
-    SELECT run_id, product_id, count(order_id) AS units, sum(reordered) AS reorders FROM silver_order_products GROUP BY ALL)
+    SELECT run_id, product_id, count(order_id) AS units, sum(reordered) AS reorders
+    FROM silver_order_products GROUP BY ALL)
 SELECT run_id, {status_of("reorders")} AS inventory_status, count(*) AS product_count,
        ifnull(sum(units), 0)::BIGINT AS total_units_sold, ifnull(sum(reorders), 0)::BIGINT AS total_times_reordered
 FROM complete_runs JOIN silver_products USING (run_id)

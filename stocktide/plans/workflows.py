@@ -63,7 +63,9 @@ def ingest_declared(
     """
     run_id = run_id or run_id_for_time()
     cells = {
-        table.name: sources[table.name].select(*(as_text(field, keep_nan=True).alias(field.name) for field in table.schema))
+        table.name: sources[table.name].select(
+            *(as_text(field, keep_nan=True).alias(field.name) for field in table.schema)
+        )
         for table in tables
     }
     limits = {table.name: table.rows_per_file for table in tables if table.rows_per_file is not None}

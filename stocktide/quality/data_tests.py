@@ -93,8 +93,8 @@ class DataTestReport:
         return constant_rows(
             self.spark,
             [
-                (test.model, test.column, test.name, self.rows_tested[test.model], self.rows_failed[test], count, not count)
-                for test, count in self.failures.items()
+                (test.model, test.column, test.name, self.rows_tested[test.model], self.rows_failed[test], n, n == 0)
+                for test, n in self.failures.items()
             ],
             "model_name string, column_name string, test_name string, "
             "rows_tested bigint, failing_rows bigint, failures bigint, passed boolean",

@@ -30,7 +30,9 @@ def product_lineage(records: DataFrame) -> DataFrame:
     match between the product and a department.
     """
     listings = typed_records(records, PRODUCTS).where("product_id IS NOT NULL")
-    departments = typed_records(records, DEPARTMENTS).selectExpr("run_id", "department_id", "file_number AS department_file")
+    departments = typed_records(records, DEPARTMENTS).selectExpr(
+        "run_id", "department_id", "file_number AS department_file"
+    )
     listings = lookup(listings, departments.distinct(), ["run_id", "department_id"], "left")
     listings = materialize(listings.select(*_FILE, "product_id", "department_file").distinct(), "listings")
     both_ends = f"stack(2, folder, file_number, '{DEPARTMENTS.name}', department_file) AS (folder, file_number)"
@@ -45,7 +47,9 @@ def product_lineage(records: DataFrame) -> DataFrame:
     return described.unionByName(lookup(sales, listings, _PRODUCT, "left_semi"))
 
 
-def withdrawal_effects(records: DataFrame, lineage: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def withdrawal_effects(
+    records: DataFrame, lineage: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Per file: the products that rest on it, and those that would vanish, lose their department or change status."""
     totals = lineage.groupBy(*_PRODUCT).agg(
         F.expr(f"count_if(folder = '{PRODUCTS.name}') AS listing_files"),
@@ -53,7 +57,8 @@ def withdrawal_effects(records: DataFrame, lineage: DataFrame, thresholds: Thres
         F.expr(f"count_if(folder = '{DEPARTMENTS.name}') AS department_files"),
         F.expr("sum(reorders) AS all_reorders"),
     )
-    status, status_without = (inventory_status(F.expr(n), thresholds) for n in ("all_reorders", "all_reorders - reorders"))
+    status = inventory_status(F.col("all_reorders"), thresholds)
+    status_without = inventory_status(F.expr("all_reorders - reorders"), thresholds)
     places_alone = f"IF(folder = '{PRODUCTS.name}', placing_listings = 1 AND listing_files > 1, department_files = 1)"
     every_file = records.where(F.col("folder").isin(*GOLD_INPUTS)).select(*_FILE).distinct()
     return (

@@ -180,6 +180,7 @@ SELECT restock_id,
        product_id, supplier_id, ordered_on, ordered_units, received_on IS NULL AS still_open
 FROM restock_orders QUALIFY restock_id > original_id"""
 
+_ABSENT = "value IS NOT NULL AND NOT EXISTS (FROM {} WHERE {} = value)"
 # Each test of the shop's suite, with the condition under which a ``value`` that occurs ``times`` times fails it.
 _SUITE = (
     ("order_products", "reordered", "not_null", "value IS NULL"),
@@ -190,14 +191,15 @@ _SUITE = (
     ("departments", "department", "unique", "value IS NOT NULL AND times > 1"),
     ("restock_orders", "restock_id", "unique", "value IS NOT NULL AND times > 1"),
     ("grocery_orders", "eval_set", "accepted_values", "value NOT IN ('prior', 'train', 'test')"),
-    ("restock_orders", "product_id", "relationships", "value IS NOT NULL AND NOT EXISTS (FROM gold WHERE product_id = value)"),
-    ("order_products", "order_id", "relationships", "value IS NOT NULL AND NOT EXISTS (FROM checkouts WHERE order_id = value)"),
+    ("restock_orders", "product_id", "relationships", _ABSENT.format("gold", "product_id")),
+    ("order_products", "order_id", "relationships", _ABSENT.format("checkouts", "order_id")),
 )
 
 SUITE_OUTCOMES = f"WITH {GOLD}, gold_reorder_status AS (FROM gold)\n" + union_all(
     f"""SELECT '{model}' AS model_name, '{column}' AS column_name, '{test}' AS test_name,
                (SELECT count(*) FROM {model}) AS rows_tested, ifnull(sum(times), 0)::BIGINT AS failing_rows,
-               {"count(*)" if test in ("unique", "accepted_values") else "failing_rows"} AS failures, failures = 0 AS passed
+               {"count(*)" if test in ("unique", "accepted_values") else "failing_rows"} AS failures,
+               failures = 0 AS passed
         FROM (SELECT {column} AS value, count(*) AS times FROM {model} GROUP BY ALL) WHERE {fails}"""
     for model, column, test, fails in _SUITE
 )
@@ -211,12 +213,17 @@ listings AS (
     SELECT folder, run_id, file, product_id,
            bool_or(file = CASE folder WHEN 'products' THEN listed.file_number
                                       WHEN 'departments' THEN named.file_number END) AS described,
-           bool_or((folder, file) <> ('products', listed.file_number)) AS remains, count(named.file_number) > 0 AS placed,
+           bool_or((folder, file) <> ('products', listed.file_number)) AS remains,
+           count(named.file_number) > 0 AS placed,
            count(named.file_number) FILTER (
-               (folder, file) NOT IN (('products', listed.file_number), ('departments', named.file_number))) > 0 AS stays_placed
-    FROM files JOIN silver_products listed USING (run_id) LEFT JOIN silver_departments named USING (run_id, department_id)
+               (folder, file) NOT IN (('products', listed.file_number), ('departments', named.file_number))
+           ) > 0 AS stays_placed
+    FROM files JOIN silver_products listed USING (run_id)
+         LEFT JOIN silver_departments named USING (run_id, department_id)
     WHERE product_id IS NOT NULL GROUP BY ALL),
-by_file AS (SELECT run_id, product_id, file_number, ifnull(sum(reordered), 0) AS reorders FROM silver_order_products GROUP BY ALL),
+by_file AS (
+    SELECT run_id, product_id, file_number, ifnull(sum(reordered), 0) AS reorders
+    FROM silver_order_products GROUP BY ALL),
 sales AS (
     SELECT folder, run_id, file, product_id, bool_or((folder, file) = ('order_products', file_number)) AS sold,
            sum(reorders) AS before, sum(reorders) FILTER ((folder, file) <> ('order_products', file_number)) AS after

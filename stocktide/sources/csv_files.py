@@ -67,10 +67,7 @@ def read_records(
 
     large = F.col("_metadata.file_size") > split_above_bytes
     records = _cut_into_records(text(spark, wholetext=True).where(~large))
-    # With these two equal, every read cuts the files at the same places, and gives each range a task of its own.
-    range_sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-    in_ranges = {**dict.fromkeys(range_sizes, str(split_above_bytes)), "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
-    lines = text(session_with(spark, in_ranges), lineSep="\n").where(large)
+    lines = text(_reading_fixed_ranges(spark, split_above_bytes), lineSep="\n").where(large)
     if not lines.isEmpty():
         records = records.unionByName(_join_into_records(lines))
     return records.selectExpr(
@@ -81,6 +78,12 @@ def read_records(
     )
 
 
+def _reading_fixed_ranges(spark: SparkSession, range_bytes: int) -> SparkSession:
+    """A session whose every read cuts files at the same places, and gives each range a task of its own."""
+    sizes = {"maxPartitionBytes": range_bytes, "openCostInBytes": range_bytes, "maxPartitionNum": 2**31 - 1}
+    return session_with(spark, {f"spark.sql.files.{name}": str(value) for name, value in sizes.items()})
+
+
 def _cut_into_records(files: DataFrame) -> DataFrame:
     records = evaluated_once(F.regexp_extract_all("value", F.lit(_RECORD))).alias("records")
     left_open = F.try_element_at("records", F.lit(-1)).rlike(_ENDS_INSIDE_CELL)
@@ -153,8 +156,9 @@ def _summarise_ranges(lines: DataFrame) -> DataFrame:
     records = F.expr("IF(begins_inside, inside.records, outside.records)")
     left_open = F.col("ends_inside") & F.lead("lines").over(in_file).isNull()
     tangled = F.when(left_open, F.expr(_NEVER_CLOSED)).otherwise(F.col("ends_inside") | (records != F.col("lines")))
+    records_before = F.sum(records).over(in_file) - records
     return _with_quote_states(walked, in_file, F.lit(False)).select(
-        *_RANGE, "begins_inside", (F.sum(records).over(in_file) - records).alias("records_before"), tangled.alias("tangled")
+        *_RANGE, "begins_inside", records_before.alias("records_before"), tangled.alias("tangled")
     )
 
 
@@ -165,7 +169,8 @@ def _stitched(lines: DataFrame) -> list[DataFrame]:
     lines = lines.withColumn("number", F.col("records_before") + F.count_if(~F.col("begins_inside")).over(in_range) - 1)
     spans_lines = F.expr("begins_inside OR ends_inside")
     joined = F.expr(r"array_join(sort_array(collect_list(struct(range_start, line, text))).text, '\n') AS text")
-    return [lines.where(~spans_lines), lines.where(spans_lines).groupBy("file_path", "modified_at", "number").agg(joined)]
+    several = lines.where(spans_lines).groupBy("file_path", "modified_at", "number").agg(joined)
+    return [lines.where(~spans_lines), several]
 
 
 def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:

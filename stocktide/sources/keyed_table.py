@@ -98,7 +98,8 @@ class KeyedTable:
         spared = {number: _layers_to_spare(own) for number, own in layers.items() if len(own) > self._max_layers}
         if not spared:
             return
-        newest = self._newest(self._stored(layer for number, count in spared.items() for layer in layers[number][count:]))
+        crowding = [layer for number, count in spared.items() for layer in layers[number][count:]]
+        newest = self._newest(self._stored(crowding))
         # A deletion can be forgotten once no older layer is left beneath it.
         at_bottom = F.expr(self._partition_by or "0").isin([number for number, count in spared.items() if not count])
         merged = self._write(newest.where(~(F.col("_deleted") & at_bottom)), folder)
@@ -129,5 +130,7 @@ class KeyedTable:
 
 def _layers_to_spare(layers: Sequence[Layer]) -> int:
     """How many of the oldest layers are each more than twice as large as all above them. Two are always merged."""
-    caught_up = (place for place, layer in enumerate(layers) if layer.rows <= 2 * sum(n for _, n in layers[place + 1 :]))
-    return next(caught_up, len(layers) - 2)
+    for place, layer in enumerate(layers):
+        if layer.rows <= 2 * sum(above.rows for above in layers[place + 1 :]):
+            return place
+    return len(layers) - 2

@@ -91,7 +91,9 @@ def test_one_bulk_order_hardly_moves_the_forecast(spark, bulk_day):
 
 def test_a_sale_sixty_weeks_back_affects_the_forecast(spark):
     weeks = spark.range(70).selectExpr("id AS order_id")
-    checkouts = weeks.selectExpr("*", "TIMESTAMP_NTZ '2025-01-06 09:00:00' + make_dt_interval(7 * order_id) AS placed_at")
+    checkouts = weeks.selectExpr(
+        "*", "TIMESTAMP_NTZ '2025-01-06 09:00:00' + make_dt_interval(7 * order_id) AS placed_at"
+    )
     one_a_week = weeks.selectExpr("*", "explode(sequence(1L, 30L)) AS product_id")
     long_ago = weeks.where("order_id = 5").selectExpr("*", "1L AS product_id")
     forecasts = forecast_held_out_weeks(one_a_week.union(long_ago), checkouts).where("week_ahead = 1")
@@ -228,10 +230,15 @@ def test_substitutes_and_their_evidence_equal_brute_force(spark):
     draw, kinds = random.Random(7), {1: ["milk", "cream"], 2: ["soap", "sponge", "brush"]}
     aisles = {product: 1 + product % 2 for product in range(120)}
     extras = ["acme", "bolt", "core", "oat", "large", "small", "fresh", "organic"]
-    names = {product: {draw.choice(kinds[aisle]), *draw.sample(extras, draw.randint(0, 4))} for product, aisle in aisles.items()}
+    names = {
+        product: {draw.choice(kinds[aisle]), *draw.sample(extras, draw.randint(0, 4))}
+        for product, aisle in aisles.items()
+    }
     baskets = [(order, order % 25, draw.sample(range(100), draw.randint(1, 7))) for order in range(1500)]
     names[120], aisles[120] = {"sponge", "brush"}, 2
-    listed = [(product, " ".join(words), None if product == 120 else aisles[product], 1) for product, words in names.items()]
+    listed = [
+        (product, " ".join(words), None if product == 120 else aisles[product], 1) for product, words in names.items()
+    ]
     found = rank_substitutes(
         table(spark, "products", listed),
         table(spark, "grocery_orders", [(order, user, "prior", 1, 0, 9, None) for order, user, _ in baskets]),

@@ -149,4 +149,6 @@ def test_an_order_takes_the_reading_of_its_own_instant(spark):
 def test_the_normal_quantile_is_exact_in_the_centre_and_in_the_tails(spark):
     levels = [1e-15, 0.01, 0.3, 0.5, 0.9, 0.925, 0.95, 0.999, 1 - 1e-10, 1 - 1e-12, 1 - 2**-53]
     quantiles = constant_rows(spark, zip(levels), "level double").select("level", normal_quantile(F.col("level")))
-    assert [z for _, z in sorted(quantiles.collect())] == pytest.approx(list(map(NormalDist().inv_cdf, levels)), rel=1e-13)
+    assert [z for _, z in sorted(quantiles.collect())] == pytest.approx(
+        list(map(NormalDist().inv_cdf, levels)), rel=1e-13
+    )

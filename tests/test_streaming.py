@@ -134,7 +134,9 @@ def test_rows_a_year_late_count_even_after_rows_dated_far_ahead(lake, arrive):
     live = LiveStockoutResponses(lake)
     for days in (10_000, 1, -365):
         arrive(live, stock_counts=[(1, days_later(days), 0)], restock_orders=[purchase(days, days)])
-    assert_rows(live.read(), [(1, days_later(days).date(), 1, 12, days_later(days).date()) for days in (10_000, 1, -365)])
+    assert_rows(
+        live.read(), [(1, days_later(days).date(), 1, 12, days_later(days).date()) for days in (10_000, 1, -365)]
+    )
 
 
 def spoil(files: Iterable[Path]) -> None:

@@ -54,7 +54,9 @@ def test_department_top_products(result):
 
 
 def test_demand_by_weekday_hour(result):
-    orders = [(order, 1, "prior", 1, dow, hour, None) for order, dow, hour in [(1, 2, 9), (1, 3, 8), (3, 2, 8), (2, 7, 8)]]
+    orders = [
+        (order, 1, "prior", 1, dow, hour, None) for order, dow, hour in [(1, 2, 9), (1, 3, 8), (3, 2, 8), (2, 7, 8)]
+    ]
     found = result("demand_by_weekday_hour", grocery_orders=orders, order_products=LINES)
     assert found.count() == 168
     assert_rows(found.where("order_count > 0"), [(2, 8, 2, 1, 2, 6001, 2.0)])
@@ -71,7 +73,10 @@ def test_status_crossing_dates(result):
     lines = [(1, 1, 1, 1000), (2, 1, 1, 1), (4, 1, 1, 4000), (5, 1, 1, -2), (2, 2, 1, None), (9, 3, 1, 1)]
     assert_rows(
         result("status_crossing_dates", order_products=lines, checkouts=list(map(on_day, (1, 2, 2, 4, 5)))),
-        [(1, date(2025, 3, 1), 4999, date(2025, 3, 2), date(2025, 3, 4), 3), (2, date(2025, 3, 2), 0, None, None, None)],
+        [
+            (1, date(2025, 3, 1), 4999, date(2025, 3, 2), date(2025, 3, 4), 3),
+            (2, date(2025, 3, 2), 0, None, None, None),
+        ],
     )
 
 
@@ -187,10 +192,11 @@ def test_the_replay_equals_a_day_by_day_one(spark, data):
     sales = f"WITH {DAILY} SELECT product_id, day - (SELECT first_day FROM span), units FROM daily"
     sold = Counter({(product, day): units for product, day, units in rows_of(run_sql(data.sample, sales))})
     [(days,)] = rows_of(run_sql(data.sample, f"WITH {DAILY} SELECT days FROM span"))
-    policies = "SELECT product_id, lead_time_days, greatest(safety_stock, 0), greatest(pack_size, 1) FROM restock_policies"
+    policies = "SELECT product_id, lead_time_days, greatest(safety_stock, 0), greatest(pack_size, 1)"
+    policies += " FROM restock_policies WHERE lead_time_days >= 0"
     expected = [
         (product, *replay_day_by_day([sold[product, day] for day in range(days)], *settings))
-        for product, *settings in rows_of(run_sql(data.sample, f"{policies} WHERE lead_time_days >= 0"))
+        for product, *settings in rows_of(run_sql(data.sample, policies))
     ]
     assert_rows(replenishment.restock_policy_replay(spark, data.sample), expected)
     assert replenishment.restock_policy_replay(spark, data.awkward).where("lost_units < 0 OR avg_stock < 0").isEmpty()
