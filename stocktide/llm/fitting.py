@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators.joins import lookup
-
 
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
-def sample_per_label(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of each non-null ``label``: those with the smallest ``draw``, a 64-bit hash.
+def sample_per_label(rows: DataFrame, size: int, max_labels: int) -> DataFrame:
+    """About ``size`` rows, or all, of each of the ``max_labels`` commonest values of ``label``.
 
-    Labels are counted first, so only about twice that many rows are shuffled, however common a label is.
+    Rows are chosen by ``draw``, a 64-bit hash, after the labels have been counted, so the others aren't shuffled.
+    Even if very many rows share a draw, no more than ``2 * size * max_labels`` are returned.
     """
-    counted = lookup(rows, rows.groupBy("label").agg(F.count("label").alias("n_labelled")), "label")
-    likely = counted.where((F.col("draw") / 2.0**64 + 0.5) * F.col("n_labelled") <= 2 * most + 20)
-    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-    return ranked.where(F.col("rank") <= most).select(*rows.columns)
+    counts = rows.dropna(subset=["label"]).groupBy("label").agg(F.count("label").alias("n_labelled"))
+    counted = rows.join(F.broadcast(counts.orderBy(F.desc("n_labelled"), "label").limit(max_labels)), "label")
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("n_labelled")
+    chosen = counted.where(expected_rank <= size).orderBy(expected_rank).limit(2 * size * max_labels)
+    return chosen.select(*rows.columns)
 
 
 class Adam:

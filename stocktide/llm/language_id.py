@@ -48,21 +48,21 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     docs_per_language: int = 1000,
-    max_docs: int = 50_000,
+    max_languages: int = 200,
     n_units: int = 16,
     steps: int = 400,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on ``text`` and ``lang`` of a bounded sample: an excerpt, from a random place, of at most
-    ``docs_per_language`` documents per language and ``max_docs`` in all. Many languages need more units and steps.
+    """Train on ``text`` and ``lang`` of a bounded sample. Many languages need more units and steps than the defaults.
 
+    It has a random excerpt of about ``docs_per_language`` documents in each of at most ``max_languages``.
     Rows without a language or without a letter are left out. With no rows at all, the model knows only ``und``.
     """
     place = f"CAST(pmod(draw, greatest(length(text) - {_EXCERPT_CHARS}, 0) + 1) AS int) + 1"
     drawn = docs.where(_has_letter()).selectExpr("lang AS label", "text", f"xxhash64({seed}, doc_id, text) AS draw")
-    excerpts = sample_per_label(drawn, docs_per_language).withColumn("text", F.expr(f"substr(text, {place}, {_EXCERPT_CHARS})"))
-    # The rarer a language, the larger its draws, so this bound cuts the common languages first.
-    sample = excerpts.orderBy(F.desc("draw"), "label").limit(max_docs).toArrow()
+    excerpt = F.expr(f"substr(text, {place}, {_EXCERPT_CHARS})")
+    excerpts = sample_per_label(drawn.withColumn("text", excerpt), docs_per_language, max_languages)
+    sample = excerpts.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
     languages, labels = np.unique(sample["label"].to_pylist(), return_inverse=True)
     draw = np.random.default_rng(seed)

@@ -106,14 +106,14 @@ def fit_lexicon(
     docs_per_label: int = 3000,
     n_candidates: int = 3000,
 ) -> Lexicon:
-    """Extend and reweigh ``start`` on at most ``docs_per_label`` toxic and as many clean documents.
+    """Extend and reweigh ``start`` on a sample of about ``docs_per_label`` toxic and as many clean documents.
 
     ``labels`` has ``doc_id`` and ``toxic``. The ``n_candidates`` words and stems that lean most to toxic texts are
     tried, and one is taken only if it explains texts that are still unexplained. Null labels and ids are ignored,
     copies of a text count once, and conflicting labels mean toxic. Without both kinds of text, ``start`` is returned.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    chosen = sample_per_label(known.withColumn("draw", F.xxhash64("doc_id")), docs_per_label)
+    chosen = sample_per_label(known.withColumn("draw", F.xxhash64("doc_id")), docs_per_label, max_labels=2)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     with scratch_scope():
         sample = materialize(_without_near_copies(texts.selectExpr("text", "label = 1 AS toxic")), "labelled-texts")
@@ -163,7 +163,7 @@ def _with_candidates(weights: Mapping[str, float], sample: DataFrame, most: int)
         .agg(F.expr("sum(in_toxic) / (sum(in_clean) + 2) AS lean"))
         .where("lean >= 1")
     )
-    found = [row.term for row in ranked.orderBy(F.desc("lean"), "term").limit(most).collect() if row.term not in weights]
+    found = {row.term for row in ranked.orderBy(F.desc("lean"), "term").limit(most).collect()} - weights.keys()
     # Of terms that explain the same, the first is chosen, and that should be the narrowest.
     return {**weights, **dict.fromkeys(sorted(found, key=lambda term: (term.endswith("*"), -len(term), term)), 0.0)}
 
