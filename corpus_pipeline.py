@@ -7,6 +7,9 @@ All stages accept nulls in any column, repeated rows and empty tables, and they
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from stocktide.llm.queries import N_SHARDS
 from stocktide.llm.sharding import shard_documents, written_order
 from stocktide.llm.tables import load_corpus_table
 from stocktide.operators.joins import lookup
+from stocktide.session import build_session
 from stocktide.sources.scratch import Scratch, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -78,3 +82,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             previous.discard()
         previous = result
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per shard")
+    settings = parser.parse_args(arguments)
+    with scratch_scope():
+        shards = run(SparkSession.getActiveSession() or build_session(), settings.data_dir)
+        shards.write.parquet(settings.output, partitionBy="shard")
+
+
+if __name__ == "__main__":
+    main()
