@@ -2,7 +2,7 @@
 
 Identifiers of a known format are the seeds. The words around each mention are its patterns, and patterns and
 values form a graph. A pattern is as reliable for a kind as the values that it holds, and a value as its best
-pattern. Over a few rounds this reaches identifiers that no format describes, such as a local phone number
+pattern. Over a few iterations this reaches identifiers that no format describes, such as a local phone number
 after "call me on".
 """
 
@@ -29,13 +29,13 @@ class Bootstrap:
     """A pattern's confidence is the summed confidence of its distinct values over their number plus ``doubt``.
 
     From ``min_confidence`` on, it gives its other values that confidence times ``damping``, which keeps the
-    meaning of a kind from drifting. This is repeated until nothing new is found, or ``rounds`` times.
+    meaning of a kind from drifting. This is repeated until nothing new is found, or ``iterations`` times.
     """
 
     min_confidence: float = 0.6
     doubt: float = 2.0
     damping: float = 0.95
-    rounds: int = 4
+    iterations: int = 4
 
     def discover(self, found: DataFrame, seeds: DataFrame) -> DataFrame:
         """``value``, ``kind`` and ``confidence`` of the ``seeds`` and of the values that they lead to."""
@@ -43,7 +43,7 @@ class Bootstrap:
         sizes = edges.groupBy("pattern").agg(F.count("value").alias("n_values"))
         known, size = _most_confident(seeds.select("value", "kind", F.lit(1.0).alias("confidence")))
         precision = F.expr(f"support / (n_values + {self.doubt})")
-        for _ in range(self.rounds):
+        for _ in range(self.iterations):
             support = lookup(edges, known, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
             patterns = support.join(sizes, "pattern").withColumn("precision", precision)
             reached = lookup(edges, patterns.where(F.col("precision") >= self.min_confidence), "pattern")

@@ -53,7 +53,7 @@ def shard_documents(
     Adds ``size`` (the text's UTF-8 bytes plus 8), ``shard`` and ``slot``, the gapless position in the shard.
     Every cut is within ``tolerance`` of a shard's size from its goal, or within half the largest document.
     Without ``order``, the order is random by ``seed``, and equal texts share a shard unless that would break this
-    bound. Each shard is sorted by several tasks.
+    bound. Each shard is sorted by several tasks. ``docs`` is read twice, and has to give the same rows.
 
     A null text is empty and a null id is an id like any other. Rows that tie get a slot each, in one shard.
     An empty table gives no rows, and few documents leave shards empty. Other columns are kept, and those

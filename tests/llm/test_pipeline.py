@@ -26,15 +26,16 @@ def data_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_only_the_result_is_left(spark, data_dir, working_folder):
-    kept = corpus_pipeline.run(spark, data_dir).collect()
+def test_every_stage_takes_effect_and_no_working_table_is_left(spark, data_dir, working_folder, tmp_path):
+    corpus_pipeline.main([data_dir, str(tmp_path / "shards")])
+    kept = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert sorted(row.doc_id for row in kept if row.source == "small") == list(range(60, 70))
     assert 40 <= sum(row.source == "large" for row in kept) <= 52
     assert len({(row.shard, row.slot) for row in kept}) == len(kept)
     assert {row.shard for row in kept} == set(range(24))
     in_order = [row.source for row in sorted(kept, key=lambda row: (row.shard, row.slot))]
     assert [len(list(run)) for source, run in groupby(in_order) if source == "small"] == [5, 4, 1]
-    assert len(working_folder.names()) == 1
+    assert working_folder.names() == []
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
