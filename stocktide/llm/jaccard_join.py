@@ -4,7 +4,8 @@ The matrix has a row per distinct text and a column per shingle; its product wit
 overlaps. Bounds that follow from the set sizes leave out nearly all of that product, and lose no link:
 
 1. A column with one entry adds to no overlap, and a row that has too few other columns can't link.
-2. Similar rows are put in one *family*, which is cut into *blocks* of bounded size.
+2. Similar rows are put in one *family*, which is cut into *blocks* of bounded size. A row that shares too little
+   to link with one of its own size is *loose*. No two of those link, so they get families of their own.
 3. With columns ordered from rare to common, two rows can only link if they share a column early enough for
    the rest to suffice (Xiao et al., "Efficient Similarity Joins", 2008). Other families are never multiplied.
 
@@ -35,6 +36,7 @@ from stocktide.sources.scratch import materialize, materialize_measured
 _NODE = "struct<no_id: boolean, doc_id: bigint, digest: binary>"
 _ROW_SCHEMA = f"node {_NODE}, copies bigint, n_shingles bigint, family bigint, columns array<bigint>"
 _LINK_SCHEMA = f"node {_NODE}, root {_NODE}, n_links bigint"
+_LOOSE = "family & 1 = 1"
 _TILE = ("home", "home_block", "visit")
 
 
@@ -83,7 +85,7 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """``docs`` with all its columns, but of each component only one row with the smallest id.
 
-        Texts that are known to be connected aren't compared, so a huge group of near copies takes linear time.
+        Texts that are known to be connected aren't compared, which spares most of a huge group's product.
         """
         rows = self._incidence_rows(docs)
         links = self._links(rows.where("family IS NOT NULL"), all_links=False)
@@ -141,12 +143,13 @@ class JaccardJoin:
         typical = heights <= 2 * heights[(offsets_of(lengths)[:-1] + spare)[rows]]
         families = np.full(len(texts), np.iinfo(np.int64).max)
         np.minimum.at(families, rows[typical], columns[typical])
+        loose = (100 + self.min_percent) * lengths < 2 * self.min_percent * sizes
         return pa.table(
             {
                 "node": texts["node"],
                 "copies": texts["copies"],
                 "n_shingles": sizes,
-                "family": pa.array(families, mask=lengths == 0),
+                "family": pa.array(families & ~1 | loose, mask=lengths == 0),
                 "columns": grouped(rows, columns, len(texts)),
             }
         )
@@ -157,10 +160,12 @@ class JaccardJoin:
         if all_links or most_blocks <= 2:
             visits = _visits_within(families, most_blocks).unionByName(self._visits_between(rows, families))
             return self._multiply(rows, families, visits)
-        # Adjacent blocks connect most of a large family. What they connect becomes a family, and needs no more.
-        first = self._multiply(rows, families, _visits_within(families, 1))
+        # A few tiles per block connect most of a large group. What they connect becomes a family, and needs no more.
+        glances = self._visits_between(rows, families).where("home_block = 0")
+        first = self._multiply(rows, families, _visits_within(families, 1).unionByName(glances))
         rows = rows.join(connected_components(first.select("node", "root")), "node", "left")
-        rows = materialize(rows.withColumn("family", F.xxhash64(F.coalesce("component", "node"))), "regrouped")
+        family = F.expr(f"IF(component IS NULL AND {_LOOSE}, family, xxhash64(coalesce(component, node)))")
+        rows = materialize(rows.withColumn("family", family), "regrouped")
         families, _ = self._families(rows)
         return first.unionByName(self._multiply(rows, families, self._visits_between(rows, families)))
 
@@ -180,10 +185,15 @@ class JaccardJoin:
         cells = (
             rows.selectExpr("family", "n_shingles", "size(columns) AS remaining", f"posexplode({early})")
             .groupBy("family", "col")
-            .agg(F.min("n_shingles").alias("smallest"), F.expr(f"max({reach}) AS reach"))
+            .agg(
+                F.expr("min(n_shingles) AS smallest"),
+                F.expr(f"max({reach}) AS reach"),
+                F.expr(f"bool_or({reach} >= n_shingles) AS fits_larger"),
+            )
         )
-        might_link = "a.col = b.col AND a.family < b.family AND a.smallest <= b.reach AND b.smallest <= a.reach"
-        pairs = cells.alias("a").join(cells.alias("b"), F.expr(might_link)).select("a.family", "b.family").distinct()
+        might_link = "a.col = b.col AND a.family != b.family AND a.smallest <= b.reach AND b.smallest <= a.reach"
+        pairs = cells.where("fits_larger").alias("a").join(cells.alias("b"), F.expr(might_link))
+        pairs = pairs.selectExpr("least(a.family, b.family)", "greatest(a.family, b.family)").distinct()
         sized = families.select("family", F.struct("load", "family", "blocks"))
         pairs = lookup(lookup(pairs.toDF("a", "b"), sized.toDF("a", "one"), "a"), sized.toDF("b", "other"), "b")
         visitors = pairs.selectExpr("greatest(one, other) AS host", "least(one, other) AS guest").selectExpr(
@@ -226,7 +236,8 @@ class JaccardJoin:
 
 def _visits_within(families: DataFrame, distance: int) -> DataFrame:
     """Each block with itself and with the ``distance`` blocks before it, in tiles with negative numbers."""
-    homes = families.where("members > 1").selectExpr("family", "explode(sequence(0, blocks - 1)) AS home_block")
+    homes = families.where(f"members > 1 AND NOT {_LOOSE}")
+    homes = homes.selectExpr("family", "explode(sequence(0, blocks - 1)) AS home_block")
     visits = homes.selectExpr("*", f"explode(sequence(greatest(home_block - {distance}, 0), home_block)) AS block")
     return visits.selectExpr("family AS home", "home_block", "-1 - block AS visit", "family", "block")
 

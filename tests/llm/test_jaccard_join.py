@@ -44,7 +44,8 @@ def corpus() -> list[tuple]:
     for _ in range(25):
         chain.append(edited(chain[-1]))
     others = [f"{prose(draw, draw.randint(0, 50))} {footer}" for _ in range(40)]
-    texts = [*(edited(original) for _ in range(50)), *chain, *others, *map(edited, others), *[others[0].upper()] * 30]
+    variants = [*(edited(original) for _ in range(40)), *(edited(edited(edited(original))) for _ in range(25))]
+    texts = [original, *variants, *chain, *others, *map(edited, others), *[others[0].upper()] * 30]
     draw.shuffle(texts)
     return list(enumerate(texts))
 
@@ -60,6 +61,17 @@ def test_one_document_of_each_class_stays_although_connected_blocks_are_skipped(
     assert_rows(kept.select("doc_id"), {(row[2],) for row in brute_force(corpus())})
 
 
+def test_texts_from_one_template_that_are_too_different_to_link_are_never_multiplied(spark):
+    class WithoutProducts(JaccardJoin):
+        def _multiply(self, rows, families, visits):
+            assert visits.isEmpty()
+            return super()._multiply(rows, families, visits)
+
+    template = prose(random.Random(1), 89)
+    rows = [(number, template + "".join(f" own{number}x{place}" for place in range(15))) for number in range(300)]
+    assert WithoutProducts().classes(documents(spark, rows)).where("n_links > 0").isEmpty()
+
+
 def test_odd_rows_and_a_pair_exactly_on_the_threshold(spark):
     rows = [*odd_rows(), (1, "a b c d e f g h"), (2, "A b c\td e f g h i"), (3, "a b c d e f g"), (4, "NO id  at all")]
     rows.append((5, f"{odd_rows()[3][1]} and a little more"))
