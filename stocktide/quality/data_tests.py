@@ -108,9 +108,10 @@ def run_data_tests(spark: SparkSession, tests: Sequence[DataTest]) -> DataTestRe
     frames = {**models, **failing_rows}
 
     def count(subject: str | DataTest) -> Row:
-        by_value = isinstance(subject, DataTest) and subject.find_failures in _REPORT_VALUES
-        rows = "coalesce(sum(occurrences), 0)" if by_value else "count(*)"
-        return frames[subject].selectExpr("count(*) AS found", f"{rows} AS rows").first()
+        if isinstance(subject, DataTest) and subject.find_failures in _REPORT_VALUES:
+            return frames[subject].selectExpr("count(*) AS found", "coalesce(sum(occurrences), 0) AS rows").first()
+        found = frames[subject].count()
+        return Row(found=found, rows=found)
 
     counts = side_by_side(spark, count, frames)
     for test in tests:

@@ -13,7 +13,7 @@ from stocktide.operators.running import fold_earlier_rows, total
 from stocktide.sources.bronze_area import BronzeArea
 from stocktide.sources.csv_files import ROWS_PER_FILE
 from stocktide.sources.location import Location, as_file_name
-from stocktide.sources.scratch import Scratch, materialize_measured
+from stocktide.sources.scratch import Scratch
 from stocktide.tasks import side_by_side
 
 
@@ -85,23 +85,20 @@ def _in_parts(records: DataFrame, file_key: Sequence[str], rows_per_file: int) -
     stretches share a part until it is full. A part thus has fewer than twice ``rows_per_file`` records.
     """
     records = records.select(*file_key, "record_number", "record_text")
-    # A file that lost its header gets a nameless one, or readers would skip its first record instead.
-    files = (
-        records.groupBy(*file_key, F.expr("IF(record_number = 0, record_text, NULL) AS header"))
-        .agg(F.expr("count_if(record_number != 0) AS rows"))
-        .groupBy(*file_key)
-        .agg(F.expr("""coalesce(max(header), '""') AS record_text"""), F.expr("sum(rows) AS rows"))
-    )
-    files, measured = materialize_measured(files, "archived-files", longest=F.max("rows"))
-    headers = files.selectExpr(*file_key, "0L AS record_number", "record_text")
-    data = records.where("record_number != 0")
-    if (measured["longest"] or 0) <= rows_per_file:
-        return data.unionByName(headers).withColumn("part", F.lit(0))
+    files = records.groupBy(*file_key).agg(F.expr("count(*) AS rows"), F.expr("bool_or(record_number = 0) AS headed"))
+    if not files.where(f"rows > {rows_per_file + 1} OR NOT headed").count():
+        return records.withColumn("part", F.lit(0))
 
-    data = data.withColumn("stretch", F.expr(f"greatest(record_number - 1, 0) DIV {rows_per_file}"))
+    stretch = F.expr(f"greatest(record_number - 1, 0) DIV {rows_per_file}")
+    data = records.where("record_number != 0").withColumn("stretch", stretch)
     counted = data.groupBy(*file_key, "stretch").agg(F.expr("count(*) AS rows"))
     stretches = fold_earlier_rows(counted, file_key, ["stretch"], {"before": total("rows")})
     stretches = stretches.selectExpr(*file_key, "stretch", f"before DIV {rows_per_file} AS part")
-    parts = stretches.select(*file_key, "part").distinct()
-    part_headers = headers.join(parts, list(file_key), "left").fillna(0, ["part"])
+    # A file that lost its header gets a nameless one, or readers would skip its first record instead.
+    part_headers = (
+        stretches.select(*file_key, "part")
+        .distinct()
+        .join(records.where("record_number = 0"), list(file_key), "full")
+        .fillna({"part": 0, "record_number": 0, "record_text": '""'})
+    )
     return lookup(data, stretches, [*file_key, "stretch"]).drop("stretch").unionByName(part_headers)

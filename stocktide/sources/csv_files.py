@@ -67,8 +67,8 @@ def read_records(
 
     large = F.col("_metadata.file_size") > split_above_bytes
     records = _cut_into_records(text(spark, wholetext=True).where(~large))
-    lines = text(_reading_fixed_ranges(spark, split_above_bytes), lineSep="\n").where(large)
-    if not lines.isEmpty():
+    if not text(spark).where(large).isEmpty():
+        lines = text(_reading_fixed_ranges(spark, split_above_bytes), lineSep="\n").where(large)
         records = records.unionByName(_join_into_records(lines))
     return records.selectExpr(
         "file_path",
