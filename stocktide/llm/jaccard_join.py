@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from stocktide.llm.batches import bounded_slices, byte_lengths, expand_ranges, grouped, offsets_of, run_starts
 from stocktide.llm.count_tables import BLOCK_BYTES, Tally, block_of, blocks_for, hash_order, join_corpus_counts
 from stocktide.llm.frames import text_or_empty, unused_name
+from stocktide.llm.shipping import ship_library
 from stocktide.llm.sparse_product import overlap_counts, smallest_reachable
 from stocktide.llm.words import WHITE_SPACE, Words, extended
 from stocktide.operators.components import connected_components
@@ -97,6 +98,7 @@ class JaccardJoin:
 
     def _incidence_rows(self, docs: DataFrame) -> DataFrame:
         """One row per distinct text. Those that might link have a ``family`` and their shared ``columns``."""
+        ship_library(docs.sparkSession)
         texts = docs.select(text_or_empty().alias("text"), F.col("doc_id").cast("long"))
         n_blocks = blocks_for(texts.agg(F.sum(F.octet_length("text"))).first()[0], self.counting_bytes)
         distinct = (

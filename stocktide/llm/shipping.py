@@ -17,7 +17,10 @@ _applications: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Once per application, put an archive of the sources in the shared folder and on the executors' Python path."""
+    """Once per application, put an archive of the sources in the shared folder and on the executors' Python path.
+
+    Spark notes that path when a function is handed to it, so this has to come first.
+    """
     application = spark.sparkContext.applicationId
     with _lock:
         if application in _applications:
