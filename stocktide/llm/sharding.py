@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.ranges import long_array, range_number
 from stocktide.llm.frames import shuffle_partitions, text_or_empty, unused_name
-from stocktide.sources.scratch import materialize_measured, scratch_scope
+from stocktide.sources.scratch import materialize, materialize_measured, scratch_scope
 
 ROW_OVERHEAD_BYTES = 8
 # The random sort key is a hash of the text followed by a hash of the id, so equal texts are neighbours.
 _TEXT_BITS, _ID_BITS = 36, 24
 _FIRST_PROBE_BITS, _LATER_PROBE_BITS = 12, 6
 _ROW_INDEX_BITS = 36
-_END_OF_KEYS = 1 << (_TEXT_BITS + _ID_BITS)
+# A key on which too many rows tie is widened by a hash of the row followed by a hash of its position.
+_TIE_BITS = 20
+_LARGEST_ORDER, _END_OF_KEYS = (1 << (_TEXT_BITS + _ID_BITS)) - 1, 1 << 62
 
 
 @dataclass(frozen=True, order=True)
@@ -45,6 +47,14 @@ class _Splitter:
     rows_below: int
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where each part of each shard begins, and the keys whose tied rows keep a cut too far from its goal."""
+
+    splitters: list[_Splitter]
+    crowded_keys: list[int]
+
+
 def shard_documents(
     docs: DataFrame, n_shards: int, order: Column | None = None, tolerance: float = 0.005, seed: int = 0
 ) -> DataFrame:
@@ -55,7 +65,8 @@ def shard_documents(
     Without ``order``, the order is random by ``seed``, and equal texts share a shard unless that would break this
     bound. Each shard is sorted by several tasks. ``docs`` is read twice, and has to give the same rows.
 
-    A null text is empty and a null id is an id like any other. Rows that tie get a slot each, in one shard.
+    A null text is empty and a null id is an id like any other. Repeated rows, and rows that tie in ``order``, get
+    a slot each; where they are too many for that bound, they are spread over neighbouring shards and tasks.
     An empty table gives no rows, and few documents leave shards empty. Other columns are kept, and those
     that are named like a result are replaced.
     """
@@ -63,12 +74,21 @@ def shard_documents(
         raise ValueError("n_shards must be at least 1")
     key, part = unused_name(docs, "sort_key"), unused_name(docs, "part")
     size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
-    given = None if order is None else F.least(F.greatest(order.cast("long"), F.lit(0)), F.lit(_END_OF_KEYS - 1))
+    given = None if order is None else F.least(F.greatest(order.cast("long"), F.lit(0)), F.lit(_LARGEST_ORDER))
     keyed = docs.withColumns({"size": size, key: _random_key(seed) if given is None else given})
 
     parts_per_shard = math.ceil(shuffle_partitions(docs) / n_shards)
-    keys = keyed.select(F.col(key).alias("key"), "size")
-    splitters = _find_splitters(keys, n_shards, parts_per_shard, tolerance, _ID_BITS if order is None else 0)
+
+    def cut(rows: DataFrame) -> _Cuts:
+        keys = rows.select(F.col(key).alias("key"), "size")
+        return _find_cuts(keys, n_shards, parts_per_shard, tolerance, _ID_BITS if order is None else 0)
+
+    cuts = cut(keyed)
+    if cuts.crowded_keys:
+        # Positions may differ from one read to the next, so the widened keys are written down.
+        keyed = materialize(keyed.withColumn(key, _widened(F.col(key), cuts.crowded_keys, seed)), "untied-rows")
+        cuts = cut(keyed)
+    splitters = cuts.splitters
     first_slots = [
         splitter.rows_below - splitters[number - number % parts_per_shard].rows_below
         for number, splitter in enumerate(splitters)
@@ -100,17 +120,25 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
+def _hashed(seed: int, bits: int, *values: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 64 - bits)
+
+
 def _random_key(seed: int) -> Column:
-    def hashed(value: Column, bits: int) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), value), 64 - bits)
+    return F.shiftleft(_hashed(seed, _TEXT_BITS, text_or_empty()), _ID_BITS) + _hashed(seed, _ID_BITS, "doc_id")
+
 
-    return F.shiftleft(hashed(text_or_empty(), _TEXT_BITS), _ID_BITS) + hashed(F.col("doc_id"), _ID_BITS)
+def _widened(key: Column, crowded_keys: Sequence[int], seed: int) -> Column:
+    """Keys in the same order, in which each of the ascending ``crowded_keys`` has become a range of many."""
+    n_below = range_number([0, *(crowded + 1 for crowded in crowded_keys)], key)
+    by_content = F.shiftleft(_hashed(seed, _TIE_BITS, "doc_id", text_or_empty()), _TIE_BITS)
+    in_range = by_content + _hashed(seed, _TIE_BITS, F.monotonically_increasing_id())
+    is_crowded = F.get(long_array(crowded_keys), n_below) == key
+    return key + F.shiftleft(n_below.cast("long"), 2 * _TIE_BITS) + F.when(is_crowded, in_range).otherwise(0)
 
 
-def _find_splitters(
-    keys: DataFrame, n_shards: int, parts_per_shard: int, tolerance: float, copy_bits: int
-) -> list[_Splitter]:
-    """Where each part of each shard begins. Keys that differ only in their last ``copy_bits`` belong to copies.
+def _find_cuts(keys: DataFrame, n_shards: int, parts_per_shard: int, tolerance: float, copy_bits: int) -> _Cuts:
+    """Probe until no cut can come nearer or needs to. Keys that differ only in the last ``copy_bits`` are copies.
 
     A pass adds at most 64 bins per part, so the histogram doesn't grow with the input.
     """
@@ -131,7 +159,8 @@ def _find_splitters(
             cuts = _nearest_cuts(bins, goals)
             coarse = {crossed for crossed, _, error in cuts if needs_probes(crossed, error)}
             if not coarse:
-                return [splitter for _, splitter, _ in cuts]
+                tied = {each.first_key for each, _, error in cuts if each.rows > 1 and error > slack_for_copies}
+                return _Cuts([splitter for _, splitter, _ in cuts], sorted(tied))
             inside = F.shiftright("key", shift).isin([crossed.first_key >> shift for crossed in coarse])
             differing_bits = max((crossed.first_key ^ crossed.last_key).bit_length() for crossed in coarse)
             shift = max(differing_bits - _LATER_PROBE_BITS, 0)

@@ -44,6 +44,23 @@ def test_a_given_order_is_kept_however_unevenly_its_keys_are_spread(spark):
     assert all(size == pytest.approx(sizes.total() / 5, rel=0.01) for size in sizes.values())
 
 
+def test_one_row_that_is_repeated_for_a_third_of_the_table_is_spread_over_shards(spark):
+    rows = corpus(4000) + [(None, "the same row over and over again " * 2)] * 2000
+    sharded = shard_documents(documents(spark, rows), 7).collect()
+    sizes = shard_sizes(sharded)
+    assert Counter((row.doc_id, row.text) for row in sharded) == Counter(rows)
+    assert all(sizes[shard] == pytest.approx(sizes.total() / 7, rel=0.01) for shard in range(7))
+
+
+def test_rows_that_tie_in_a_given_order_fill_equal_shards_in_that_order(spark):
+    grade = F.expr("CASE WHEN doc_id < 1000 THEN NULL WHEN doc_id < 2000 THEN 1 ELSE least(doc_id, 2500) END")
+    sharded = shard_documents(documents(spark, corpus(4000)).withColumn("grade", grade), 9, F.col("grade")).collect()
+    sizes = shard_sizes(sharded)
+    grades = [row.grade or 0 for row in sorted(sharded, key=lambda row: (row.shard, row.slot))]
+    assert len(grades) == 4000 and grades == sorted(grades)
+    assert all(sizes[shard] == pytest.approx(sizes.total() / 9, rel=0.01) for shard in range(9))
+
+
 def test_small_groups_of_copies_stay_in_one_shard(spark):
     rows = [(number * 2 + copy, text) for number, text in corpus(2000) for copy in range(2)]
     shards = defaultdict(set)
