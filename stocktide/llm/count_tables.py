@@ -1,6 +1,6 @@
 """Joining the n-grams of a corpus to their counts in the whole corpus, through hash-partitioned count tables.
 
-A row per n-gram would make the shuffle several times larger than the corpus. So documents are grouped into
+A row per n-gram would make the shuffle several times larger than the corpus. So distinct texts are grouped into
 blocks, and each block sums its own n-grams first. It sends those of one hash bucket as one row, a *cell*, of
 sorted and compressed keys. A bucket's cells add up to one partition of the count table. That is joined to the
 same cells, and the counts go back to their blocks in the order of the keys, without the keys.
@@ -13,21 +13,22 @@ into narrower ones. So no group ever holds more than about one block's worth of
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.batches import run_starts
+from stocktide.llm.batches import bounded_slices, byte_lengths, run_starts
 from stocktide.llm.shipping import ship_library
 
 BLOCK_BYTES = 6 << 20
 MAX_FAN_OUT = 4096
 
+_ROW_OVERHEAD_BYTES = 16
 _CELL_SCHEMA = "sender bigint, kind bigint, bucket bigint, keys binary, counts binary"
 _ANSWER_SCHEMA = "asker bigint, kind bigint, bucket bigint, totals binary"
 
@@ -35,13 +36,32 @@ _ANSWER_SCHEMA = "asker bigint, kind bigint, bucket bigint, totals binary"
 Tally = tuple[np.ndarray, np.ndarray]
 
 
-def blocks_for(text_bytes: int | None, block_bytes: int) -> int:
-    return max(math.ceil((text_bytes or 0) / block_bytes), 1)
+def blocks_of_distinct_texts(rows: DataFrame, block_bytes: int, **merged_by: str) -> tuple[DataFrame, int]:
+    """One row per non-null ``text``, with its ``block``; and the number of blocks.
 
+    ``merged_by`` says for whole-number columns whether the copies' ``sum``, ``min`` or ``max`` is kept. Copies that
+    lie near each other are merged before the shuffle, so that a huge group of them floods no task. The block
+    depends on the text alone, so a task that runs again finds the same blocks.
+    """
 
-def block_of(n_blocks: int, *identity: Column | str) -> Column:
-    """A row's block. It depends on the row alone, so a task that runs again finds the same blocks."""
-    return F.pmod(F.xxhash64(*identity), F.lit(n_blocks)).alias("block")
+    def merge_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(byte_lengths(batch["text"]), BLOCK_BYTES):
+                equal = pa.Table.from_batches([batch[part]]).group_by("text", use_threads=False)
+                yield from equal.aggregate(list(merged_by.items())).rename_columns(["text", *merged_by]).to_batches()
+
+    ship_library(rows.sparkSession)
+    size = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_OVERHEAD_BYTES)).first()[0]
+    n_blocks = max(math.ceil((size or 0) / block_bytes), 1)
+    blocks = (
+        rows.select("text", *(F.col(name).cast("long") for name in merged_by))
+        .mapInArrow(merge_nearby, ", ".join(["text string", *(f"{name} bigint" for name in merged_by)]))
+        .withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks)))
+        .repartition("block")
+        .groupBy("block", "text")
+        .agg(*(F.expr(f"{merge}({name}) AS {name}") for name, merge in merged_by.items()))
+    )
+    return blocks, n_blocks
 
 
 def join_corpus_counts(

@@ -10,6 +10,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def text_digest() -> Column:
+    """Stands in for the text where results for distinct texts are joined back to their rows."""
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

@@ -14,7 +14,6 @@ A *tile* multiplies two blocks in one task, and returns a row per linked text in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.llm.batches import bounded_slices, byte_lengths, expand_ranges, grouped, offsets_of, run_starts
-from stocktide.llm.count_tables import BLOCK_BYTES, Tally, block_of, blocks_for, hash_order, join_corpus_counts
-from stocktide.llm.frames import text_or_empty, unused_name
-from stocktide.llm.shipping import ship_library
+from stocktide.llm.batches import expand_ranges, grouped, offsets_of, run_starts
+from stocktide.llm.count_tables import BLOCK_BYTES, Tally, blocks_of_distinct_texts, hash_order, join_corpus_counts
+from stocktide.llm.frames import text_digest, text_or_empty, unused_name
 from stocktide.llm.sparse_product import overlap_counts, smallest_reachable
 from stocktide.llm.words import WHITE_SPACE, Words, extended
 from stocktide.operators.components import connected_components
@@ -76,7 +74,7 @@ class JaccardJoin:
             .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
             .withColumns({"digest": F.col("node.digest"), "leader": F.coalesce("component", "node")})
         )
-        return lookup(docs.select("doc_id", _digest().alias("digest")), texts, "digest").selectExpr(
+        return lookup(docs.select("doc_id", text_digest().alias("digest")), texts, "digest").selectExpr(
             "doc_id",
             "n_shingles",
             "CASE WHEN n_shingles = 0 THEN doc_id WHEN NOT leader.no_id THEN leader.doc_id END AS component_id",
@@ -98,18 +96,10 @@ class JaccardJoin:
 
     def _incidence_rows(self, docs: DataFrame) -> DataFrame:
         """One row per distinct text. Those that might link have a ``family`` and their shared ``columns``."""
-        ship_library(docs.sparkSession)
-        texts = docs.select(text_or_empty().alias("text"), F.col("doc_id").cast("long"))
-        n_blocks = blocks_for(texts.agg(F.sum(F.octet_length("text"))).first()[0], self.counting_bytes)
-        distinct = (
-            texts.mapInArrow(_merge_nearby_copies, "text string, doc_id bigint, copies bigint")
-            .select("*", block_of(n_blocks, "text"))
-            .repartition("block")
-            .groupBy("block", "text")
-            .agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"))
-            .select("block", "text", _node().alias("node"), "copies")
-        )
-        return materialize(join_corpus_counts(distinct, n_blocks, self._tally, self._prune, _ROW_SCHEMA), "incidence")
+        texts = docs.select(text_or_empty().alias("text"), "doc_id", F.lit(1).alias("copies"))
+        blocks, n_blocks = blocks_of_distinct_texts(texts, self.counting_bytes, doc_id="min", copies="sum")
+        blocks = blocks.select("block", "text", _node().alias("node"), "copies")
+        return materialize(join_corpus_counts(blocks, n_blocks, self._tally, self._prune, _ROW_SCHEMA), "incidence")
 
     def _entries(self, texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The column and the row of every entry of the matrix, in order of the columns."""
@@ -244,18 +234,5 @@ def _visits_within(families: DataFrame, distance: int) -> DataFrame:
     return visits.selectExpr("family AS home", "home_block", "-1 - block AS visit", "family", "block")
 
 
-def _merge_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum up equal texts before they are shuffled into blocks, so that a huge group of copies floods none."""
-    for batch in batches:
-        for part in bounded_slices(byte_lengths(batch["text"]), BLOCK_BYTES):
-            equal = pa.Table.from_batches([batch[part]]).group_by("text", use_threads=False)
-            merged = equal.aggregate([("doc_id", "min"), ([], "count_all")])
-            yield from merged.rename_columns(["text", "doc_id", "copies"]).to_batches()
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2(text_or_empty(), 256))
-
-
 def _node() -> Column:
-    return F.struct(F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), _digest()).cast(_NODE)
+    return F.struct(F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), text_digest()).cast(_NODE)

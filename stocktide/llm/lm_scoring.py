@@ -20,20 +20,18 @@ from stocktide.llm.batches import expand_ranges, run_starts
 from stocktide.llm.count_tables import (
     BLOCK_BYTES,
     Tally,
-    block_of,
-    blocks_for,
-    dense_ranks,
+    blocks_of_distinct_texts,
     hash_order,
     join_corpus_counts,
     tally_of,
 )
-from stocktide.llm.frames import text_or_empty
+from stocktide.llm.frames import text_digest, text_or_empty
 from stocktide.llm.words import NOT_ALPHANUMERIC, Words, extended
+from stocktide.operators.joins import lookup
 
 # An n-gram is known by the leading 56 bits of its hash. Among a trillion n-grams, one in 70,000 shares a count.
 _KEY_MASK = np.uint64(2**64 - 2**8)
-_ROW_OVERHEAD_BYTES = 16
-_SCHEMA = "doc_id bigint, n_words bigint, n_backed_off bigint, n_unknown bigint, log10_score double"
+_SCHEMA = "digest binary, n_words bigint, n_backed_off bigint, n_unknown bigint, log10_score double"
 
 
 def stupid_backoff_scores(
@@ -50,29 +48,30 @@ def stupid_backoff_scores(
     One row per input row: ``doc_id``, ``n_words``, ``n_backed_off``, ``n_unknown``, ``log10_score`` (summed
     over the words) and ``perplexity`` (per word; the scores aren't normalised probabilities).
 
-    A null or empty text has no words, score 0 and a null perplexity. Long texts are scored whole. Repeated rows
-    are each other's evidence, null ids are carried along, an empty table gives no rows, and other columns are
-    ignored.
+    A null or empty text has no words, score 0 and a null perplexity. Long texts are scored whole. Copies and
+    repeated rows are each other's evidence, and are scored once however many there are. Null ids are carried
+    along, an empty table gives no rows, and other columns are ignored.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     rows = _with_roles(docs, scored=True, counted=corpus is None)
     if corpus is not None:
         rows = rows.unionByName(_with_roles(corpus, scored=False, counted=True))
-    n_blocks = blocks_for(rows.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0], block_bytes)
-    scores = join_corpus_counts(
-        rows.select("*", block_of(n_blocks, "doc_id", "text")),
+    blocks, n_blocks = blocks_of_distinct_texts(rows, block_bytes, scored="max", counted="sum")
+    of_texts = join_corpus_counts(
+        blocks.withColumn("digest", text_digest()),
         n_blocks,
         partial(_tally, order=order),
-        partial(_score, order=order, backoff=backoff),
+        partial(_score, order=order, backoff=backoff, leave_out=corpus is None),
         _SCHEMA,
     )
+    scores = lookup(docs.select("doc_id", text_digest().alias("digest")), of_texts, "digest").drop("digest")
     return scores.withColumn("perplexity", F.expr("power(10, -try_divide(log10_score, n_words))"))
 
 
 def _with_roles(docs: DataFrame, scored: bool, counted: bool) -> DataFrame:
     roles = F.lit(scored).alias("scored"), F.lit(counted).alias("counted")
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *roles)
+    return docs.select(text_or_empty().alias("text"), *roles)
 
 
 class _Ngrams:
@@ -97,20 +96,23 @@ class _Ngrams:
 def _tally(rows: pa.Table, order: int) -> list[Tally]:
     """The block's number of words, as the count of the empty n-gram, and its n-grams of each length."""
     ngrams, counted = _Ngrams(rows, order), rows["counted"].to_numpy()
-    tallies = [(np.zeros(1, np.uint64), np.array([ngrams.n_words[counted].sum()]))]
+    tallies = [(np.zeros(1, np.uint64), np.array([ngrams.n_words @ counted]))]
+    not_once = np.flatnonzero((counted != 1)[ngrams.owners])
     for keys in ngrams:
         distinct, counts = tally_of(keys)
-        tallies.append((distinct, counts if counted.all() else np.bincount(dense_ranks(keys), counted[ngrams.owners])))
+        np.add.at(counts, np.searchsorted(distinct, keys[not_once]), counted[ngrams.owners[not_once]] - 1)
+        tallies.append((distinct, counts))
     return tallies
 
 
-def _score(rows: pa.Table, totals: list[np.ndarray], order: int, backoff: float) -> pa.Table:
-    ngrams, counted = _Ngrams(rows, order), rows["counted"].to_numpy()
-    context_counts = np.maximum(totals.pop(0)[0] - ngrams.n_words * counted, 1)[ngrams.owners]
+def _score(rows: pa.Table, totals: list[np.ndarray], order: int, backoff: float, leave_out: bool) -> pa.Table:
+    """With ``leave_out``, one copy of a text is taken from the ``totals`` before it is scored."""
+    ngrams = _Ngrams(rows, order)
+    context_counts = np.maximum(totals.pop(0)[0] - ngrams.n_words * leave_out, 1)[ngrams.owners]
     frequency = 1 / context_counts
     longest = np.zeros(len(frequency), np.int8)
     for keys in ngrams:
-        counts = _counts_elsewhere(keys, totals.pop(0), ngrams.owners, counted)
+        counts = _counts_elsewhere(keys, totals.pop(0), ngrams.owners, leave_out)
         seen = (counts > 0) & (context_counts > 0)
         np.divide(counts, context_counts, out=frequency, where=seen)
         longest += seen
@@ -124,20 +126,20 @@ def _score(rows: pa.Table, totals: list[np.ndarray], order: int, backoff: float)
 
     dropped = summed_over_words(order - np.maximum(longest, 1), np.int64)
     scores = {
-        "doc_id": rows["doc_id"],
+        "digest": rows["digest"],
         "n_words": ngrams.n_words,
         "n_backed_off": summed_over_words(longest < order, np.int64),
         "n_unknown": summed_over_words(longest == 0, np.int64),
         "log10_score": summed_over_words(np.log10(frequency), np.float64) + dropped * math.log10(backoff),
     }
-    return pa.table(scores).filter(rows["scored"])
+    return pa.table(scores).filter(rows["scored"].to_numpy() > 0)
 
 
-def _counts_elsewhere(keys: np.ndarray, totals: np.ndarray, owners: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """The total of each key, less what its own document has added to it."""
+def _counts_elsewhere(keys: np.ndarray, totals: np.ndarray, owners: np.ndarray, leave_out: bool) -> np.ndarray:
+    """The total of each key; with ``leave_out``, less what its own document has added to it."""
     order = hash_order(keys)
     new_key, owners = run_starts(keys[order]), owners[order]
     repeats = np.diff(np.flatnonzero(new_key | run_starts(owners)), append=len(keys)).astype(np.int32)
     counts = np.empty(len(keys), np.int64)
-    counts[order] = totals[np.cumsum(new_key, dtype=np.int32) - 1] - np.repeat(repeats, repeats) * counted[owners]
+    counts[order] = totals[np.cumsum(new_key, dtype=np.int32) - 1] - np.repeat(repeats, repeats) * leave_out
     return counts

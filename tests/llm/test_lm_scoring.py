@@ -71,6 +71,19 @@ def test_counts_that_travel_in_three_hops_give_the_same_scores(spark, monkeypatc
     assert final_plan(scores).count("FlatMapCoGroupsInArrow") == 3
 
 
+@pytest.mark.parametrize("other", [None, corpus(5)[:9] * 3 + corpus(6)])
+def test_every_copy_counts_although_a_third_of_the_rows_are_one_row(spark, other):
+    rows = corpus(5) + [(None, "w1 w2 w3 w1 w2")] * 40 + [(900, corpus(5)[0][1])]
+    scores = stupid_backoff_scores(documents(spark, rows), other and documents(spark, other), block_bytes=900)
+    assert_rows(scores.select("doc_id", "n_words", "log10_score"), brute_force(rows, other, 3))
+
+
+def test_copies_reach_their_block_as_one_row(spark):
+    docs = documents(spark, [(1, "alone"), *[(None, "again")] * 50]).selectExpr("text", "1 AS copies")
+    blocks, _ = count_tables.blocks_of_distinct_texts(docs, 100, copies="sum")
+    assert_rows(blocks.select("text", "copies"), [("alone", 1), ("again", 50)])
+
+
 def test_odd_rows(spark):
     scores = stupid_backoff_scores(with_clashing_columns(documents(spark, odd_rows())), block_bytes=20_000).collect()
     assert_rows([(row.doc_id, row.n_words, row.log10_score) for row in scores], brute_force(odd_rows(), None, 3))
