@@ -19,7 +19,7 @@ from stocktide.plans.gold import product_sales, with_status
 from stocktide.plans.silver import last_record_per_key, typed_records
 from stocktide.quality.bronze_audit import check_headers, run_ids
 from stocktide.sources.keyed_table import KeyedTable
-from stocktide.sources.lake import Lake, read_table
+from stocktide.sources.lake import Lake, overwrite_partitions, read_table
 from stocktide.sources.schemas import ORDER_PRODUCTS, PRODUCTS, LakeTable
 from stocktide.sources.scratch import materialize, observed, scratch_scope
 
@@ -169,8 +169,8 @@ class KeyedOrderLines(RunByRunTable):
 
     def _set_aside(self, rows: DataFrame, name: str) -> None:
         """Only the folders of these rows' runs are replaced, so a repeated attempt doubles nothing."""
-        writer = _with_run_folder(rows.to(StructType.fromDDL(self._SIDE_TABLES[name]))).write.partitionBy("run")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet((self._location / name).uri)
+        rows = _with_run_folder(rows.to(StructType.fromDDL(self._SIDE_TABLES[name])))
+        overwrite_partitions(rows, self._location / name, "run")
 
     def _side_table(self, name: str) -> DataFrame:
         return read_table(self._location / name, StructType.fromDDL(self._SIDE_TABLES[name]))

@@ -56,7 +56,7 @@ class Replacement:
     """New contents for some tables, written beside them. The old ones stay in place until ``swap``."""
 
     def __init__(self):
-        self._name = f"{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._name = _unique_stamp()
         self._incoming: dict[Location, Scratch] = {}
 
     def write(self, rows: DataFrame, table: Location, partition_by: str | None = None) -> int:
@@ -98,6 +98,26 @@ def overwrite_table(rows: DataFrame, table: Location, partition_by: str | None =
         return replacement.write(rows, table, partition_by)
 
 
+def overwrite_partitions(rows: DataFrame, table: Location, partition_by: str) -> None:
+    """Replace those partitions of a Parquet table that ``rows`` has, once all of them are written."""
+    incoming = Scratch(table.spark, f"_incoming-{table.name}", inside=table.parent)
+    try:
+        rows.write.parquet(incoming.folder.uri, partitionBy=partition_by)
+        table.make_folder()
+        for name in incoming.folder.names():
+            if name.startswith(f"{partition_by}="):
+                retire(table / name)
+                (incoming.folder / name).move_to(table / name)
+    finally:
+        incoming.discard()
+
+
+def retire(folder: Location) -> None:
+    """Make room for new contents without deleting any: if ``folder`` exists, it is kept under ``_replaced``."""
+    if folder.exists():
+        folder.move_to(folder.parent / REPLACED / _unique_stamp() / folder.name)
+
+
 def stored(rows: DataFrame, table: Location) -> DataFrame:
     """Replace a Parquet table with ``rows`` and return what it then holds."""
     overwrite_table(rows, table)
@@ -107,3 +127,7 @@ def stored(rows: DataFrame, table: Location) -> DataFrame:
 def read_table(table: Location, schema: StructType) -> DataFrame:
     """A Parquet table with its columns in schema order, also if one of them partitions it."""
     return table.spark.read.schema(schema).parquet(table.uri).select(*schema.fieldNames())
+
+
+def _unique_stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"

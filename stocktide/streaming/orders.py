@@ -13,7 +13,7 @@ from stocktide.operators.joins import lookup
 from stocktide.plans.gold import product_info, product_sales, with_status
 from stocktide.plans.orders import order_totals
 from stocktide.sources.keyed_table import KeyedTable
-from stocktide.sources.lake import Lake
+from stocktide.sources.lake import Lake, retire
 from stocktide.sources.ranged_table import RangedTable
 from stocktide.sources.scratch import materialize
 from stocktide.sources.tables import stacked
@@ -42,7 +42,8 @@ class LiveReorderStatus(LiveTable):
 
     def start(self, lines: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
         if not self.table.has_applied("catalogue"):
-            self._catalogue.write.mode("overwrite").parquet((self.location / "catalogue").uri)
+            retire(self.location / "catalogue")
+            self._catalogue.write.parquet((self.location / "catalogue").uri)
             unsold = self._stored_catalogue().selectExpr("*", "0L AS total_units_sold", "0L AS total_times_reordered")
             self.table.upsert("catalogue", with_status(unsold, self._thresholds))
         return self._follow(product_sales(lines.where("product_id IS NOT NULL")), until_caught_up)
@@ -151,7 +152,8 @@ class LiveHourlyDemand(LiveTable):
         if self._counted.has_applied(label):
             return False
         judged = batch.withColumn("reason", F.expr(self._reason))
-        judged.where("reason IS NOT NULL").write.mode("overwrite").parquet((self.location / "set_aside" / label).uri)
+        retire(self.location / "set_aside" / label)
+        judged.where("reason IS NOT NULL").write.parquet((self.location / "set_aside" / label).uri)
 
         timely = judged.where("reason IS NULL").select(hour_start("placed_at").alias("hour_start"), "order_id")
         weeks = self._counted.partitions_of(timely)
@@ -162,7 +164,7 @@ class LiveHourlyDemand(LiveTable):
 
     def set_aside(self) -> DataFrame:
         """The messages that were not counted, with the ``reason``."""
-        return self.location.spark.read.parquet((self.location / "set_aside" / "*").uri)
+        return self.location.spark.read.parquet((self.location / "set_aside" / "[^_]*").uri)
 
     def _totals_with(self, new: DataFrame) -> DataFrame:
         """The totals of the hours that have new orders.

@@ -14,7 +14,7 @@ from stocktide.quality.bronze_audit import audit_runs
 from stocktide.sources.archive import restore_bronze
 from stocktide.sources.bronze_area import BronzeArea, Landing
 from stocktide.sources.csv_files import ROWS_PER_FILE
-from stocktide.sources.lake import Lake, ScratchLake
+from stocktide.sources.lake import REPLACED, Lake, ScratchLake
 from stocktide.sources.schemas import DEPARTMENTS, ORDERS, PRODUCTS
 from stocktide.sources.tables import constant_rows, load_table
 from tests.awkward import NAMES
@@ -86,6 +86,17 @@ def test_earlier_runs_are_left_alone(area, shop):
     assert area.runs("orders") == [RUN, LATER_RUN]
 
 
+def test_a_replaced_landing_is_kept_but_never_read(area, shop):
+    run_id, departments = "20250301", shop[DEPARTMENTS.name]
+    extract(area, {DEPARTMENTS.name: departments}, run_id)
+    earlier = area.files(DEPARTMENTS.name, run_id)
+    extract(area, {DEPARTMENTS.name: departments.where("department_id = 1")}, run_id, if_exists=IfExists.REPLACE)
+    kept = Path((area.location / DEPARTMENTS.name / REPLACED).uri).glob(f"*/run_{run_id}/part*.csv")
+    assert sorted(file.name for file in kept) == earlier
+    assert_rows(area.read(DEPARTMENTS).drop("file_path"), [("1", "dairy")])
+    assert_rows(area.inventory().drop("bytes"), [(DEPARTMENTS.name, run_id, len(area.files(DEPARTMENTS.name, run_id)))])
+
+
 def test_a_stopped_run_is_hidden_until_it_is_resumed(lake, area, shop):
     extract(area, shop, RUN)
     with stopped_by_failure():
