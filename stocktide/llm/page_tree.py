@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -39,13 +39,15 @@ TAG_GROUPS = (
 BOILERPLATE_HINTS = (
     "comment comments commentlist reply replies respond discussion disqus responses reviews",
     "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo promotion banner",
-    "cookie cookies consent gdpr notice alert modal popup newsletter subscribe signup paywall disclaimer",
+    "cookie cookies consent gdpr notice alert dialog modal popup newsletter subscribe signup paywall disclaimer",
     "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar skip search",
     "sidebar side aside rail widget related recommended popular trending complementary share sharing social tags",
     "footer foot contentinfo copyright legal colophon bottom",
     "header head masthead logo brand top byline meta",
 )
 CONTENT_HINTS = "article content main post entry story text body prose"
+# Words that sites run together with a hint, as in "adbox" or "pagefooter".
+LAYOUT_WORDS = "area bar block box container left links list page panel right section site slot unit user wrap wrapper"
 # Phrases that short blocks of boilerplate tend to have.
 BOILERPLATE_CUES = re.compile(
     r"©|cookie|privacy|subscribe|newsletter|advertis|sponsored|sign (?:in|up)|log ?in|comments?\b|repl(?:y|ies)\b"
@@ -73,6 +75,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_KNOWN_WORD = "|".join([*_HINT_OF, *CONTENT_HINTS.split(), *LAYOUT_WORDS.split()])
+_COMPOUND = re.compile(f"({_KNOWN_WORD})({_KNOWN_WORD})")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CUE_CHARS = 200
 
@@ -204,13 +208,19 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     """Twice the strongest group of boilerplate hints, plus one for a content hint; and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_PART.findall(names)}
+    words = set(_words_in(names))
     group = min((_HINT_OF[word] for word in words if word in _HINT_OF), default=0)
     styled_away = bool(_HIDING_STYLE.search(values.get("style", "")))
     hidden = styled_away or "hidden" in values or values.get("aria-hidden") == "true"
     return 2 * group + (not words.isdisjoint(CONTENT_HINTS.split())), hidden
 
 
+def _words_in(names: str) -> Iterator[str]:
+    for part in map(str.lower, _NAME_PART.findall(names)):
+        compound = part not in _HINT_OF and _COMPOUND.fullmatch(part)
+        yield from compound.groups() if compound else [part]
+
+
 class _Outline:
     """Questions about the shape of a forest, answered for all nodes at once."""
 

@@ -52,6 +52,14 @@ def test_markup_is_read_as_a_browser_shows_it(html, blocks):
     assert list(filter(None, PageForest.parse([html]).texts)) == blocks
 
 
+@pytest.mark.parametrize(
+    ("name", "same_as"), [("adbox", "ad-box"), ("usercomments", "comments"), ("maincontent", "main"), ("address", "x")]
+)
+def test_class_names_are_split_only_into_known_words(name, same_as):
+    one, other = (PageForest.parse([f"<div class={each}>text</div>"]).features for each in (name, same_as))
+    assert (one == other).all()
+
+
 def test_message_passing_equals_summing_over_all_labellings():
     forest, draw = PageForest.parse(["<div>a<p>b</p></div>c", ""]), np.random.default_rng(0)
     model = ContentModel(
