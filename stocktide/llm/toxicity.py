@@ -110,11 +110,13 @@ def fit_lexicon(
 
     ``labels`` has ``doc_id`` and ``toxic``. The ``n_candidates`` words and stems that lean most to toxic texts are
     tried, and one is taken only if it explains texts that are still unexplained. Null labels and ids are ignored,
-    copies of a text count once, and conflicting labels mean toxic. Without both kinds of text, ``start`` is returned.
+    copies of a text count once, an id with several texts gives the first in sort order, and conflicting labels mean
+    toxic. Without both kinds of text, ``start`` is returned.
     """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = sample_per_label(known.withColumn("draw", F.xxhash64("doc_id")), docs_per_label, max_labels=2)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     with scratch_scope():
         sample = materialize(_without_near_copies(texts.selectExpr("text", "label = 1 AS toxic")), "labelled-texts")
         trial = replace(start, weights=_with_candidates(start.weights, sample, n_candidates))

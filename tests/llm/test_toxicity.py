@@ -70,6 +70,11 @@ def test_a_learned_stem_finds_unseen_insults_in_held_out_texts(spark):
     assert all((row.score >= TOXIC_SCORE) == (row.doc_id % 5 == 0) for row in scored)
 
 
+def test_an_id_with_many_texts_is_one_example(spark):
+    docs = documents(spark, [(0, "fine"), *((1, f"weather report {number}") for number in range(200))])
+    assert fit_lexicon(docs, constant_rows(spark, [(0, 0), (1, 1)], LABELS)).weights == STARTER_LEXICON.weights
+
+
 @pytest.mark.parametrize("labels", [[], [(-1, 1), (-2, 0), (-4, 0), (-5, 1), (-5, 0), (-6, None), (None, 1), (77, 1)]])
 def test_odd_rows(spark, labels):
     docs = with_clashing_columns(documents(spark, odd_rows()))
