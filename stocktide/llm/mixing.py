@@ -5,15 +5,14 @@ source with weight ``w`` is released at slot ``floor(j / w)`` and due before slo
 slot goes to the released block with the earliest deadline, so after any number of slots each source is less
 than one block away from its share.
 
-The schedule repeats with the sum of the whole-number weights. One period of it is a small table that
-depends on the weights alone, and a join places all blocks at once.
+The schedule repeats with the sum of the whole-number weights. One period of it is a table that depends on
+the weights alone (see ``pfair``), and a join places all blocks at once.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from statistics import median_low
 
@@ -21,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.llm.frames import text_or_empty
+from stocktide.llm.pfair import earliest_deadline_first, schedule
+from stocktide.operators.joins import lookup
 from stocktide.operators.running import fold_earlier_rows, total
 from stocktide.sources.tables import constant_rows
 
 BLOCK_CHARS = 8192
-# Weights are settings: they have to fit in the planner, and their schedule in every executor.
+# Weights are settings: they have to fit in the planner and in every executor.
 MAX_SOURCES = 10_000
 _SLOTS_PER_SOURCE, _LEAST_RESOLUTION = 100, 10_000
 
@@ -56,7 +57,10 @@ def balanced_quotas(lengths: Mapping[Source, int], keep: float, block_chars: int
 
 
 def balanced_mix(docs: DataFrame, keep: float = 0.8, block_chars: int = BLOCK_CHARS, seed: int = 0) -> DataFrame:
-    """``mix_sources`` with ``balanced_quotas`` as the weights."""
+    """Like ``mix_sources``, with ``balanced_quotas`` as unrounded weights.
+
+    The mix is one whole period of their schedule, so each source gives exactly its quota and no slot is empty.
+    """
     lengths = source_lengths(docs)
     quotas = balanced_quotas(lengths, keep, block_chars)
     return _mix(docs, lengths, quotas, sum(quotas.values()), block_chars, 1, seed)
@@ -82,7 +86,7 @@ def mix_sources(
     rows. A long document has many pieces. A document whose source has no weight is one unselected row. An
     empty table gives no rows, and other columns are ignored.
     """
-    return _mix(docs, source_lengths(docs), weights, n_slots, block_chars, epochs, seed)
+    return _mix(docs, source_lengths(docs), whole_shares(weights), n_slots, block_chars, epochs, seed)
 
 
 def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
@@ -90,30 +94,21 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
     if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError(f"weights must be finite, not negative, and for at most {MAX_SOURCES} sources")
     exact = {source: Fraction(str(weights[source])) for source in _in_order(weights) if weights[source] > 0}
-    resolution = max(_LEAST_RESOLUTION, _SLOTS_PER_SOURCE * len(exact))
+    resolution = _resolution(len(exact))
     scale = math.lcm(*(weight.denominator for weight in exact.values()))
     if scale * sum(exact.values()) > resolution:
         scale = resolution / sum(exact.values())
     return {source: max(round(weight * scale), 1) for source, weight in exact.items()}
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """The source and block number of each slot in one period. Equal deadlines go to the earlier source."""
-    period = sum(shares)
-    waiting, released = [(0, source, 0) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // shares[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-        yield source, block
+def _resolution(n_sources: int) -> int:
+    return max(_LEAST_RESOLUTION, _SLOTS_PER_SOURCE * n_sources)
 
 
 def _mix(
     docs: DataFrame,
     lengths: Mapping[Source, int],
-    weights: Mapping[Source, float],
+    weights: Mapping[Source, int],
     n_slots: int | None,
     block_chars: int,
     epochs: int,
@@ -121,35 +116,37 @@ def _mix(
 ) -> DataFrame:
     if block_chars < 1 or epochs < 1:
         raise ValueError("block_chars and epochs must be at least 1")
-    spark, shares = docs.sparkSession, whole_shares(weights)
+    spark, shares = docs.sparkSession, {source: weights[source] for source in _in_order(weights)}
     period = sum(shares.values())
     streams = [(number, source, share, lengths.get(source, 0)) for number, (source, share) in enumerate(shares.items())]
-    turns = {turn: slot for slot, turn in enumerate(earliest_deadline_first(list(shares.values())))}
-
-    def first_empty_slot(stream: int, share: int, length: int) -> int:
-        periods, turn = divmod(math.ceil(length * epochs / block_chars), share)
-        return periods * period + turns[stream, turn]
-
     if n_slots is None:
-        n_slots = min((first_empty_slot(stream, share, length) for stream, _, share, length in streams), default=0)
+        blocks = [math.ceil(length * epochs / block_chars) for *_, length in streams]
+        n_slots = _first_empty_slot(list(shares.values()), blocks)
 
     stream_table = constant_rows(spark, streams, "stream int, name string, share bigint, stream_length bigint")
-    turn_table = constant_rows(
-        spark, [(*turn, slot) for turn, slot in turns.items()], "stream int, turn bigint, turn_slot bigint"
-    )
+    turn_table = schedule(spark, list(shares.values()), stretch=_resolution(len(shares)))
     queued = _lengths(docs).join(F.broadcast(stream_table), F.col("source").eqNullSafe(F.col("name")), "left")
     pieces = _cut_into_blocks(queued.fillna(-1, ["stream"]), block_chars, epochs, seed)
     pieces = pieces.withColumn("turn", F.expr("block % share"))
-    placed = pieces.join(F.broadcast(turn_table), ["stream", "turn"], "left")
+    placed = lookup(pieces, turn_table, ["stream", "turn"], "left")
+    # In a large corpus, a block number times the period outgrows 64 bits; hence the decimals.
     return placed.selectExpr(
         *("doc_id", "source", "epoch", "start", "`end`", "block", "block_offset"),
         f"share / {max(period, 1)} AS weight",
-        f"block * {period} DIV share AS release",
-        f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+        f"block * {period}BD DIV share AS release",
+        f"((block + 1) * {period}BD + share - 1) DIV share AS deadline",
         f"block DIV share * {period} + turn_slot AS slot",
     ).withColumn("selected", F.expr(f"coalesce(slot < {n_slots}, false)"))
 
 
+def _first_empty_slot(shares: Sequence[int], blocks: Sequence[int]) -> int:
+    """The first slot that goes to a stream which has used up its number of ``blocks``."""
+    period, ends = sum(shares), [divmod(count, share) for count, share in zip(blocks, shares, strict=True)]
+    turns = enumerate(earliest_deadline_first(shares))
+    empty = (ends[stream][0] * period + slot for slot, (stream, turn) in turns if turn == ends[stream][1])
+    return min(empty, default=0)
+
+
 def _cut_into_blocks(queued: DataFrame, block_chars: int, epochs: int, seed: int) -> DataFrame:
     """Lay each stream's documents end to end, in balanced ranges so that a large source isn't one task's."""
     drawn = queued.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))

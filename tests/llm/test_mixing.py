@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import islice
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stocktide.llm.mixing import balanced_mix, balanced_quotas, earliest_deadline_first, mix_sources, whole_shares
+from stocktide.llm.mixing import balanced_mix, balanced_quotas, mix_sources, whole_shares
+from stocktide.llm.pfair import backlog_lows, earliest_deadline_first, schedule
 from tests.llm.support import documents, odd_rows, with_clashing_columns
 
 WEIGHTS = {"web": 0.55, "books": 0.3, "code": 0.1, None: 0.05}
@@ -29,6 +31,40 @@ def test_no_source_is_ever_a_whole_block_from_its_share(shares):
         assert all(abs(served[each] * sum(shares) - share * slots) < sum(shares) for each, share in enumerate(shares))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.integers(1, 4) | st.integers(1, 90), min_size=1, max_size=12), st.integers(1, 40))
+def test_stretches_scheduled_apart_join_up_to_the_whole_schedule(shares, stretch):
+    lows, joined = [], []
+    for start in range(0, sum(shares), stretch):
+        joined += islice(earliest_deadline_first(shares, start, lows), stretch)
+        lows += backlog_lows(shares, start, min(start + stretch, sum(shares)))
+    assert joined == list(earliest_deadline_first(shares))
+
+
+def test_tasks_find_the_same_schedule_as_one_walk(spark):
+    shares = [1, 701, 2, 97, 97, 3, 350, 1, 41, 13, 5]
+    found = schedule(spark, shares, stretch=7).orderBy("turn_slot").collect()
+    assert found == [(*turn, slot) for slot, turn in enumerate(earliest_deadline_first(shares))]
+
+
+def test_a_long_mix_keeps_tiny_sources_whole_and_leaves_no_slot_empty(spark):
+    blocks = {"hot": 30_000, "books": 9_001, "code": 9_002, "news": 9_003, "tiny": 6, None: 7}
+    sizes = [(source, min(n - at, 500)) for source, n in blocks.items() for at in range(0, n, 500)]
+    docs = documents(spark, [(number, "x" * (2 * n - 1), "en", source) for number, (source, n) in enumerate(sizes)])
+    quotas = balanced_quotas({source: 2 * n for source, n in blocks.items()}, 0.8, 2)
+    n_slots = sum(quotas.values())
+    assert quotas == blocks | {"hot": 18_597}
+
+    chosen = balanced_mix(docs, block_chars=2).where("selected").collect()
+    assert Counter(piece.source for piece in chosen) == quotas
+    assert sorted(piece.slot for piece in chosen) == list(range(n_slots))
+    for piece in chosen:
+        quota = quotas[piece.source]
+        assert piece.block < quota and piece.weight == quota / n_slots
+        assert piece.block * n_slots // quota == piece.release <= piece.slot
+        assert piece.slot < piece.deadline == -(-(piece.block + 1) * n_slots // quota)
+
+
 @pytest.mark.parametrize("epochs", [1, 3])
 def test_every_stretch_of_the_mix_has_the_target_weights(spark, epochs):
     pieces = mix_sources(documents(spark, corpus()), WEIGHTS, block_chars=64, epochs=epochs).collect()
