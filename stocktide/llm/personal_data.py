@@ -2,7 +2,7 @@
 
 Identifiers of a known format are the seeds. The words around each mention are its patterns, and patterns and
 values form a graph. A pattern is as reliable for a kind as the values that it holds, and a value as its best
-pattern. Over a few iterations this reaches identifiers that no format describes, such as a local phone number
+pattern. Step by step this reaches identifiers that no format describes, such as a local phone number
 after "call me on".
 """
 
@@ -19,9 +19,11 @@ from stocktide.llm.batches import annotate
 from stocktide.llm.frames import text_or_empty
 from stocktide.llm.identifiers import FORMATS, mentions
 from stocktide.operators.joins import lookup
-from stocktide.sources.scratch import materialize, materialize_measured
+from stocktide.sources.scratch import Iteration, materialize, observed
 
 _MENTIONS = "mentions array<struct<kind: string, start: bigint, end: bigint, value: string, patterns: array<string>>>"
+# A value supports its own patterns, so confidences only approach their limits. A rise up to this is no change.
+_SETTLED = 1e-9
 
 
 @dataclass(frozen=True)
@@ -29,29 +31,31 @@ class Bootstrap:
     """A pattern's confidence is the summed confidence of its distinct values over their number plus ``doubt``.
 
     From ``min_confidence`` on, it gives its other values that confidence times ``damping``, which keeps the
-    meaning of a kind from drifting. This is repeated until nothing new is found, or ``iterations`` times.
+    meaning of a kind from drifting. This is repeated until no value is new and none changes its kind or
+    confidence. Confidences only rise and never pass 1, so that point is always reached.
     """
 
     min_confidence: float = 0.6
     doubt: float = 2.0
     damping: float = 0.95
-    iterations: int = 4
+
+    def __post_init__(self) -> None:
+        if self.doubt < 0 or not 0 <= self.damping <= 1:
+            raise ValueError("doubt must not be negative, and damping must be between 0 and 1")
 
     def discover(self, found: DataFrame, seeds: DataFrame) -> DataFrame:
         """``value``, ``kind`` and ``confidence`` of the ``seeds`` and of the values that they lead to."""
         edges = materialize(found.selectExpr("value", "explode(patterns) AS pattern").distinct(), "pattern-edges")
         sizes = edges.groupBy("pattern").agg(F.count("value").alias("n_values"))
-        known, size = _most_confident(seeds.select("value", "kind", F.lit(1.0).alias("confidence")))
+        state, certain = Iteration("known-values"), seeds.select("value", "kind", F.lit(1.0).alias("confidence"))
+        known, changed = _most_confident(state, certain.limit(0), certain)
         precision = F.expr(f"support / (n_values + {self.doubt})")
-        for _ in range(self.iterations):
+        while changed:
             support = lookup(edges, known, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
             patterns = support.join(sizes, "pattern").withColumn("precision", precision)
             reached = lookup(edges, patterns.where(F.col("precision") >= self.min_confidence), "pattern")
             offers = reached.select("value", "kind", (F.col("precision") * self.damping).alias("confidence"))
-            size_before = size
-            known, size = _most_confident(known.unionByName(offers))
-            if size == size_before:
-                break
+            known, changed = _most_confident(state, known, offers)
         return known
 
 
@@ -102,10 +106,14 @@ def _scan(texts: pa.Array) -> list[list]:
     return [[mentions(text) for text in texts.to_pylist()]]
 
 
-def _most_confident(offers: DataFrame) -> tuple[DataFrame, int]:
-    best = offers.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best")).select("value", "best.*")
-    known, measured = materialize_measured(best, "known-values", size=F.count("value"))
-    return known, measured["size"]
+def _most_confident(state: Iteration, known: DataFrame, offers: DataFrame) -> tuple[DataFrame, int]:
+    """The best of what is ``known`` or on offer for each value, and how many values the ``offers`` changed."""
+    claim = F.struct("confidence", "kind")
+    claims = known.withColumn("held", F.lit(True)).unionByName(offers.withColumn("held", F.lit(False)))
+    best = claims.groupBy("value").agg(F.max(claim).alias("best"), F.max(F.when(F.col("held"), claim)).alias("old"))
+    change = f"old IS NULL OR best.kind != old.kind OR best.confidence - old.confidence > {_SETTLED}"
+    best, measured = observed(best, changed=F.count_if(F.expr(change)))
+    return state.advance(best.select("value", "best.*")), measured.get["changed"]
 
 
 def _by_kind_and_start(spans: Column) -> Column:

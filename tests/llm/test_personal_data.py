@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stocktide.llm.identifiers import mentions
-from stocktide.llm.personal_data import find_personal_data, redacted
+from stocktide.llm.personal_data import Bootstrap, find_personal_data, redacted
 from stocktide.sources.tables import constant_rows
 from tests.llm.support import documents, odd_rows, plain_format_spans, with_clashing_columns
 from tests.support import assert_rows
@@ -47,6 +48,34 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_in_two_steps(spark):
     assert discovered == {("phone", number) for number in [*local, "555-0999"]}
 
 
+def confidences(spark, patterns: dict[str, list[str]], seeds: list[str]) -> dict[str, float]:
+    rows = [(value, [pattern]) for pattern, values in patterns.items() for value in values]
+    found = constant_rows(spark, rows, "value string, patterns array<string>")
+    known = constant_rows(spark, [(seed, "phone") for seed in seeds], "value string, kind string")
+    return {row.value: row.confidence for row in Bootstrap().discover(found, known).collect()}
+
+
+def test_a_chain_of_six_patterns_is_followed_to_its_end(spark):
+    # Five seeds leave each pattern just short of reliable, until the link before it is known.
+    seeds, links = [f"seed-{number}" for number in range(5)], [f"link-{number}" for number in range(7)]
+    patterns = {f"step {step}": [*seeds, *links[step : step + 2]] for step in range(6)}
+    assert confidences(spark, patterns, [*seeds, links[0]]).keys() == {*seeds, *links}
+
+
+def test_rising_confidences_alone_can_make_a_pattern_reliable(spark):
+    seeds, near = [f"seed-{number}" for number in range(60)], [f"near-{number}" for number in range(8)]
+    found = confidences(spark, {"ring": seeds + near, "fax": [*near, "far"]}, seeds)
+    limit = 0.95 * 60 / (70 - 0.95 * 8)
+    assert found.keys() == {*seeds, *near, "far"}
+    assert found["near-0"] == pytest.approx(limit, abs=1e-8)
+    assert found["far"] == pytest.approx(0.95 * 8 * limit / (11 - 0.95), abs=1e-8)
+
+
+def test_settings_under_which_confidences_could_rise_for_ever_are_refused():
+    with pytest.raises(ValueError, match="damping"):
+        Bootstrap(damping=1.5)
+
+
 def test_own_seeds_teach_a_new_kind_and_spans_can_be_redacted(spark):
     rows = [(number, f"Für customer no: C-{number:05d}, a@example.com or 10.0.0.1@example.com") for number in range(12)]
     seeds = constant_rows(spark, [(f"C-{number:05d}", "customer") for number in range(10)], "value string, kind string")
