@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.learning import queries, sql
+from stocktide.learning import queries, sql, substitutes
 from stocktide.learning.departments import predict_departments
 from stocktide.learning.forecast import forecast_held_out_weeks
 from stocktide.learning.lead_times import predict_recent_lead_times
@@ -264,3 +266,18 @@ def test_substitutes_foresee_the_switches_of_held_out_users(spark, data):
     switches = Counter(pair for taken in habits for pair in permutations(taken, 2))
     possible = sum(size * (size - 1) for _, size in rows_of(shelved.groupBy("aisle_id").count()))
     assert np.mean([switches[pair] for pair in recommended]) >= 2 * switches.total() / possible
+
+
+def test_substitutes_equal_brute_force_when_a_word_fills_several_tiles(spark, monkeypatch):
+    monkeypatch.setattr(substitutes, "_NAMES_PER_TILE", 8)
+    test_substitutes_and_their_evidence_equal_brute_force(spark)
+
+
+def test_similar_names_cost_a_few_rows_each_and_not_one_per_pair(spark, working_folder):
+    """Each name is as heavy as all others, so no bound on weights tells its 899 namesakes apart."""
+    products = [(30 * a + b, f"milk brand{a} size{b}", 1, 1) for a in range(30) for b in range(30)]
+    unsold = table(spark, "grocery_orders", []), table(spark, "order_products", [])
+    found = rank_substitutes(table(spark, "products", products), *unsold)
+    assert_rows(found.where("product_id = 31").select("substitute_id"), zip([1, 30, 32, 33, 34]))
+    written = sum(pq.read_metadata(file).num_rows for file in Path(working_folder.uri).rglob("*.parquet"))
+    assert 0 < written < 50 * len(products)
