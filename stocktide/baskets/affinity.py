@@ -112,11 +112,23 @@ def _weighted(transitions: DataFrame) -> DataFrame:
 
 
 def _transitions_within(carts: DataFrame) -> DataFrame:
-    """The distinct transitions of each ordinary cart, found in its own row."""
+    """The distinct transitions of each ordinary cart, found in its own row.
+
+    Where no product and no position repeats, only neighbours in the sorted row can follow each other.
+    """
+    plain = " AND ".join(f"size(array_distinct(items.{part})) = size(items)" for part in ("position", "product_id"))
+    neighbours = (
+        carts.where(plain)
+        .selectExpr("items.position AS positions", "items.product_id AS products")
+        .selectExpr("*", "posexplode(products) AS (place, source)")
+        .where("get(positions, place + 1) = positions[place] + 1")
+        .selectExpr("source", "get(products, place + 1) AS target")
+    )
     positions = F.expr("filter(items, pick -> pick.product_id = source).position")
     followers = "filter(items, pick -> array_contains(positions, pick.position - 1)).product_id"
-    return (
-        carts.selectExpr("items", "explode(array_distinct(items.product_id)) AS source")
+    return neighbours.unionByName(
+        carts.where(f"NOT ({plain})")
+        .selectExpr("items", "explode(array_distinct(items.product_id)) AS source")
         .select("*", evaluated_once(positions).alias("positions"))
         .selectExpr("source", f"explode(array_distinct({followers})) AS target")
     )

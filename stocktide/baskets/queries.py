@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.baskets import affinity
 from stocktide.operators.baskets import Baskets
-from stocktide.sources.tables import load_table
+from stocktide.sources.tables import load_sized, load_table
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def restock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is to the order in which shoppers fill their carts."""
-    return affinity.product_centrality(load_table(spark, data_dir, "order_products"))
+    return affinity.product_centrality(*load_sized(spark, data_dir, "order_products"))
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> Baskets:

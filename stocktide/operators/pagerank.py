@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.operators.joins import lookup, spread_by
+from stocktide.operators.joins import lookup
+from stocktide.operators.tiled_matrix import Axis, TiledMatrix, blocks_needed, summed, tiled
 from stocktide.sources.scratch import Iteration, materialize, observed
 from stocktide.sources.tables import stacked
 
@@ -70,7 +74,7 @@ def pagerank(
     without edges, jumps to any node with equal chance.
 
     The nodes are counted first. Up to ``max_broadcast_nodes``, their ranks are sent to the edges, which
-    then never move; beyond that, the edges are partitioned once and only the ranks are shuffled to them.
+    then never move; beyond that, the edges are packed into tiles once and blocks of ranks are shuffled to them.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
@@ -97,37 +101,88 @@ def pagerank(
     if not totals["nodes"]:
         return ranks.selectExpr("node", "rank AS score", "out_degree")
 
-    broadcast = totals["nodes"] <= max_broadcast_nodes
     shrinkage = damping**_STEPS_PER_WRITE
-    with nullcontext(edges) if broadcast else _partitioned_by_source(edges) as edges:
-        while totals["change"] / totals["mass"] * shrinkage / (1 - shrinkage) > tolerance:
-            # Holding the jumps constant between two writes changes only the scale of the limit.
-            jumps = ranks.withColumns({"previous": F.col("rank"), "rank": F.lit(totals["jumping"] / totals["nodes"])})
-            for _ in range(_STEPS_PER_WRITE):
-                ranks = _step(ranks, edges, relays, jumps, damping, broadcast)
-            ranks, totals = advance(ranks)
+
+    def settled(mass: float, change: float) -> bool:
+        return change / mass * shrinkage / (1 - shrinkage) <= tolerance
+
+    if totals["nodes"] > max_broadcast_nodes:
+        return _scores_by_tiles(ranks, totals, edges, twins, damping, settled)
+    while not settled(totals["mass"], totals["change"]):
+        # Holding the jumps constant between two writes changes only the scale of the limit.
+        jumps = ranks.withColumns({"previous": F.col("rank"), "rank": F.lit(totals["jumping"] / totals["nodes"])})
+        for _ in range(_STEPS_PER_WRITE):
+            ranks = _step(ranks, edges, relays, jumps, damping)
+        ranks, totals = advance(ranks)
     return ranks.select("node", (F.col("rank") / totals["mass"]).alias("score"), "out_degree")
 
 
-@contextmanager
-def _partitioned_by_source(edges: DataFrame) -> Iterator[DataFrame]:
-    """A cache keeps its partitioning. What a lost executor held of it is read again from the written table."""
-    cached = spread_by(edges, "source").sortWithinPartitions("source").persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+def _scores_by_tiles(
+    start: DataFrame,
+    totals: dict,
+    edges: DataFrame,
+    twins: Twins | None,
+    damping: float,
+    settled: Callable[[float, float], bool],
+) -> DataFrame:
+    """The same steps as products of a tiled matrix and a vector, in which no edge is joined or shuffled again."""
+    count, cores = totals["nodes"], edges.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks_needed(count, edges.count(), cores)
+    nodes = Axis.of(start.selectExpr("node AS key", f"IF(out_degree > 0, {damping}D / out_weight, 0) AS scale"), blocks)
+    routes = [[(edges.where("target IS NOT NULL"), nodes, nodes)]]
+    if twins:
+        groups = Axis.of(twins.members.selectExpr("group AS key", "1 AS scale").distinct(), blocks)
+        entries = edges.where("group IS NOT NULL").selectExpr("source", "group AS target", "weight")
+        exits = twins.members.selectExpr("group AS source", "node AS target", "1 AS weight")
+        routes.append([(entries, nodes, groups), (twins.edges, groups, groups), (exits, groups, nodes)])
+
+    # Writes take turns, since each is compared with the one before it.
+    iterations, steps = cycle([Iteration("pagerank"), Iteration("pagerank")]), Iteration("pagerank-step")
+    ranks, jumping, mass, change = nodes.filled(1), totals["jumping"], totals["mass"], totals["change"]
+    with ExitStack() as cached:
+        matrices = [[cached.enter_context(tiled(*hop)) for hop in route] for route in routes]
+        while not settled(mass, change):
+            previous, jumps = ranks, nodes.filled(jumping / count)
+            for _ in range(_STEPS_PER_WRITE):
+                ranks = summed(stacked([jumps, *(_sent_along(route, ranks) for route in matrices)]))
+                if twins:
+                    # Each route reads the ranks, which would double the plan with every step.
+                    ranks = steps.advance(ranks)
+            ranks = next(iterations).advance(ranks)
+            jumping, mass, change = _totals(nodes, ranks, previous, damping)
+    scores = nodes.listed(ranks).select(F.col("key").alias("node"), (F.col("value") / mass).alias("score"))
+    return scores.join(start.select("node", "out_degree"), "node")
+
+
+def _totals(nodes: Axis, ranks: DataFrame, previous: DataFrame, damping: float) -> tuple[float, float, float]:
+    """The rank that jumps next, all rank, and how far it has moved from ``previous``."""
+
+    def measure(block: pa.Table) -> pa.Table:
+        now, before = (np.frombuffer(block[name][0].as_buffer()) for name in ("values", "previous"))
+        walking = damping * now[block["scales"][0].values.to_numpy() > 0].sum()
+        return pa.table({"jumping": [now.sum() - walking], "mass": [now.sum()], "change": [np.abs(now - before).sum()]})
+
+    blocks = ranks.join(previous.toDF("block", "previous").hint("merge"), "block")
+    blocks = blocks.join(nodes.rows.select("block", "scales").hint("merge"), "block")
+    measured = blocks.groupBy("block").applyInArrow(measure, "jumping double, mass double, change double")
+    return tuple(measured.groupBy().sum().first())
+
+
+def _sent_along(route: Sequence[TiledMatrix], ranks: DataFrame) -> DataFrame:
+    parts = route[0].times(ranks)
+    for matrix in route[1:]:
+        parts = matrix.times(summed(parts))
+    return parts
 
 
 def _step(
-    ranks: DataFrame, edges: DataFrame, relays: Sequence[DataFrame], jumps: DataFrame, damping: float, broadcast: bool
+    ranks: DataFrame, edges: DataFrame, relays: Sequence[DataFrame], jumps: DataFrame, damping: float
 ) -> DataFrame:
     """What arrives at each node along its edges, added to its row of ``jumps``."""
     offers = ranks.where("out_degree > 0").select(
         F.col("node").alias("source"), (F.col("rank") / F.col("out_weight") * damping).alias("per_weight")
     )
-    arrivals = lookup(edges, F.broadcast(offers) if broadcast else offers, "source")
+    arrivals = lookup(edges, F.broadcast(offers), "source")
     arrivals = arrivals.withColumns({"node": F.col("target"), "rank": F.expr("weight * per_weight")})
     for relay in relays:
         pooled = arrivals.groupBy("node", "group").agg(F.sum("rank").alias("rank"))

@@ -68,3 +68,18 @@ def test_a_crowded_cart_costs_a_row_per_line_and_not_per_pair(spark):
     lines = spark.range(4000).selectExpr("1L AS order_id", "id AS product_id", "id % 2 AS add_to_cart_order")
     edges, twins = cart_transitions(lines)
     assert (edges.count(), twins.members.count(), twins.edges.count()) == (0, 4000, 1)
+
+
+def test_ranks_that_are_not_broadcast_join_no_edge_per_step(spark, monkeypatch):
+    draw = random.Random(8)
+    lines = [(order, draw.randrange(20), draw.randint(1, 3), 0) for order in (1, 2) for _ in range(40)]
+    lines += [(order, draw.randrange(24), position, 0) for order in range(3, 400) for position in (1, 2, 3, 5, 6)]
+    lines += [(400, 0, 1, 0), (400, 24, 2, 0)]
+    steps = {(a[0], a[1], b[1]) for a in lines for b in lines if (a[0], a[2] + 1) == (b[0], b[2]) and a[1] != b[1]}
+    weights = [(*pair, weight) for pair, weight in Counter(step[1:] for step in steps).items()]
+
+    monkeypatch.delattr("stocktide.operators.pagerank._step")
+    edges, twins = cart_transitions(table(spark, "order_products", lines), max_picks_per_row=16)
+    assert twins is not None
+    ranks = pagerank(spark.range(26).toDF("node"), edges, max_broadcast_nodes=0, twins=twins)
+    assert_rows(ranks, exact_pagerank(list(range(26)), weights))
