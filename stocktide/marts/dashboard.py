@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.statistics import sum_or_zero
 from stocktide.functions.status import CRITICAL, DEFAULT_THRESHOLDS, Thresholds
-from stocktide.operators.joins import lookup, one_row_per
+from stocktide.operators.joins import forget_partitioning, lookup, one_row_per
 from stocktide.operators.running import fold_earlier_rows, total
 from stocktide.plans.gold import product_info, product_sales, with_sales, with_status
 from stocktide.plans.gold_view import open_gold
@@ -124,6 +124,7 @@ def reorder_rollup(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Units, reorders, orders and products by aisle, by department and in total.
 
     All but the orders roll up from one row per product; only the distinct orders need the lines.
+    Each level counts its own, so that no task holds its lines three times over.
     """
     places = one_row_per(products, "product_id", "department_id", "aisle_id")
     level = F.expr("elt(1 + grouping(department_id) + grouping(aisle_id), 'aisle', 'department', 'total') AS level")
@@ -139,15 +140,15 @@ def reorder_rollup(products: DataFrame, lines: DataFrame) -> DataFrame:
             F.expr("count(product_id) AS product_count"),
         )
     )
-    orders = (
-        lookup(lines, places, "product_id", "left")
-        .select("order_id", "department_id", "aisle_id")
-        .distinct()
-        .rollup("department_id", "aisle_id")
-        .agg(level, F.expr("count(DISTINCT order_id) AS order_count"))
-    )
+    placed = forget_partitioning(lookup(lines, places, "product_id", "left"))
+    levels = [
+        placed.groupBy(F.lit("aisle").alias("level"), "department_id", "aisle_id"),
+        placed.groupBy(F.lit("department").alias("level"), "department_id"),
+        lines.groupBy(F.lit("total").alias("level")),
+    ]
+    orders = [groups.agg(F.expr("count(DISTINCT order_id) AS order_count")) for groups in levels]
     return (
-        stacked([sums, orders])
+        stacked([sums, *orders])
         .groupBy("level", "department_id", "aisle_id")
         .agg(
             *(sum_or_zero(measure).alias(measure) for measure in ("units", "reorders", "order_count", "product_count")),

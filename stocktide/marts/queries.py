@@ -9,7 +9,7 @@ from stocktide.plans.gold import GOLD_INPUTS, reorder_status
 from stocktide.plans.gold_view import define_gold_view
 from stocktide.plans.silver import replace_silver
 from stocktide.sources.lake import ScratchLake, stored
-from stocktide.sources.tables import load_sources, load_table, load_tables
+from stocktide.sources.tables import load_sized, load_sources, load_table, load_tables
 
 
 def department_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def department_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down of units, reorders and orders by aisle, by department and in total."""
-    return dashboard.reorder_rollup(*load_tables(spark, data_dir, "products", "order_products"))
+    return dashboard.reorder_rollup(*load_sized(spark, data_dir, "products", "order_products"))
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide import session
 from stocktide.baskets.affinity import order_baskets, product_pairs
 from stocktide.marts import queries as marts
 from stocktide.marts.shoppers import order_timeline
@@ -20,6 +23,9 @@ from tests.support import assert_rows, final_plan, settings
 
 ROWS = 90_000
 HOT_KEY = "IF(id % 3 = 0, 0, id)"
+JOBS_ON_SINGLE_LINES = [
+    marts.reorder_rollup,
+]
 
 
 @pytest.fixture(autouse=True)
@@ -115,3 +121,30 @@ def test_a_basket_with_a_third_of_the_lines_is_not_expanded_into_pairs(spark):
     usual = spark.range(2 * ROWS // 3).selectExpr("id DIV 2 AS order_id", f"id % {ROWS // 3} AS product_id")
     pairs = product_pairs(order_baskets(giant.union(usual))).select("product_a", "product_b", "pair_baskets")
     assert_rows(pairs, [(product, product + 1, 3) for product in range(0, ROWS // 3, 2)])
+
+
+def test_the_rollup_copies_only_product_totals_to_its_three_levels(spark, data):
+    assert final_plan(marts.reorder_rollup(spark, data.awkward)).count("Expand") == 1
+
+
+def test_a_session_for_narrow_rows_keeps_finer_settings_and_leaves_the_original_alone(spark):
+    names = ("shuffle.partitions", "files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(f"spark.sql.{name}") for name in names]
+    sized = session.session_for_narrow_rows(spark, 4 << 30)
+    assert [int(sized.conf.get(f"spark.sql.{name}")) for name in names] == [1024, 4 << 20, 16 << 10]
+    assert [spark.conf.get(f"spark.sql.{name}") for name in names] == before
+
+
+@pytest.mark.parametrize("query", JOBS_ON_SINGLE_LINES, ids=lambda query: query.__name__)
+def test_lines_that_fill_five_tasks_are_not_left_to_one(spark, data, monkeypatch, query):
+    monkeypatch.setattr(session, "_NARROW_FILE_BYTES", Path(data.awkward, "order_products.parquet").stat().st_size // 5)
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, shuffle_partitions="1"):
+            query(spark, data.awkward).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 5
