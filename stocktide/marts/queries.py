@@ -73,8 +73,7 @@ def user_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days pass before a user buys each product again."""
-    checkouts = load_table(spark, data_dir, "checkouts")
-    return shoppers.repurchase_intervals(*_orders_and_lines(spark, data_dir), checkouts)
+    return shoppers.repurchase_intervals(*load_sized(spark, data_dir, "grocery_orders", "order_products", "checkouts"))
 
 
 def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_buyers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weekly buyer sketches per department, and estimate every dashboard level from them alone."""
-    tables = load_tables(spark, data_dir, "products", "grocery_orders", "order_products", "checkouts")
+    tables = load_sized(spark, data_dir, "products", "grocery_orders", "order_products", "checkouts")
     sketches = stored(estimates.weekly_buyer_sketches(*tables), ScratchLake(spark).gold / "weekly_buyers")
     return estimates.roll_up_buyers(sketches)
 
@@ -104,4 +103,4 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orders_and_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return load_tables(spark, data_dir, "grocery_orders", "order_products")
+    return load_sized(spark, data_dir, "grocery_orders", "order_products")

@@ -27,6 +27,7 @@ JOBS_ON_SINGLE_LINES = [
     marts.reorder_rollup,
     plans.order_line_fact,
     plans.ingest_workflow,
+    marts.product_repurchase_interval,
 ]
 
 
