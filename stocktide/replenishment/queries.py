@@ -11,7 +11,7 @@ from stocktide.replenishment.policy_replay import replay_policies
 from stocktide.replenishment.reorder_points import backtest, dynamic_reorder_points, reorder_points_from_lines
 from stocktide.sources.lake import ScratchLake, stored
 from stocktide.sources.scratch import materialize
-from stocktide.sources.tables import load_table, load_tables
+from stocktide.sources.tables import load_sized, load_table, load_tables
 
 
 def daily_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_while_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the demand that met an empty shelf."""
-    return stock.demand_by_stock_state(*load_tables(spark, data_dir, "order_products", "checkouts", "stock_counts"))
+    return stock.demand_by_stock_state(*load_sized(spark, data_dir, "order_products", "checkouts", "stock_counts"))
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
