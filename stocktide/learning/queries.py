@@ -17,7 +17,7 @@ from stocktide.sources.tables import load_sized, load_table, load_tables
 
 def predict_next_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each of a user's earlier products is in their last basket, which is held out."""
-    return next_basket.predict_next_reorders(*load_tables(spark, data_dir, "grocery_orders", "order_products"))
+    return next_basket.predict_next_reorders(*load_sized(spark, data_dir, "grocery_orders", "order_products"))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stocktide import session
 from stocktide.baskets.affinity import order_baskets, product_pairs
+from stocktide.learning import queries as learning
 from stocktide.marts import queries as marts
 from stocktide.marts.shoppers import order_timeline
 from stocktide.operators.joins import lookup, one_row_per, salted_join
@@ -29,6 +30,7 @@ JOBS_ON_SINGLE_LINES = [
     plans.ingest_workflow,
     marts.product_repurchase_interval,
     replenishment.demand_while_out_of_stock,
+    learning.predict_next_reorders,
 ]
 
 
