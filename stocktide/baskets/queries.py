@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.baskets import affinity
 from stocktide.operators.baskets import Baskets
-from stocktide.sources.tables import load_sized, load_table
+from stocktide.sources.tables import load_sized
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,4 +30,4 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
-    return affinity.order_baskets(load_table(spark, data_dir, "order_products"))
+    return affinity.order_baskets(*load_sized(spark, data_dir, "order_products"))

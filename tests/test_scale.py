@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide import session
+from stocktide.baskets import queries as baskets
 from stocktide.baskets.affinity import order_baskets, product_pairs
 from stocktide.learning import queries as learning
 from stocktide.marts import queries as marts
@@ -31,6 +32,7 @@ JOBS_ON_SINGLE_LINES = [
     marts.product_repurchase_interval,
     replenishment.demand_while_out_of_stock,
     learning.predict_next_reorders,
+    baskets.basket_pairs,
 ]
 
 
