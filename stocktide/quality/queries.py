@@ -20,7 +20,7 @@ from stocktide.quality.source_rules import (
 from stocktide.quality.suite import run_suite
 from stocktide.sources.lake import ScratchLake, stored
 from stocktide.sources.schemas import LAKE_TABLES
-from stocktide.sources.tables import load_table, load_tables, stacked
+from stocktide.sources.tables import load_sized, load_table, load_tables, stacked
 
 
 def dq_null_reordered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed, false and unusable ``reordered`` flags per product."""
-    return audit_reorder_flags(*load_tables(spark, data_dir, "grocery_orders", "order_products"))
+    return audit_reorder_flags(*load_sized(spark, data_dir, "grocery_orders", "order_products"))
 
 
 def order_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:

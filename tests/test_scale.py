@@ -33,6 +33,7 @@ JOBS_ON_SINGLE_LINES = [
     replenishment.demand_while_out_of_stock,
     learning.predict_next_reorders,
     baskets.basket_pairs,
+    quality.reorder_flag_audit,
 ]
 
 
