@@ -34,6 +34,7 @@ JOBS_ON_SINGLE_LINES = [
     learning.predict_next_reorders,
     baskets.basket_pairs,
     quality.reorder_flag_audit,
+    baskets.restock_groups,
 ]
 
 
