@@ -22,7 +22,7 @@ def predict_next_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's forecast for the last four weeks, which are held out, beside its actual demand."""
-    return forecast_held_out_weeks(*load_tables(spark, data_dir, "order_products", "checkouts"))
+    return forecast_held_out_weeks(*load_sized(spark, data_dir, "order_products", "checkouts"))
 
 
 def predict_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:

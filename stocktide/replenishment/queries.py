@@ -116,15 +116,15 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, checkouts = load_tables(spark, data_dir, "order_products", "checkouts")
+    lines, checkouts = load_sized(spark, data_dir, "order_products", "checkouts")
     return demand.daily_demand(lines, order_days(checkouts))
 
 
 def _reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reorder_points_from_lines(*load_tables(spark, data_dir, "order_products", "checkouts", "restock_policies"))
+    return reorder_points_from_lines(*load_sized(spark, data_dir, "order_products", "checkouts", "restock_policies"))
 
 
 def _lines_and_order_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The checkout messages are reduced to a day per order once, for both the lines' days and the span of all days."""
-    lines, checkouts = load_tables(spark, data_dir, "order_products", "checkouts")
+    lines, checkouts = load_sized(spark, data_dir, "order_products", "checkouts")
     return lines, materialize(order_days(checkouts), "order-days")

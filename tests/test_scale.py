@@ -35,6 +35,7 @@ JOBS_ON_SINGLE_LINES = [
     baskets.basket_pairs,
     quality.reorder_flag_audit,
     baskets.restock_groups,
+    replenishment.daily_product_demand,
 ]
 
 
