@@ -36,6 +36,7 @@ JOBS_ON_SINGLE_LINES = [
     quality.reorder_flag_audit,
     baskets.restock_groups,
     replenishment.daily_product_demand,
+    learning.product_demand_segments,
 ]
 
 
