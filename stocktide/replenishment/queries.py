@@ -111,8 +111,9 @@ def demand_while_out_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock count against the previous one plus deliveries minus demand."""
-    counts, purchases = load_tables(spark, data_dir, "stock_counts", "restock_orders")
-    return stock.reconcile_stock(_daily_demand(spark, data_dir), counts, purchases)
+    names = "order_products", "checkouts", "stock_counts", "restock_orders"
+    lines, checkouts, counts, purchases = load_sized(spark, data_dir, *names)
+    return stock.reconcile_stock(demand.daily_demand(lines, order_days(checkouts)), counts, purchases)
 
 
 def _daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
