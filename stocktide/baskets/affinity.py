@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.columns import evaluated_once
@@ -19,6 +19,9 @@ from stocktide.sources.scratch import materialize
 
 MIN_SUPPORT = Fraction(1, 1000)
 
+# Staples are looked for among so many products. Any number gives the same links; it only decides the work saved.
+_BEST_SELLERS = 256
+
 
 def order_baskets(lines: DataFrame) -> Baskets:
     """The distinct products of each order."""
@@ -62,7 +65,7 @@ def restock_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int = 10
     each. Asking this of both keeps a staple that is in every basket from tying everything together.
     """
     counts = materialize(baskets.item_counts(), "product-baskets")
-    links = _with_basket_counts(frequent_pairs(baskets, min_baskets), counts)
+    links = _with_basket_counts(frequent_pairs(baskets, min_baskets).where(_may_link(counts, min_percent)), counts)
     links = links.where(f"shared * 100 >= greatest(baskets_a, baskets_b) * {min_percent}")
     links = materialize(links.select("item_a", "item_b"), "links")
 
@@ -79,6 +82,19 @@ def restock_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int = 10
     )
 
 
+def _may_link(counts: DataFrame, min_percent: int) -> Column:
+    """False only for a staple with a product whose baskets, even if all were shared, are too few for a link.
+
+    No product outside the best sellers is in more baskets than the last of them. The condition names nothing
+    but the two products, so Spark can apply it before it counts the pairs.
+    """
+    best = dict(counts.orderBy(F.desc("baskets"), "item").limit(_BEST_SELLERS).collect())
+    fewest = min(best.values(), default=0)
+    staples = [item for item, held in best.items() if fewest * 100 < held * min_percent]
+    a, b = F.col("item_a"), F.col("item_b")
+    return ~(a.isin(staples) | b.isin(staples)) | (a.isin(list(best)) & b.isin(list(best)))
+
+
 def cart_transitions(lines: DataFrame, max_picks_per_row: int = MAX_ITEMS_PER_ROW) -> tuple[DataFrame, Twins | None]:
     """In how many orders, the ``weight``, product ``target`` went into the cart right after ``source``.
 

@@ -44,6 +44,17 @@ def test_groups_follow_chains_but_not_the_bag(baskets):
     )
 
 
+@pytest.mark.parametrize("best_sellers", [1, 2, 3, 10])
+def test_links_exactly_on_the_limit_hold_wherever_the_best_sellers_end(spark, monkeypatch, best_sellers):
+    monkeypatch.setattr("stocktide.baskets.affinity._BEST_SELLERS", best_sellers)
+    contents = [[PASTA, SAUCE]] * 3 + [[PASTA, CHEESE]] * 3 + [[PASTA]] * 24 + [[]] * 270
+    lines = [(order, product, 1, 0) for order, held in enumerate(contents) for product in (BAG, *held)]
+    assert_rows(
+        restock_groups(order_baskets(table(spark, "order_products", lines))),
+        [(BAG, BAG, 4, 1), (PASTA, BAG, 4, 3), (SAUCE, BAG, 4, 1), (CHEESE, BAG, 4, 1)],
+    )
+
+
 @pytest.mark.parametrize("max_picks_per_row", [2, 100], ids=["oversized cart", "ordinary cart"])
 def test_a_transition_counts_once_per_order(spark, max_picks_per_row):
     picks = [(1, PASTA), (2, SAUCE), (3, PASTA), (4, SAUCE), (5, SAUCE), (7, TEA), (None, BAG)]

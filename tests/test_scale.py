@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 
 from stocktide import session
 from stocktide.baskets import queries as baskets
-from stocktide.baskets.affinity import order_baskets, product_pairs
+from stocktide.baskets.affinity import order_baskets, product_pairs, restock_groups
 from stocktide.learning import queries as learning
 from stocktide.marts import queries as marts
 from stocktide.marts.shoppers import order_timeline
+from stocktide.operators import cooccurrence
+from stocktide.operators.baskets import Baskets
 from stocktide.operators.joins import lookup, one_row_per, salted_join
 from stocktide.plans import queries as plans
 from stocktide.quality import queries as quality
 from stocktide.quality.data_tests import unique
 from stocktide.replenishment import queries as replenishment
+from stocktide.sources.tables import constant_rows
 from tests.support import assert_rows, final_plan, settings, write_tables
 
 ROWS = 90_000
@@ -136,6 +140,43 @@ def test_a_basket_with_a_third_of_the_lines_is_not_expanded_into_pairs(spark):
     assert_rows(pairs, [(product, product + 1, 3) for product in range(0, ROWS // 3, 2)])
 
 
+@pytest.fixture
+def pair_task_shares(spark, monkeypatch):
+    """For each count of pairs, the largest task's share before and after its shuffle, where one task has all lines."""
+    shares, tally = [], cooccurrence._tally
+
+    def watched(pairs: DataFrame) -> DataFrame:
+        shares.append((largest_task_share(pairs), largest_task_share(tally(pairs))))
+        return tally(pairs)
+
+    monkeypatch.setattr(cooccurrence, "_tally", watched)
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_TASK", 1000, raising=False)
+    with settings(spark, shuffle_partitions="1"):
+        yield shares
+
+
+def baskets_of_twenty(spark, max_items_per_row: int = 20) -> Baskets:
+    """120 baskets with 22,800 pairs: three for each run of twenty of the products 0 to 799."""
+    lines = spark.range(2400, numPartitions=1).selectExpr("id DIV 20 AS order_id", "id % 800 AS product_id")
+    return Baskets.of(lines, "order_id", "product_id", max_items_per_row)
+
+
+@pytest.mark.parametrize("max_items_per_row", [20, 8], ids=["ordinary baskets", "oversized baskets"])
+def test_the_tasks_that_find_restock_groups_are_sized_by_pairs(spark, pair_task_shares, max_items_per_row):
+    groups = restock_groups(baskets_of_twenty(spark, max_items_per_row))
+    assert_rows(groups, [(product, product - product % 20, 20, 19) for product in range(800)])
+    assert max(pair_task_shares[0]) < 0.25
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_the_tasks_that_count_given_pairs_are_sized_by_pairs(spark, pair_task_shares):
+    asked = list(combinations(range(40), 2))
+    pairs = constant_rows(spark, asked, "one bigint, other bigint")
+    counted = cooccurrence.with_shared_counts(pairs, "one", "other", baskets_of_twenty(spark))
+    assert_rows(counted, [(one, other, 3 if one // 20 == other // 20 else 0) for one, other in asked])
+    assert max(*pair_task_shares[0], largest_task_share(counted)) < 0.25
+
+
 def test_the_rollup_copies_only_product_totals_to_its_three_levels(spark, data):
     assert final_plan(marts.reorder_rollup(spark, data.awkward)).count("Expand") == 1
 
