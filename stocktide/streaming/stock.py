stream_stockout_response: keep a purchase once, not for ten days

Symptom: The stream used 6,003 CPU seconds per input GB, and each batch cost more than the one before.
Evidence: Every purchase was copied to the ten days it could answer, so 4.2 million rows went through the state store for 69,385 stockouts; those three stages took 56 of about 60 CPU seconds.
Fix: Keep one row per product and day in a weekly partitioned table, and sum the purchases with a range window over the batch's products and neighbouring weeks. Spark refuses progress saved before this change, so an existing table has to be rebuilt once.
Effect: at 1 GB of input CPU 974 -> 400 s, shuffle 0.58 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.34 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 138 MB; at 6 GB of input CPU 5794 -> 772 s, shuffle 4.71 -> 2.03 GB, spill 0.79 -> 0.00 GB, read 1.50 -> 1.96 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 1510 -> 470 MB; with hot keys, at 1 GB of input CPU 893 -> 356 s, shuffle 0.48 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.31 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 235 -> 136 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,12 +14,14 @@ from stocktide.operators.joins import forget_partitioning, lookup
 from stocktide.operators.running import fold_earlier_rows, largest
 from stocktide.sources.keyed_table import KeyedTable
 from stocktide.sources.lake import Lake
-from stocktide.sources.scratch import materialize
+from stocktide.sources.scratch import materialize, materialize_measured
 from stocktide.sources.tables import stacked
 from stocktide.streaming.live_table import LiveTable
 
 # Readings are partitioned by four weeks. The one that is still to come has no time, and lies beyond them all.
 _PERIOD = f"coalesce({period_number('counted_at', days=28)}, {2**31 - 1})"
+# Days are partitioned by week. An undated stockout lies beyond them all.
+_WEEK = f"coalesce({period_number('day', days=7)}, {2**31 - 1})"
 
 
 class LiveStockAlerts(LiveTable):
@@ -94,9 +96,10 @@ class LiveStockAlerts(LiveTable):
 class LiveStockoutResponses(LiveTable):
     """Each day on which a product's shelf was empty, with the purchases placed around that day.
 
-    A purchase is credited to each day that it could answer, and both streams feed one aggregate per
-    product and day. Unlike an outer stream join, this shows an unanswered stockout at once. There is
-    no watermark: a row is merged into the table however late it comes, and one dated far ahead harms no other.
+    Both streams feed a table with one row per product and day that had a stockout or a purchase. A batch
+    reads only its own products and the weeks around its own days, and sums up the stockouts near them again.
+    Unlike an outer stream join, this shows an unanswered stockout at once. There is no watermark: a row is
+    merged into the table however late it comes, and one dated far ahead harms no other.
     """
 
     schema = "product_id bigint, stockout_date date, responses bigint, ordered_units bigint, first_ordered_on date"
@@ -105,21 +108,62 @@ class LiveStockoutResponses(LiveTable):
     def __init__(self, lake: Lake, days_before: int = 7, days_after: int = 2):
         super().__init__(lake.gold / "stockout_responses")
         self._days_before, self._days_after = days_before, days_after
+        self._days = KeyedTable(
+            self.location / "days",
+            "product_id bigint, day date, was_empty boolean, purchases bigint, units bigint",
+            key=("product_id", "day"),
+            partition_by=_WEEK,
+        )
 
     def start(self, counts: DataFrame, purchases: DataFrame, until_caught_up: bool = False) -> StreamingQuery:
-        counted = counts.selectExpr("product_id", "CAST(counted_at AS DATE) AS stockout_date", "on_hand")
-        answerable = f"sequence(date_sub(ordered_on, {self._days_after}), date_add(ordered_on, {self._days_before}))"
-        credited = purchases.selectExpr(
-            "product_id", f"explode({answerable}) AS stockout_date", "ordered_on", "ordered_units"
+        empty = counts.where("on_hand <= 0").selectExpr(
+            "product_id", "CAST(counted_at AS DATE) AS day", "true AS was_empty"
+        )
+        ordered = purchases.where("ordered_on IS NOT NULL").selectExpr(
+            "product_id", "ordered_on AS day", "false AS was_empty", "1L AS purchases", "ordered_units AS units"
         )
-        days = (
-            stacked([counted.where("on_hand <= 0"), credited])
-            .groupBy(*self.key)
+        return self._follow(stacked([empty, ordered]), until_caught_up)
+
+    def apply(self, label: str, batch: DataFrame) -> bool:
+        """The days are stored last, so a batch that stopped half way is added to the same totals again."""
+        if self._days.has_applied(label):
+            return False
+        changed = materialize(self._with_responses(self._days_around(batch)), "changed-days")
+        self.table.upsert(label, changed.where("was_empty").withColumnRenamed("day", "stockout_date"))
+        return self._days.upsert(label, changed.where("is_new"))
+
+    def _days_around(self, batch: DataFrame) -> DataFrame:
+        """The totals of the batch's days, marked ``is_new``, and of all that can count for the same stockouts."""
+        arrived, found = materialize_measured(batch, "arrived-rows", weeks=F.collect_set(F.expr(_WEEK)))
+        reach = math.ceil((abs(self._days_before) + abs(self._days_after)) / 7)
+        weeks = {week + step for week in found["weeks"] for step in range(-reach, reach + 1)}
+        touched = arrived.selectExpr("product_id AS touched_id").distinct()
+        stored = self._days.read(partitions=lambda week: week in weeks)
+        stored = stored.join(touched, F.expr("product_id <=> touched_id"), "left_semi")
+        return (
+            stacked([stored, arrived.withColumn("is_new", F.lit(True))])
+            .groupBy(*self._days.key)
             .agg(
-                F.expr("count(on_hand) > 0 AS was_empty"),
-                F.expr("count(ordered_on) AS responses"),
-                sum_or_zero("ordered_units").alias("ordered_units"),
-                F.expr("min(ordered_on) AS first_ordered_on"),
+                F.expr("bool_or(was_empty) AS was_empty"),
+                F.expr("sum(purchases) AS purchases"),
+                F.expr("sum(units) AS units"),
+                F.expr("count(is_new) > 0 AS is_new"),
+            )
+        )
+
+    def _with_responses(self, days: DataFrame) -> DataFrame:
+        """The new days and the stockouts near them, each with the purchases placed around it."""
+        by_day = Window.partitionBy("product_id").orderBy("day_number")
+        around = by_day.rangeBetween(-self._days_before, self._days_after)
+        return (
+            days.withColumn("day_number", F.unix_date("day"))
+            .select(
+                *days.columns,
+                F.sum("purchases").over(around).alias("responses"),
+                F.sum("units").over(around).alias("ordered_units"),
+                F.min(F.expr("IF(purchases > 0, day, NULL)")).over(around).alias("first_ordered_on"),
+                F.bool_or("is_new").over(around).alias("near_new"),
             )
+            .where("is_new OR (was_empty AND near_new)")
+            .fillna(0, ["responses", "ordered_units"])
         )
-        return self._follow(days.where("was_empty"), until_caught_up)

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stocktide.functions.status import SUFFICIENT
@@ -164,6 +165,61 @@ def test_a_stock_alert_batch_reads_no_readings_older_than_its_own(spark, lake, a
     assert_rows(live.read(), [(1, days_later(60), 2, 9, 5.5)])
 
 
+def bought(product_id: int | None, days: int | None, units: int | None = 12) -> tuple:
+    """A purchase so many days after ``NINE``. All have the same id, which makes none of them count less."""
+    return 1, product_id, 1, None if days is None else days_later(days).date(), None, units, None
+
+
+def test_a_purchase_is_kept_once_and_not_for_each_day_that_it_could_answer(spark, lake, tmp_path):
+    tables = {"stock_counts": [(0, NINE, 0), (1, NINE, 5)], "restock_orders": [bought(n, 1) for n in range(50)]}
+    for name, rows in tables.items():
+        write_parquet(tmp_path / f"{name}.parquet" / "rows.parquet", name, rows)
+    live = LiveStockoutResponses(lake)
+    query = live.start(*(stream_table(spark, str(tmp_path), name) for name in tables), until_caught_up=True)
+    query.awaitTermination()
+    in_state = sum(state.numRowsUpdated for progress in query.recentProgress for state in progress.stateOperators)
+    in_files = sum(pq.read_metadata(file).num_rows for file in Path(live.location.uri).rglob("*.parquet"))
+    assert_rows(live.read(), [(0, NINE.date(), 1, 12, days_later(1).date())])
+    assert in_state + in_files < 2 * len(tables["restock_orders"])
+
+
+def test_a_stockout_batch_reads_only_the_weeks_around_its_own(lake, arrive):
+    live = LiveStockoutResponses(lake)
+    arrive(live, stock_counts=[(1, NINE, 0)], restock_orders=[bought(1, 0)])
+    spoil(Path(live.location.uri, "days").rglob("*.parquet"))
+    arrive(live, stock_counts=[(1, days_later(-30), 0), (1, days_later(30), 0)], restock_orders=[])
+    unanswered = [(1, days_later(days).date(), 0, 0, None) for days in (-30, 30)]
+    assert_rows(live.read(), [(1, NINE.date(), 1, 12, NINE.date()), *unanswered])
+
+
+def test_purchases_at_both_ends_count_once_on_any_weekday_and_after_a_stop(lake, arrive, arrive_and_stop):
+    """Product n runs out on day n. The first seven get their last response first, the others their first."""
+    ends = {n: (n + 2, n - 7) if n < 7 else (n - 7, n + 2) for n in range(14)}
+    live = LiveStockoutResponses(lake)
+    arrive(live, stock_counts=[], restock_orders=[bought(n, days) for n, (days, _) in ends.items()])
+    arrive(live, stock_counts=[(n, days_later(n), 0) for n in ends], restock_orders=[])
+    arrive_and_stop(live, stock_counts=[], restock_orders=[bought(n, days) for n, (_, days) in ends.items()])
+    arrive(live, stock_counts=[], restock_orders=[])
+    assert_rows(live.read(), [(n, days_later(n).date(), 2, 24, days_later(n - 7).date()) for n in ends])
+
+
+def test_stockouts_with_nulls_and_repeats_add_up_across_batches(lake, arrive):
+    counts = [(1, NINE, 0), (1, None, 0), (None, NINE, -1), (2, NINE, 0), (3, NINE, None)]
+    purchases = [bought(1, 0), bought(1, 0), bought(1, None), bought(None, 1), bought(2, -1, None), bought(3, 0)]
+    live = LiveStockoutResponses(lake)
+    for _ in range(2):
+        arrive(live, stock_counts=counts, restock_orders=purchases)
+    assert_rows(
+        live.read(),
+        [
+            (1, NINE.date(), 4, 48, NINE.date()),
+            (1, None, 0, 0, None),
+            (None, NINE.date(), 2, 24, days_later(1).date()),
+            (2, NINE.date(), 2, 0, days_later(-1).date()),
+        ],
+    )
+
+
 def test_extracting_a_day_again_doubles_nothing_in_streamed_silver(lake, area, shop):
     silver = StreamedSilver(lake)
     for _ in range(2):
