@@ -31,7 +31,7 @@ def order_baskets(lines: DataFrame) -> Baskets:
 def product_pairs(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
     counts = materialize(baskets.item_counts(), "product-baskets")
-    return _with_basket_counts(frequent_pairs(baskets, min_baskets), counts).selectExpr(
+    return _with_basket_counts(frequent_pairs(baskets, min_baskets, counts), counts).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",
         "shared AS pair_baskets",
@@ -65,7 +65,8 @@ def restock_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int = 10
     each. Asking this of both keeps a staple that is in every basket from tying everything together.
     """
     counts = materialize(baskets.item_counts(), "product-baskets")
-    links = _with_basket_counts(frequent_pairs(baskets, min_baskets).where(_may_link(counts, min_percent)), counts)
+    pairs = frequent_pairs(baskets, min_baskets, counts)
+    links = _with_basket_counts(pairs.where(_may_link(counts, min_percent)), counts)
     links = links.where(f"shared * 100 >= greatest(baskets_a, baskets_b) * {min_percent}")
     links = materialize(links.select("item_a", "item_b"), "links")
 
