@@ -31,6 +31,16 @@ def test_lift_tells_a_real_pair_from_the_bag(baskets):
     )
 
 
+@pytest.mark.parametrize(
+    "picks",
+    [[], [(None, BAG), (None, TEA), (1, None)], [(1, TEA), (1, TEA), (1, None), (2, BAG)]],
+    ids=["no lines", "null keys", "one product per order"],
+)
+def test_orders_without_two_products_have_no_pairs(spark, picks):
+    lines = table(spark, "order_products", [(*pick, 1, 0) for pick in picks])
+    assert_rows(product_pairs(order_baskets(lines), min_baskets=1), [])
+
+
 def test_a_set_exactly_on_the_support_limit_is_frequent(baskets):
     sets = frequent_sets(baskets, min_baskets=2, min_support=Fraction(3, 100))
     assert_rows(sets.where("set_size > 2"), [("1,2,3", 3, 3, 0.03), ("1,3,10", 3, 3, 0.03)])

@@ -80,6 +80,22 @@ def test_pairs_are_exact_also_in_oversized_baskets(spark, min_shared):
     assert_rows(frequent_pairs(baskets, min_shared), [(*pair, n) for pair, n in shared.items() if n >= min_shared])
 
 
+@pytest.mark.parametrize(("common_items", "min_shared"), [(7, 1), (7, 3), (15, 2), (15, 4)])
+@pytest.mark.parametrize("max_items_per_row", [100, 6], ids=["ordinary baskets", "oversized baskets"])
+def test_pairs_are_exact_wherever_the_common_items_end(spark, monkeypatch, max_items_per_row, common_items, min_shared):
+    monkeypatch.setattr("stocktide.operators.cooccurrence._PAIRS_PER_TASK", common_items**2)
+    baskets, contents = random_baskets(spark, [1, 2, 3, 4, 5] * 12 + [9, 12, 14, 18], 24, max_items_per_row)
+    shared = Counter(pair for held in contents for pair in combinations(held, 2))
+    assert_rows(frequent_pairs(baskets, min_shared), [(*pair, n) for pair, n in shared.items() if n >= min_shared])
+
+
+def test_items_may_be_any_text(spark, monkeypatch):
+    monkeypatch.setattr("stocktide.operators.cooccurrence._PAIRS_PER_TASK", 4)
+    names = ["", "baker's yeast", "tea", "tea "]
+    rows = constant_rows(spark, [(cart, name) for cart in (1, 2) for name in [*names, None]], "cart int, name string")
+    assert_rows(frequent_pairs(Baskets.of(rows, "cart", "name"), 2), [(*pair, 2) for pair in combinations(names, 2)])
+
+
 def test_item_sets_of_every_size_are_found(spark):
     baskets, contents = random_baskets(spark, [1, 3, 5, 7, 8] * 8 + [10], 10, max_items_per_row=7)
     held_by = Counter(items for held in contents for size in range(1, 11) for items in combinations(held, size))

@@ -25,7 +25,7 @@ from stocktide.quality import queries as quality
 from stocktide.quality.data_tests import unique
 from stocktide.replenishment import queries as replenishment
 from stocktide.sources.tables import constant_rows
-from tests.support import assert_rows, final_plan, settings, write_tables
+from tests.support import assert_rows, final_plan, settings, shuffled_rows, write_tables
 
 ROWS = 90_000
 HOT_KEY = "IF(id % 3 = 0, 0, id)"
@@ -177,6 +177,32 @@ def test_the_tasks_that_count_given_pairs_are_sized_by_pairs(spark, pair_task_sh
     assert max(*pair_task_shares[0], largest_task_share(counted)) < 0.25
 
 
+def test_counting_pairs_shuffles_a_row_per_line_and_not_per_pair(spark, monkeypatch):
+    """The 6,000 lines make 57,000 pairs, of which few repeat."""
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_TASK", 10_000)
+    lines = spark.range(6000).selectExpr("id DIV 20 AS order_id", "pmod(xxhash64(id), 3000) AS product_id")
+    pairs = cooccurrence.frequent_pairs(order_baskets(lines), 2)
+    assert shuffled_rows(pairs) < 2 * 6000
+    assert "hashpartitioning(basket" not in final_plan(pairs)
+
+
+@pytest.mark.parametrize("bag", [-1, ROWS], ids=["lowest id", "highest id"])
+def test_the_pairs_of_a_product_in_every_basket_are_spread(spark, monkeypatch, bag):
+    """It is in half of the 18,000 pairs. A task holds those that it counts twice, as partial and as final sums."""
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_TASK", 1000)
+    lines = spark.range(12_000).selectExpr("id DIV 4 AS order_id", f"IF(id % 4 = 0, {bag}, id) AS product_id")
+    pairs = cooccurrence.frequent_pairs(order_baskets(lines), 1)
+    assert pairs.count() == 18_000
+    assert 2 * largest_task_share(pairs) * 18_000 < 1000
+
+
+def test_baskets_with_too_many_pairs_for_the_task_that_reads_them_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_TASK", 1000)
+    monkeypatch.setattr(cooccurrence, "_LISTED_PAIRS_PER_TASK", 5000)
+    with settings(spark, shuffle_partitions="1"):
+        assert largest_task_share(cooccurrence._ordinary_pairs(baskets_of_twenty(spark), common=[])) < 0.25
+
+
 def test_the_rollup_copies_only_product_totals_to_its_three_levels(spark, data):
     assert final_plan(marts.reorder_rollup(spark, data.awkward)).count("Expand") == 1
 
